@@ -6,16 +6,19 @@ column order, so their lines are split into arrays here and the fields looked up
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from fairdays.functions.numbers import try_double
 from fairdays.functions.times import try_date, try_timestamp
 from fairdays.schemas import DATE, DOUBLE, TIMESTAMP
 
-_OPENED = r'"(?:[^"]++|"")*+'
-_QUOTED = _OPENED + r'"[^,]*+'
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_FIELD = rf',"?+((?<="){_INSIDE_QUOTES}|[^,]*+)'
+_CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
 _PARSERS = {DOUBLE: try_double, DATE: try_date, TIMESTAMP: try_timestamp}
 
 
@@ -36,26 +39,34 @@ def split_lines(content: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """The fields of a line, unquoted and untrimmed."""
-
-    def unquoted(field: Column) -> Column:
-        inner = F.regexp_replace(field, r'(?s)^"(.*)"', "$1")
-        return F.when(field.startswith('"'), F.regexp_replace(inner, '""', '"')).otherwise(field)
-
-    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_QUOTED}|[^,]*+)"))
-    return F.when(line.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(line, ","))
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD))
+    return (
+        F.when(~line.contains('"'), F.split(line, ","))
+        .when(~line.contains('""'), fields)
+        .otherwise(F.transform(fields, lambda field: F.regexp_replace(field, '""', '"')))
+    )
 
 
 def has_open_quote(line: Column) -> Column:
     """Whether a field of the line starts with a quote that is never closed."""
-    return line.rlike(rf'^(?:(?:{_QUOTED}|(?!")[^,]*+),)*+{_OPENED}\z')
+    return line.rlike(rf'^(?:{_CLOSED_FIELD},)*+"{_INSIDE_QUOTES}\z')
 
 
-def field_named(header: Column, fields: Column, name: str) -> Column:
+def field_named(header: Column, fields: Column, name: Column | str) -> Column:
     """The text under the header ``name``; null if it is empty or the file or line lacks it."""
     position = F.array_position(header, name).cast("int")
     return F.nullif(F.get(fields, position - 1), F.lit(""))
 
 
-def parse_as(text: Column, kind: DataType) -> Column:
-    """A field as a value of type ``kind``, or null if it is not one."""
-    return _PARSERS[kind](text) if kind in _PARSERS else text.try_cast(kind)
+def fields_named(header: Column, fields: Column, names: Sequence[str]) -> Column:
+    """The texts under several headers, as an array in the order of ``names``."""
+    return F.transform(F.lit(list(names)), lambda name: field_named(header, fields, name))
+
+
+def typed_columns(texts: Column, schema: StructType) -> list[Column]:
+    """An array of texts as the columns of ``schema``; text of another type gives null."""
+
+    def parsed(text: Column, kind: DataType) -> Column:
+        return _PARSERS[kind](text) if kind in _PARSERS else text.try_cast(kind)
+
+    return [parsed(F.get(texts, n), f.dataType).alias(f.name) for n, f in enumerate(schema)]

@@ -15,12 +15,12 @@ from fairdays.schemas import BOOLEAN, DATE, DOUBLE, STRING, layout
 # Tasks get the fitting code with their function, so executors need not have the package.
 cloudpickle.register_pickle_by_value(step_fit)
 
-# A new sensor moves a temperature by an offset, whereas a new unit scales a measure by a factor.
+# A new source moves most measures by an offset, whereas a new unit scales the wind by a factor.
 SHIFT_KINDS = {
     "avg_temp": "offset",
     "humidity": "offset",
     "wind_speed": "factor",
-    "visibility": "factor",
+    "visibility": "offset",
 }
 
 _STEPS = layout(

@@ -7,13 +7,13 @@ can so stand out for a combination, such as a mean above its maximum, of values
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import combinations
+from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fairdays.functions.evaluation import computed_once
 from fairdays.functions.times import season_of
 from fairdays.functions.units import is_daily
 from fairdays.operators.dedup import keep_last
@@ -33,6 +33,8 @@ SIGNALS = {
     "sight": ("visibility", 3.0),
 }
 
+_CONTEXT = ("season", "daily")
+
 # The middle 80 percent of a normal distribution spans this many standard deviations.
 _DECILE_SPAN = 2.563
 # Scaled values are cut off here while learning, so that faults do not shape the model.
@@ -51,56 +53,66 @@ def score_readings(raw: DataFrame, limit: float = 7.0, min_rows: int = 20) -> Da
     signals = {name: F.expr(formula) for name, (formula, _) in SIGNALS.items()}
     rows = clean(raw).withColumns({**context, **signals})
     distinct = keep_last(rows, [*HISTORY_KEY, "daily"], ["row_id"])
-    training = stage(distinct.select("row_id", "city", *context, *SIGNALS))
-    local = checkpoint(_usual(training.dropna(subset="city"), ["city", *context], "own", min_rows))
-    pooled = checkpoint(_usual(training, list(context), "all", min_rows))
+    training = stage(distinct.select("row_id", "city", *_CONTEXT, *SIGNALS))
+    per_city = checkpoint(_usual_per_city(training))
+    pooled = checkpoint(_usual_across_cities(per_city))
+    local = per_city.where(F.isnotnull("city") & (F.col("rows") >= min_rows)).drop("rows")
 
     def scaled(readings: DataFrame) -> DataFrame:
-        with_own = lookup(readings, local, ["city", *context], ["row_id"], "left")
+        with_own = lookup(readings, local, ["city", *_CONTEXT], ["row_id"], "left")
         # At most eight rows: four seasons by two feeds.
-        with_both = join_on(with_own, F.broadcast(pooled), list(context), "left")
+        with_both = join_on(with_own, F.broadcast(pooled), _CONTEXT, "left")
         return with_both.withColumns({name: F.expr(_scaled(name)) for name in SIGNALS})
 
     score = F.expr(_distance(_correlations(scaled(training))))
-    oddest = F.greatest(*(F.struct(F.abs(n).alias("size"), F.lit(n).alias("name")) for n in SIGNALS))
-    return scaled(rows).select(
+    sizes = (F.struct(F.abs(name).alias("size"), F.lit(name).alias("name")) for name in SIGNALS)
+    scored = scaled(rows).withColumn("anomaly_score", computed_once(score))
+    return scored.select(
         "row_id",
         "run_date",
         *HISTORY_KEY,
         "season",
         *MEASURES.names,
-        score.alias("anomaly_score"),
-        oddest["name"].alias("oddest_signal"),
-        (score > limit).alias("suspect"),
+        "anomaly_score",
+        F.greatest(*sizes)["name"].alias("oddest_signal"),
+        (F.col("anomaly_score") > limit).alias("suspect"),
     )
 
 
-def _usual(rows: DataFrame, group: Sequence[str], prefix: str, min_rows: int) -> DataFrame:
-    """Per group and signal, the first decile, the median and the last decile."""
-    deciles = "percentile_approx({0}, array(0.1D, 0.5D, 0.9D), 1000)"
-    formula = f"IF(count({{0}}) >= {min_rows:d}, {deciles}, NULL) AS {prefix}_{{0}}"
-    return rows.groupBy(*group).agg(*(F.expr(formula.format(name)) for name in SIGNALS))
+def _usual_per_city(rows: DataFrame) -> DataFrame:
+    """Each signal's median and spread, the latter from its deciles so that faults barely count."""
+    usual = []
+    for name, (_, least_spread) in SIGNALS.items():
+        deciles = F.percentile_approx(name, [0.1, 0.5, 0.9], 200)
+        spread = F.greatest((deciles[2] - deciles[0]) / _DECILE_SPAN, F.lit(least_spread))
+        usual += [deciles[1].alias(f"{name}_centre"), spread.alias(f"{name}_spread")]
+    return rows.groupBy("city", *_CONTEXT).agg(F.count("*").alias("rows"), *usual)
+
+
+def _usual_across_cities(per_city: DataFrame) -> DataFrame:
+    """What to expect of an unknown city: its spread includes the differences between cities."""
+    formulas = (
+        "percentile_approx({0}_centre, 0.5D) AS any_{0}_centre",
+        "sqrt(avg(pow({0}_spread, 2)) + var_pop({0}_centre)) AS any_{0}_spread",
+    )
+    usual = (F.expr(formula.format(name)) for name in SIGNALS for formula in formulas)
+    return per_city.groupBy(*_CONTEXT).agg(*usual)
 
 
 def _scaled(name: str) -> str:
     """SQL for a signal in usual spreads from its median; a missing one counts as usual."""
-    least_spread = SIGNALS[name][1]
-    against = (
-        f"({name} - {usual}[1]) / greatest(({usual}[2] - {usual}[0]) / {_DECILE_SPAN}D, "
-        f"{least_spread}D)"
-        for usual in (f"own_{name}", f"all_{name}")
-    )
-    return f"coalesce({', '.join(against)}, 0D)"
+    centre, spread = (f"coalesce({name}_{of}, any_{name}_{of})" for of in ("centre", "spread"))
+    return f"coalesce(({name} - {centre}) / {spread}, 0D)"
 
 
 def _correlations(scaled: DataFrame) -> np.ndarray:
-    trimmed = scaled.selectExpr(*(f"greatest(least({n}, {_TRIM}), -{_TRIM}) AS {n}" for n in SIGNALS))
-    pairs = (
-        f"try_divide(covar_pop({a}, {b}), stddev_pop({a}) * stddev_pop({b}))"
-        for a, b in combinations(SIGNALS, 2)
-    )
-    upper = np.zeros((len(SIGNALS), len(SIGNALS)))
-    upper[np.triu_indices_from(upper, 1)] = [r or 0.0 for r in trimmed.selectExpr(*pairs).first()]
+    """The correlations about the medians, from one aggregation to a single row."""
+    cut = (f"greatest(least({name}, {_TRIM}D), -{_TRIM}D) AS {name}" for name in SIGNALS)
+    sums = (f"zeroifnull(sum({a} * {b}))" for a, b in combinations_with_replacement(SIGNALS, 2))
+    products = np.zeros((len(SIGNALS), len(SIGNALS)))
+    products[np.triu_indices_from(products)] = scaled.selectExpr(*cut).selectExpr(*sums).first()
+    lengths = np.sqrt(np.maximum(products.diagonal(), 1.0))
+    upper = np.triu(products / np.outer(lengths, lengths), 1)
     return upper + upper.T + np.eye(len(SIGNALS)) * (1 + _RIDGE)
 
 
@@ -108,7 +120,7 @@ def _distance(correlations: np.ndarray) -> str:
     """SQL for the Mahalanobis distance: the length of the signals once they are decorrelated."""
     whitening = np.linalg.inv(np.linalg.cholesky(correlations)).tolist()
     axes = (
-        " + ".join(f"{weight!r}D * {name}" for weight, name in zip(row, SIGNALS, strict=True))
+        " + ".join(f"{w!r}D * {name}" for w, name in zip(row, SIGNALS, strict=True) if w)
         for row in whitening
     )
     return f"sqrt({' + '.join(f'pow({axis}, 2)' for axis in axes)})"

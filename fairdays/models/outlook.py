@@ -30,12 +30,13 @@ def score_outlook(days: DataFrame, horizon: int = 7, top_score: int = 100) -> Da
     """
     following = F.lead(F.struct("observed_date", "score")).over(city_series())
     is_tomorrow = F.datediff("following.observed_date", "observed_date") == 1
+    move = F.struct("target", "count")
     moves = (
         days.withColumn("following", following)
         .groupBy("city", "score", F.when(is_tomorrow, F.col("following.score")).alias("target"))
         .count()
         .groupBy("city", "score")
-        .agg(F.expr("collect_list(struct(target, count)) FILTER (WHERE target IS NOT NULL) AS seen"))
+        .agg(F.collect_list(F.when(F.isnotnull("target"), move)).alias("seen"))
         .withColumn("stay", F.expr("array(struct(score AS target, 1L AS count))"))
         .withColumn("moves", F.expr("IF(size(seen) > 0, sort_array(seen), stay)"))
     )

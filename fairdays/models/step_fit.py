@@ -6,6 +6,11 @@ import numpy as np
 
 _YEAR = 365.25
 _TRIM_DEVIATIONS = 4.0
+_TINY = 1e-9
+
+# A step looks weak while others are still missing from the fit, so candidates are let in at this
+# fraction of the strength that they must have in the end.
+_ADMISSION = 1 / 3
 
 
 def find_steps(
@@ -13,65 +18,67 @@ def find_steps(
 ) -> list[tuple[int, float, float]]:
     """The ``(index, size, strength)`` of each step, in time order.
 
-    Steps are added one at a time where they explain the most, and are fitted together with the
-    seasons so that neither is mistaken for the other. Strength is the step's t statistic, reduced
-    for the way weather persists from day to day.
+    Steps are added where they explain the most, then the weakest are removed again. They are
+    fitted together with the seasons, so that neither is mistaken for the other. Strength is a t
+    statistic, reduced for the way weather persists from day to day.
     """
     if len(day) < 2 * min_days:
         return []
-    smooth = _smooth_terms(day)
-    index = np.arange(len(day))
-    allowed = (index >= min_days) & (index <= len(day) - min_days)
-    strengths: dict[int, float] = {}
-
-    def with_steps(*starts: int) -> np.ndarray:
-        return np.column_stack([smooth, *(index >= start for start in starts)])
-
-    while allowed.any():
-        start, strength = _best_step(with_steps(*strengths), value, allowed)
-        if strength < min_strength:
+    seasons = _seasonal_terms(day)
+    fit = _Fit(seasons, value, [])
+    while (start := fit.best_new_start(min_days)) is not None:
+        extended = _Fit(seasons, value, [*fit.starts, start])
+        if extended.strengths[-1] < min_strength * _ADMISSION:
             break
-        strengths[start] = strength
-        allowed &= np.abs(index - start) >= min_days
+        fit = extended
+    while fit.starts and fit.strengths.min() < min_strength:
+        fit = _Fit(seasons, value, np.delete(fit.starts, fit.strengths.argmin()).tolist())
+    return sorted(zip(fit.starts, fit.sizes.tolist(), fit.strengths.tolist(), strict=True))
 
-    starts = sorted(strengths)
-    design = with_steps(*starts)
-    trimmed = _without_spikes(np.linalg.qr(design)[0], value)
-    sizes = np.linalg.lstsq(design, trimmed, rcond=None)[0][smooth.shape[1] :]
-    return [(at, float(size), strengths[at]) for at, size in zip(starts, sizes, strict=True)]
 
-
-def _smooth_terms(day: np.ndarray) -> np.ndarray:
+def _seasonal_terms(day: np.ndarray) -> np.ndarray:
     """A level and a yearly wave, and from one year of data on also a half-yearly wave."""
     years = (day - day[0]) / _YEAR
-    terms = [np.ones_like(years)]
-    for cycles in (1, 2) if years[-1] >= 1 else (1,):
-        terms += [np.cos(2 * np.pi * cycles * years), np.sin(2 * np.pi * cycles * years)]
-    return np.column_stack(terms)
-
-
-def _without_spikes(basis: np.ndarray, value: np.ndarray) -> np.ndarray:
-    fitted = basis @ (basis.T @ value)
-    reach = _TRIM_DEVIATIONS * np.quantile(np.abs(value - fitted), 0.68)
-    return np.clip(value, fitted - reach, fitted + reach)
-
-
-def _best_step(design: np.ndarray, value: np.ndarray, allowed: np.ndarray) -> tuple[int, float]:
-    """Try a step at every day at once: its products with anything are sums over the tail."""
-
-    def tail_sums(array: np.ndarray) -> np.ndarray:
-        return np.cumsum(array[::-1], axis=0)[::-1]
-
-    basis = np.linalg.qr(design)[0]
-    trimmed = _without_spikes(basis, value)
-    residual = trimmed - basis @ (basis.T @ trimmed)
-    novelty = np.maximum(tail_sums(np.ones_like(value)) - (tail_sums(basis) ** 2).sum(axis=1), 1e-9)
-    explained = np.where(allowed, tail_sums(residual) ** 2 / novelty, -1.0)
-    start = int(explained.argmax())
-
-    step = (np.arange(len(value)) >= start).astype(float)
-    left = residual - (step - basis @ (basis.T @ step)) * (residual @ step) / novelty[start]
-    variance = left @ left / (len(value) - design.shape[1] - 1) + 1e-9
-    persistence = np.clip(left[1:] @ left[:-1] / (left @ left + 1e-9), 0.0, 0.95)
-    noise = variance * (1 + persistence) / (1 - persistence)
-    return start, float(np.sqrt(explained[start] / noise))
+    angles = 2 * np.pi * np.outer([1, 2] if years[-1] >= 1 else [1], years)
+    return np.vstack([np.ones_like(years), np.cos(angles), np.sin(angles)])
+
+
+class _Fit:
+    """A series fitted by the seasonal terms and by steps that begin at the indexes ``starts``."""
+
+    def __init__(self, seasons: np.ndarray, value: np.ndarray, starts: list[int]):
+        self.starts = starts
+        self.index = np.arange(len(value))
+        self.terms = np.vstack([seasons, *(self.index >= start for start in starts)])
+        gram = self.terms @ self.terms.T
+        self.inverse = np.linalg.inv(gram + _TINY * np.eye(len(gram)))
+
+        # Single absurd readings are cut back, and the series is fitted again.
+        expected = self._coefficients(value) @ self.terms
+        reach = _TRIM_DEVIATIONS * np.std(value - expected)
+        trimmed = np.clip(value, expected - reach, expected + reach)
+        coefficients = self._coefficients(trimmed)
+        self.residual = trimmed - coefficients @ self.terms
+
+        squares = self.residual @ self.residual + _TINY
+        persistence = min(max(self.residual[1:] @ self.residual[:-1] / squares, 0.0), 0.95)
+        noise = squares / max(len(value) - len(gram), 1) * (1 + persistence) / (1 - persistence)
+        errors = np.sqrt(noise * self.inverse.diagonal() + _TINY)
+        self.sizes = coefficients[len(seasons) :]
+        self.strengths = np.abs(self.sizes) / errors[len(seasons) :]
+
+    def best_new_start(self, min_days: int) -> int | None:
+        """Try a step at every day at once: its products with anything are sums over the tail."""
+        edges = np.array([0, len(self.index), *self.starts])
+        clear = np.abs(self.index - edges[:, None]).min(axis=0) >= min_days
+        overlap = _tail_sums(self.terms)
+        novelty = len(self.index) - self.index - (overlap * (self.inverse @ overlap)).sum(axis=0)
+        gain = _tail_sums(self.residual) ** 2 / np.maximum(novelty, _TINY)
+        return int(np.where(clear, gain, -1).argmax()) if clear.any() else None
+
+    def _coefficients(self, value: np.ndarray) -> np.ndarray:
+        return self.inverse @ (self.terms @ value)
+
+
+def _tail_sums(array: np.ndarray) -> np.ndarray:
+    return np.cumsum(array[..., ::-1], axis=-1)[..., ::-1]

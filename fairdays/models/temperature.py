@@ -1,16 +1,14 @@
-"""Per-city temperature models. Each is solved from moments that one aggregation gathers."""
+"""Per-city temperature models. Each is solved in closed form, without iterating."""
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairdays.functions.units import is_possible_temp
-from fairdays.operators.joins import lookup
 from fairdays.operators.scoring import named
-from fairdays.runtime import stage
 
 DAYS_PER_YEAR = 365.25
 
@@ -18,22 +16,18 @@ DAYS_PER_YEAR = 365.25
 def temperature_anomalies(
     history: DataFrame, deviations: float = 3.0, min_values: int = 20
 ) -> DataFrame:
-    """The rows that lie more than ``deviations`` from their city's normal for the month."""
-    measured = named(history).where("avg_temp IS NOT NULL")
-    temps = stage(measured.select("city", "month", "observed_at", "avg_temp"))
-    normals = (
-        temps.groupBy("city", "month")
-        .agg(
-            F.avg("avg_temp").alias("normal_temp"),
-            F.stddev_samp("avg_temp").alias("spread"),
-            F.expr(f"count(*) >= {min_values:d} AND min(avg_temp) < max(avg_temp) AS usable"),
-        )
-        .where("usable")
-    )
-    z_score = F.try_divide(F.col("avg_temp") - F.col("normal_temp"), "spread")
+    """The rows that lie more than ``deviations`` from their city's normal for the month.
+
+    The history has no repeats, so the calendar bounds the rows of one city and month.
+    """
+    temp, peers = F.col("avg_temp"), Window.partitionBy("city", "month")
+    normal = F.avg(temp).over(peers)
+    varies = F.min(temp).over(peers) < F.max(temp).over(peers)
+    usable = varies & (F.count(temp).over(peers) >= min_values)
+    z_score = F.when(usable, F.try_divide(temp - normal, F.stddev_samp(temp).over(peers)))
     return (
-        lookup(temps, normals, ["city", "month"], spread_by=["observed_at"])
-        .select("city", "observed_at", "avg_temp", "normal_temp", z_score.alias("z_score"))
+        named(history)
+        .select("city", "observed_at", temp, normal.alias("normal_temp"), z_score.alias("z_score"))
         .where(F.abs("z_score") > deviations)
     )
 

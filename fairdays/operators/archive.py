@@ -1,6 +1,6 @@
 """The historical archive: stacking its downloads and converting them to raw observations.
 
-Downloads come in as CSV lines (``path``, ``row_no``, ``header``, ``fields``), where the header
+Downloads come in as CSV lines (``path``, ``row_no``, ``header``, ``line``), where the header
 itself is line 0; see ``fairdays.sources.csv_files``.
 """
 
@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairdays import schemas
-from fairdays.functions.csv_text import field_named, parse_as
+from fairdays.functions.csv_text import fields_named, split_fields, typed_columns
 from fairdays.functions.numbers import DECIMAL_TEXT, INTEGER_TEXT, round_to_int
 from fairdays.functions.times import at_noon, extraction_stamp, try_date
 from fairdays.operators.scoring import without_nan
@@ -32,36 +32,46 @@ HOURLY_SAMPLES = 24
 
 def stack_downloads(lines: DataFrame) -> DataFrame:
     """One typed archive row per data line, whatever columns its file has and in whatever order."""
-    header, fields = F.col("header"), F.col("fields")
-    texts = lines.where("row_no > 0").select(
-        "path",
-        "row_no",
-        *(field_named(header, fields, name).alias(name) for name in schemas.ARCHIVE.names),
-    )
-    return texts.withColumns(
-        {field.name: parse_as(F.col(field.name), field.dataType) for field in schemas.ARCHIVE}
-    )
+    texts = fields_named(F.col("header"), F.col("fields"), schemas.ARCHIVE.names)
+    aligned = _with_fields(lines.where("row_no > 0")).withColumn("texts", texts)
+    return aligned.select("path", "row_no", *typed_columns(F.col("texts"), schemas.ARCHIVE))
 
 
 def infer_columns(lines: DataFrame) -> DataFrame:
     """Per file and column, the narrowest type that fits all its values, and how many it has."""
-    cells = lines.select(
-        "path", "row_no", "fields", F.posexplode("header").alias("index", "column_name")
-    ).withColumn("text", F.get("fields", "index"))
+    cells = (
+        _with_fields(lines)
+        .select("path", "row_no", "fields", F.posexplode("header").alias("index", "column_name"))
+        .withColumn("text", F.get("fields", "index"))
+    )
     text = F.col("text")
-    seen = (F.col("row_no") > 0) & ~text.isin("", "NaN")
-    fits = {
-        "bigint": text.rlike(rf"^{INTEGER_TEXT}\z"),
-        "double": text.rlike(rf"^{DECIMAL_TEXT}\z"),
-        "date": try_date(text).isNotNull(),
-    }
-    inferred = F.when(F.count_if(seen) == 0, "empty")
-    for kind, test in fits.items():
-        inferred = inferred.when(F.bool_and(F.when(seen, test)), kind)
-    return cells.groupBy("path", (F.col("index") + 1).alias("position"), "column_name").agg(
-        inferred.otherwise("string").alias("inferred_type"),
-        F.count_if(seen).alias("values_seen"),
-        (F.max("row_no") - F.count_if(seen)).alias("missing"),
+    kind = (
+        F.when((F.col("row_no") == 0) | text.isNull() | text.isin("", "NaN"), None)
+        .when(text.rlike(rf"^{INTEGER_TEXT}\z"), "bigint")
+        .when(text.rlike(rf"^{DECIMAL_TEXT}\z"), "double")
+        .when(try_date(text).isNotNull(), "date")
+        .otherwise("string")
+    )
+    seen = F.count("kind")
+
+    def all_are(*kinds: str) -> Column:
+        return F.count_if(F.col("kind").isin(*kinds)) == seen
+
+    inferred = (
+        F.when(seen == 0, "empty")
+        .when(all_are("bigint"), "bigint")
+        .when(all_are("bigint", "double"), "double")
+        .when(all_are("date"), "date")
+        .otherwise("string")
+    )
+    return (
+        cells.withColumn("kind", kind)
+        .groupBy("path", (F.col("index") + 1).alias("position"), "column_name")
+        .agg(
+            inferred.alias("inferred_type"),
+            seen.alias("values_seen"),
+            (F.max("row_no") - seen).alias("missing"),
+        )
     )
 
 
@@ -81,3 +91,7 @@ def conform(archive: DataFrame, as_of: datetime | None = None) -> DataFrame:
     }
     converted = without_nan(archive).withColumns(derived).withColumnsRenamed(ARCHIVE_NAMES)
     return schemas.conform_to(converted, schemas.STORED_RAW)
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("fields", split_fields(F.col("line")))

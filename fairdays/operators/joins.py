@@ -8,10 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from fairdays.runtime import checkpoint, shuffle_partitions
-
-BROADCAST_LIMIT_SETTING = "spark.fairdays.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 32 << 20
+from fairdays.runtime import BROADCAST_BYTES, checkpoint, limit_of, shuffle_partitions
 
 
 def join_on(
@@ -50,8 +47,7 @@ def lookup(
     else:
         table = checkpoint(table)
         size = table.agg(F.sum(_text_bytes(table) + row_bytes)).first()[0] or 0
-    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    if size <= int(limit):
+    if size <= limit_of(rows.sparkSession, BROADCAST_BYTES):
         return join_on(rows, F.broadcast(table), keys, how)
 
     salted = rows.withColumn("_salt", salt_of(rows, spread_by))

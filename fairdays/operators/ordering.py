@@ -1,8 +1,8 @@
-"""Positions, running totals and top lists that never put a whole group into one task.
+"""Positions, running totals and top lists that never put a hot group into one task.
 
-A plain window gives each group, or without groups the whole table, to a single task. Here rows
-are cut into consecutive slices of their sort order instead. Slices are worked on in parallel and
-tied together by one summary row each.
+A plain window gives each group, or without groups the whole table, to a single task. Here what is
+too large for that is cut into consecutive slices of its sort order. Slices are worked on in
+parallel and tied together by one summary row each.
 """
 
 from __future__ import annotations
@@ -14,21 +14,40 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairdays.operators.joins import join_on, salt_of
-from fairdays.runtime import checkpoint
+from fairdays.runtime import HOT_GROUP_ROWS, checkpoint, limit_of, shuffle_partitions, stage
 
 SLICE = "_slice"
 
+_BUCKETS_PER_TASK = 16
+
 # monotonically_increasing_id() keeps a row's index within its partition in the low 33 bits.
 _INDEX_MASK = (1 << 33) - 1
 
 
+def split_off_hot(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows whose groups fit into a task, and the other rows if there are any.
+
+    Rows are counted per hash bucket, which needs next to no shuffle. A bucket is hot if it holds
+    more than half of one task's share. Only hot buckets, at most two per task, are collected.
+    """
+    spark = rows.sparkSession
+    tasks = shuffle_partitions(spark)
+    bucket = F.pmod(F.xxhash64(*group), F.lit(tasks * _BUCKETS_PER_TASK))
+    threshold = f"greatest({limit_of(spark, HOT_GROUP_ROWS)}, sum(count) OVER () / {2 * tasks})"
+    sizes = rows.groupBy(bucket.alias("bucket")).count()
+    too_large = sizes.selectExpr("bucket", f"count > {threshold} AS hot").where("hot")
+    hot = [row.bucket for row in too_large.collect()]
+    if not hot:
+        return rows, None
+    return rows.where(~bucket.isin(hot)), rows.where(bucket.isin(hot))
+
+
 def split_in_order(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``SLICE``, which numbers consecutive, evenly filled ranges of ``order``.
 
-    The ranges come from a sample, so the result is checkpointed to make every reader see the
-    same ones.
+    The ranges come from a sample, so the result is written out to make every reader see the same.
     """
-    return checkpoint(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+    return stage(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
 def number_rows(
@@ -48,23 +67,27 @@ def running_total(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], amount: Column, name: str
 ) -> DataFrame:
     """Add the sum of ``amount`` over a group's rows up to and including each row."""
-    sliced = split_in_order(rows, [*group, *order])
-    earlier_slices = (
-        Window.partitionBy(*group).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    )
+
+    def sum_up_to(end: int, value: Column, parts: Sequence[str], by: Sequence) -> Column:
+        window = Window.partitionBy(*parts).orderBy(*by).rowsBetween(Window.unboundedPreceding, end)
+        return F.sum(value).over(window)
+
+    ordinary, hot = split_off_hot(rows, group)
+    totalled = ordinary.withColumn(name, sum_up_to(0, amount, group, order))
+    if hot is None:
+        return totalled
+
+    sliced, piece = split_in_order(hot, [*group, *order]), [*group, SLICE]
     # Only the first group of a slice can have begun earlier, so this has at most a row per slice.
     carried = (
-        sliced.groupBy(*group, SLICE)
+        sliced.groupBy(*piece)
         .agg(F.sum(amount).alias("_amount"))
-        .select(*group, SLICE, F.sum("_amount").over(earlier_slices).alias("_carried"))
+        .select(*piece, sum_up_to(-1, F.col("_amount"), group, [SLICE]).alias("_carried"))
         .where("_carried IS NOT NULL")
     )
-    so_far = (
-        Window.partitionBy(*group, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    )
-    return (
-        join_on(sliced, F.broadcast(carried), [*group, SLICE], "left")
-        .withColumn(name, F.sum(amount).over(so_far) + F.coalesce("_carried", F.lit(0)))
+    return totalled.unionByName(
+        join_on(sliced, F.broadcast(carried), piece, "left")
+        .withColumn(name, sum_up_to(0, amount, piece, order) + F.zeroifnull("_carried"))
         .drop(SLICE, "_carried")
     )
 

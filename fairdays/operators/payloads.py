@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from fairdays.functions.evaluation import computed_once
 from fairdays.schemas import BOOLEAN, DOUBLE, STRING, layout
 
 _STRICT_JSON = {
@@ -25,19 +26,19 @@ def parse_payload(responses: DataFrame, schema: DataType) -> DataFrame:
     # Neither reader looks past the end of the first value; the envelope exposes what follows it.
     envelope = F.concat(F.lit('{"body":'), "payload", F.lit(',"well_formed":true}'))
     declared = layout(body=schema, well_formed=BOOLEAN, _irregular=STRING)
-    # A filter is not pushed below a generator, so later filters do not repeat the parsing.
-    parsed = responses.select("*", F.inline(F.array(F.from_json(envelope, declared, _STRICT_JSON))))
+    parsed = F.from_json(envelope, declared, _STRICT_JSON)
 
-    regular, retried = F.col("_irregular").isNull(), F.col("_retried")
-    complete = F.when(regular, F.col("well_formed")).otherwise(
+    regular, retried = F.isnull("_parsed._irregular"), F.col("_retried")
+    complete = F.when(regular, F.col("_parsed.well_formed")).otherwise(
         F.try_variant_get(retried, "$.well_formed", "boolean")
     )
-    body = F.when(regular, F.col("body")).otherwise(_typed(retried, "$.body", schema))
+    body = F.when(regular, F.col("_parsed.body")).otherwise(_typed(retried, "$.body", schema))
     return (
-        parsed.withColumn("_retried", F.try_parse_json("_irregular"))
+        responses.withColumn("_parsed", computed_once(parsed))
+        .withColumn("_retried", F.try_parse_json("_parsed._irregular"))
         .withColumn("well_formed", complete.eqNullSafe(True))
         .withColumn("body", F.when(F.col("well_formed"), body))
-        .drop("_irregular", "_retried")
+        .drop("_parsed", "_retried")
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fairdays import schemas
 from fairdays.functions.comfort import DEFAULT_RULES, ComfortRules
+from fairdays.functions.evaluation import computed_once
 from fairdays.functions.numbers import nan_to_null
 from fairdays.functions.times import month_start, season_of, try_timestamp
 from fairdays.operators.dedup import keep_last
@@ -31,8 +32,7 @@ def parse(raw: DataFrame, time_pattern: str | None = None) -> DataFrame:
         if (name, "string") in raw.dtypes
     }
     if "observed_at" in times:
-        # A filter is not pushed below a generator, so filtering on the time parses it only once.
-        times["observed_at"] = F.explode(F.array(times["observed_at"]))
+        times["observed_at"] = computed_once(times["observed_at"])
     return without_nan(schemas.conform_to(raw.withColumns(times), schemas.STORED_RAW))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from fairdays import schemas
 from fairdays.operators.archive import conform, stack_downloads
 from fairdays.operators.scoring import clean, score
-from fairdays.sources.csv_exports import read_csv, write_csv
+from fairdays.sources.csv_exports import in_file_order, read_csv, write_csv
 from fairdays.sources.warehouse import Warehouse
 
 CONSOLIDATED = schemas.layout(
@@ -22,7 +22,7 @@ def consolidate(lines: DataFrame, folder: str) -> DataFrame:
 
     The rows keep the order of their files and lines, because a later download of a day wins.
     """
-    write_csv(stack_downloads(lines), folder, order=["path", "row_no"])
+    write_csv(stack_downloads(in_file_order(lines, "path", "row_no")), folder)
     return read_csv(lines.sparkSession, folder, CONSOLIDATED).drop("file_name")
 
 

@@ -5,15 +5,15 @@ These reports see the repeats that the history hides, so one key may hold any sh
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fairdays.functions.comfort import DEFAULT_RULES, ComfortRules
 from fairdays.operators.joins import join_on, lookup
-from fairdays.operators.ordering import SLICE, running_total, split_in_order
+from fairdays.operators.ordering import SLICE, split_in_order, split_off_hot
 from fairdays.operators.scoring import clean, named, parse
-from fairdays.operators.statistics import describe, value_counts
-from fairdays.runtime import checkpoint
+from fairdays.operators.statistics import describe
+from fairdays.runtime import checkpoint, stage
 from fairdays.schemas import HISTORY_KEY, MEASURES
 
 # Sketches of 2^14 buckets have a standard error of 0.8 percent.
@@ -22,16 +22,17 @@ SKETCH_PRECISION = 14
 
 def cleaning_log(raw: DataFrame) -> DataFrame:
     """Per run, the rows that cleaning kept and dropped, and the kept rows' precipitation."""
-    runs = (
+    counts = checkpoint(
         parse(raw)
-        .groupBy("run_date")
-        .agg(
-            F.count("observed_at").alias("rows_kept"),
-            F.count_if(F.isnull("observed_at")).alias("rows_dropped"),
-        )
+        .selectExpr("run_date", "observed_at IS NOT NULL AS kept", "precipitation AS value")
+        .groupBy("run_date", "kept", "value")
+        .count()
+    )
+    runs = counts.groupBy("run_date").agg(
+        F.expr("sum(IF(kept, count, 0))").alias("rows_kept"),
+        F.expr("sum(IF(kept, 0, count))").alias("rows_dropped"),
     )
-    rain = clean(raw).selectExpr("run_date", "precipitation AS value")
-    described = describe(value_counts(rain, ["run_date"]), ["run_date"])
+    described = describe(counts.where("kept AND value IS NOT NULL"), ["run_date"])
     return join_on(runs, described, ["run_date"], "left").fillna({"value_count": 0})
 
 
@@ -99,24 +100,18 @@ def revisions(raw: DataFrame, rules: ComfortRules = DEFAULT_RULES) -> DataFrame:
     deliveries = clean(raw).select(
         *HISTORY_KEY, "row_id", "run_date", *MEASURES.names, "conditions"
     )
-    versions = checkpoint(
-        running_total(_changes(deliveries), HISTORY_KEY, ["row_id"], F.lit(1), "version")
-    )
-    successors = versions.selectExpr(
-        *HISTORY_KEY, "version - 1 AS version", "row_id AS replaced_by"
-    )
-    return (
-        join_on(versions, successors, [*HISTORY_KEY, "version"], "left")
-        .where("version > 1 OR replaced_by IS NOT NULL")
-        .select(
-            *HISTORY_KEY,
-            F.col("version").cast("int"),
-            "row_id",
-            "run_date",
-            "avg_temp",
-            rules.score(rules.flags()).alias("score"),
-            "replaced_by",
-        )
+    ordinary, hot = split_off_hot(deliveries, HISTORY_KEY)
+    versions = _versions(ordinary)
+    if hot is not None:
+        versions = versions.unionByName(_versions_in_slices(hot))
+    return versions.where("version > 1 OR replaced_by IS NOT NULL").select(
+        *HISTORY_KEY,
+        F.col("version").cast("int"),
+        "row_id",
+        "run_date",
+        "avg_temp",
+        rules.score(rules.flags()).alias("score"),
+        "replaced_by",
     )
 
 
@@ -145,31 +140,50 @@ def approximate_coverage(raw: DataFrame) -> DataFrame:
     return periods.unionByName(months.agg(*totals), allowMissingColumns=True)
 
 
-def _changes(deliveries: DataFrame) -> DataFrame:
-    """The deliveries that differ from the one before, less most keys that never change.
+def _reading() -> Column:
+    return F.struct(*HISTORY_KEY, *MEASURES.names, "conditions")
+
+
+def _versions(deliveries: DataFrame) -> DataFrame:
+    """The deliveries that differ from the one before, with ``version`` and ``replaced_by``."""
+    in_order = Window.partitionBy(*HISTORY_KEY).orderBy("row_id")
+    return _numbered_changes(deliveries, in_order, F.lag(_reading()).over(in_order))
+
+
+def _versions_in_slices(deliveries: DataFrame) -> DataFrame:
+    """As ``_versions``, for hot keys.
 
-    Each slice is told the last row of the slice before it. A key with a single version can be
-    dropped at once, unless it lies at an end of its slice and may go on in another.
+    Each slice is told the last reading before it, and afterwards how many versions came before
+    it and which comes next.
     """
-    sliced = split_in_order(deliveries, [*HISTORY_KEY, "row_id"])
-    key = F.struct(*HISTORY_KEY)
-    reading = F.struct(key.alias("key"), *MEASURES.names, "conditions")
+    sliced, piece = split_in_order(deliveries, [*HISTORY_KEY, "row_id"]), [*HISTORY_KEY, SLICE]
+    # One row per slice enters this window and the broadcast.
     ends = (
         sliced.groupBy(SLICE)
-        .agg(F.max_by(reading, F.struct(*HISTORY_KEY, "row_id")).alias("last"))
-        .withColumn("before", F.lag("last").over(Window.orderBy(SLICE)))
+        .agg(F.max_by(_reading(), F.struct(*HISTORY_KEY, "row_id")).alias("last"))
+        .select(SLICE, F.lag("last").over(Window.orderBy(SLICE)).alias("before"))
     )
-    in_slice = Window.partitionBy(*HISTORY_KEY, SLICE)
-    previous = F.coalesce(F.lag(reading).over(in_slice.orderBy("row_id")), "before")
-    return (
-        sliced.join(F.broadcast(ends), SLICE)
-        .withColumn("at_end", (key == F.col("last.key")) | (key == F.col("before.key")))
-        .withColumn("before", F.when(F.col("at_end"), F.col("before")))
-        .withColumn("changed", ~reading.eqNullSafe(previous))
-        .where("changed")
-        .withColumn("changes", F.count("*").over(in_slice))
-        .where("changes > 1 OR at_end")
-        .select(*deliveries.columns)
+    in_piece = Window.partitionBy(*piece).orderBy("row_id")
+    previous = F.coalesce(F.lag(_reading()).over(in_piece), "before")
+    changes = _numbered_changes(sliced.join(F.broadcast(ends), SLICE), in_piece, previous)
+    changes = stage(changes.drop("before"))
+
+    across = Window.partitionBy(*HISTORY_KEY).orderBy(SLICE)
+    links = changes.groupBy(*piece).agg(
+        (F.sum(F.count("*")).over(across) - F.count("*")).alias("earlier"),
+        F.lead(F.min("row_id")).over(across).alias("next_change"),
+    )
+    return lookup(changes, links, piece, spread_by=["row_id"]).selectExpr(
+        *deliveries.columns,
+        "version + earlier AS version",
+        "coalesce(replaced_by, next_change) AS replaced_by",
+    )
+
+
+def _numbered_changes(deliveries: DataFrame, in_order: WindowSpec, previous: Column) -> DataFrame:
+    changes = deliveries.withColumn("repeat", _reading().eqNullSafe(previous)).where("NOT repeat")
+    return changes.drop("repeat").withColumns(
+        {"version": F.row_number().over(in_order), "replaced_by": F.lead("row_id").over(in_order)}
     )
 
 

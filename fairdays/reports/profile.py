@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -119,16 +119,18 @@ def season_box_stats(history: DataFrame, measure: str = "avg_temp") -> DataFrame
 
 def approximate_quartiles(history: DataFrame, accuracy: int = 500) -> DataFrame:
     """Quartiles per city and measure from sketches, whose rank error is about 1 / ``accuracy``."""
-    values = named(history).unpivot(["city"], list(SCORED_MEASURES), "measure", "value")
-    quartiles = F.percentile_approx("value", list(QUARTILES.values()), accuracy)
-    return (
-        values.where("value IS NOT NULL")
-        .groupBy("city", "measure")
-        .agg(
-            F.count("*").alias("value_count"),
+
+    def summary_of(measure: str) -> Column:
+        quartiles = F.percentile_approx(measure, list(QUARTILES.values()), accuracy)
+        return F.struct(
+            F.lit(measure).alias("measure"),
+            F.count(measure).alias("value_count"),
             *(quartiles[index].alias(name) for index, name in enumerate(QUARTILES)),
         )
-    )
+
+    summaries = F.array(*map(summary_of, SCORED_MEASURES)).alias("summaries")
+    cities = named(history).groupBy("city").agg(summaries)
+    return cities.select("city", F.inline("summaries")).where("value_count > 0")
 
 
 def monthly_climate(history: DataFrame) -> DataFrame:

@@ -22,6 +22,12 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+# Limits that a session may override: the bytes up to which a lookup table is broadcast, and the
+# rows up to which a group is never split over tasks.
+BROADCAST_BYTES = "spark.fairdays.broadcastBytes"
+HOT_GROUP_ROWS = "spark.fairdays.hotGroupRows"
+_DEFAULT_LIMITS = {BROADCAST_BYTES: 32 << 20, HOT_GROUP_ROWS: 50_000}
+
 _folder_lock = threading.Lock()
 
 
@@ -82,3 +88,8 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle is spread over in this session."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def limit_of(spark: SparkSession, setting: str) -> int:
+    """The session's value of ``BROADCAST_BYTES`` or ``HOT_GROUP_ROWS``."""
+    return int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))

@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fairdays.functions.csv_text import is_filled, split_fields, split_lines, without_bom
+from fairdays.functions.times import try_date
 from fairdays.runtime import stage
 
 
 def unpack_lines(files: DataFrame) -> DataFrame:
-    """The lines of the packed files named ``*.csv``, split into ``header`` and ``fields``.
+    """The lines of the packed files named ``*.csv``, each with its file's ``header`` names.
 
     ``row_no`` is 0 for the header and counts a file's data lines from 1.
     """
@@ -26,7 +27,7 @@ def unpack_lines(files: DataFrame) -> DataFrame:
         .withColumn("header", split_fields(F.get("lines", 0)))
         .select("path", "header", F.posexplode_outer("lines").alias("row_no", "line"))
         .where("row_no IS NOT NULL")
-        .select("path", "row_no", "header", split_fields(F.col("line")).alias("fields"))
+        .select("path", "row_no", "header", "line")
     )
 
 
@@ -66,7 +67,7 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
         "path",
         (F.col("read_no") + F.col("shift")).cast("int").alias("row_no"),
         "header",
-        split_fields(F.col("line")).alias("fields"),
+        "line",
     )
 
 
@@ -80,12 +81,30 @@ def read_run_folders(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
         list(folders), wholetext=True, recursiveFileLookup=True
     )
     listed = spark.createDataFrame([(uri,) for uri in scan.inputFiles()], "uri string")
-    read = scan.select(_last_segments(F.col("_metadata.file_path"), 3).alias("path"), "value")
+    files = _in_run_folders(listed, F.col("uri")).drop("uri")
+    return files.join(_packed(scan), ["path", "run_date"], "left")
+
+
+def watch_run_folders(
+    spark: SparkSession, root: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The stream of files that appear in ``<root>/<run date>``. Empty files give no row."""
+    reader = spark.readStream.option("ignoreCorruptFiles", True)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return _packed(reader.text(root, wholetext=True, recursiveFileLookup=True))
+
+
+def _packed(scan: DataFrame) -> DataFrame:
+    located = _in_run_folders(scan, F.col("_metadata.file_path"))
+    return located.selectExpr("path", "run_date", "value AS content")
+
+
+def _in_run_folders(files: DataFrame, uri: Column) -> DataFrame:
     return (
-        listed.select(_last_segments(F.col("uri"), 3).alias("path"))
-        .withColumn("run_date", F.split("path", "/")[1].try_cast("date"))
+        files.withColumn("path", _last_segments(uri, 3))
+        .withColumn("run_date", try_date(F.split("path", "/")[1]))
         .where("run_date IS NOT NULL")
-        .join(read.withColumnRenamed("value", "content"), "path", "left")
     )
 
 

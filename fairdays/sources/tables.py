@@ -132,8 +132,11 @@ class DatedTable(Table):
 
     def read_partitions(self, wanted: Iterable[date]) -> DataFrame:
         """The rows of some partitions. The files of the others are not even listed."""
-        stored = set(self.partitions()).intersection(wanted)
-        return self._scan([self._folder(day) for day in sorted(stored)])
+        return self._scan([self._folder(day) for day in sorted(self._stored_among(wanted))])
+
+    def inspect(self, day: date) -> DataFrame:
+        """One partition with the columns that its files really have, instead of the declared."""
+        return self.spark.read.parquet(self._folder(day))
 
     def replace_partitions(self, rows: DataFrame, covered: Iterable[date]) -> None:
         """Make ``rows`` the whole content of the ``covered`` partitions, and keep the others.
@@ -144,7 +147,7 @@ class DatedTable(Table):
         if not self.exists():
             self.overwrite(rows)
             return
-        rewritten = set(self.partitions()).intersection(covered)
+        rewritten = self._stored_among(covered)
         self._publish(rows, "dynamic")
         if rewritten:
             nothing = empty_table(self.spark, self.schema).drop(self.partition)
@@ -166,7 +169,7 @@ class DatedTable(Table):
         """
         self.recover()
         touched = self.partitions_of(batch) if touched is None else sorted(touched)
-        stored = set(self.partitions()).intersection(touched)
+        stored = self._stored_among(touched)
         incoming = conform_to(batch, self.schema)
         merged = merge_rows(self.read_partitions(stored), incoming, key, order, batch_wins)
         if stored:
@@ -175,6 +178,11 @@ class DatedTable(Table):
             self.append(merged)
         return touched
 
+    def _stored_among(self, days: Iterable[date]) -> set[date]:
+        if not self.exists():
+            return set()
+        return {day for day in days if filesystem.exists(self.spark, self._folder(day))}
+
     def _folder(self, day: date) -> str:
         return f"{self.path}/{self.partition}={day}"
 
