@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 SPARK_TYPES = {
@@ -29,6 +30,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_frame(data_dir: str, sql: str) -> pd.DataFrame:
+    """The result of SQL over a landing folder."""
+    with connect(data_dir) as connection:
+        return connection.sql(sql).df()
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """Require the same columns, types and rows, in any row order."""
     with connect(data_dir) as connection:
