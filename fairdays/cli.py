@@ -236,7 +236,7 @@ def stream(call: Call) -> None:
 @command("--input", "--data", "--warehouse", "--every")
 def stream_forecasts(call: Call) -> None:
     """Roll up the forecast responses that arrive in a folder."""
-    job = loaders.ForecastStream(call.warehouse, call.landing.geocodes())
+    job = loaders.ForecastStream(call.warehouse, call.landing)
     job.start(job.watch(call.args.input), call.args.every).awaitTermination()
 
 

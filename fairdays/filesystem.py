@@ -58,9 +58,9 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
 
 
 @contextmanager
-def staging_folder(spark: SparkSession, beside: str) -> Iterator[str]:
+def staging_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
     """Make a new, uniquely named folder, and remove it again if the block succeeds."""
-    folder = f"{beside}.staged-{uuid.uuid4().hex}"
+    folder = f"{prefix}-{uuid.uuid4().hex}"
     system, location = _locate(spark, folder)
     system.mkdirs(location)
     yield folder

@@ -59,9 +59,9 @@ def series_breaks(days: DataFrame, min_days: int = 14, min_strength: float = 6.0
     levels = {
         name: F.log(name) if kind == "factor" else F.col(name) for name, kind in SHIFT_KINDS.items()
     }
-    levels["avg_temp"] = F.when(is_possible_temp(F.col("avg_temp")), F.col("avg_temp"))
     steps = (
-        days.withColumns({**levels, "day_no": F.unix_date("observed_date"), "daily": is_daily()})
+        _plausible(days)
+        .withColumns({**levels, "day_no": F.unix_date("observed_date"), "daily": is_daily()})
         .select("city", "observed_date", "day_no", "daily", *measures)
         .groupBy("city")
         .applyInPandas(fit_city, _STEPS)
@@ -79,3 +79,34 @@ def series_breaks(days: DataFrame, min_days: int = 14, min_strength: float = 6.0
         "strength",
         "feed_changed",
     )
+
+
+def comparable_years(days: DataFrame, breaks: DataFrame) -> DataFrame:
+    """Per city, year and measure, the mean as observed and with its ``breaks`` undone."""
+    measures = {name: F.col(name).cast("double") for name in SHIFT_KINDS}
+    values = (
+        _plausible(days.withColumns(measures))
+        .unpivot(["city", "year", "observed_date"], list(measures), "measure", "value")
+        .where("value IS NOT NULL")
+    )
+    in_stretch = F.expr(
+        "v.city = b.city AND v.measure = b.measure"
+        " AND observed_date BETWEEN break_date AND coalesce(valid_until, observed_date)"
+    )
+    adjusted = "CASE kind WHEN 'factor' THEN value * adjustment ELSE value + adjustment END"
+    return (
+        values.alias("v")
+        .join(breaks.alias("b"), in_stretch, "left")
+        .groupBy("v.city", "year", "v.measure")
+        .agg(
+            F.count("*").alias("days"),
+            F.count("adjustment").alias("adjusted_days"),
+            F.avg("value").alias("observed_mean"),
+            F.avg(F.coalesce(F.expr(adjusted), "value")).alias("adjusted_mean"),
+        )
+    )
+
+
+def _plausible(days: DataFrame) -> DataFrame:
+    temp = F.col("avg_temp")
+    return days.withColumn("avg_temp", F.when(is_possible_temp(temp), temp))

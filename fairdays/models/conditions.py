@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -11,9 +12,11 @@ from pyspark.sql import functions as F
 
 from fairdays.functions.times import timestamp_literal
 from fairdays.functions.units import is_daily
+from fairdays.models.training import counted_examples
 from fairdays.operators.dedup import keep_last
 from fairdays.operators.scoring import clean, named
-from fairdays.runtime import checkpoint, stage
+from fairdays.operators.statistics import most_frequent
+from fairdays.runtime import stage
 from fairdays.schemas import HISTORY_KEY
 
 # Measures at the resolution that matters for a label; any trace of rain differs from none.
@@ -27,33 +30,44 @@ FEATURES = {
 
 # Below every real value, so that a tree can split missing measures off.
 _MISSING = -1000.0
+_OWN_CLASSES = 63
 
 
-def impute_conditions(
-    raw: DataFrame, train_before: date, vocabulary: int = 64, depth: int = 8
-) -> DataFrame:
+def impute_conditions(raw: DataFrame, train_before: date, depth: int = 8) -> DataFrame:
     """Label the archive days that lack a label, and those from ``train_before`` on as a check.
 
-    A decision tree learns the ``vocabulary`` commonest labels from the labelled days before that
-    date. Equal examples are counted first, so training stops growing with the archive.
+    A decision tree is grown on the labelled days before that date, and each of its leaves
+    predicts the commonest label of the training days that fall into it.
     """
     archive = keep_last(named(clean(raw)).where(~is_daily()), HISTORY_KEY, ["row_id"])
     features = (f"coalesce(double({sql}), {_MISSING}D) AS {name}" for name, sql in FEATURES.items())
     days = stage(archive.selectExpr(*HISTORY_KEY, "conditions AS actual", *features))
     is_training = F.isnotnull("actual") & (F.col("observed_at") < timestamp_literal(train_before))
-    examples = checkpoint(days.where(is_training).groupBy("actual", *FEATURES).count())
+    examples = counted_examples(days.where(is_training).select("actual", *FEATURES))
     targets = days.where(~is_training)
+    if examples.isEmpty():
+        return targets.selectExpr(*HISTORY_KEY, "actual", "string(NULL) AS predicted")
 
-    commonest = examples.groupBy("actual").agg(F.sum("count").alias("days"))
-    labels = [row.actual for row in commonest.orderBy(F.desc("days"), "actual").take(vocabulary)]
-    if len(labels) < 2:
-        predicted = F.lit(labels[0] if labels else None).cast("string")
-        return targets.select(*HISTORY_KEY, "actual", predicted.alias("predicted"))
+    tree = _grow_tree(examples, depth)
+    # At most 2^depth rows, one per leaf.
+    verdicts = (
+        tree.transform(examples)
+        .groupBy("leaf", "actual")
+        .agg(F.sum("count").alias("days"))
+        .groupBy("leaf")
+        .agg(most_frequent("actual", "days").alias("predicted"))
+    )
+    labelled = tree.transform(targets).join(F.broadcast(verdicts), "leaf", "left")
+    return labelled.select(*HISTORY_KEY, "actual", "predicted")
 
+
+def _grow_tree(examples: DataFrame, depth: int) -> PipelineModel:
+    """Labels are free text, so the rare ones share a class while the splits are chosen."""
+    totals = examples.groupBy("actual").agg(F.sum("count").alias("days"))
+    common = [row.actual for row in totals.orderBy(F.desc("days"), "actual").take(_OWN_CLASSES)]
+    label = F.array_position(F.lit(common), F.col("actual")).cast("double")
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    index = F.array_position(F.lit(labels), F.col("actual")) - 1
-    known = examples.withColumn("label", index.cast("double")).where("label >= 0")
-    tree = DecisionTreeClassifier(weightCol="count", maxDepth=depth, maxBins=64, seed=0)
-    labelled = tree.fit(assembler.transform(known)).transform(assembler.transform(targets))
-    predicted = F.get(F.lit(labels), F.col("prediction").cast("int"))
-    return labelled.select(*HISTORY_KEY, "actual", predicted.alias("predicted"))
+    tree = DecisionTreeClassifier(
+        weightCol="count", leafCol="leaf", maxDepth=depth, maxBins=64, seed=0
+    )
+    return Pipeline(stages=[assembler, tree]).fit(examples.withColumn("label", label))

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from fairdays.functions.comfort import DEFAULT_RULES, ComfortRules
 from fairdays.functions.units import is_possible_temp
+from fairdays.models.training import counted_examples
 from fairdays.reports.series import city_series
-from fairdays.runtime import checkpoint
+from fairdays.runtime import stage
 
 # A day this close to a temperature limit may well be past it tomorrow; a day this far beyond the
 # margin will hardly be back inside. Both in °C.
@@ -69,12 +70,12 @@ def next_day_chances(
 ) -> DataFrame:
     """Predict each day from ``train_before`` on by logistic regression on the days before it.
 
-    Features are coarse, so equal examples are counted first. The solver's passes then run over a
-    table that stops growing with the history.
+    The model learns only from earlier days. Its features are coarse on purpose; see
+    ``counted_examples``.
     """
     features = _features_up_to_yesterday(rules)
     has_yesterday = F.datediff("observed_date", F.lag("observed_date").over(city_series())) == 1
-    examples = checkpoint(
+    examples = stage(
         days.select(
             "city",
             F.col("observed_date").alias("target_date"),
@@ -118,9 +119,7 @@ def _features_up_to_yesterday(rules: ComfortRules) -> dict[str, Column]:
 
 def _fit_logistic(training: DataFrame, features: list[str]) -> Column:
     """The fitted probability as an expression, so that predicting needs no model object."""
-    counted = checkpoint(
-        training.groupBy(F.col("actual").cast("double").alias("label"), *features).count()
-    )
+    counted = counted_examples(training.selectExpr("double(actual) AS label", *features))
     totals = dict(counted.groupBy("label").sum("count").collect())
     if len(totals) < 2:
         return F.lit((totals.get(1.0, 0) + 1) / (sum(totals.values()) + 2))

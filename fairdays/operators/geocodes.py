@@ -25,15 +25,19 @@ def best_candidates(lookups: DataFrame) -> DataFrame:
     )
 
 
+def found_places(lookups: DataFrame) -> DataFrame:
+    """The successful lookups, with their coordinates."""
+    return best_candidates(lookups).where("lat IS NOT NULL")
+
+
 def all_places(lookups: DataFrame) -> DataFrame:
     """Every place at which a city was ever found. A forecast for any of them serves the city."""
-    return best_candidates(lookups).where("lat IS NOT NULL").select("city", *PLACE).distinct()
+    return found_places(lookups).select("city", *PLACE).distinct()
 
 
 def current_places(lookups: DataFrame) -> DataFrame:
     """The place of each city's latest successful lookup."""
-    found = best_candidates(lookups).where("lat IS NOT NULL")
-    return keep_last(found, ["city"], ["response_id"]).select("city", *PLACE)
+    return keep_last(found_places(lookups), ["city"], ["response_id"]).select("city", *PLACE)
 
 
 def lookup_summary(lookups: DataFrame) -> DataFrame:

@@ -25,8 +25,8 @@ def run_daily(
     """Take one run's landed forecasts through to the history and the star.
 
     A run keeps no state outside the warehouse, and repeating it changes nothing, so one that
-    stopped early is simply started again. Without a valid response it fails, and writes only
-    the rejects.
+    stopped early is simply started again. Without a valid response it fails, records its
+    rejects and leaves all weather tables as they are.
     """
     report = _merge_landed(landing, warehouse, [run_date])
     if report.succeeded and until >= Step.FACTS:

@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairdays.operators import daily_files, forecasts
-from fairdays.operators.geocodes import all_places
+from fairdays.operators.dedup import keep_last, merge_rows
+from fairdays.operators.geocodes import PLACE, found_places
 from fairdays.operators.scoring import clean, parse, score
 from fairdays.operators.validation import violating_rows
-from fairdays.runtime import checkpoint, run_together, stage
+from fairdays.runtime import run_together, staged
 from fairdays.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -36,6 +37,22 @@ class RunReport:
         return sorted(self.succeeded + self.failed)
 
 
+def locate_cities(lookups: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Every place at which a city was ever found.
+
+    Places are stored with the last lookup that named them. Ids follow the order of landing, so
+    only the lookups since then are parsed, and a day's work does not grow with the days before.
+    """
+    table, key = warehouse.places, ["city", *PLACE]
+    table.recover()
+    latest = table.read().agg(F.max("response_id")).first()[0] if table.exists() else None
+    if latest is None:
+        table.overwrite(keep_last(found_places(lookups), key, ["response_id"]))
+    elif not (new := found_places(lookups.where(F.col("response_id") > latest))).isEmpty():
+        table.update(lambda stored: merge_rows(stored, new, key, ["response_id"]))
+    return table.read().select(*key)
+
+
 def extract_forecasts(
     lookups: DataFrame,
     responses: DataFrame,
@@ -48,15 +65,15 @@ def extract_forecasts(
     A rerun replaces only the cities and run dates that it produces. A date that is ``expected``
     fails if nothing landed for it.
     """
-    places = checkpoint(all_places(lookups))
-    assessed = stage(forecasts.assess(responses, places, options))
-    report = _tally(assessed, F.col("reason").isNull(), expected, "forecast response")
-    rejects, raw = forecasts.rejected(assessed), forecasts.raw_observations(assessed, places)
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.rejected_forecasts.replace_partitions(rejects, report.run_dates),
-        lambda: warehouse.raw_runs.upsert(raw, RAW_KEY, ["row_id"], touched=report.succeeded),
-    )
+    places = locate_cities(lookups, warehouse)
+    with staged(forecasts.assess(responses, places, options)) as assessed:
+        report = _tally(assessed, F.col("reason").isNull(), expected, "forecast response")
+        rejects, raw = forecasts.rejected(assessed), forecasts.raw_observations(assessed, places)
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.rejected_forecasts.replace_partitions(rejects, report.run_dates),
+            lambda: warehouse.raw_runs.upsert(raw, RAW_KEY, ["row_id"], touched=report.succeeded),
+        )
     return report
 
 
@@ -85,15 +102,15 @@ def clean_daily_files(
 
     A run without a usable file fails and keeps whatever was scored for it before.
     """
-    inspected = stage(daily_files.inspect_files(files))
-    report = _tally(inspected, daily_files.is_loaded(), expected, "daily file")
-    skipped = inspected.where(~daily_files.is_loaded())
-    scored = score(clean(daily_files.raw_observations(inspected)), warehouse.rules)
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.skipped_files.replace_partitions(skipped, report.run_dates),
-        lambda: warehouse.scored_runs.replace_partitions(scored, report.succeeded),
-    )
+    with staged(daily_files.inspect_files(files)) as inspected:
+        report = _tally(inspected, daily_files.is_loaded(), expected, "daily file")
+        skipped = inspected.where(~daily_files.is_loaded())
+        scored = score(clean(daily_files.raw_observations(inspected)), warehouse.rules)
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.skipped_files.replace_partitions(skipped, report.run_dates),
+            lambda: warehouse.scored_runs.replace_partitions(scored, report.succeeded),
+        )
     return report
 
 

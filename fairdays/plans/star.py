@@ -7,6 +7,7 @@ so a load that stops anywhere is completed by running it again.
 from __future__ import annotations
 
 import logging
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -18,8 +19,8 @@ from fairdays.functions.times import timestamp_literal
 from fairdays.operators.dedup import keep_last
 from fairdays.operators.scoring import with_period
 from fairdays.operators.star import DIMENSIONS, Dimension, dangling_ids, with_ids
-from fairdays.runtime import checkpoint, run_together, stage
-from fairdays.schemas import FACT_KEY, HISTORY_KEY, STORED_FACT
+from fairdays.runtime import checkpoint, run_together, staged
+from fairdays.schemas import CALENDAR, FACT_KEY, HISTORY_KEY
 from fairdays.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -67,15 +68,16 @@ def load_star(
     defaults to the stored one.
     """
     state = read_state(warehouse)
-    rows = _rows_after(state.mark, warehouse, history)
-    latest = rows.agg(F.max("observed_at").cast("date")).first()[0]
-    if latest is None:
-        log.info("Nothing to load after %s", state.mark)
-        return state
+    with _rows_after(state.mark, warehouse, history) as rows:
+        latest = rows.agg(F.max("observed_at").cast("date")).first()[0]
+        if latest is None:
+            log.info("Nothing to load after %s", state.mark)
+            return state
+        loaded = LoadState(state.load_no + 1, latest)
+        extend_dimensions(warehouse, rows)
+        facts = _as_facts(warehouse, rows, loaded.load_no)
+        added = _append_missing_facts(warehouse, facts, state.mark)
 
-    extend_dimensions(warehouse, rows)
-    loaded = LoadState(state.load_no + 1, latest)
-    added = _append_missing_facts(warehouse, _as_facts(warehouse, rows, loaded.load_no), state.mark)
     if not save_mark or (not added and latest == state.mark):
         return state
     save_state(warehouse, loaded)
@@ -89,15 +91,15 @@ def refresh_facts(warehouse: Warehouse, changes: DataFrame, changes_win: bool =
     Without ``changes_win``, a fact is only replaced by a row with a higher ``row_id``. The mark
     stays where it is.
     """
-    rows = _staged_for_facts(keep_last(changes, HISTORY_KEY, ["row_id"]))
-    _, months, state = run_together(
-        warehouse.spark,
-        partial(extend_dimensions, warehouse, rows),
-        partial(warehouse.facts.partitions_of, rows),
-        partial(read_state, warehouse),
-    )
-    facts = _as_facts(warehouse, rows, state.load_no + 1)
-    return warehouse.facts.upsert(facts, FACT_KEY, ["row_id"], changes_win, touched=months)
+    with _staged_for_facts(keep_last(changes, HISTORY_KEY, ["row_id"])) as rows:
+        _, months, state = run_together(
+            warehouse.spark,
+            partial(extend_dimensions, warehouse, rows),
+            partial(warehouse.facts.partitions_of, rows),
+            partial(read_state, warehouse),
+        )
+        facts = _as_facts(warehouse, rows, state.load_no + 1)
+        return warehouse.facts.upsert(facts, FACT_KEY, ["row_id"], changes_win, touched=months)
 
 
 def discard_star(warehouse: Warehouse) -> None:
@@ -144,21 +146,23 @@ def check_fact_count(warehouse: Warehouse, history_rows: int) -> None:
         raise InconsistentStarError(f"There are {facts} facts for {history_rows} history rows")
 
 
-def _rows_after(mark: date | None, warehouse: Warehouse, history: DataFrame | None) -> DataFrame:
+def _rows_after(
+    mark: date | None, warehouse: Warehouse, history: DataFrame | None
+) -> AbstractContextManager[DataFrame]:
     is_later = F.col("observed_at") > timestamp_literal(mark) if mark else F.lit(True)
     if history is not None:
         return _staged_for_facts(history.where(is_later))
     months = _months_from(mark, warehouse.history.partitions())
-    return warehouse.history.read_partitions(months).where(is_later)
+    return nullcontext(warehouse.history.read_partitions(months).where(is_later))
 
 
 def _months_from(mark: date | None, months: list[date]) -> list[date]:
     return [month for month in months if mark is None or month >= mark.replace(day=1)]
 
 
-def _staged_for_facts(rows: DataFrame) -> DataFrame:
-    needed = {*STORED_FACT.names, *(dimension.natural_key for dimension in DIMENSIONS)}
-    return with_period(stage(rows.select(*(name for name in rows.columns if name in needed))))
+def _staged_for_facts(rows: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Each dimension and the facts read ``rows``, so they are computed once."""
+    return staged(with_period(rows).drop("extracted_at", "interval_count", *CALENDAR.names))
 
 
 def _as_facts(warehouse: Warehouse, rows: DataFrame, load_no: int) -> DataFrame:
@@ -169,9 +173,11 @@ def _append_missing_facts(warehouse: Warehouse, facts: DataFrame, mark: date | N
     table = warehouse.facts
     table.recover()
     overlap = _months_from(mark, table.partitions())
-    if overlap:
-        facts = stage(facts.join(table.read_partitions(overlap), list(FACT_KEY), "left_anti"))
-        if facts.isEmpty():
+    if not overlap:
+        table.append(facts)
+        return True
+    with staged(facts.join(table.read_partitions(overlap), list(FACT_KEY), "left_anti")) as missing:
+        if missing.isEmpty():
             return False
-    table.append(facts)
-    return True
+        table.append(missing)
+        return True

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fairdays.models import breaks, climate_types, conditions, feed_bias, outlook, temperature
 from fairdays.models.faulty_readings import score_readings
 from fairdays.queries.inputs import landed_days, landed_history, landed_observations
+from fairdays.runtime import stage
 
 # Models learn from the rows before these dates, so that the later rows can show how well they do.
 HOLD_OUT_FROM = date(2025, 1, 1)
@@ -76,3 +77,10 @@ def faulty_readings_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates at which a city's series shifts, with the adjustments that undo the shifts."""
     return breaks.series_breaks(landed_days(spark, data_dir))
+
+
+def comparable_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's yearly means, as observed and with the shifts of its series undone."""
+    kept = ["city", "year", "observed_date", "run_date", *breaks.SHIFT_KINDS]
+    days = stage(landed_days(spark, data_dir).select(*kept))
+    return breaks.comparable_years(days, breaks.series_breaks(days))

@@ -31,6 +31,11 @@ def merge_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.merge_log(landed_observations(spark, data_dir))
 
 
+def missed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city, the daily runs that brought nothing for it, and whether its feed has stopped."""
+    return loads.missed_runs(landed_observations(spark, data_dir))
+
+
 def history_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each city and time whose values were revised."""
     return loads.revisions(landed_observations(spark, data_dir))
@@ -61,6 +66,11 @@ def feed_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.feed_agreement(landed_observations(spark, data_dir))
 
 
+def verdict_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the feeds agree on recommending a day, before and after converting units."""
+    return feeds.verdict_agreement(landed_observations(spark, data_dir))
+
+
 def label_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which archive label each of the daily feed's labels goes with."""
     return feeds.label_crosswalk(landed_observations(spark, data_dir))

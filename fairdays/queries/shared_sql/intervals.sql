@@ -1,7 +1,7 @@
 -- One row per entry. JSON text casts to a number only if it is one, without quotes.
 SELECT response_id, position::INT AS position, lat, lon, run_date, fetched_at,
        try_cast((entry -> '$.dt')::VARCHAR AS DOUBLE) AS dt,
-       make_timestamp((dt * 1e6)::BIGINT) AS forecast_at,
+       make_timestamp(try_cast(dt * 1e6 AS BIGINT)) AS forecast_at,
        try_cast((entry -> '$.main.temp')::VARCHAR AS DOUBLE) AS temp,
        try_cast((entry -> '$.main.humidity')::VARCHAR AS DOUBLE) AS humidity,
        try_cast((entry -> '$.wind.speed')::VARCHAR AS DOUBLE) AS wind_speed,

@@ -3,7 +3,7 @@ SELECT response_id, run_date, city, fetched_at AS extracted_at,
        run_date + TIME '12:00' AS observed_at,
        printf('%.1f', sum(temp ORDER BY position) / count(*))::DOUBLE AS avg_temp,
        min(temp) AS min_temp, max(temp) AS max_temp,
-       printf('%.0f', sum(i.humidity ORDER BY position) / count(*))::INT AS humidity,
+       try_cast(printf('%.0f', sum(i.humidity ORDER BY position) / count(*)) AS INT) AS humidity,
        printf('%.1f', sum(rain ORDER BY position))::DOUBLE AS precipitation,
        printf('%.1f', sum(i.wind_speed ORDER BY position) / count(*))::DOUBLE AS wind_speed,
        printf('%.1f', sum(i.visibility ORDER BY position) / count(*))::DOUBLE AS visibility,

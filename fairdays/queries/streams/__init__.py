@@ -32,7 +32,7 @@ def stream_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_forecast_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn forecast responses into raw observations as they land."""
     landing = Landing(spark, data_dir)
-    job = loaders.ForecastStream(Warehouse.scratch(spark), landing.geocodes())
+    job = loaders.ForecastStream(Warehouse.scratch(spark), landing)
     raw = _backfilled(job, landing.forecasts())
     return raw.selectExpr("row_id AS response_id", "run_date", *RAW.names)
 

@@ -13,6 +13,11 @@ def best_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return travel.best_months(landed_history(spark, data_dir))
 
 
+def travel_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of the year in which at least half of a city's days are good for a visit."""
+    return travel.travel_seasons(landed_history(spark, data_dir))
+
+
 def recommended_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cities ranked by their number of days good for a visit."""
     return travel.recommended_days(landed_history(spark, data_dir))

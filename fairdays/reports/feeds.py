@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fairdays.functions.units import KMH_PER_MS, is_daily
+from fairdays.functions.comfort import DEFAULT_RULES, SCORED_MEASURES, ComfortRules
+from fairdays.functions.units import KMH_PER_MS, is_daily, rain_per_day, wind_in_kmh
 from fairdays.operators.dedup import keep_last
 from fairdays.operators.forecasts import interval_rows
 from fairdays.operators.geocodes import PLACE
@@ -51,6 +52,34 @@ def feed_agreement(raw: DataFrame) -> DataFrame:
     )
 
 
+def verdict_agreement(raw: DataFrame, rules: ComfortRules = DEFAULT_RULES) -> DataFrame:
+    """Per city, the shared days that only the daily feed, or only the archive, recommends.
+
+    Daily rows are judged twice: as ``delivered``, and ``converted`` to the archive's units.
+    """
+    archived = rules.columns(**{name: F.col(f"archive_{name}") for name in SCORED_MEASURES})
+    readings = {
+        "delivered": rules.columns(),
+        "converted": rules.columns(wind_speed=wind_in_kmh(), precipitation=rain_per_day()),
+    }
+    verdicts = (
+        F.struct(F.lit(units).alias("units"), columns["recommended"].alias("promised"))
+        for units, columns in readings.items()
+    )
+    return (
+        daily_beside_archive(raw, "row_id", *SCORED_MEASURES)
+        .where("archive_row_id IS NOT NULL")
+        .select("city", archived["recommended"].alias("measured"), F.inline(F.array(*verdicts)))
+        .groupBy("city", "units")
+        .agg(
+            F.count("*").alias("pairs"),
+            F.expr("count_if(promised AND NOT measured) AS false_promises"),
+            F.expr("count_if(measured AND NOT promised) AS missed_days"),
+            F.expr("count_if(promised = measured) / count(*) AS agreement"),
+        )
+    )
+
+
 def label_crosswalk(raw: DataFrame) -> DataFrame:
     """How often each daily label meets each archive label, and which is its best match."""
     pairs = checkpoint(
@@ -100,19 +129,26 @@ def forecast_error_by_lead(
     # As constants, the bounds reach the Parquet scan and spare it years of archive.
     first, last = predictions.agg(F.min("datetime"), F.max("datetime")).first()
     recent = archive.where(F.col("datetime").between(first, last))
-    measured = (
+    measured = checkpoint(
         without_nan(keep_last(recent, ["name", "datetime"], ["line_no"]))
         .where("temp IS NOT NULL")
         .selectExpr("name AS city", "datetime", "temp")
         .join(places, "city")
     )
-    error = F.col("predicted") - F.col("temp")
+    # Cities at one place share its forecasts, so errors are summed once per distinct measurement.
+    measurement, error = [*PLACE, "datetime", "temp"], F.col("predicted") - F.col("temp")
+    distinct = measured.select(*measurement).distinct()
+    errors = (
+        lookup(predictions, distinct, [*PLACE, "datetime"], spread_by=["response_id"])
+        .groupBy(*measurement, "lead_days")
+        .agg(F.count("*").alias("n"), F.sum(error).alias("net"), F.sum(F.abs(error)).alias("gross"))
+    )
     return (
-        lookup(predictions, measured, [*PLACE, "datetime"], spread_by=["response_id"])
+        measured.join(errors, measurement)
         .groupBy("city", "lead_days")
         .agg(
-            F.count("*").alias("predictions"),
-            F.avg(error).alias("bias"),
-            F.avg(F.abs(error)).alias("mean_abs_error"),
+            F.sum("n").alias("predictions"),
+            (F.sum("net") / F.sum("n")).alias("bias"),
+            (F.sum("gross") / F.sum("n")).alias("mean_abs_error"),
         )
     )

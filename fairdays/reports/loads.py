@@ -66,11 +66,34 @@ def merge_log(raw: DataFrame) -> DataFrame:
     ).where("run_date IS NOT NULL")
 
 
+def missed_runs(raw: DataFrame) -> DataFrame:
+    """Per city of the daily feed, the runs since its first that brought no usable row for it.
+
+    ``silent_runs`` counts those since its last, so it shows the cities whose feed has stopped.
+    """
+    # One row per run date, so the calendar bounds the window and the broadcast.
+    runs = raw.where("run_date IS NOT NULL").select("run_date").distinct()
+    runs = runs.withColumn("later", F.row_number().over(Window.orderBy(F.desc("run_date"))) - 1)
+    delivered = named(clean(raw)).select("city", "run_date").distinct()
+    return (
+        delivered.join(F.broadcast(runs), "run_date")
+        .groupBy("city")
+        .agg(
+            F.min("run_date").alias("first_run"),
+            F.max("run_date").alias("last_run"),
+            F.count("*").alias("delivered_runs"),
+            (F.max("later") + 1 - F.count("*")).alias("missed_runs"),
+            F.min("later").cast("bigint").alias("silent_runs"),
+        )
+    )
+
+
 def rows_behind_mark(raw: DataFrame) -> DataFrame:
     """The late rows that an incremental star load passes over, as corrections or new days."""
     rows = clean(raw).selectExpr(
         "row_id", "run_date", *HISTORY_KEY, "CAST(observed_at AS DATE) AS observed_date"
     )
+    # One row per run date, so the calendar bounds what is broadcast.
     marks = (
         rows.groupBy("run_date")
         .agg(F.max("observed_date").alias("latest"))

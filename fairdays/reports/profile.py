@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from fairdays.functions.comfort import SCORED_MEASURES
 from fairdays.functions.times import month_label, season_position
 from fairdays.operators.ordering import top_per_group
 from fairdays.operators.scoring import named
@@ -16,7 +17,6 @@ from fairdays.operators.statistics import QUARTILES, describe, most_frequent, pe
 from fairdays.schemas import HISTORY_KEY
 
 CORRELATED = ("avg_temp", "precipitation", "wind_speed", "score")
-SCORED_MEASURES = ("avg_temp", "precipitation", "wind_speed", "visibility")
 WHISKER_REACH = 1.5
 
 # Measures have one decimal and often lie exactly on a fence, give or take floating-point error.

@@ -63,6 +63,40 @@ def best_months(history: DataFrame) -> DataFrame:
     return monthly_shares(history).groupBy("city").agg(*cells)
 
 
+def travel_seasons(history: DataFrame, min_share: float = 0.5, min_days: int = 7) -> DataFrame:
+    """Each city's seasons: the unbroken runs of calendar weeks that are mostly good for a visit.
+
+    Week 1 starts on 1 January and week 52 takes the odd days at the end. A season may run over
+    New Year, and then has a ``first_week`` after its ``last_week``.
+    """
+    weeks = (
+        named(history)
+        .groupBy("city", F.expr("int(least((dayofyear(observed_at) + 6) div 7, 52)) AS week"))
+        .agg(*indicators("days", "recommended_days"))
+        .where((F.col("days") >= min_days) & (F.expr("recommended_days / days") >= min_share))
+    )
+    in_year = Window.partitionBy("city").orderBy("week")
+    numbered = weeks.withColumns(
+        {
+            "poor_before": F.col("week") - F.row_number().over(in_year),
+            "poor_in_all": 52 - F.count("*").over(Window.partitionBy("city")),
+        }
+    )
+    # The run after all poor weeks and the run before any of them are one season.
+    season = F.zeroifnull(F.try_mod("poor_before", "poor_in_all")).alias("season")
+    in_season = F.expr("struct(-poor_before, week)")
+    return (
+        numbered.groupBy("city", season)
+        .agg(
+            F.min_by("week", in_season).alias("first_week"),
+            F.max_by("week", in_season).alias("last_week"),
+            F.count("*").cast("int").alias("weeks"),
+            (F.sum("recommended_days") / F.sum("days")).alias("share"),
+        )
+        .drop("season")
+    )
+
+
 def recommended_days(history: DataFrame) -> DataFrame:
     """The cities that have good days, ranked from the fewest to the most."""
     good = named(history).where("recommended")

@@ -7,17 +7,21 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from fairdays import filesystem
+
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -72,10 +76,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into Parquet, for wide results that are read a column at a time."""
-    path = scratch_path(rows.sparkSession, "stage")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Compute ``rows`` once into Parquet, for large results or ones read a column at a time."""
+    return _through_parquet(rows, scratch_path(rows.sparkSession, "stage"))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """As ``stage``, for a job that is done with the rows when the block ends."""
+    spark = rows.sparkSession
+    with filesystem.staging_folder(spark, f"{shared_folder(spark)}/stage") as folder:
+        yield _through_parquet(rows, folder)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
@@ -93,3 +103,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def limit_of(spark: SparkSession, setting: str) -> int:
     """The session's value of ``BROADCAST_BYTES`` or ``HOT_GROUP_ROWS``."""
     return int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
+
+
+def _through_parquet(rows: DataFrame, new_folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(new_folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(new_folder)

@@ -84,6 +84,7 @@ REQUIRED_IN_ARCHIVE = tuple(
 STORED_RAW = layout(RAW, LINEAGE)
 STORED_SCORED = layout(SCORED, LINEAGE)
 HISTORY = layout(STORED_SCORED, period=DATE)
+PLACES = layout(city=STRING, lat=DOUBLE, lon=DOUBLE, response_id=BIGINT)
 DIM_CITY = layout(city_id=BIGINT, city_name=STRING)
 DATE_KEYS = layout(date_id=BIGINT, full_date=TIMESTAMP)
 DIM_DATE = layout(DATE_KEYS, CALENDAR)

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fairdays import schemas
+from fairdays import filesystem, schemas
 from fairdays.operators.archive import stack_downloads
 from fairdays.operators.ordering import number_rows
 from fairdays.operators.star import CITY, CONDITIONS, DATE, Dimension
-from fairdays.sources import csv_files, filesystem
+from fairdays.sources import csv_files
 
 _KNOWN_MEMBERS = {
     CITY: ("known_cities", schemas.DIM_CITY),

@@ -17,9 +17,9 @@ from datetime import date
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from fairdays import filesystem
 from fairdays.operators.dedup import merge_rows
 from fairdays.schemas import conform_to, empty_table
-from fairdays.sources import filesystem
 
 log = logging.getLogger(__name__)
 
@@ -81,7 +81,7 @@ class Table:
             self._publish(self._staged(note["staged"]), note["mode"])
 
     def _replace_safely(self, rows: DataFrame, mode: str) -> None:
-        with filesystem.staging_folder(self.spark, beside=self.path) as folder:
+        with filesystem.staging_folder(self.spark, f"{self.path}.staged") as folder:
             conform_to(rows, self.schema).write.mode("append").parquet(folder)
             self._set_note(staged=folder, mode=mode)
             self._publish(self._staged(folder), mode)

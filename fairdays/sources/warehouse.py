@@ -22,6 +22,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.rules = rules
 
+        self.places = self.table("raw/places", schemas.PLACES)
         self.raw_archive = self.table("raw/archive", schemas.STORED_RAW)
         self.raw_runs = self.dated_table("raw/runs", schemas.STORED_RAW)
         self.scored_archive = self.table("scored/archive", schemas.STORED_SCORED)

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 
 from fairdays import schemas
 from fairdays.operators import daily_files, forecasts
-from fairdays.operators.geocodes import all_places
 from fairdays.operators.scoring import clean, score, with_period
-from fairdays.plans.runs import RAW_KEY
+from fairdays.plans.runs import RAW_KEY, locate_cities
 from fairdays.plans.star import refresh_facts
-from fairdays.runtime import checkpoint, run_together, stage
+from fairdays.runtime import run_together, staged
+from fairdays.schemas import HISTORY_KEY, LINEAGE
+from fairdays.sources.landing import Landing
 from fairdays.sources.warehouse import Warehouse
 from fairdays.streaming.base import StreamJob
 
@@ -23,7 +24,7 @@ class HistoryStream(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         scored = with_period(score(clean(batch), self.warehouse.rules))
-        self.warehouse.history.upsert(scored, schemas.HISTORY_KEY, ["row_id"], batch_wins=False)
+        self.warehouse.history.upsert(scored, HISTORY_KEY, ["row_id"], batch_wins=False)
 
     def result(self) -> DataFrame:
         return self.warehouse.history.read()
@@ -37,16 +38,16 @@ class DailyFileStream(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         warehouse = self.warehouse
-        inspected = stage(daily_files.inspect_files(batch))
-        skipped = inspected.where(~daily_files.is_loaded())
-        scored = with_period(score(clean(daily_files.raw_observations(inspected)), warehouse.rules))
-        run_together(
-            warehouse.spark,
-            lambda: warehouse.skipped_files.upsert(skipped, ["path"], order=[]),
-            lambda: warehouse.history.upsert(
-                scored, schemas.HISTORY_KEY, schemas.LINEAGE.names, batch_wins=False
-            ),
-        )
+        with staged(daily_files.inspect_files(batch)) as inspected:
+            skipped = inspected.where(~daily_files.is_loaded())
+            scored = score(clean(daily_files.raw_observations(inspected)), warehouse.rules)
+            run_together(
+                warehouse.spark,
+                lambda: warehouse.skipped_files.upsert(skipped, ["path"], order=[]),
+                lambda: warehouse.history.upsert(
+                    with_period(scored), HISTORY_KEY, LINEAGE.names, batch_wins=False
+                ),
+            )
 
     def result(self) -> DataFrame:
         return self.warehouse.history.read()
@@ -55,26 +56,27 @@ class DailyFileStream(StreamJob):
 class ForecastStream(StreamJob):
     """Rolls forecast responses up to raw observations; the highest valid response wins.
 
-    Cities are placed by the ``lookups`` that had landed when the job was created.
+    Each batch is joined to the place lookups that lie in ``landing`` at that time.
     """
 
     name = "forecasts"
     input_schema = schemas.FORECAST_RESPONSES
 
-    def __init__(self, warehouse: Warehouse, lookups: DataFrame):
+    def __init__(self, warehouse: Warehouse, landing: Landing):
         super().__init__(warehouse)
-        self.places = checkpoint(all_places(lookups))
+        self.landing = landing
 
     def apply(self, batch: DataFrame) -> None:
         warehouse = self.warehouse
-        assessed = stage(forecasts.assess(batch, self.places))
-        rejects = forecasts.rejected(assessed)
-        raw = forecasts.raw_observations(assessed, self.places)
-        run_together(
-            warehouse.spark,
-            lambda: warehouse.rejected_forecasts.upsert(rejects, ["response_id"], order=[]),
-            lambda: warehouse.raw_runs.upsert(raw, RAW_KEY, ["row_id"], batch_wins=False),
-        )
+        places = locate_cities(self.landing.geocodes(), warehouse)
+        with staged(forecasts.assess(batch, places)) as assessed:
+            rejects = forecasts.rejected(assessed)
+            raw = forecasts.raw_observations(assessed, places)
+            run_together(
+                warehouse.spark,
+                lambda: warehouse.rejected_forecasts.upsert(rejects, ["response_id"], order=[]),
+                lambda: warehouse.raw_runs.upsert(raw, RAW_KEY, ["row_id"], batch_wins=False),
+            )
 
     def result(self) -> DataFrame:
         return self.warehouse.raw_runs.read()

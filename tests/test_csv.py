@@ -103,6 +103,17 @@ def test_an_export_is_in_time_order_and_loses_nothing(spread_spark, tmp_path):
     assert set(rows_of(read_back)) == set(rows_of(original))
 
 
+def test_an_export_replaces_an_earlier_one_but_nothing_else(spark, tmp_path):
+    for city in ("Avel", "Brée"):
+        exchange.export_history(scored(spark, observation(1, city, july(1))), str(tmp_path))
+    assert [line.split(",")[0] for line in read_lines(tmp_path)] == ["city", "Brée"]
+
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        exchange.export_history(scored(spark), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 @pytest.mark.parametrize("flag", ["maybe", "1", ""])
 def test_reading_an_export_fails_on_a_flag_that_is_no_boolean(spark, tmp_path, flag):
     exchange.export_history(scored(spark, observation(1, "Avel", july(1))), str(tmp_path / "good"))

@@ -66,11 +66,12 @@ def test_a_run_can_stop_after_any_write_and_be_started_again(run, warehouse, dat
 
 
 @pytest.mark.parametrize("run_date", ["2025-07-21", "2025-07-22"])
-def test_a_run_without_a_valid_response_fails_and_stores_only_rejects(
+def test_a_run_without_a_valid_response_fails_and_stores_no_weather(
     run, warehouse, data_dir, run_date
 ):
     assert run(f"daily-run --data {data_dir} --run-date {run_date}") == 1
-    assert data_files(warehouse.root) == data_files(warehouse.rejected_forecasts.path)
+    records = data_files(warehouse.rejected_forecasts.path) | data_files(warehouse.places.path)
+    assert data_files(warehouse.root) == records
 
 
 def test_a_rebuild_forgets_the_stored_tables_but_not_the_extracted_runs(spark, warehouse, data_dir):

@@ -5,10 +5,11 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from fairdays.functions.comfort import SCORED_MEASURES
 from fairdays.queries import profile, quality
 from fairdays.queries.inputs import landed_history
 from fairdays.queries.sql import shared_sql
-from fairdays.reports.profile import SCORED_MEASURES, scatter_sample
+from fairdays.reports.profile import scatter_sample
 from tests.comparison import rows_of, sql_frame
 
 

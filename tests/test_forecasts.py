@@ -9,7 +9,8 @@ import pytest
 from fairdays import schemas
 from fairdays.operators.forecasts import RollupOptions
 from fairdays.plans import runs
-from tests.builders import entry, forecast, frame, geocode, july, noon
+from fairdays.runtime import shared_folder
+from tests.builders import data_files, entry, forecast, frame, geocode, july, noon
 from tests.comparison import rows_of
 
 AVEL, BREE = (45.0, 3.0), (46.0, 4.0)
@@ -76,3 +77,22 @@ def test_a_rerun_replaces_only_the_cities_and_dates_it_produces(extract, warehou
         ("Avel", july(19), 30.0),
         ("Brée", july(19), 20.0),
     ]
+
+
+def test_places_accumulate_as_lookups_land(spark, warehouse):
+    def locate(*lookups):
+        landed = frame(spark, schemas.GEOCODE_RESPONSES, lookups)
+        return sorted(rows_of(runs.locate_cities(landed, warehouse)))
+
+    first, moved = geocode(2, "Avel", AVEL), geocode(3, "Avel", BREE)
+    assert locate(geocode(1, "Avel", None)) == []
+    assert locate(first) == [("Avel", *AVEL)]
+    assert locate(moved, geocode(4, "Avel", AVEL)) == [("Avel", *AVEL), ("Avel", *BREE)]
+    files = data_files(warehouse.root)
+    assert len(locate(first, moved)) == 2 and data_files(warehouse.root) == files
+
+
+def test_extraction_leaves_no_staged_rows_behind(spark, extract):
+    before = data_files(shared_folder(spark))
+    extract(forecast(1, AVEL, july(19), [entry()]))
+    assert data_files(shared_folder(spark)) == before

@@ -199,7 +199,8 @@ def test_planted_breaks_are_found_and_undone(spark):
     constant = [observation(4000 + n, "Constant", day) for n, day in enumerate(days[:60])]
     raw = observations(spark, [*rows, *steady, *constant, observation(5000, "Brief", july(1))])
 
-    found = breaks.series_breaks(days_of(raw)).orderBy("break_date").collect()
+    shifts = breaks.series_breaks(days_of(raw))
+    found = shifts.orderBy("break_date").collect()
     assert [(row.city, row.measure, row.feed_changed) for row in found] == [
         ("Moved", "avg_temp", False),
         ("Moved", "avg_temp", False),
@@ -208,3 +209,12 @@ def test_planted_breaks_are_found_and_undone(spark):
     for row, planted in zip(found, (500, 800, 1100), strict=True):
         assert abs((row.break_date - days[planted]).days) <= 7
     assert [row.adjustment for row in found] == pytest.approx([-4, 0, 3.6], abs=0.6)
+
+    years = breaks.comparable_years(days_of(raw), shifts).toPandas()
+    moved = years[years.city == "Moved"].set_index(["measure", "year"])
+    warmer = moved.loc["avg_temp", 2022][-2:] - moved.loc["avg_temp", 2021][-2:]
+    assert warmer.observed_mean > 2 and abs(warmer.adjusted_mean) < 0.5
+    windier = moved.loc["wind_speed", 2024][-2:] / moved.loc["wind_speed", 2021][-2:]
+    assert windier.observed_mean < 0.4 and windier.adjusted_mean == pytest.approx(1, abs=0.05)
+    others = years[years.city != "Moved"]
+    assert others.adjusted_mean.equals(others.observed_mean) and not others.adjusted_days.any()

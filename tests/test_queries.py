@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -43,3 +44,8 @@ def test_query_matches_its_sql(comparisons, name, data):
 
 def test_all_sql_belongs_to_a_query():
     assert set(SQL) <= set(QUERIES)
+
+
+def test_every_query_is_documented():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"`{name}`" not in text] == []

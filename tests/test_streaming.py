@@ -70,7 +70,7 @@ def test_star_stream_gives_each_member_one_id(warehouse, awkward_dir, tmp_path):
 
 
 def test_forecast_stream_sets_each_reject_aside_once(spark, warehouse, awkward_dir, tmp_path):
-    job = loaders.ForecastStream(warehouse, Landing(spark, awkward_dir).geocodes())
+    job = loaders.ForecastStream(warehouse, Landing(spark, awkward_dir))
     raw = run_disturbed(job, awkward_forecasts(), tmp_path / "inbox")
     assert_like_sql(raw, awkward_dir, SQL["rollup_forecast"])
     assert_like_sql(warehouse.rejected_forecasts.read(), awkward_dir, SQL["forecast_rejects"])
