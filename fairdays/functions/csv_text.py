@@ -10,16 +10,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructType
 
+from fairdays.functions.evaluation import computed_once
 from fairdays.functions.numbers import try_double
-from fairdays.functions.times import try_date, try_timestamp
-from fairdays.schemas import DATE, DOUBLE, TIMESTAMP
+from fairdays.functions.times import try_date
+from fairdays.schemas import DATE, DOUBLE, INT, STRING
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf',"?+((?<="){_INSIDE_QUOTES}|[^,]*+)'
 _CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
-_PARSERS = {DOUBLE: try_double, DATE: try_date, TIMESTAMP: try_timestamp}
+_PARSERS = {
+    STRING: lambda text: F.when(text != "", text),
+    INT: lambda text: text.try_cast(INT),
+    DOUBLE: try_double,
+    DATE: try_date,
+}
 
 
 def without_bom(text: Column) -> Column:
@@ -29,12 +35,13 @@ def without_bom(text: Column) -> Column:
 
 def is_filled(line: Column) -> Column:
     """Whether a line holds more than white space."""
-    return line.rlike(r"\S")
+    return F.ltrim(line, F.lit(" \t")) != ""
 
 
 def split_lines(content: Column) -> Column:
     """The lines of a file that are not blank, header first."""
-    return F.filter(F.split(without_bom(content), r"[\r\n]+"), is_filled)
+    unix_text = F.replace(without_bom(content), F.lit("\r"), F.lit("\n"))
+    return F.filter(F.split(unix_text, "\n"), is_filled)
 
 
 def split_fields(line: Column) -> Column:
@@ -52,21 +59,16 @@ def has_open_quote(line: Column) -> Column:
     return line.rlike(rf'^(?:{_CLOSED_FIELD},)*+"{_INSIDE_QUOTES}\z')
 
 
-def field_named(header: Column, fields: Column, name: Column | str) -> Column:
-    """The text under the header ``name``; null if it is empty or the file or line lacks it."""
-    position = F.array_position(header, name).cast("int")
-    return F.nullif(F.get(fields, position - 1), F.lit(""))
+def field_named(header: Column, fields: Column, name: str) -> Column:
+    """The text under the header ``name``; null if the file or the line lacks it."""
+    return F.get(fields, F.array_position(header, name).cast("int") - 1)
 
 
 def fields_named(header: Column, fields: Column, names: Sequence[str]) -> Column:
     """The texts under several headers, as an array in the order of ``names``."""
-    return F.transform(F.lit(list(names)), lambda name: field_named(header, fields, name))
+    return computed_once(F.array(*(field_named(header, fields, name) for name in names)))
 
 
 def typed_columns(texts: Column, schema: StructType) -> list[Column]:
-    """An array of texts as the columns of ``schema``; text of another type gives null."""
-
-    def parsed(text: Column, kind: DataType) -> Column:
-        return _PARSERS[kind](text) if kind in _PARSERS else text.try_cast(kind)
-
-    return [parsed(F.get(texts, n), f.dataType).alias(f.name) for n, f in enumerate(schema)]
+    """An array of texts as the columns of ``schema``; empty or mistyped text gives null."""
+    return [_PARSERS[f.dataType](F.get(texts, n)).alias(f.name) for n, f in enumerate(schema)]

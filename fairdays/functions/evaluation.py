@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 
 def computed_once(value: Column) -> Column:
-    """``value``, for use in ``withColumn``, such that later filters cannot repeat its work.
+    """``value``, for use in ``withColumn``, such that later steps cannot repeat its work.
 
-    Spark pushes a filter below a projection by copying the projected expression into it. It does
-    not push one below a generator, which this is: one that yields exactly one row.
+    Spark copies a projected expression into the filters and lambdas that use its column. It does
+    not do that with the output of a generator, which this is: one that yields exactly one row.
     """
     return F.explode(F.array(value))

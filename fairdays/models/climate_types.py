@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fairdays.operators.ordering import number_rows
 from fairdays.operators.scoring import named
-from fairdays.operators.spatial import FANOUT, BoxedPoints
+from fairdays.operators.spatial import FANOUT, BoxedPoints, nearest
 from fairdays.runtime import checkpoint
 
 MONTHS = tuple(f"m{month:02d}" for month in range(1, 13))
@@ -38,7 +38,7 @@ def similar_climates(
     )
     cities = boxed.points.select("slot", "city")
     return (
-        boxed.nearest(count, slack)
+        nearest(boxed, count, slack)
         .join(cities, "slot")
         .join(cities.toDF("other", "neighbour"), "other")
         .select("city", "position", "neighbour", "distance")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fairdays import schemas
 from fairdays.functions.csv_text import fields_named, split_fields, typed_columns
+from fairdays.functions.evaluation import computed_once
 from fairdays.functions.numbers import DECIMAL_TEXT, INTEGER_TEXT, round_to_int
 from fairdays.functions.times import at_noon, extraction_stamp, try_date
 from fairdays.operators.scoring import without_nan
@@ -94,4 +95,4 @@ def conform(archive: DataFrame, as_of: datetime | None = None) -> DataFrame:
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("fields", split_fields(F.col("line")))
+    return lines.withColumn("fields", computed_once(split_fields(F.col("line"))))

@@ -9,8 +9,8 @@ from fairdays.operators.joins import lookup
 from fairdays.runtime import checkpoint
 
 
-def with_component(vertices: DataFrame, vertex: str, edges: DataFrame) -> DataFrame:
-    """Add ``component``, which is equal for vertices that ``edges`` (``a``, ``b``) connect.
+def with_component(rows: DataFrame, vertex: str, edges: DataFrame, spread_by: str) -> DataFrame:
+    """Add ``component``, which is equal where ``edges`` (``a``, ``b``) connect the rows' vertices.
 
     In every pass each vertex merges into the neighbour with the lowest hash. The hash is new each
     time, so the graph shrinks geometrically, and even a long chain needs few passes.
@@ -31,8 +31,8 @@ def with_component(vertices: DataFrame, vertex: str, edges: DataFrame) -> DataFr
         if labels:
             leaders = checkpoint(_relabel(leaders, "leader", "member", *labels))
         labels = leaders, vertex_bound
-    labelled = vertices.withColumn("component", F.col(vertex))
-    return _relabel(labelled, "component", vertex, *labels) if labels else labelled
+    labelled = rows.withColumn("component", F.col(vertex))
+    return _relabel(labelled, "component", spread_by, *labels) if labels else labelled
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

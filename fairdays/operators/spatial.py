@@ -1,9 +1,9 @@
-"""Neighbour searches that stay cheap however densely the points cluster.
+"""Neighbour searches that do not pair up all points, however densely they cluster.
 
-A grid join pairs up everything within a cell, which is quadratic wherever points pile up. Here
-points are numbered along a space-filling curve and boxed ``FANOUT`` at a time, then the boxes
-likewise, up to a single root. A search joins its way down these levels and discards, or accepts,
-whole boxes at once. No join ever pairs a row with more than ``FANOUT`` others.
+A grid join pairs everything within a cell, which is quadratic wherever points pile up. Here points
+are numbered along a space-filling curve and boxed ``FANOUT`` at a time, then the boxes likewise,
+up to a single root. A search joins its way down these levels and discards, or accepts, whole boxes
+at once. No join pairs a row with more than ``FANOUT`` others.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fairdays.functions.evaluation import computed_once
 from fairdays.operators.joins import lookup
 from fairdays.operators.ordering import number_rows
 from fairdays.runtime import checkpoint
@@ -30,9 +31,9 @@ _CURVE_BITS = 24
 
 @dataclass(frozen=True)
 class BoxedPoints:
-    """Points with a ``slot`` from 0. At level n, ``slot div fanout^n`` is the point's ``box``.
+    """Points with a ``slot`` from 0. At level n from 1 up, a point's box is ``slot div fanout^n``.
 
-    The boxes of level 0 are thus the points themselves.
+    A search is a row with a point's ``slot`` and coordinates, and a ``box`` to look into.
     """
 
     points: DataFrame
@@ -45,21 +46,22 @@ class BoxedPoints:
         cls, points: DataFrame, axes: Sequence[str], key: Sequence[str], fanout: int = FANOUT
     ) -> BoxedPoints:
         """Box ``points``, which are unique on ``key`` and have Euclidean coordinates ``axes``."""
-        on_curve = checkpoint(points.withColumn("_curve", _z_order(axes)))
+        fixed = checkpoint(points)
+        on_curve = fixed.withColumn("_curve", _z_order(axes))
         numbered = number_rows(on_curve, ["_curve", *key], "slot", first=0).drop("_curve")
-        return cls(numbered, tuple(axes), on_curve.count(), fanout)
+        return cls(numbered, tuple(axes), fixed.count(), fanout)
 
     @property
     def levels(self) -> list[int]:
-        """The levels that a search visits, from the root's children down to the points."""
-        height = 1
-        while self.fanout**height < self.size:
-            height += 1
-        return list(reversed(range(height)))
+        """The levels below the root, from the top down to 1."""
+        top = 1
+        while self.fanout ** (top + 1) < self.size:
+            top += 1
+        return list(range(top, 0, -1))
 
-    def box_of(self, level: int) -> Column:
-        """The box that holds a row's ``slot`` at a level."""
-        return F.expr(f"slot div {self.fanout**level}")
+    def box_of(self, level: int, slot: str = "slot") -> Column:
+        """The box that holds a slot at a level."""
+        return F.expr(f"{slot} div {self.fanout**level}")
 
     def in_boxes(self, rows: DataFrame) -> DataFrame:
         """Repeat rows that have a ``slot`` for each ``level`` and ``box`` that holds it."""
@@ -69,104 +71,144 @@ class BoxedPoints:
         )
         return rows.select("*", F.inline(F.array(*boxes)))
 
-    def boxes(
-        self,
-        level: int,
-        rows: DataFrame | None = None,
-        by: Sequence[str] = (),
-        extra: Sequence[Column] = (),
-    ) -> DataFrame:
-        """The bounds and ``members`` count of a level's boxes, over all points or over ``rows``."""
-        return (
-            (self.points if rows is None else rows)
-            .groupBy(*by, self.box_of(level + 1).alias("parent"), self.box_of(level).alias("box"))
-            .agg(
-                F.count("*").alias("members"),
-                *(F.expr(f"{end}({a}) AS {end}_{a}") for a in self.axes for end in ("min", "max")),
-                *extra,
-            )
-        )
-
-    def at_root(self, searches: DataFrame) -> DataFrame:
-        """Start searches, which are rows with a point's ``slot`` and coordinates."""
-        return searches.withColumn("box", self.box_of(len(self.levels)))
+    def at_root(self, points: DataFrame) -> DataFrame:
+        """Start a search from each of ``points``."""
+        return points.withColumn("box", self.box_of(self.levels[0] + 1))
 
     def step_down(
         self,
         searches: DataFrame,
         level: int,
-        boxes: DataFrame | None = None,
+        targets: DataFrame | None = None,
         by: Sequence[str] = (),
+        summary: Sequence[Column] = (),
     ) -> DataFrame:
-        """Replace each search's ``box`` by its children, which are of ``level``.
+        """Replace each search's box by its children, which are of ``level``.
 
-        ``near`` and ``far`` are the least and greatest squared distance to anything in the child.
+        A child is drawn around the ``targets`` (by default, all points) that agree with the search
+        on ``by``. It brings its number of ``members``, their ``summary``, and as ``near`` the
+        least squared distance that any of them can have.
         """
-        known_size = self.size // self.fanout**level + 1 if boxes is None else None
-        children = self.boxes(level) if boxes is None else boxes
-        parents = searches.withColumnRenamed("box", "parent")
-        met = lookup(parents, children, [*by, "parent"], ["slot"], at_most=known_size)
-        return met.withColumns(
-            {
-                "near": self.sum_of_squares("greatest(min_{0} - {0}, {0} - max_{0}, 0D)"),
-                "far": self.sum_of_squares("greatest({0} - min_{0}, max_{0} - {0})"),
-            }
+        bounds = (F.expr(f"{end}({a}) AS {end}_{a}") for a in self.axes for end in ("min", "max"))
+        children = (
+            (self.points if targets is None else targets)
+            .groupBy(*by, self.box_of(level + 1).alias("parent"), self.box_of(level).alias("box"))
+            .agg(F.count("*").alias("members"), *bounds, *summary)
         )
+        at_most = None if by else self.size // self.fanout**level + 1
+        parents = searches.withColumnRenamed("box", "parent")
+        met = lookup(parents, children, [*by, "parent"], ["slot"], at_most=at_most)
+        near = self.sum_of_squares("greatest(min_{0} - {0}, {0} - max_{0}, 0D)")
+        return met.withColumn("near", computed_once(near))
+
+    def open_boxes(
+        self, searches: DataFrame, targets: DataFrame, by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Pair searches with the ``targets`` in their boxes, which are of level 1.
+
+        A target's slot comes back as ``other``, and its squared distance as ``gap``.
+        """
+        renamed = {"slot": "other", **{axis: f"other_{axis}" for axis in self.axes}}
+        members = targets.withColumn("box", self.box_of(1)).withColumnsRenamed(renamed)
+        pairs = lookup(searches, members, [*by, "box"], ["slot"], at_most=None if by else self.size)
+        return pairs.withColumn("gap", self.sum_of_squares("{0} - other_{0}"))
 
     def sum_of_squares(self, term: str) -> Column:
         """The sum over the axes of an SQL term squared, in which ``{0}`` stands for the axis."""
         return F.expr(" + ".join(f"pow({term.format(axis)}, 2)" for axis in self.axes))
 
-    def cover(self, radius: float) -> DataFrame:
-        """Per ``slot``, boxes (``level``, ``box``) that hold exactly the points within ``radius``.
 
-        A box that lies wholly inside is taken as one row, whatever it holds. Only the boxes on
-        the edge of the circle are opened.
-        """
-        searches, taken = self.at_root(self.points.select("slot", *self.axes)), []
-        for level in self.levels:
-            reached = self.step_down(searches, level).where(F.col("near") <= radius**2)
-            inside = (F.col("far") <= radius**2).alias("inside")
-            met = checkpoint(reached.select(*searches.columns, inside))
-            taken.append(met.where("inside").select("slot", F.lit(level).alias("level"), "box"))
-            searches = met.where("NOT inside").drop("inside")
-        return reduce(DataFrame.unionByName, taken)
-
-    def nearest(self, count: int, slack: float = 1.0) -> DataFrame:
-        """Per ``slot``, its ``count`` nearest ``other`` slots with ``position`` and ``distance``.
-
-        A ``slack`` above 1 opens fewer boxes; every distance is then within that factor of the
-        true one at its position.
+@dataclass(frozen=True)
+class Reach:
+    """For each point, the ``boxes`` that hold all points within ``radius`` of it.
+
+    A box that lies wholly ``inside`` is one row, whatever it holds. The others are the boxes of
+    level 1 on the edge of the circle.
+    """
+
+    boxed: BoxedPoints
+    radius: float
+    boxes: DataFrame
+
+    @classmethod
+    def of(cls, boxed: BoxedPoints, radius: float) -> Reach:
+        """Search from every point."""
+        searches, found = boxed.at_root(boxed.points.select("slot", *boxed.axes)), []
+        far_corner = boxed.sum_of_squares("greatest({0} - min_{0}, max_{0} - {0})")
+        inside = (far_corner <= radius**2).alias("inside")
+        for level in boxed.levels:
+            touched = boxed.step_down(searches, level).where(F.col("near") <= radius**2)
+            met = checkpoint(touched.select(*searches.columns, F.lit(level).alias("level"), inside))
+            found.append(met.where("inside OR level = 1"))
+            searches = met.where("NOT inside").select(*searches.columns)
+        return cls(boxed, radius, reduce(DataFrame.unionByName, found))
+
+    def on_the_edge(self, targets: DataFrame) -> DataFrame:
+        """Pair each point with the ``targets`` in its reach that no ``inside`` box holds."""
+        pairs = self.boxed.open_boxes(self.boxes.where("NOT inside"), targets)
+        return pairs.where(F.col("gap") <= self.radius**2)
+
+    def best(self, targets: DataFrame, value: str) -> DataFrame:
+        """Per ``slot``, the slot (``other``) of a target in reach with the top integer ``value``.
+
+        A box on the edge is opened only if it holds more than the best box inside.
         """
-        by_distance = Window.partitionBy("slot").orderBy("near", "box")
-
-        def closest(candidates: DataFrame) -> DataFrame:
-            others = candidates.where("box != slot")
-            ranked = others.withColumn("position", F.row_number().over(by_distance))
-            return ranked.where(F.col("position") <= count)
-
-        # A point's box mates give a first answer, and a distance that others have to beat.
-        points = self.points.select("slot", *self.axes)
-        at_home = self.step_down(points.withColumn("box", self.box_of(1)), 0)
-        mates = checkpoint(closest(at_home.select("slot", "box", "near")))
-        furthest = mates.where(F.col("position") == count).selectExpr("slot", "near AS to_beat")
-        searches = self.at_root(points.join(furthest, "slot", "left").fillna({"to_beat": math.inf}))
-
-        # One box with enough members also rules out every box that begins beyond its far corner.
-        enough = F.when(F.col("members") > count, F.struct("far", "box"))
-        for level in self.levels[:-1]:
-            searches = (
-                self.step_down(searches, level)
-                .where(F.col("near") * slack**2 < F.col("to_beat"))
-                .withColumn("sure", F.min(enough).over(Window.partitionBy("slot")))
-                .where("sure IS NULL OR box = sure.box OR near < sure.far")
-                .select(*searches.columns)
-            )
-        away = searches.where(F.col("box") != self.box_of(1))
-        better = self.step_down(away, 0).where("near < to_beat").select("slot", "box", "near")
-        return closest(mates.drop("position").unionByName(better)).selectExpr(
-            "slot", "position", "box AS other", "sqrt(near) AS distance"
+        boxed, offers = self.boxed, targets.select("slot", *self.boxed.axes, value)
+
+        def leader(slot: str) -> Column:
+            return F.max_by(slot, F.col(value).cast("bigint") * boxed.size + F.col(slot))
+
+        leaders = (
+            boxed.in_boxes(offers)
+            .groupBy("level", "box")
+            .agg(F.max(value).alias("top"), leader("slot").alias("leader"))
         )
+        assured = F.expr("max(IF(inside, struct(top, leader), NULL)) OVER (PARTITION BY slot)")
+        promising = (
+            lookup(self.boxes, leaders, ["level", "box"], ["slot"], at_most=boxed.size)
+            .withColumn("assured", assured)
+            .where("assured IS NULL OR top > assured.top OR leader = assured.leader")
+            .select("slot", *boxed.axes, boxed.box_of(1, "leader").alias("box"))
+        )
+        in_reach = boxed.open_boxes(promising, offers).where(F.col("gap") <= self.radius**2)
+        return in_reach.groupBy("slot").agg(leader("other").alias("other"))
+
+
+def nearest(boxed: BoxedPoints, count: int, slack: float = 1.0) -> DataFrame:
+    """Per ``slot``, its ``count`` nearest ``other`` slots with ``position`` and ``distance``.
+
+    A ``slack`` above 1 opens fewer boxes; every distance is then within that factor of the true
+    one at its position.
+    """
+    points = boxed.points.select("slot", *boxed.axes)
+    position = F.row_number().over(Window.partitionBy("slot").orderBy("gap", "other"))
+
+    def closest(pairs: DataFrame) -> DataFrame:
+        others = pairs.where("other != slot").select("slot", "other", "gap")
+        return others.withColumn("position", position).where(F.col("position") <= count)
+
+    # A point's box mates give a first answer, and a distance that others have to beat.
+    mates = checkpoint(closest(boxed.open_boxes(points.withColumn("box", boxed.box_of(1)), points)))
+    furthest = mates.where(F.col("position") == count).selectExpr("slot", "gap AS to_beat")
+    searches = boxed.at_root(points.join(furthest, "slot", "left").fillna({"to_beat": math.inf}))
+
+    # One box with enough members also rules out every box that begins beyond its far end.
+    diagonal = boxed.sum_of_squares("max({0}) - min({0})").alias("diagonal")
+    far = F.expr("near + 2 * sqrt(near * diagonal) + diagonal").alias("far")
+    enough = F.when(F.col("members") > count, F.struct(far, "box"))
+    for level in boxed.levels:
+        searches = (
+            boxed.step_down(searches, level, summary=[diagonal])
+            .where(F.col("near") * slack**2 < F.col("to_beat"))
+            .withColumn("sure", F.min(enough).over(Window.partitionBy("slot")))
+            .where("sure IS NULL OR box = sure.box OR near < sure.far")
+            .select(*searches.columns)
+        )
+    away = searches.where(F.col("box") != boxed.box_of(1))
+    better = boxed.open_boxes(away, points).where("gap < to_beat")
+    return closest(mates.unionByName(better, allowMissingColumns=True)).selectExpr(
+        "slot", "position", "other", "sqrt(gap) AS distance"
+    )
 
 
 def _z_order(axes: Sequence[str]) -> Column:

@@ -1,20 +1,21 @@
 """Travel between neighbouring cities: better places close by, touring areas and routes.
 
-All three are exact, and none lists the pairs of cities within reach of each other.
+All three are exact, and none lists all pairs of cities within reach of each other.
 """
 
 from __future__ import annotations
 
+import math
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fairdays.functions.geo import cartesian, chord_km, great_circle_km
+from fairdays.functions.geo import EARTH_RADIUS_KM, cartesian, chord_km, great_circle_km
 from fairdays.operators.components import with_component
 from fairdays.operators.geocodes import PLACE
 from fairdays.operators.joins import lookup
-from fairdays.operators.spatial import FANOUT, BoxedPoints
+from fairdays.operators.spatial import FANOUT, BoxedPoints, Reach
 from fairdays.reports.travel import MIN_DAYS_FOR_SHARE, indicators, monthly_shares
 from fairdays.runtime import checkpoint
 
@@ -54,13 +55,14 @@ def nearby_alternatives(
         .join(boxed.points, list(PLACE))
     )
     offers = sites.selectExpr(
-        "slot AS box", "month", "lat AS to_lat", "lon AS to_lon", "highest", "best_city"
+        "slot", "month", *boxed.axes, "lat AS to_lat", "lon AS to_lon", "highest", "best_city"
     )
-    finalists = _best_sites_in_reach(boxed, sites, chord_km(reach_km) ** 2)
+    promising = _promising_boxes(boxed, sites, chord_km(reach_km) ** 2)
     distance = great_circle_km(*map(F.col, ("lat", "lon", "to_lat", "to_lon")))
     preference = F.expr("struct(-highest, distance, best_city)")
     chosen = (
-        lookup(finalists, offers, ["box", "month"], spread_by=["slot"])
+        boxed.open_boxes(promising, offers, by=["month"])
+        .where((F.col("highest") > F.col("lowest")) & (F.col("gap") <= chord_km(reach_km) ** 2))
         .withColumn("distance", distance)
         .groupBy(*PLACE, "month")
         .agg(
@@ -78,17 +80,10 @@ def touring_areas(
 ) -> DataFrame:
     """Join cities that are chained by short hops into areas, and rate each area's weather."""
     boxed = box_places(places, ["city"], fanout)
-    cover = boxed.cover(chord_km(hop_km))
-    # A city links all members of a box in its cover, so the box can be a vertex in their place.
-    hub = F.expr(f"IF(level = 0, box, -1 - box * {len(boxed.levels)} - level)")
-    hubs = cover.where("level > 0").select("level", "box").distinct()
-    members = lookup(
-        boxed.in_boxes(boxed.points.select("slot")), hubs, ["level", "box"], spread_by=["slot"]
-    )
-    edges = cover.unionByName(members).select(F.col("slot").alias("a"), hub.alias("b"))
-
+    cell = _cell(chord_km(hop_km))
+    links = _links_between_cells(Reach.of(boxed, chord_km(hop_km)), cell)
+    cities = with_component(boxed.points.select("city", cell.alias("cell")), "cell", links, "city")
     weather = history.groupBy("city").agg(*indicators("days", "recommended_days"))
-    cities = with_component(boxed.points.select("slot", "city"), "slot", edges)
     areas = (
         cities.join(weather, "city", "left")
         .groupBy("component")
@@ -98,7 +93,7 @@ def touring_areas(
             (F.sum("recommended_days") / F.sum("days")).alias("area_share"),
         )
     )
-    return lookup(cities, areas, ["component"], spread_by=["slot"]).drop("slot", "component")
+    return lookup(cities, areas, ["component"], spread_by=["city"]).drop("cell", "component")
 
 
 def touring_route(
@@ -115,33 +110,65 @@ def touring_route(
     by the best of tomorrow's routes that start within one hop.
     """
     dates = [first_day + timedelta(days=offset) for offset in range(length)]
+    stops = [f"stop_{day}" for day in range(length)]
     boxed = box_places(places, ["city"], fanout)
-    cover = boxed.cover(chord_km(hop_km))
+    reach = Reach.of(boxed, chord_km(hop_km))
     scores = checkpoint(
         days.where(F.col("observed_date").between(dates[0], dates[-1]))
         .join(boxed.points, "city")
-        .select("slot", "city", "observed_date", "score")
+        .select("slot", *boxed.axes, "observed_date", "score")
     )
 
-    def stops_on(day: date) -> DataFrame:
-        return scores.where(F.col("observed_date") == day)
+    def stops_on(day: int) -> DataFrame:
+        today = scores.where(F.col("observed_date") == dates[day])
+        return today.withColumn(stops[day], F.col("slot"))
+
+    routes = stops_on(length - 1).withColumnRenamed("score", "total")
+    for day in reversed(range(length - 1)):
+        onward = routes.selectExpr("slot AS other", "total", *stops[day + 1 :])
+        chosen = stops_on(day).join(reach.best(routes, "total"), "slot")
+        routes = checkpoint(
+            lookup(chosen, onward, ["other"], ["slot"], at_most=boxed.size).selectExpr(
+                "slot", *boxed.axes, "score + total AS total", *stops[day:]
+            )
+        )
 
-    def best(routes: DataFrame, *per: str) -> DataFrame:
-        winner = F.max(F.struct("total", "route")).alias("winner")
-        return routes.groupBy(*per).agg(winner).select(*per, "winner.*")
+    visits = routes.select("stop_0", "total", F.posexplode(F.array(*stops)).alias("day", "slot"))
+    return (
+        lookup(visits, boxed.points.select("slot", "city"), ["slot"], spread_by=["stop_0"])
+        .groupBy("stop_0", "total")
+        .agg(F.expr("sort_array(collect_list(struct(day, city))).city AS route"))
+        .selectExpr("route[0] AS start_city", "total AS best_total", "route")
+    )
 
-    routes = stops_on(dates[-1]).selectExpr("slot", "score AS total", "array(city) AS route")
-    for day in reversed(dates[:-1]):
-        per_box = best(boxed.in_boxes(routes), "level", "box")
-        onward = best(lookup(cover, per_box, ["level", "box"], spread_by=["slot"]), "slot")
-        routes = onward.join(stops_on(day), "slot").selectExpr(
-            "slot", "score + total AS total", "array_prepend(route, city) AS route"
-        )
-    return routes.selectExpr("route[0] AS start_city", "total AS best_total", "route")
+
+def _cell(diagonal_km: float) -> Column:
+    """The number of a place's cube in a grid. Cities in one cube are within its diagonal."""
+    side = diagonal_km / math.sqrt(3)
+    per_axis = math.ceil(2 * EARTH_RADIUS_KM / side) + 1
+    if per_axis**3 >= 2**63:
+        raise ValueError("Hops of less than about ten metres are not supported")
+    x, y, z = (F.floor((F.col(axis) + EARTH_RADIUS_KM) / side) for axis in "xyz")
+    return (x * per_axis + y) * per_axis + z
+
+
+def _links_between_cells(reach: Reach, cell: Column) -> DataFrame:
+    """Edges that connect two cells exactly when a chain of hops does.
+
+    A city links all members of a box inside its reach, so such a box becomes a vertex too, with
+    a negative number, and stands in for all those pairs.
+    """
+    boxed, inside = reach.boxed, reach.boxes.where("inside")
+    points = boxed.points.select("slot", *boxed.axes)
+    used = inside.select("level", "box").distinct()
+    members = lookup(boxed.in_boxes(points), used, ["level", "box"], ["slot"], at_most=boxed.size)
+    to_box = [cell.alias("a"), F.expr(f"-(box * {len(boxed.levels)} + level) AS b")]
+    direct = reach.on_the_edge(points.withColumn("b", cell)).select(cell.alias("a"), "b")
+    return direct.unionByName(inside.select(to_box)).unionByName(members.select(to_box))
 
 
-def _best_sites_in_reach(boxed: BoxedPoints, sites: DataFrame, reach_squared: float) -> DataFrame:
-    """Per site and month, the sites (``box``) with the highest share in reach that are nearest.
+def _promising_boxes(boxed: BoxedPoints, sites: DataFrame, reach_squared: float) -> DataFrame:
+    """Per site and month, the boxes that may hold the nearest of the best sites in reach.
 
     Each box names one member with its highest share. Where that member is in reach, it rules out
     every box whose share is lower, or equal but further away.
@@ -157,9 +184,8 @@ def _best_sites_in_reach(boxed: BoxedPoints, sites: DataFrame, reach_squared: fl
 
     searches = boxed.at_root(sites.select("slot", "month", "lowest", *PLACE, *boxed.axes))
     for level in boxed.levels:
-        boxes = boxed.boxes(level, sites, ["month"], champion)
         searches = checkpoint(
-            boxed.step_down(searches, level, boxes, ["month"])
+            boxed.step_down(searches, level, sites, ["month"], champion)
             .where((F.col("highest") > F.col("lowest")) & (F.col("near") <= reach_squared))
             .withColumn("assured", F.min(assured).over(Window.partitionBy("slot", "month")))
             .where(F.isnull("assured") | (at_best <= F.col("assured")))

@@ -58,13 +58,14 @@ LINEAGE = layout(run_date=DATE, source=STRING, row_id=BIGINT)
 HISTORY_KEY = ("city", "observed_at")
 FACT_KEY = ("city_id", "date_id")
 
-# Landed inputs.
-OBSERVATIONS = layout(
-    layout(row_id=BIGINT, run_date=DATE, city=STRING, extracted_at=STRING, observed_at=STRING),
+# Landed inputs. Observations arrive with their times as text.
+UNPARSED = layout(
+    layout(city=STRING, extracted_at=STRING, observed_at=STRING),
     MEASURES,
     conditions=STRING,
     interval_count=INT,
 )
+OBSERVATIONS = layout(layout(row_id=BIGINT, run_date=DATE), UNPARSED)
 ARCHIVE_DAYS = layout(layout(line_no=BIGINT), ARCHIVE)
 ARCHIVE_SHARDS = layout(path=STRING, content=STRING)
 RAW_FILES = layout(path=STRING, run_date=DATE, content=STRING)

@@ -18,7 +18,7 @@ from fairdays.operators.ordering import (
     split_in_order,
     split_off_hot,
 )
-from fairdays.operators.spatial import BoxedPoints
+from fairdays.operators.spatial import BoxedPoints, Reach, nearest
 from fairdays.operators.statistics import describe, value_counts
 from tests.builders import table
 from tests.comparison import assert_same_rows, rows_of
@@ -79,7 +79,7 @@ def test_components_of_a_long_chain_a_hub_and_loners(spark):
     hub = [(100, n) for n in range(100, 150)]
     edges = table(spark, "a bigint, b bigint", chain + hub + chain[:5])
     members = {}
-    for vertex, component in rows_of(with_component(spark.range(152), "id", edges)):
+    for vertex, component in rows_of(with_component(spark.range(152), "id", edges, "id")):
         members.setdefault(component, set()).add(vertex)
     expected = [set(range(100)), set(range(100, 150)), {150}, {151}]
     assert sorted(members.values(), key=min) == expected
@@ -96,20 +96,26 @@ def boxed_cloud(spark, fanout):
     return boxed, np.linalg.norm(points[:, None] - points[None], axis=2)
 
 
-def test_a_cover_holds_exactly_the_points_in_reach_without_listing_them(either_spark):
+def test_a_reach_holds_exactly_the_points_within_its_radius_without_listing_them(either_spark):
     boxed, distances = boxed_cloud(either_spark, fanout=4)
-    cover = rows_of(boxed.cover(12.0))
+    reach = Reach.of(boxed, 12.0)
+    whole = rows_of(reach.boxes.where("inside").select("slot", "level", "box"))
+    single = rows_of(reach.on_the_edge(boxed.points).select("slot", F.lit(0), "other"))
     covered = np.zeros_like(distances)
-    for slot, level, box in cover:
+    for slot, level, box in whole + single:
         covered[slot, box * 4**level : (box + 1) * 4**level] += 1
     assert (covered == (distances <= 12.0)).all()
-    assert len(cover) < covered.sum() / 4
+    assert len(whole + single) < covered.sum() / 4
+
+    best = dict(rows_of(reach.best(boxed.points.withColumn("v", F.expr("slot * 7 % 50")), "v")))
+    values = np.where(distances <= 12.0, np.arange(boxed.size) * 7 % 50, -1)
+    assert [values[slot, best[slot]] for slot in range(boxed.size)] == list(values.max(axis=1))
 
 
 @pytest.mark.parametrize(("slack", "fanout"), [(1.0, 4), (1.0, 9), (1.1, 9)])
 def test_nearest_neighbours_are_within_the_slack(spread_spark, slack, fanout):
     boxed, distances = boxed_cloud(spread_spark, fanout)
-    found = rows_of(boxed.nearest(5, slack))
+    found = rows_of(nearest(boxed, 5, slack))
     assert len({(slot, other) for slot, _, other, _ in found}) == len(found) == 5 * boxed.size
     for slot, position, other, distance in found:
         assert other != slot and distance == pytest.approx(distances[slot, other])
