@@ -53,6 +53,7 @@ OPTIONS = {
         "help": "use the French column names",
     },
     "--every": {"help": "keep running, with a batch every so often, such as '5 minutes'"},
+    "--files-per-batch": {"type": int, "help": "the most files to take in at once"},
     "stream": {"choices": sorted(STREAMS)},
     "query": {"choices": sorted(catalog()), "metavar": "query"},
 }
@@ -226,24 +227,26 @@ def import_star(call: Call) -> None:
     exchange.import_star(call.warehouse, call.args.input, call.args.headers)
 
 
-@command("stream", "--input", "--warehouse", "--every")
+@command("stream", "--input", "--warehouse", "--every", "--files-per-batch")
 def stream(call: Call) -> None:
     """Run a streaming job over the Parquet files that arrive in a folder."""
     job = STREAMS[call.args.stream](call.warehouse)
-    job.start(job.watch(call.args.input), call.args.every).awaitTermination()
+    arrivals = job.watch(call.args.input, call.args.files_per_batch)
+    job.start(arrivals, call.args.every).awaitTermination()
 
 
-@command("--input", "--data", "--warehouse", "--every")
+@command("--input", "--data", "--warehouse", "--every", "--files-per-batch")
 def stream_forecasts(call: Call) -> None:
     """Roll up the forecast responses that arrive in a folder."""
     job = loaders.ForecastStream(call.warehouse, call.landing)
-    job.start(job.watch(call.args.input), call.args.every).awaitTermination()
+    arrivals = job.watch(call.args.input, call.args.files_per_batch)
+    job.start(arrivals, call.args.every).awaitTermination()
 
 
-@command("--input", "--warehouse", "--every")
+@command("--input", "--warehouse", "--every", "--files-per-batch")
 def stream_folders(call: Call) -> None:
     """Merge the CSV files that arrive in dated folders into the history."""
-    files = csv_files.watch_run_folders(call.spark, call.args.input)
+    files = csv_files.watch_run_folders(call.spark, call.args.input, call.args.files_per_batch)
     loaders.DailyFileStream(call.warehouse).start(files, call.args.every).awaitTermination()
 
 

@@ -70,11 +70,16 @@ def with_intervals(responses: DataFrame, options: RollupOptions = DEFAULT_ROLLUP
     return parse_payload(responses, FORECAST_BODY).withColumn("intervals", intervals).drop("body")
 
 
-def interval_rows(responses: DataFrame) -> DataFrame:
-    """One row per response and interval; a response delivered twice counts once."""
+def each_response_once(responses: DataFrame) -> DataFrame:
+    """``with_intervals``, less repeated deliveries. Parsing first keeps the shuffle small."""
+    return keep_last(with_intervals(responses), ["response_id"], ["fetched_at"])
+
+
+def interval_rows(parsed: DataFrame) -> DataFrame:
+    """One row for each of a parsed response's ``intervals``."""
     context = ["response_id", *PLACE, "run_date", "fetched_at"]
-    once = keep_last(with_intervals(responses), ["response_id"], ["fetched_at"])
-    exploded = once.select(*context, F.posexplode("intervals"))
+    # The outer form keeps Spark from building the intervals a second time to test for emptiness.
+    exploded = parsed.select(*context, F.posexplode_outer("intervals")).where("pos IS NOT NULL")
     return exploded.select(
         *context,
         (F.col("pos") + 1).alias("position"),

@@ -48,9 +48,9 @@ def geocode_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three-hour intervals of all forecast responses, as a flat table."""
-    intervals = forecasts.interval_rows(Landing(spark, data_dir).forecasts())
+    responses = forecasts.each_response_once(Landing(spark, data_dir).forecasts())
     weather = ["temp", "humidity", "wind_speed", "rain", "visibility", "description"]
-    return intervals.select(
+    return forecasts.interval_rows(responses).select(
         "response_id", "position", "lat", "lon", "run_date", "forecast_at", *weather
     )
 

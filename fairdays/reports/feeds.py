@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fairdays.functions.comfort import DEFAULT_RULES, SCORED_MEASURES, ComfortRules
 from fairdays.functions.units import KMH_PER_MS, is_daily, rain_per_day, wind_in_kmh
 from fairdays.operators.dedup import keep_last
-from fairdays.operators.forecasts import interval_rows
+from fairdays.operators.forecasts import each_response_once, interval_rows, with_intervals
 from fairdays.operators.geocodes import PLACE
 from fairdays.operators.joins import lookup
 from fairdays.operators.scoring import clean, named, without_nan
@@ -100,7 +100,8 @@ def label_crosswalk(raw: DataFrame) -> DataFrame:
 def forecast_calendar_days(responses: DataFrame, places: DataFrame) -> DataFrame:
     """The freshest forecast of every interval, rolled up to UTC days in the archive's units."""
     freshness = ["response_id", "position"]
-    usable = interval_rows(responses).dropna(subset=["forecast_at", "temp", "wind_speed"])
+    intervals = interval_rows(with_intervals(responses))
+    usable = intervals.dropna(subset=["forecast_at", "temp", "wind_speed"])
     per_place = keep_last(usable, [*PLACE, "dt"], freshness)
     per_city = keep_last(per_place.join(places, list(PLACE)), ["city", "dt"], freshness)
     return per_city.groupBy("city", F.col("forecast_at").cast("date").alias("forecast_date")).agg(
@@ -118,7 +119,7 @@ def forecast_error_by_lead(
 ) -> DataFrame:
     """Per city and days ahead, how far forecasts of whole days missed the measured mean."""
     predictions = checkpoint(
-        interval_rows(responses)
+        interval_rows(each_response_once(responses))
         .dropna(subset=["forecast_at", "temp"])
         .withColumn("datetime", F.col("forecast_at").cast("date"))
         .withColumn("lead_days", F.datediff("datetime", F.col("fetched_at").cast("date")))

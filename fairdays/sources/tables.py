@@ -77,13 +77,14 @@ class Table:
         """Finish an interrupted rewrite, if there is one. Only the table's writer may call this."""
         note = self._note()
         if "staged" in note:
-            log.warning("Finishing an interrupted write to %s from %s", self.path, note["staged"])
-            self._publish(self._staged(note["staged"]), note["mode"])
+            folder = self.path + note["staged"]
+            log.warning("Finishing an interrupted write to %s from %s", self.path, folder)
+            self._publish(self._staged(folder), note["mode"])
 
     def _replace_safely(self, rows: DataFrame, mode: str) -> None:
         with filesystem.staging_folder(self.spark, f"{self.path}.staged") as folder:
             conform_to(rows, self.schema).write.mode("append").parquet(folder)
-            self._set_note(staged=folder, mode=mode)
+            self._set_note(staged=folder.removeprefix(self.path), mode=mode)
             self._publish(self._staged(folder), mode)
 
     def _publish(self, rows: DataFrame, mode: str) -> None:

@@ -12,8 +12,8 @@ from fairdays import Warehouse, build_session
 from fairdays.runtime import BROADCAST_BYTES, HOT_GROUP_ROWS
 from tests.awkward_landing import write_awkward_landing
 
-# Tests run thousands of tiny jobs, for which the JVM's optimising compiler never pays off.
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Tests write thousands of tiny files, and Hadoop starts a process for each to set its mode.
+JVM_OPTIONS = "-Djdk.lang.Process.launchMechanism=VFORK -XX:+UseParallelGC -Xms3g"
 
 
 @pytest.fixture(scope="session")
@@ -27,7 +27,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.sql.session.timeZone": "Europe/Paris",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": QUICK_START,
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
             "spark.ui.showConsoleProgress": "false",
         },

@@ -47,6 +47,16 @@ def test_a_batch_row_wins_whole_and_merging_it_again_changes_nothing(spark, ware
         history.upsert(warehouse, scored(spark, older).drop("precipitation"))
 
 
+def test_a_new_day_is_appended_without_rewriting_its_month(spark, warehouse):
+    history.upsert(warehouse, scored(spark, observation(1, "Avel", july(1))))
+    files = data_files(warehouse.history.path)
+    repeated = scored(spark, observation(2, "Avel", july(2)), observation(3, "Avel", july(2)))
+    history.upsert(warehouse, repeated)
+
+    assert files < data_files(warehouse.history.path)
+    assert sorted(rows_of(warehouse.history.read().select("row_id"))) == [(1,), (3,)]
+
+
 def test_a_dimension_keeps_its_ids_and_is_not_written_without_news(spark, warehouse):
     known = table(spark, "city_id bigint, city_name string", [(5, "B")])
     star.adopt_members(warehouse, CITY, known)
