@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date, datetime
 from enum import IntEnum
 
@@ -10,6 +11,8 @@ from fairdays.plans.runs import RunReport
 from fairdays.sources.landing import Landing
 from fairdays.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 class Step(IntEnum):
     """The writes of a daily run after which it can be told to stop."""
@@ -30,7 +33,9 @@ def run_daily(
     """
     report = _merge_landed(landing, warehouse, [run_date])
     if report.succeeded and until >= Step.FACTS:
-        star.load_star(warehouse, save_mark=until >= Step.MARK)
+        mark = star.load_star(warehouse, save_mark=until >= Step.MARK).mark
+        if mark and run_date < mark:
+            log.warning("The run of %s lies behind the mark %s; refresh its facts", run_date, mark)
     return report
 
 

@@ -152,12 +152,8 @@ def _rows_after(
     is_later = F.col("observed_at") > timestamp_literal(mark) if mark else F.lit(True)
     if history is not None:
         return _staged_for_facts(history.where(is_later))
-    months = _months_from(mark, warehouse.history.partitions())
-    return nullcontext(warehouse.history.read_partitions(months).where(is_later))
-
-
-def _months_from(mark: date | None, months: list[date]) -> list[date]:
-    return [month for month in months if mark is None or month >= mark.replace(day=1)]
+    stored = warehouse.history_from(mark) if mark else warehouse.history.read()
+    return nullcontext(stored.where(is_later))
 
 
 def _staged_for_facts(rows: DataFrame) -> AbstractContextManager[DataFrame]:
@@ -172,7 +168,7 @@ def _as_facts(warehouse: Warehouse, rows: DataFrame, load_no: int) -> DataFrame:
 def _append_missing_facts(warehouse: Warehouse, facts: DataFrame, mark: date | None) -> bool:
     table = warehouse.facts
     table.recover()
-    overlap = _months_from(mark, table.partitions())
+    overlap = table.partitions(since=mark.replace(day=1) if mark else date.min)
     if not overlap:
         table.append(facts)
         return True

@@ -1,7 +1,7 @@
 """Parquet tables whose stored rows survive a failed write.
 
 Plain Parquet has no transactions: an overwrite deletes before it moves the new files in. Rows that
-replace stored ones are therefore written beside the table first, and a note (``<table>.pending``)
+replace stored ones are therefore written beside the table first, and a note (``<table>.status``)
 points to them until they are in place. The next write finishes what an interrupted one began.
 A table has one writer at a time.
 """
@@ -105,10 +105,10 @@ class Table:
         return reader.parquet(*folders).selectExpr(*self.schema.names)
 
     def _note(self) -> dict:
-        return json.loads(filesystem.read_note(self.spark, f"{self.path}.pending") or "{}")
+        return json.loads(filesystem.read_note(self.spark, f"{self.path}.status") or "{}")
 
     def _set_note(self, **note: str | bool) -> None:
-        filesystem.write_note(self.spark, f"{self.path}.pending", json.dumps(note))
+        filesystem.write_note(self.spark, f"{self.path}.status", json.dumps(note))
 
 
 @dataclass(frozen=True)
@@ -121,11 +121,12 @@ class DatedTable(Table):
     partition: str
     sort_by: Sequence[str] = ()
 
-    def partitions(self) -> list[date]:
+    def partitions(self, since: date = date.min) -> list[date]:
         """The stored partitions in ascending order, found without listing their files."""
         names = filesystem.names_in(self.spark, self.path) if self.exists() else []
         prefix = f"{self.partition}="
-        return sorted(date.fromisoformat(n[len(prefix) :]) for n in names if n.startswith(prefix))
+        days = (date.fromisoformat(n.removeprefix(prefix)) for n in names if n.startswith(prefix))
+        return sorted(day for day in days if day >= since)
 
     def partitions_of(self, rows: DataFrame) -> list[date]:
         """The partitions in which ``rows`` belong."""

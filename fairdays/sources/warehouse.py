@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -64,6 +65,15 @@ class Warehouse:
         table.overwrite(report)
         return table.read()
 
+    def history_from(self, day: date) -> DataFrame:
+        """The history rows observed on ``day`` or later, without reading the others.
+
+        Parquet row groups are not skipped by times without a zone, but by whole numbers they are.
+        """
+        months = self.history.partitions(since=day.replace(day=1))
+        later = f"year > {day.year} OR month > {day.month} OR day >= {day.day}"
+        return self.history.read_partitions(months).where(later)
+
     def members(self, *dimensions: Dimension) -> dict[Dimension, DataFrame]:
         """The stored members of some dimensions, or of all three."""
         return {dim: self.dimensions[dim].read() for dim in dimensions or DIMENSIONS}

@@ -3,6 +3,7 @@
 A correction may come a year late and must still replace its row, which no watermark allows for.
 The jobs therefore keep their state in warehouse tables, and merge each batch by a precedence that
 the rows themselves carry. Replaying a batch, or reordering batches, then changes nothing.
+Ids are only comparable within one feed, so a table should be fed by one stream.
 """
 
 from __future__ import annotations

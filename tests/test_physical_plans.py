@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 import re
+from datetime import date
 
 import pytest
 
@@ -12,9 +13,9 @@ from fairdays import Landing
 from fairdays.operators import forecasts
 from fairdays.operators.geocodes import all_places
 from fairdays.operators.joins import lookup
-from fairdays.operators.scoring import clean, score
+from fairdays.operators.scoring import clean, score, with_period
 from fairdays.queries import catalog, profile, quality, travel
-from tests.builders import july
+from tests.builders import july, observation, scored
 
 
 def plan_of(rows) -> str:
@@ -43,6 +44,16 @@ def test_a_daily_run_reads_only_its_date_and_parses_each_payload_once(spark, sam
     assert "EqualTo(run_date,2025-07-19)" in plan and plan.count("from_json") == 1
 
 
+def test_reading_the_history_from_a_day_skips_earlier_months_and_days(spark, warehouse):
+    days = [date(2024, 11, 30), date(2024, 12, 9), date(2024, 12, 10), date(2025, 1, 1)]
+    rows = (observation(n, "Avel", day) for n, day in enumerate(days))
+    warehouse.history.overwrite(with_period(scored(spark, *rows)))
+
+    recent = warehouse.history_from(days[2])
+    assert {row.row_id for row in recent.collect()} == {2, 3}
+    assert len(recent.inputFiles()) == 2 and "GreaterThanOrEqual(day,10)" in plan_of(recent)
+
+
 def test_a_lookup_is_broadcast_only_within_its_limit(spark, spread_spark):
     small, large = (
         plan_of(lookup(session.range(9), session.range(3), ["id"], spread_by=["id"]))
