@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from fairdays.operators import daily_files, forecasts
 from fairdays.operators.dedup import keep_last, merge_rows
 from fairdays.operators.geocodes import PLACE, found_places
-from fairdays.operators.scoring import clean, parse, score
+from fairdays.operators.scoring import clean, score
 from fairdays.operators.validation import violating_rows
 from fairdays.runtime import run_together, staged
+from fairdays.schemas import LINEAGE, conform_to
 from fairdays.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -85,9 +86,9 @@ def score_raw_runs(warehouse: Warehouse, run_dates: Sequence[date]) -> None:
 
 def score_observations(raw: DataFrame, warehouse: Warehouse) -> None:
     """Score a table of both feeds. Runs that it lacks, the archive included, stay as stored."""
-    delivered = {row[0] for row in parse(raw).select("run_date").distinct().collect()}
-    run_dates = delivered - {None}
     scored = score(clean(raw), warehouse.rules)
+    delivered = {row[0] for row in conform_to(raw, LINEAGE).select("run_date").distinct().collect()}
+    run_dates = delivered - {None}
     archive, daily = scored.where("run_date IS NULL"), scored.where("run_date IS NOT NULL")
     writes = [lambda: warehouse.scored_runs.replace_partitions(daily, run_dates)]
     if None in delivered:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fairdays.functions.times import timestamp_literal
 from fairdays.operators.dedup import keep_last
 from fairdays.operators.scoring import with_period
-from fairdays.operators.star import DIMENSIONS, Dimension, dangling_ids, with_ids
+from fairdays.operators.star import DATE, DIMENSIONS, Dimension, dangling_ids, with_ids
 from fairdays.runtime import checkpoint, run_together, staged
 from fairdays.schemas import CALENDAR, FACT_KEY, HISTORY_KEY
 from fairdays.sources.warehouse import Warehouse
@@ -172,7 +172,13 @@ def _append_missing_facts(warehouse: Warehouse, facts: DataFrame, mark: date | N
     if not overlap:
         table.append(facts)
         return True
-    with staged(facts.join(table.read_partitions(overlap), list(FACT_KEY), "left_anti")) as missing:
+    stored = table.read_partitions(overlap)
+    if mark:
+        # Only facts after the mark can clash. Their smallest date id spares reading the others.
+        dates = warehouse.dimensions[DATE].read()
+        recent = dates.where(F.col("full_date") > timestamp_literal(mark))
+        stored = stored.where(F.col("date_id") >= recent.agg(F.min("date_id")).scalar())
+    with staged(facts.join(stored, list(FACT_KEY), "left_anti")) as missing:
         if missing.isEmpty():
             return False
         table.append(missing)

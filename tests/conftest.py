@@ -70,3 +70,9 @@ def sample_dir() -> str:
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A small landing folder full of edge cases."""
     return write_awkward_landing(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """Both landing folders in turn."""
+    return request.getfixturevalue(request.param)

@@ -27,7 +27,7 @@ AVEL = (45.0, 3.0)
 
 
 @pytest.fixture
-def data_dir(tmp_path):
+def landed(tmp_path):
     line = daily_line("Avel", july(2), temp=12.0)
     return write_landing(
         tmp_path / "landing",
@@ -52,9 +52,9 @@ def fact_temps(warehouse):
     return sorted(rows_of(warehouse.star().select("day", "avg_temp")))
 
 
-def test_a_run_can_stop_after_any_write_and_be_started_again(run, warehouse, data_dir):
-    assert run(f"init-archive --input {data_dir}/archive_days.parquet") == 0
-    daily_run = f"daily-run --data {data_dir} --run-date"
+def test_a_run_can_stop_after_any_write_and_be_started_again(run, warehouse, landed):
+    assert run(f"init-archive --input {landed}/archive_days.parquet") == 0
+    daily_run = f"daily-run --data {landed} --run-date"
 
     assert run(f"{daily_run} 2025-07-19 --until history") == 0
     assert warehouse.history.read().count() == 3 and not warehouse.facts.exists()
@@ -67,15 +67,15 @@ def test_a_run_can_stop_after_any_write_and_be_started_again(run, warehouse, dat
 
 @pytest.mark.parametrize("run_date", ["2025-07-21", "2025-07-22"])
 def test_a_run_without_a_valid_response_fails_and_stores_no_weather(
-    run, warehouse, data_dir, run_date
+    run, warehouse, landed, run_date
 ):
-    assert run(f"daily-run --data {data_dir} --run-date {run_date}") == 1
+    assert run(f"daily-run --data {landed} --run-date {run_date}") == 1
     records = data_files(warehouse.rejected_forecasts.path) | data_files(warehouse.places.path)
     assert data_files(warehouse.root) == records
 
 
-def test_a_rebuild_forgets_the_stored_tables_but_not_the_extracted_runs(spark, warehouse, data_dir):
-    landing = Landing(spark, data_dir)
+def test_a_rebuild_forgets_the_stored_tables_but_not_the_extracted_runs(spark, warehouse, landed):
+    landing = Landing(spark, landed)
     report = daily.catch_up(landing, warehouse)
     assert (report.succeeded, report.failed) == ([july(19), july(20)], [july(21)])
     history.upsert(warehouse, scored(spark, observation(1, "Abandoned", july(30))))
@@ -87,13 +87,13 @@ def test_a_rebuild_forgets_the_stored_tables_but_not_the_extracted_runs(spark, w
     assert star.read_state(warehouse) == star.LoadState(1, july(20))
 
 
-def test_the_steps_can_be_run_one_by_one(run, warehouse, data_dir, tmp_path):
+def test_the_steps_can_be_run_one_by_one(run, warehouse, landed, tmp_path):
     for line in (
-        f"extract --data {data_dir} --run-dates 2025-07-20",
+        f"extract --data {landed} --run-dates 2025-07-20",
         "merge",
         "load-star",
-        f"clean-files --data {data_dir}",
-        f"score --data {data_dir}",
+        f"clean-files --data {landed}",
+        f"score --data {landed}",
         "merge --run-dates 2025-07-02 2025-07-03",
         "refresh-facts --run-dates 2025-07-02",
         f"export-star --output {tmp_path}/star --french",
@@ -106,7 +106,7 @@ def test_the_steps_can_be_run_one_by_one(run, warehouse, data_dir, tmp_path):
     assert warehouse.history.read().count() == 3
 
 
-def test_a_query_can_be_saved(spark, data_dir, tmp_path):
+def test_a_query_can_be_saved(spark, landed, tmp_path):
     result = str(tmp_path / "result")
-    assert cli.main(["query", "best_months", "--data", data_dir, "--save-to", result], spark) == 0
+    assert cli.main(["query", "best_months", "--data", landed, "--save-to", result], spark) == 0
     assert rows_of(spark.read.parquet(result).select("city", "m06", "m07")) == [("Brée", None, 1.0)]

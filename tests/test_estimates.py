@@ -13,11 +13,6 @@ from fairdays.reports.profile import scatter_sample
 from tests.comparison import rows_of, sql_frame
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def test_quartiles_are_within_one_percent_of_their_rank(spark, data_dir):
     history = sql_frame(data_dir, shared_sql("city_history"))
     cells = history.melt("city", SCORED_MEASURES).dropna()

@@ -21,14 +21,14 @@ from tests.builders import NAN, dates, july, observation, observations, table
 from tests.comparison import assert_same_rows, rows_of, sql_frame
 
 
-def profile_table(spark, profiles):
+def flat_profiles(spark, levels):
     columns = ", ".join(["city string", *(f"{name} double" for name in climate_types.MONTHS)])
-    return table(spark, columns, profiles.itertuples())
+    return table(spark, columns, [(str(n), *[level] * 12) for n, level in enumerate(levels)])
 
 
-@pytest.fixture(scope="module")
-def profiles(sample_dir):
-    history = sql_frame(sample_dir, shared_sql("city_history"))
+@pytest.fixture
+def profiles(data_dir):
+    history = sql_frame(data_dir, shared_sql("city_history"))
     return history.pivot_table("avg_temp", "city", "month").dropna()
 
 
@@ -51,39 +51,39 @@ def seasonal_rows(city, days, seed, first_id=0):
     return rows
 
 
-def test_similar_climates_are_nearly_the_nearest(spark, sample_dir, profiles):
-    found = models.similar_climates(spark, sample_dir).toPandas().sort_values("position")
+def test_similar_climates_are_nearly_the_nearest(spark, data_dir, profiles):
+    found = models.similar_climates(spark, data_dir).toPandas().sort_values("position")
     assert set(found.city) == set(profiles.index)
     for city, rows in found.groupby("city"):
         true = ((profiles.drop(city) - profiles.loc[city]) ** 2).sum(axis=1) ** 0.5
-        assert list(rows.position) == [1, 2, 3, 4, 5] and rows.neighbour.is_unique
+        assert list(rows.position) == [1, 2, 3, 4, 5][: len(true)] and rows.neighbour.is_unique
         assert rows.distance.is_monotonic_increasing
         np.testing.assert_allclose(rows.distance, true[rows.neighbour], atol=1e-9)
         assert (rows.distance.to_numpy() <= 1.1 * np.sort(true)[:5] + 1e-9).all()
 
 
 @pytest.mark.parametrize("cities", [0, 1, 3])
-def test_few_cities_are_all_each_others_neighbours(spark, profiles, cities):
-    found = climate_types.similar_climates(profile_table(spark, profiles[:cities]))
+def test_few_cities_are_all_each_others_neighbours(spark, cities):
+    found = climate_types.similar_climates(flat_profiles(spark, [5.0, 5.0, 9.0][:cities]))
     assert found.count() == cities * (cities - 1)
 
 
-def test_clusters_are_at_least_as_tight_as_temperature_bands(spark, sample_dir, profiles):
-    found = models.climate_clusters(spark, sample_dir).toPandas().set_index("city").sort_index()
-    assert set(found.cluster) == {1, 2, 3, 4}
+def test_clusters_are_at_least_as_tight_as_temperature_bands(spark, data_dir, profiles):
+    found = models.climate_clusters(spark, data_dir).toPandas().set_index("city").sort_index()
+    clusters = min(4, len(profiles))
+    assert set(found.cluster) == set(range(1, clusters + 1))
     offsets = profiles - profiles.groupby(found.cluster).transform("mean")
     np.testing.assert_allclose(found.distance, np.linalg.norm(offsets, axis=1), atol=1e-9)
     np.testing.assert_allclose(found.annual_temp, profiles.mean(axis=1))
 
-    bands = np.array_split(profiles.to_numpy()[np.argsort(found.annual_temp.to_numpy())], 4)
+    bands = np.array_split(profiles.to_numpy()[np.argsort(found.annual_temp.to_numpy())], clusters)
     banded = sum(((band - band.mean(axis=0)) ** 2).sum() for band in bands)
     assert (found.distance**2).sum() <= banded
 
 
 @pytest.mark.parametrize("levels", [[], [5.0] * 6 + [9.0], [5.0] * 20 + [0.0, 11.0, 30.0]])
 def test_each_distinct_profile_gets_a_cluster_if_there_are_few(spark, levels):
-    flat = pd.DataFrame([[level] * 12 for level in levels], map(str, range(len(levels))))
-    found = climate_types.climate_clusters(profile_table(spark, flat)).collect()
+    found = climate_types.climate_clusters(flat_profiles(spark, levels)).collect()
     assert {row.cluster for row in found} == set(range(1, len(set(levels)) + 1))
     assert [row.distance for row in found] == [0.0] * len(levels)
 
@@ -218,3 +218,27 @@ def test_planted_breaks_are_found_and_undone(spark):
     assert windier.observed_mean < 0.4 and windier.adjusted_mean == pytest.approx(1, abs=0.05)
     others = years[years.city != "Moved"]
     assert others.adjusted_mean.equals(others.observed_mean) and not others.adjusted_days.any()
+
+
+def test_sentinel_temperatures_are_suspect_among_odd_rows(spread_spark, awkward_dir):
+    rows = sql_frame(awkward_dir, shared_sql("scored"))
+    sentinels = set(rows.row_id[(rows.avg_temp == -99.9) & rows.run_date.isna()])
+    suspects = models.faulty_readings_model(spread_spark, awkward_dir).toPandas()
+    assert sentinels and sentinels <= set(suspects.row_id)
+    assert suspects.row_id.is_unique and np.isfinite(suspects.anomaly_score).all()
+
+
+def test_adjusted_years_apply_the_breaks_that_were_found(spark, data_dir):
+    days = sql_frame(data_dir, shared_sql("days"))
+    days["avg_temp"] = days.avg_temp.where(days.avg_temp.between(-90, 60))
+    cells = days.melt(["city", "year", "observed_date"], list(breaks.SHIFT_KINDS), "measure")
+    cells = cells.dropna().astype({"value": float}).assign(adjusted=lambda rows: rows.value)
+    for shift in sorted(models.series_breaks(spark, data_dir).collect()):
+        later = cells.observed_date >= pd.Timestamp(shift.break_date)
+        hit = later & (cells.city == shift.city) & (cells.measure == shift.measure)
+        adjust = np.multiply if shift.kind == "factor" else np.add
+        cells.loc[hit, "adjusted"] = adjust(cells.value[hit], shift.adjustment)
+    expected = cells.groupby(["city", "year", "measure"])[["value", "adjusted"]].mean()
+
+    found = models.comparable_years(spark, data_dir).drop("days", "adjusted_days")
+    assert_same_rows(rows_of(found), expected.reset_index().itertuples(index=False))
