@@ -17,6 +17,7 @@ from fairdays.functions.numbers import try_double
 from fairdays.functions.times import try_date
 from fairdays.schemas import DATE, DOUBLE, INT, STRING
 
+# The quantifiers are possessive, so that a very long field cannot overflow the stack.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf',"?+((?<="){_INSIDE_QUOTES}|[^,]*+)'
 _CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'

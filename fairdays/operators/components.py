@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairdays.operators.joins import lookup
-from fairdays.runtime import checkpoint
+from fairdays.runtime import checkpoint, stage
 
 
 def with_component(rows: DataFrame, vertex: str, edges: DataFrame, spread_by: str) -> DataFrame:
@@ -37,7 +37,7 @@ def with_component(rows: DataFrame, vertex: str, edges: DataFrame, spread_by: st
 
 def _simplified(edges: DataFrame) -> DataFrame:
     undirected = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return checkpoint(undirected.distinct())
+    return stage(undirected.distinct())
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:

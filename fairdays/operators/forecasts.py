@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from fairdays import schemas
+from fairdays.functions.evaluation import computed_once
 from fairdays.functions.numbers import ordered_sum, round_to_int, round_to_tenth
 from fairdays.functions.times import at_noon, from_unix_seconds
 from fairdays.operators.dedup import keep_last
@@ -66,7 +67,7 @@ def with_intervals(responses: DataFrame, options: RollupOptions = DEFAULT_ROLLUP
             F.get(entry["weather"], 0)["description"].alias("description"),
         )
 
-    intervals = F.transform(F.slice("body.list", 1, options.max_intervals), flat)
+    intervals = computed_once(F.transform(F.slice("body.list", 1, options.max_intervals), flat))
     return parse_payload(responses, FORECAST_BODY).withColumn("intervals", intervals).drop("body")
 
 
@@ -78,9 +79,7 @@ def each_response_once(responses: DataFrame) -> DataFrame:
 def interval_rows(parsed: DataFrame) -> DataFrame:
     """One row for each of a parsed response's ``intervals``."""
     context = ["response_id", *PLACE, "run_date", "fetched_at"]
-    # The outer form keeps Spark from building the intervals a second time to test for emptiness.
-    exploded = parsed.select(*context, F.posexplode_outer("intervals")).where("pos IS NOT NULL")
-    return exploded.select(
+    return parsed.select(*context, F.posexplode("intervals")).select(
         *context,
         (F.col("pos") + 1).alias("position"),
         from_unix_seconds(F.col("col.dt")).alias("forecast_at"),

@@ -17,7 +17,7 @@ from fairdays.operators.geocodes import PLACE
 from fairdays.operators.joins import lookup
 from fairdays.operators.spatial import FANOUT, BoxedPoints, Reach
 from fairdays.reports.travel import MIN_DAYS_FOR_SHARE, indicators, monthly_shares
-from fairdays.runtime import checkpoint
+from fairdays.runtime import checkpoint, stage
 
 # Searching compares straight lines and the final choice surface distances. This much is allowed
 # for their different rounding errors, in square kilometres.
@@ -127,7 +127,7 @@ def touring_route(
     for day in reversed(range(length - 1)):
         onward = routes.selectExpr("slot AS other", "total", *stops[day + 1 :])
         chosen = stops_on(day).join(reach.best(routes, "total"), "slot")
-        routes = checkpoint(
+        routes = stage(
             lookup(chosen, onward, ["other"], ["slot"], at_most=boxed.size).selectExpr(
                 "slot", *boxed.axes, "score + total AS total", *stops[day:]
             )

@@ -76,7 +76,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into Parquet, for large results or ones read a column at a time."""
+    """Compute ``rows`` once into Parquet, for large results or ones read a column at a time.
+
+    A loop that joins a result to itself needs this too. A checkpoint keeps Spark's estimate of
+    its size, which every such pass multiplies until planning grinds to a halt; files reset it.
+    """
     return _through_parquet(rows, scratch_path(rows.sparkSession, "stage"))
 
 

@@ -85,6 +85,12 @@ def test_components_of_a_long_chain_a_hub_and_loners(spark):
     assert sorted(members.values(), key=min) == expected
 
 
+def test_planning_stays_quick_over_the_many_passes_of_a_very_long_chain(spark):
+    edges = spark.range(100_000).selectExpr("id AS a", "id + 1 AS b")
+    labelled = with_component(spark.range(100_001), "id", edges, "id")
+    assert labelled.select("component").distinct().count() == 1
+
+
 def boxed_cloud(spark, fanout):
     """Scattered points, a tight cluster and a pile of copies, with their true distances by slot."""
     random = np.random.default_rng(1)
