@@ -35,6 +35,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(location)]
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of a small file, or nothing if there is no such file."""
     system, location = _locate(spark, path)

@@ -29,34 +29,19 @@ def score_outlook(days: DataFrame, horizon: int = 7, top_score: int = 100) -> Da
     Each city's scores are taken as a Markov chain. Four flags allow at most 16 scores, so a whole
     chain fits in one row and is stepped forward there.
     """
-    following = F.lead(F.struct("observed_date", "score")).over(city_series())
-    is_tomorrow = F.datediff("following.observed_date", "observed_date") == 1
-    move = F.struct("target", "count")
-    moves = (
-        days.withColumn("following", following)
-        .groupBy("city", "score", F.when(is_tomorrow, F.col("following.score")).alias("target"))
-        .count()
+    chains = (
+        _moves(days)
         .groupBy("city", "score")
-        .agg(F.collect_list(F.when(F.isnotnull("target"), move)).alias("seen"))
-        .withColumn("stay", F.expr("array(struct(score AS target, 1L AS count))"))
-        .withColumn("moves", F.expr("IF(size(seen) > 0, sort_array(seen), stay)"))
-    )
-    chains = moves.groupBy("city").agg(
-        F.map_from_entries(F.collect_list(F.struct("score", "moves"))).alias("chain")
+        .agg(F.expr("sort_array(collect_list(struct(target, chance))) AS moves"))
+        .groupBy("city")
+        .agg(F.expr("map_from_entries(collect_list(struct(score, moves))) AS chain"))
+        .selectExpr("*", f"transform_values(chain, (s, _) -> double(s = {top_score:d})) AS day_0")
     )
-
-    def one_more_day(chances: Column, _: Column) -> Column:
-        def expected(_: Column, options: Column) -> Column:
-            def weighted(total: Column, move: Column) -> Column:
-                return total + move["count"] * F.element_at(chances, -1)[move["target"]]
-
-            pairs = F.aggregate(options["count"], F.lit(0.0), lambda total, n: total + n)
-            return F.aggregate(options, F.lit(0.0), weighted) / pairs
-
-        return F.array_append(chances, F.transform_values("chain", expected))
-
-    today = F.transform_values("chain", lambda score, _: (score == top_score).cast("double"))
-    by_day = F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), F.array(today), one_more_day)
+    for day in range(1, horizon + 1):
+        expected = f"aggregate(moves, 0D, (sum, m) -> sum + m.chance * day_{day - 1}[m.target])"
+        stepped = F.expr(f"transform_values(chain, (_, moves) -> {expected})")
+        chains = chains.withColumn(f"day_{day}", stepped)
+    by_day = F.array(*(f"day_{day}" for day in range(horizon + 1)))
     return (
         chains.select("city", F.posexplode(by_day).alias("days_ahead", "chances"))
         .where("days_ahead > 0")
@@ -91,6 +76,25 @@ def next_day_chances(
     )
 
 
+def _moves(days: DataFrame) -> DataFrame:
+    """Per city, the chance that a score is followed by ``target``; one never followed stays put."""
+    following = F.lead(F.struct("observed_date", "score")).over(city_series())
+    is_tomorrow = F.datediff("following.observed_date", "observed_date") == 1
+    return (
+        days.withColumn("following", following)
+        .groupBy("city", "score", F.when(is_tomorrow, F.col("following.score")).alias("target"))
+        .agg(F.count_if(is_tomorrow).alias("pairs"))
+        .withColumn("all_pairs", F.sum("pairs").over(Window.partitionBy("city", "score")))
+        .where("pairs > 0 OR all_pairs = 0")
+        .selectExpr(
+            "city",
+            "score",
+            "coalesce(target, score) AS target",
+            "coalesce(try_divide(pairs, all_pairs), 1D) AS chance",
+        )
+    )
+
+
 def _features_up_to_yesterday(rules: ComfortRules) -> dict[str, Column]:
     temp = F.when(is_possible_temp(F.col("avg_temp")), F.col("avg_temp"))
     good = F.col("recommended").cast("int")

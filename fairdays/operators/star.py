@@ -56,9 +56,8 @@ DIMENSIONS = (CITY, DATE, CONDITIONS)
 def with_ids(history: DataFrame, members: Mapping[Dimension, DataFrame]) -> DataFrame:
     """Add each dimension's id to history rows. The dimensions must have been extended first.
 
-    There is no broadcast hint, because cities and labels grow with the data. Spark broadcasts a
-    stored dimension while its files are under the threshold, and otherwise shuffles and splits
-    skewed partitions.
+    Cities and labels grow with the data, so ``Warehouse.members`` checks their size before it lets
+    them be broadcast. A larger dimension is shuffled, and Spark splits the skewed partitions.
     """
     for dimension, stored in members.items():
         ids = stored.select(dimension.id, F.col(dimension.member).alias(dimension.natural_key))
@@ -75,11 +74,10 @@ def with_members(facts: DataFrame, members: Mapping[Dimension, DataFrame]) -> Da
 
 
 def dangling_ids(facts: DataFrame, members: Mapping[Dimension, DataFrame]) -> DataFrame:
-    """The ids that facts use although their dimension lacks them."""
+    """The ids that facts use although their dimension lacks them, with a ``count`` of facts."""
     id_names = [dimension.id for dimension in members]
-    dangling = facts.unpivot([], id_names, "id_name", "id").distinct()
+    used = facts.unpivot([], id_names, "id_name", "id").groupBy("id_name", "id").count()
     for dimension, stored in members.items():
-        known = stored.unpivot([], [dimension.id], "id_name", "id").withColumn("known", F.lit(True))
-        dangling = dangling.join(known, ["id_name", "id"], "left").where("known IS NULL")
-        dangling = dangling.drop("known")
-    return dangling
+        known = stored.unpivot([], [dimension.id], "id_name", "id")
+        used = used.join(known, ["id_name", "id"], "left_anti")
+    return used

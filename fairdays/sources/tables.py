@@ -19,10 +19,14 @@ from pyspark.sql.types import StructType
 
 from fairdays import filesystem
 from fairdays.operators.dedup import merge_rows
+from fairdays.runtime import BROADCAST_BYTES, limit_of
 from fairdays.schemas import conform_to, empty_table
 
 log = logging.getLogger(__name__)
 
+# How much larger than its Parquet files a table of distinct names is taken to be in memory.
+_UNPACKING_FACTOR = 10
+
 
 class UnfinishedWriteError(RuntimeError):
     """A table is being rewritten, or its last rewrite was interrupted."""
@@ -47,6 +51,12 @@ class Table:
         """All stored rows."""
         return self._scan([self.path] if self.exists() else [])
 
+    def read_for_join(self) -> DataFrame:
+        """All stored rows, marked for broadcasting only while the table's files are small."""
+        stored = filesystem.size_in_bytes(self.spark, self.path) if self.exists() else 0
+        is_small = stored * _UNPACKING_FACTOR <= limit_of(self.spark, BROADCAST_BYTES)
+        return self.read().hint("broadcast") if is_small else self.read()
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows. If computing the new ones fails, the stored ones stay."""
         self.recover()

@@ -75,8 +75,8 @@ class Warehouse:
         return self.history.read_partitions(months).where(later)
 
     def members(self, *dimensions: Dimension) -> dict[Dimension, DataFrame]:
-        """The stored members of some dimensions, or of all three."""
-        return {dim: self.dimensions[dim].read() for dim in dimensions or DIMENSIONS}
+        """The stored members of some dimensions, or of all three, ready to be joined."""
+        return {dim: self.dimensions[dim].read_for_join() for dim in dimensions or DIMENSIONS}
 
     def star(self, *dimensions: Dimension) -> DataFrame:
         """The facts joined to some dimensions, or to all three."""

@@ -9,11 +9,12 @@ from datetime import date
 
 import pytest
 
-from fairdays import Landing
+from fairdays import Landing, Warehouse
 from fairdays.operators import forecasts
 from fairdays.operators.geocodes import all_places
 from fairdays.operators.joins import lookup
 from fairdays.operators.scoring import clean, score, with_period
+from fairdays.plans.star import load_star
 from fairdays.queries import catalog, profile, quality, travel
 from tests.builders import july, observation, scored
 
@@ -63,6 +64,12 @@ def test_a_lookup_is_broadcast_only_within_its_limit(spark, spread_spark):
     assert "Broadcast" not in large and "_salt" in large
 
 
+def test_dimensions_are_broadcast_only_within_the_limit(spark, spread_spark, warehouse):
+    load_star(warehouse, scored(spark, observation(1, "Avel", july(1))))
+    assert "SortMergeJoin" not in plan_of(warehouse.star())
+    assert "Broadcast" not in plan_of(Warehouse(spread_spark, warehouse.root).star())
+
+
 @pytest.mark.parametrize("area", [travel, profile, quality], ids=lambda area: area.__name__)
 def test_reports_have_no_cross_join_and_no_python(spark, awkward_dir, area):
     for name, query in catalog().items():
