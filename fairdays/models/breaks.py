@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fairdays.functions.units import is_daily, is_possible_temp
 from fairdays.models import step_fit
+from fairdays.runtime import checkpoint
 from fairdays.schemas import BOOLEAN, DATE, DOUBLE, STRING, layout
 
 # Tasks get the fitting code with their function, so executors need not have the package.
@@ -38,34 +39,10 @@ def series_breaks(days: DataFrame, min_days: int = 14, min_strength: float = 6.0
 
     ``shift`` is the offset or factor (see ``kind``) against the stretch before. ``adjustment``,
     added to or multiplied with the values up to ``valid_until``, takes them back to the level of
-    the city's first stretch. Each task fits one city at a time, which the calendar bounds.
+    the city's first stretch. ``evidence`` is ``own``, or ``pooled`` for a change of feed that only
+    stands out when all cities are taken together.
     """
-    find_steps, measures = step_fit.find_steps, list(SHIFT_KINDS)
-    columns = _STEPS.names
-
-    def fit_city(city_days: pd.DataFrame) -> pd.DataFrame:
-        ordered = city_days.sort_values("day_no")
-        found = []
-        for measure in measures:
-            series = ordered[ordered[measure].notna()]
-            day, daily = series["day_no"].to_numpy(), series["daily"].to_numpy()
-            values = series[measure].to_numpy(float)
-            for at, size, strength in find_steps(day, values, min_days, min_strength):
-                switch = np.mean(daily[at : at + min_days]) - np.mean(daily[at - min_days : at])
-                city, start = series["city"].iat[at], series["observed_date"].iat[at]
-                found.append((city, measure, start, size, strength, abs(switch) > 0.5))
-        return pd.DataFrame(found, columns=columns)
-
-    levels = {
-        name: F.log(name) if kind == "factor" else F.col(name) for name, kind in SHIFT_KINDS.items()
-    }
-    steps = (
-        _plausible(days)
-        .withColumns({**levels, "day_no": F.unix_date("observed_date"), "daily": is_daily()})
-        .select("city", "observed_date", "day_no", "daily", *measures)
-        .groupBy("city")
-        .applyInPandas(fit_city, _STEPS)
-    )
+    steps = _confirmed(checkpoint(_candidate_steps(days, min_days, min_strength)), min_strength)
     scaled = [name for name, kind in SHIFT_KINDS.items() if kind == "factor"]
     in_time = "OVER (PARTITION BY city, measure ORDER BY break_date)"
     return steps.withColumn("scaled", F.col("measure").isin(scaled)).selectExpr(
@@ -77,6 +54,7 @@ def series_breaks(days: DataFrame, min_days: int = 14, min_strength: float = 6.0
         "IF(scaled, exp(size), size) AS shift",
         f"IF(scaled, exp(-sum(size) {in_time}), -sum(size) {in_time}) AS adjustment",
         "strength",
+        "evidence",
         "feed_changed",
     )
 
@@ -107,6 +85,60 @@ def comparable_years(days: DataFrame, breaks: DataFrame) -> DataFrame:
     )
 
 
+def _candidate_steps(days: DataFrame, min_days: int, min_strength: float) -> DataFrame:
+    """Each series' strong steps, and its step at the change of feed whether strong or not.
+
+    A task fits one city at a time, which the calendar bounds.
+    """
+    measures, columns = list(SHIFT_KINDS), _STEPS.names
+
+    def fit_city(city_days: pd.DataFrame) -> pd.DataFrame:
+        ordered = city_days.sort_values("day_no")
+        found = []
+        for measure in measures:
+            series = ordered[ordered[measure].notna()]
+            day, daily, values = (series[c].to_numpy(float) for c in ("day_no", "daily", measure))
+            handover = int(np.cumsum(np.append(0, daily - 0.5)).argmin())
+            steps = step_fit.find_steps(day, values, min_days, min_strength, handover)
+            for at, size, strength in steps:
+                switch = daily[at : at + min_days].mean() - daily[at - min_days : at].mean()
+                city, start = series["city"].iat[at], series["observed_date"].iat[at]
+                found.append((city, measure, start, size, strength, abs(switch) > 0.5))
+        return pd.DataFrame(found, columns=columns)
+
+    logarithms = {name: F.log(name) for name, kind in SHIFT_KINDS.items() if kind == "factor"}
+    return (
+        _plausible(days)
+        .withColumns({**logarithms, "day_no": F.unix_date("observed_date"), "daily": is_daily()})
+        .select("city", "observed_date", "day_no", "daily", *measures)
+        .groupBy("city")
+        .applyInPandas(fit_city, _STEPS)
+    )
+
+
+def _confirmed(steps: DataFrame, min_strength: float) -> DataFrame:
+    """Keep a weak step at a change of feed if the cities agree on it, and give it their size."""
+    # One row per measure. Independent t statistics add up to their sum over the root of n.
+    pooled = (
+        steps.where("feed_changed")
+        .groupBy("measure", "feed_changed")
+        .agg(
+            F.avg("size").alias("pooled_size"),
+            F.expr("abs(sum(signum(size) * strength)) / sqrt(count(*))").alias("pooled_strength"),
+        )
+    )
+    stands_alone = F.col("strength") >= min_strength
+    chosen = {
+        name: F.when(stands_alone, F.col(name)).otherwise(F.col(f"pooled_{name}"))
+        for name in ("size", "strength")
+    }
+    return (
+        steps.join(F.broadcast(pooled), ["measure", "feed_changed"], "left")
+        .withColumns({**chosen, "evidence": F.when(stands_alone, "own").otherwise("pooled")})
+        .where(F.col("strength") >= min_strength)
+    )
+
+
 def _plausible(days: DataFrame) -> DataFrame:
     temp = F.col("avg_temp")
     return days.withColumn("avg_temp", F.when(is_possible_temp(temp), temp))

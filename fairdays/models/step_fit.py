@@ -14,13 +14,15 @@ _ADMISSION = 1 / 3
 
 
 def find_steps(
-    day: np.ndarray, value: np.ndarray, min_days: int, min_strength: float
+    day: np.ndarray, value: np.ndarray, min_days: int, min_strength: float, suspected: int = 0
 ) -> list[tuple[int, float, float]]:
     """The ``(index, size, strength)`` of each step, in time order.
 
     Steps are added where they explain the most, then the weakest are removed again. They are
     fitted together with the seasons, so that neither is mistaken for the other. Strength is a t
     statistic, reduced for the way weather persists from day to day.
+
+    A step at the index ``suspected`` is measured however weak it is, if there is room for it.
     """
     if len(day) < 2 * min_days:
         return []
@@ -33,6 +35,8 @@ def find_steps(
         fit = extended
     while fit.starts and fit.strengths.min() < min_strength:
         fit = _Fit(seasons, value, np.delete(fit.starts, fit.strengths.argmin()).tolist())
+    if fit.has_room(np.array([suspected]), min_days)[0]:
+        fit = _Fit(seasons, value, [*fit.starts, suspected])
     return sorted(zip(fit.starts, fit.sizes.tolist(), fit.strengths.tolist(), strict=True))
 
 
@@ -67,10 +71,14 @@ class _Fit:
         self.sizes = coefficients[len(seasons) :]
         self.strengths = np.abs(self.sizes) / errors[len(seasons) :]
 
+    def has_room(self, indexes: np.ndarray, min_days: int) -> np.ndarray:
+        """Whether each index is far enough from the steps and from both ends to start another."""
+        edges = np.array([0, len(self.index), *self.starts])
+        return np.abs(indexes - edges[:, None]).min(axis=0) >= min_days
+
     def best_new_start(self, min_days: int) -> int | None:
         """Try a step at every day at once: its products with anything are sums over the tail."""
-        edges = np.array([0, len(self.index), *self.starts])
-        clear = np.abs(self.index - edges[:, None]).min(axis=0) >= min_days
+        clear = self.has_room(self.index, min_days)
         overlap = _tail_sums(self.terms)
         novelty = len(self.index) - self.index - (overlap * (self.inverse @ overlap)).sum(axis=0)
         gain = _tail_sums(self.residual) ** 2 / np.maximum(novelty, _TINY)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from fairdays import Landing, cli
+from fairdays import Landing, cli, schemas
 from fairdays.operators.star import CITY
 from fairdays.plans import daily, history, star
+from fairdays.streaming.monitors import CityStatusStream
 from tests.builders import (
     DAILY_HEADER,
     archive_day,
@@ -19,7 +20,9 @@ from tests.builders import (
     july,
     observation,
     scored,
+    write_files,
     write_landing,
+    write_parquet,
 )
 from tests.comparison import rows_of
 
@@ -110,3 +113,24 @@ def test_a_query_can_be_saved(spark, landed, tmp_path):
     result = str(tmp_path / "result")
     assert cli.main(["query", "best_months", "--data", landed, "--save-to", result], spark) == 0
     assert rows_of(spark.read.parquet(result).select("city", "m06", "m07")) == [("Brée", None, 1.0)]
+
+
+def test_downloads_can_be_stacked_and_then_initialised(spark, run, warehouse, tmp_path):
+    header = ",".join(schemas.REQUIRED_IN_ARCHIVE)
+    texts = [f"{header}\nAvel,2025-07-01,30,20,{temp},50,0,10,10,Sunny" for temp in (21, 22)]
+    write_files(tmp_path, [{"path": f"in/{n}.csv", "content": texts[n]} for n in (0, 1)])
+    stack = f"consolidate-archive --input {tmp_path}/in --output {tmp_path}/stacked"
+
+    assert cli.main(stack.split(), spark) == 0
+    assert run(f"init-archive --input {tmp_path}/stacked --as-of 2025-08-01T06:00") == 0
+    assert run("merge") == 0
+    assert rows_of(warehouse.history.read().select("city", "avg_temp")) == [("Avel", 22.0)]
+
+
+def test_a_stream_takes_up_where_it_stopped(spark, run, warehouse, tmp_path):
+    for day in (1, 2):
+        arrived = [observation(day, "Avel", july(day))]
+        write_parquet(tmp_path / "inbox" / f"{day}.parquet", schemas.OBSERVATIONS, arrived)
+        assert run(f"stream city_status --input {tmp_path}/inbox") == 0
+    [row] = CityStatusStream(warehouse).result().collect()
+    assert (row.observed_at.day, row.previous_at.day) == (2, 1)

@@ -220,6 +220,20 @@ def test_planted_breaks_are_found_and_undone(spark):
     assert others.adjusted_mean.equals(others.observed_mean) and not others.adjusted_days.any()
 
 
+def test_a_bias_too_small_for_one_city_is_found_across_cities(spark):
+    days, rows = dates(date(2023, 1, 1), 800), []
+    for city in range(20):
+        series = seasonal_rows(f"city {city}", days, seed=city, first_id=len(rows))
+        for row, day in zip(series[720:], days[720:], strict=True):
+            row.update(avg_temp=row["avg_temp"] + 1, run_date=day)
+        rows += series
+
+    found = breaks.series_breaks(days_of(observations(spark, rows))).collect()
+    described = [(row.measure, row.break_date, row.evidence) for row in found]
+    assert described == [("avg_temp", days[720], "pooled")] * 20
+    assert found[0].adjustment == pytest.approx(-1, abs=0.25)
+
+
 def test_sentinel_temperatures_are_suspect_among_odd_rows(spread_spark, awkward_dir):
     rows = sql_frame(awkward_dir, shared_sql("scored"))
     sentinels = set(rows.row_id[(rows.avg_temp == -99.9) & rows.run_date.isna()])
