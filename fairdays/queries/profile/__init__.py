@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fairdays.operators.scoring import clean, history_of
 from fairdays.plans import reporting
-from fairdays.queries.inputs import landed_history
+from fairdays.queries.inputs import landed_history, landed_observations
 from fairdays.reports import archive, profile
 from fairdays.runtime import stage
 from fairdays.schemas import HISTORY_KEY, MEASURES, SCORED
@@ -55,7 +56,8 @@ def history_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five earliest rows of the history."""
     shown = [*HISTORY_KEY, *MEASURES.names, "conditions", "score"]
-    return profile.preview(landed_history(spark, data_dir).selectExpr(*shown))
+    candidates = profile.at_earliest_times(clean(landed_observations(spark, data_dir)))
+    return profile.preview(history_of(candidates).selectExpr(*shown))
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:

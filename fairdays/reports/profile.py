@@ -46,6 +46,15 @@ def preview(history: DataFrame, count: int = 5) -> DataFrame:
     return earliest.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
 
 
+def at_earliest_times(rows: DataFrame, count: int = 5) -> DataFrame:
+    """All rows of the first ``count`` distinct times, which are all that a preview can show.
+
+    Building the history from just these spares a shuffle of everything else.
+    """
+    times = rows.select("observed_at").distinct().orderBy("observed_at").limit(count)
+    return rows.where(F.col("observed_at") <= times.agg(F.max("observed_at")).scalar())
+
+
 def column_types(table: DataFrame) -> DataFrame:
     """The name and type of each column."""
     pairs = ", ".join(f"({name!r}, {kind!r})" for name, kind in table.dtypes)

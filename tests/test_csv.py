@@ -42,6 +42,14 @@ def test_real_folders_read_like_packed_ones(spark, awkward_dir, tmp_path):
     assert unpacked.daily_files([july(1)]).isEmpty()
 
 
+def test_a_daily_file_in_another_encoding_is_unreadable(spark, tmp_path):
+    folder = tmp_path / "raw" / "2025-07-01"
+    folder.mkdir(parents=True)
+    content = f"{DAILY_HEADER}\n{daily_line('Brée', july(1))}"
+    (folder / "weather_Bree.csv").write_bytes(content.encode("latin-1"))
+    assert inspect_files(Landing(spark, str(tmp_path)).daily_files()).first().status == "unreadable"
+
+
 def test_a_file_read_in_many_blocks_keeps_its_header_and_line_numbers(spark, tmp_path):
     (tmp_path / "large.csv").write_text("name,n\n" + "".join(f"x,{n}\n\n" for n in range(1, 3001)))
     session = spark.newSession()
