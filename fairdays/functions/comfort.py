@@ -55,10 +55,13 @@ class ComfortRules:
         }
         return reduce(add, (flags[name].cast("int") * earned for name, earned in points.items()))
 
-    def columns(self, **measures: Column) -> dict[str, Column]:
+    def verdict(self, flags: Mapping[str, Column]) -> dict[str, Column]:
         """The flags, the ``score``, and ``recommended`` for a day that passes every test."""
-        flags = self.flags(**measures)
         return {**flags, "score": self.score(flags), "recommended": reduce(and_, flags.values())}
 
+    def columns(self, **measures: Column) -> dict[str, Column]:
+        """The ``verdict`` on a row's measures, which are given as for ``flags``."""
+        return self.verdict(self.flags(**measures))
+
 
 DEFAULT_RULES = ComfortRules()

@@ -13,7 +13,20 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # Display names: the meteorological seasons from winter on, and the months from January on.
 SEASONS = ("Hiver", "Printemps", "Été", "Automne")
-MONTH_LABELS = tuple("Jan Fév Mar Avr Mai Juin Juil Août Sep Oct Nov Déc".split())
+MONTH_LABELS = (
+    "Jan",
+    "Fév",
+    "Mar",
+    "Avr",
+    "Mai",
+    "Juin",
+    "Juil",
+    "Août",
+    "Sep",
+    "Oct",
+    "Nov",
+    "Déc",
+)
 
 _DATE_TEXT = r"^(?!0000)\d\d\d\d-\d\d-\d\d"
 

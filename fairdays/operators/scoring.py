@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,11 +67,8 @@ def with_period(rows: DataFrame) -> DataFrame:
 
 
 def history_of(raw: DataFrame, rules: ComfortRules = DEFAULT_RULES) -> DataFrame:
-    """One scored row per city and time: the last one loaded.
-
-    Scoring comes after the shuffle, so that the ten derived columns need not travel through it.
-    """
-    return score(keep_last(clean(raw), schemas.HISTORY_KEY, ["row_id"]), rules)
+    """One scored row per city and time: the last one loaded."""
+    return _last_scored(clean(raw), schemas.HISTORY_KEY, rules)
 
 
 def days_of(raw: DataFrame, rules: ComfortRules = DEFAULT_RULES) -> DataFrame:
@@ -77,9 +78,23 @@ def days_of(raw: DataFrame, rules: ComfortRules = DEFAULT_RULES) -> DataFrame:
     is what makes a window over one city safe.
     """
     dated = clean(raw).withColumn("observed_date", F.col("observed_at").cast("date"))
-    return score(keep_last(named(dated), ["city", "observed_date"], ["row_id"]), rules)
+    return _last_scored(named(dated), ["city", "observed_date"], rules)
 
 
 def named(rows: DataFrame) -> DataFrame:
     """The rows that name a city; reports per city leave the others out."""
     return rows.where("city IS NOT NULL")
+
+
+def _last_scored(cleaned: DataFrame, key: Sequence[str], rules: ComfortRules) -> DataFrame:
+    """``score`` of the last row per key, with the flags crossing the shuffle as bits of one number.
+
+    A report that needs only the score then shuffles no measure, and one that needs everything
+    shuffles one derived column instead of ten.
+    """
+    flags = rules.flags()
+    bits = reduce(add, (flag.cast("int") * 2**bit for bit, flag in enumerate(flags.values())))
+    last = keep_last(cleaned.withColumn("_flags", bits), key, ["row_id"])
+    unpacked = {name: F.expr(f"getbit(_flags, {bit}) = 1") for bit, name in enumerate(flags)}
+    derived = {**calendar_columns(F.col("observed_at")), **rules.verdict(unpacked)}
+    return last.withColumns(derived).drop("_flags")

@@ -13,7 +13,7 @@ from fairdays.streaming.base import StreamJob
 def backfill(job: StreamJob, landed: DataFrame, inbox: str, deliveries: int = 3) -> None:
     """Copy a table into the job's ``inbox`` a stretch of run dates at a time.
 
-    The job works off each delivery and stops, so a long backlog never becomes one huge batch.
+    The job works off each delivery and stops, then resumes from its checkpoint for the next.
     """
     for delivery in split_by_run_date(landed, deliveries):
         delivery.write.mode("append").parquet(inbox)

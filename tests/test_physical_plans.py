@@ -36,6 +36,8 @@ def test_repeats_are_dropped_before_the_shuffle_and_unused_columns_never_read(sp
     read = set(re.findall(r"(\w+):", re.search(r"ReadSchema: struct<(.*)>", plan)[1]))
     measures = {"avg_temp", "precipitation", "wind_speed", "visibility"}
     assert read == {"row_id", "city", "observed_at", *measures}
+    shuffled = re.findall(r"(\w+)#", re.search(r"\) Exchange\nInput .*", plan)[0])
+    assert set(shuffled) == {"row_id", "city", "observed_at", "_flags"}
 
 
 def test_a_daily_run_reads_only_its_date_and_parses_each_payload_once(spark, sample_dir):
