@@ -38,8 +38,7 @@ def lookup(
     The table is broadcast if it is no larger than ``spark.fairdays.broadcastBytes``. Its size is
     measured, unless it is all numbers and the caller knows that it has ``at_most`` so many rows.
 
-    Otherwise ``rows`` are salted by the columns ``spread_by``, and each table row is copied to
-    just the salts under which its key occurs.
+    A larger table goes through ``salted_join``.
     """
     row_bytes = 8 * (len(table.columns) + 1)
     if at_most is not None and all(isinstance(f.dataType, NumericType) for f in table.schema):
@@ -49,7 +48,21 @@ def lookup(
         size = table.agg(F.sum(_text_bytes(table) + row_bytes)).first()[0] or 0
     if size <= limit_of(rows.sparkSession, BROADCAST_BYTES):
         return join_on(rows, F.broadcast(table), keys, how)
+    return salted_join(rows, table, keys, spread_by, how)
 
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """As ``lookup``, for a table that is known to grow with the data.
+
+    ``rows`` are salted by the columns ``spread_by``, and each table row is copied to just the
+    salts under which its key occurs.
+    """
     salted = rows.withColumn("_salt", salt_of(rows, spread_by))
     copies = join_on(salted.select(*keys, "_salt").distinct(), table, keys)
     return join_on(salted, copies, [*keys, "_salt"], how).drop("_salt")
