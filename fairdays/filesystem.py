@@ -29,6 +29,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, which means the same to a reader that lacks Spark's settings."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder."""
     system, location = _locate(spark, folder)
