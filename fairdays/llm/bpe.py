@@ -9,13 +9,13 @@ from __future__ import annotations
 import json
 import unicodedata
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -136,7 +136,11 @@ class Tokenizer:
 
 
 class _Splitter:
-    """What precedes merging: finding special tokens, normalising, and splitting into words."""
+    """What precedes merging: finding special tokens, normalising, and splitting into words.
+
+    Python and the file format's own library know different versions of Unicode. The few chunks
+    with a character newer than Unicode 3.2 are therefore split by that library, which is slower.
+    """
 
     def __init__(self, description: dict) -> None:
         *splits, byte_level = _steps(description["pre_tokenizer"], "pretokenizers") or [{}]
@@ -161,17 +165,27 @@ class _Splitter:
         _require(not regex.search(r"\s", "".join(names)), "white space in an added token")
         self._special = regex.compile(f"({'|'.join(map(regex.escape, names)) or '(?!)'})")
 
+        no_vocabulary = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
+        self._library = tokenizers.Tokenizer.from_str(json.dumps(description | no_vocabulary))
+
     def split(self, chunks: list[str]) -> tuple[pa.Array, np.ndarray, list[str]]:
         """All words, with null for a special token; their number per chunk; the special tokens."""
         specials: list[str] = []
+        everything = " ".join(chunks)
+        recent = {c for c in set(everything) if unicodedata.ucd_3_2_0.category(c) == "Cn"}
 
-        def around_specials(chunk: str) -> list[str | None]:
+        def plain(text: str) -> list[str]:
+            return self._words(text) if recent.isdisjoint(text) else self._library_words(text)
+
+        def careful(chunk: str) -> list[str | None]:
             first, *rest = self._special.split(chunk)
-            specials.extend(rest[::2])
-            following = ([None, *self._words(part)] for part in rest[1::2])
-            return [*self._words(first), *chain.from_iterable(following)]
+            words: list[str | None] = [*plain(first)]
+            for special, part in zip(rest[::2], rest[1::2], strict=True):
+                specials.append(special)
+                words += [None, *plain(part)]
+            return words
 
-        split = around_specials if self._special.search(" ".join(chunks)) else self._words
+        split = careful if recent or self._special.search(everything) else self._words
         words, ends = [], [0]
         for chunk in chunks:
             words += split(chunk)
@@ -186,6 +200,11 @@ class _Splitter:
             text = text.replace("Σ", "σ").lower()
         return self._word.findall(text)
 
+    def _library_words(self, text: str) -> list[str]:
+        if self._library.normalizer is not None:
+            text = self._library.normalizer.normalize_str(text)
+        return [text[a:b] for _, (a, b) in self._library.pre_tokenizer.pre_tokenize_str(text)]
+
 
 def _chunks(texts: pa.Array) -> Words:
     """Cut texts where white space follows a visible character; no word reaches across that."""
