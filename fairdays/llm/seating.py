@@ -38,28 +38,37 @@ def draw_tables(
     if len(dishes := order[bounds[-1] :]):
         others = customers[dishes] - 1
         mean, variance = _further_tables(others, np.exp(log_weights[dishes]), discount)
-        chance = np.maximum(1 - variance / mean, 1e-12)
-        trials = np.clip(np.ceil(mean / chance), 1, others).astype(np.int64)
-        tables[dishes] += random.binomial(trials, np.minimum(mean / trials, 1))
+        chance = np.maximum(1 - variance / mean, 1e-6)
+        trials = np.maximum(np.rint(mean / chance), np.ceil(mean)).astype(np.int64)
+        tables[dishes] += np.minimum(random.binomial(trials, mean / trials), others)
     return tables
 
 
 def _further_tables(
     others: np.ndarray, weights: np.ndarray, discount: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and variance of the tables that the customers after the first one open."""
+    """The mean and variance of the tables that the customers after the first one open.
+
+    Both are derivatives of the log normaliser by the log weight. The part of it that comes from
+    the width of the saddle is differentiated numerically, from one step below and one above.
+    """
+    step = 0.1
+    weights = np.outer(np.exp([-step, 0, step]), weights)
 
     def elsewhere(odds: np.ndarray) -> np.ndarray:
         return weights * odds * (1 + odds) ** -discount
 
     # The saddle point is where those at the first table and those elsewhere add up to them all.
-    low, high = np.full(len(others), -60.0), np.log(others / (1 - discount))
-    for _ in range(40):
+    low, high = -60.0, np.log(others / (1 - discount))
+    for _ in range(32):
         middle = (low + high) / 2
         odds = np.exp(middle)
         too_many = (1 - discount) * odds + elsewhere(odds) > others
         low, high = np.where(too_many, low, middle), np.where(too_many, middle, high)
 
-    mean = -weights / discount * np.expm1(-discount * np.log1p(odds))
     spread = (1 - discount) * odds * (1 + odds) + elsewhere(odds) * (1 + (1 - discount) * odds)
-    return mean, mean - elsewhere(odds) ** 2 / spread
+    mean = -weights / discount * np.expm1(-discount * np.log1p(odds))
+    variance = mean - elsewhere(odds) ** 2 / spread
+    below, here, above = -np.log(spread) / 2
+    corrected = np.maximum(mean[1] + (above - below) / (2 * step), mean[1])
+    return corrected, variance[1] + (above - 2 * here + below) / step**2
