@@ -27,7 +27,7 @@ from fairdays.llm.tree_crf import TreeCrf, Trees
 
 FRAME, CONTENT, CLUTTER = range(3)
 
-_CLUTTER_TAGS = ("nav", "aside", "footer", "button", "label", "dialog", "menu")
+_CLUTTER_TAGS = ("nav", "aside", "footer", "form", "button", "label", "dialog", "menu")
 _SHARE_STEPS = (0.001, 0.05, 0.15, 0.3, 0.5, 0.7, 0.9, 0.999)
 _LINK_STEPS = (0.001, 0.2, 0.5, 0.8)
 _LENGTH_STEPS = (12, 40, 100, 200, 500, 1500)
@@ -109,7 +109,7 @@ def _looks_like_clutter(forest: Forest) -> np.ndarray:
 def _labelled_by_markup(pages: Sequence[str]) -> list[LabelledPage]:
     forest = Forest.parse(pages)
     trees, articles = Trees(forest.parents, forest.depths), forest.has_tag("article")
-    clutter = trees.sums_above(_looks_like_clutter(forest) | forest.has_tag("form"))
+    clutter = trees.sums_above(_looks_like_clutter(forest))
     texts = _joined(forest, (trees.sums_above(articles) > 0) & (clutter == 0))
     single = sum_by(forest.pages, articles, len(pages)) == 1
     return [page for page in compress(map(LabelledPage, pages, texts), single) if page.main_text]
@@ -147,26 +147,34 @@ def _features(forest: Forest, trees: Trees) -> np.ndarray:
     tags, hints, root = forest.tags, forest.hints, trees.roots[forest.pages]
     parents = np.where(forest.parents < 0, root, forest.parents)
     is_text, is_headline = forest.has_tag(TEXT), forest.has_tag("h1")
-    is_landmark = forest.has_tag("article", "main") | (hints == CONTENT_HINT)
-    family = np.select([is_text, forest.has_tag("div", "section", "td", "article", "main")], [1, 2])
+    chars, link_chars, blocks, headlines = (
+        trees.sums_below(own) for own in (forest.chars, forest.link_chars, is_text, is_headline)
+    )
 
-    below = np.column_stack([forest.chars, forest.link_chars, is_text, is_headline])
-    chars, link_chars, blocks, headlines = trees.sums_below(below).T
     looks_bad = _looks_like_clutter(forest)
-    clean = trees.sums_above((looks_bad | forest.has_tag("form")) & (headlines == 0)) == 0
+    clean = trees.sums_above(looks_bad & (headlines == 0)) == 0
     own_prose = (forest.chars - forest.link_chars) * clean
-    below = np.column_stack([own_prose, is_landmark & clean, own_prose * forest.has_tag("p")[parents]])
-    prose, landmarks, paragraph_prose = trees.sums_below(below).T
-    own_paragraphs = sum_by(parents, prose * forest.has_tag("p", TEXT), len(tags))
-
+    prose = trees.sums_below(own_prose)
+    paragraph_prose = trees.sums_below(own_prose * forest.has_tag("p")[parents])
+    direct_prose = sum_by(parents, prose * forest.has_tag("p", TEXT), len(tags))
+
+    def relation_to(marked: np.ndarray) -> np.ndarray:
+        """Whether a node is within a marked one, holds one, follows one or precedes one."""
+        within, held = trees.sums_above(marked) > marked, trees.sums_below(marked)
+        earlier = np.cumsum(marked)
+        return np.select([within, held > 0, earlier > earlier[root], held[root] > 0], [1, 2, 3, 4])
+
+    is_article = forest.has_tag("article") & (prose > 0)
+    is_landmark = is_article | (forest.has_tag("main") | (hints == CONTENT_HINT)) & (prose > 0)
+    headline, landmark = relation_to(is_headline), relation_to(is_landmark)
+
+    # Evident clutter has weights of its own, or its paragraphs would outvote what marks it. They
+    # differ again on a page with nothing better, whose article may lie in a misnamed wrapper.
+    has_better = (landmark > 0) | (headline > 0) & (paragraph_prose[root] > 0)
+    standing = np.select([clean, has_better], [1, 2])
+    is_container = forest.has_tag("div", "section", "td", "article", "main")
+    family = np.select([is_text, is_container], [1, 2])
     share = np.digitize(prose / prose[root].clip(1), _SHARE_STEPS)
-    links = np.digitize(link_chars / chars.clip(1), _LINK_STEPS)
-    earlier_headlines = np.cumsum(is_headline) - is_headline
-    headline = np.select(
-        [headlines > 0, earlier_headlines > earlier_headlines[root], headlines[root] > 0], [1, 2, 3]
-    )
-    within = trees.sums_above(is_landmark)[parents] > 0
-    landmark = 4 * within + 2 * (landmarks > 0) + (landmarks[root] > 0)
     templates = [
         (family,),
         (tags,),
@@ -174,16 +182,18 @@ def _features(forest: Forest, trees: Trees) -> np.ndarray:
         (tags, hints),
         (tags, tags[parents]),
         (forest.names,),
-        (family, links),
+        (family, np.digitize(link_chars / chars.clip(1), _LINK_STEPS)),
         (family, np.digitize(chars, _LENGTH_STEPS)),
         (family, np.digitize(chars / blocks.clip(1), _LENGTH_STEPS), blocks.clip(max=3)),
         (family, share),
-        (family, np.digitize(own_paragraphs / prose[root].clip(1), _SHARE_STEPS)),
+        (family, np.digitize(direct_prose / prose[root].clip(1), _SHARE_STEPS)),
         (family, np.digitize(paragraph_prose / chars.clip(1), _LINK_STEPS)),
         (family, np.digitize(chars / chars[parents].clip(1), _SHARE_STEPS)),
         (family, landmark),
         (family, headline),
-        (looks_bad, headline == 1, share > 4),
-        (family, sum_by(parents, is_headline, len(tags)) > 0, own_paragraphs > 0),
+        (family, relation_to(is_article)),
+        (relation_to(is_article & (headlines > 0)),),
+        (looks_bad, headlines > 0, share > 4),
+        (family, sum_by(parents, is_headline, len(tags)) > 0, direct_prose > 0),
     ]
-    return np.array([feature_slots(n, *values) for n, values in enumerate(templates)])
+    return np.array([feature_slots(n, standing, *values) for n, values in enumerate(templates)])

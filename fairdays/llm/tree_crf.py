@@ -7,6 +7,7 @@ All nodes of one depth, across all trees of a block, pass their messages in one
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 
@@ -42,9 +43,11 @@ class Trees:
 
         def upward(level: np.ndarray) -> np.ndarray:
             odds = potentials[level] + below[level, None, :]
-            message = np.logaddexp.reduce(odds, axis=2)
-            given_parent[level] = np.exp(odds - message[:, :, None])
-            return message
+            top = reduce(np.maximum, np.moveaxis(odds, 2, 0))
+            odds = np.exp(odds - top[:, :, None])
+            total = np.einsum("nps->np", odds)
+            given_parent[level] = odds / total[:, :, None]
+            return top + np.log(total)
 
         for level in reversed(self.levels):
             np.add.at(below, self.parents[level], upward(level))
@@ -54,7 +57,7 @@ class Trees:
         joint = given_parent
         joint[self.roots, 1:] = 0
         for level in self.levels:
-            joint[level] *= joint[self.parents[level]].sum(axis=1)[:, :, None]
+            joint[level] *= np.einsum("nps->ns", joint[self.parents[level]])[:, :, None]
         return joint, log_partition
 
 
