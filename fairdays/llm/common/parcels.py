@@ -102,8 +102,8 @@ Handler = Callable[[int, pa.RecordBatch], Iterable[pa.RecordBatch]]
 def from_blocks(rows: DataFrame, handler: Handler, block_bytes: int) -> DataFrame:
     """The parcels that ``handler(address, block)`` makes of rows whose first column is a text.
 
-    Blocks depend on the order in which rows arrive. Store the result before delivering it, so
-    that a retried task cannot answer for other blocks than those that were asked about.
+    Blocks depend on the order in which rows arrive. Unless they come straight from files, store
+    the result before delivering it, so that a retried task cannot cut other blocks than the first.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,12 +155,15 @@ def open_shelf(spark: SparkSession) -> Iterator[Shelf]:
     Meanwhile Spark frees each job's shuffle files as soon as the job ends. Only the stored
     tables are needed to recover from a lost executor.
     """
-    shelf, before = Shelf(), spark.conf.get(_SHUFFLE_CLEANUP)
+    shelf, before = Shelf(), spark.conf.get(_SHUFFLE_CLEANUP, None)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield shelf
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        if before is None:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
         shelf.clear()
 
 
