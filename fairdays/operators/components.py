@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairdays.operators.joins import lookup
-from fairdays.runtime import checkpoint, stage
+from fairdays.runtime import HOT_GROUP_ROWS, checkpoint, limit_of, stage
 
 
 def with_component(rows: DataFrame, vertex: str, edges: DataFrame, spread_by: str) -> DataFrame:
     """Add ``component``, which is equal where ``edges`` (``a``, ``b``) connect the rows' vertices.
 
     In every pass each vertex merges into the neighbour with the lowest hash. The hash is new each
-    time, so the graph shrinks geometrically, and even a long chain needs few passes.
+    time, so the graph shrinks geometrically, and even a long chain needs few passes. Once no more
+    than ``spark.fairdays.hotGroupRows`` edges are left, one task finishes them. Vertices are longs.
     """
     merges: list[tuple[DataFrame, int]] = []
     edges = _simplified(edges)
     while edge_count := edges.count():
         vertex_bound = 2 * edge_count
+        if edge_count <= limit_of(rows.sparkSession, HOT_GROUP_ROWS):
+            merges.append((checkpoint(_roots(edges)), vertex_bound))
+            break
         leaders = checkpoint(_leaders(edges, seed=len(merges)))
         merges.append((leaders, vertex_bound))
         for end, other_end in (("a", "b"), ("b", "a")):
@@ -47,6 +54,24 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("member").agg(leader.alias("leader"))
 
 
+def _roots(edges: DataFrame) -> DataFrame:
+    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents: dict[int, int] = {}
+
+        def root_of(vertex: int) -> int:
+            while (parent := parents.setdefault(vertex, vertex)) != vertex:
+                parents[vertex] = parents[parent]
+                vertex = parent
+            return vertex
+
+        for batch in batches:
+            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
+                parents[root_of(a)] = root_of(b)
+        yield pa.record_batch({"member": list(parents), "leader": list(map(root_of, parents))})
+
+    return edges.coalesce(1).mapInArrow(union_find, "member long, leader long")
+
+
 def _relabel(
     rows: DataFrame, column: str, spread_by: str, leaders: DataFrame, at_most: int
 ) -> DataFrame:
