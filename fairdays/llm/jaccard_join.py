@@ -3,8 +3,8 @@
 1. ``shingles`` counts every shingle. Most documents have too many to themselves to link with any
    other and leave here; equal sets go on as one.
 2. The costs of treating each size as small or as large set the boundary of ``size_aware``.
-3. Spark builds the inverted lists. No list is expanded into pairs: the lists with the same first
-   member form a *neighbourhood*, and the join proper runs on its sets within a task.
+3. Spark builds the inverted lists. No list is expanded into pairs: they are gathered into
+   ``neighbourhoods``, and the join proper runs on the sets of each within a task.
 4. A neighbourhood too large for a task is cut into *tiles*. A first pass over a few tiles unites
    most of it, and a second compares only what lies outside its largest group with the rest.
 
@@ -21,33 +21,19 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from fairdays.llm.common.arrays import offsets_of, owners_of, ranges, sort_order, structs, sum_by
-from fairdays.llm.common.columns import (
-    BLOCK_BYTES,
-    blocks,
-    groups_of,
-    per_block,
-    require_integer,
-    row_hash,
-    spare_name,
-)
+from fairdays.llm.common.columns import groups_of, per_block, require_integer, row_hash, spare_name
 from fairdays.llm.common.parcels import Shelf, open_shelf
 from fairdays.llm.common.words import binaries, bytes_of
+from fairdays.llm.neighbourhoods import neighbourhoods
 from fairdays.llm.shingles import profile_sets, shingle_sets
-from fairdays.llm.size_aware import (
-    POSTING_COST,
-    SEEKS,
-    SHORT,
-    Sets,
-    SizeAwareJoin,
-    cheapest_boundary,
-)
+from fairdays.llm.size_aware import POSTING_COST, Sets, SizeAwareJoin, cheapest_boundary
 from fairdays.operators.components import with_component
-from fairdays.operators.joins import salted_join
-from fairdays.runtime import stage
+from fairdays.operators.joins import lookup, salted_join
+from fairdays.runtime import checkpoint, stage
 
 _ROW = ["id", "variant"]
 _DIGEST = ["digest_a", "digest_b"]
@@ -145,23 +131,26 @@ class _Search:
         rows = documents.select(*settings.row_key(), settings.text).toDF(*_ROW, "text")
         self._profiles = profile_sets(rows, settings.width, threshold, settings.block_bytes, shelf)
         self.sets = shelf.store(self._distinct_sets(settings, documents, threshold))
-        boundary = self._cheapest_boundary() if settings.boundary is None else settings.boundary
+        classes = self._size_classes()
+        self._count = sum(row[0] for row in classes)
+        cheapest = cheapest_boundary(row[1:] for row in classes)
+        boundary = cheapest if settings.boundary is None else settings.boundary
         self._join = SizeAwareJoin(threshold, boundary)
-        self._members = shelf.store(self._neighbourhoods())
+        members = shelf.store(neighbourhoods(self.sets, self._join, self._count))
+        self._members = members.selectExpr("leader", "vertex", f"size + {_SET_WEIGHT} AS weight")
 
     def with_first_of_component(self) -> DataFrame:
         """Every ``row`` with its ``size`` and the ``first`` row of its component."""
         labelled = self._shelf.store(self._labelled_sets())
         firsts = labelled.groupBy("component").agg(F.min(_row()).alias("first"))
-        return self.with_first(salted_join(labelled, firsts, ["component"], ["vertex"]))
+        return self.with_first(self._add_first(labelled, firsts, ["component"], "vertex"))
 
     def with_first(self, sets: DataFrame) -> DataFrame:
         """Every ``row`` with its ``size`` and the ``first`` of its set, or else itself."""
         rows = self._profiles.withColumn("row", _row())
         alone = rows.where("levels IS NULL").selectExpr("row", "size", "row AS first")
         linkable = rows.where("levels IS NOT NULL").select("row", "size", *_DIGEST)
-        joined = salted_join(linkable, sets.select(*_DIGEST, "first"), _DIGEST, ["row"])
-        return alone.unionByName(joined.drop(*_DIGEST))
+        return alone.unionByName(self._add_first(linkable, sets, _DIGEST, "row").drop(*_DIGEST))
 
     def all_links(self) -> DataFrame:
         """Every link between vertices, once."""
@@ -170,6 +159,13 @@ class _Search:
         layout = layout.withColumns({"core": F.lit(-1), "settled": F.lit(0)})
         return self._links(_tiles_beyond_core(members, layout), merge=False).distinct()
 
+    def _add_first(
+        self, rows: DataFrame, firsts: DataFrame, keys: list[str], spread_by: str
+    ) -> DataFrame:
+        numbers = firsts.selectExpr(*keys, "first.id AS first_id", "first.variant AS first_variant")
+        joined = lookup(rows, numbers, keys, [spread_by], at_most=self._count)
+        return joined.select(*rows.columns, _row("first_").alias("first"))
+
     def _distinct_sets(
         self, settings: JaccardJoin, documents: DataFrame, threshold: Fraction
     ) -> DataFrame:
@@ -184,42 +180,25 @@ class _Search:
         sets = texts.join(chosen, _ROW).select(*_ROW, *_DIGEST, arranged)
         return sets.select(vertex, *_ROW, *_DIGEST, "set.*")
 
-    def _cheapest_boundary(self) -> int:
+    def _size_classes(self) -> list[Row]:
+        """For eight classes per doubling of size: the sets, the largest size, and the two costs."""
         classes = self.sets.groupBy(F.floor(8 * F.log2("size")).alias("class")).agg(
+            F.count("*"),
             F.max("size"),
             F.expr(f"sum({POSTING_COST}D * prefix * (prefix - 1) / 2)"),
             F.expr(f"sum({POSTING_COST}D * prefix + scanned)"),
         )
-        return cheapest_boundary(classes.drop("class").collect())
-
-    def _neighbourhoods(self) -> DataFrame:
-        """Each vertex with its ``weight``, once for the ``leader`` of each list that it is in."""
-        join = self._join
-
-        def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in (block for batch in batches for block in blocks(batch, BLOCK_BYTES)):
-                keys, owners, roles, _ = join.postings(Sets.of(block))
-                vertices = block["vertex"].take(owners)
-                yield pa.record_batch({"key": keys, "vertex": vertices, "role": roles})
-
-        sets = self.sets.select("shared", "size", "vertex")
-        postings = self._shelf.store(sets.mapInArrow(post, "key long, vertex long, role long"))
-        lists = postings.groupBy("key").agg(
-            F.min("vertex").alias("leader"),
-            F.expr(f"count(*) > 1 AND bit_or(role) = {SEEKS | SHORT}").alias("useful"),
-        )
-        led = salted_join(postings, lists.where("useful"), ["key"], ["vertex"])
-        weights = self.sets.select("vertex", (F.col("size") + _SET_WEIGHT).alias("weight"))
-        return led.select("leader", "vertex").distinct().join(weights, "vertex")
+        return classes.drop("class").collect()
 
     def _labelled_sets(self) -> DataFrame:
         """The sets with their ``component``."""
         sizes = self._members.groupBy("leader").agg(self._tiles_for(F.sum("weight")).alias("tiles"))
-        members = salted_join(self._members, sizes, ["leader"], ["vertex"])
-        links = self._links(_overlapping_tiles(members), merge=True)
-        vertices = self.sets.select("vertex", *_ROW, *_DIGEST)
-        labelled = with_component(vertices, "vertex", links, "id")
-        if sizes.where("tiles > 1").isEmpty():
+        divided = checkpoint(sizes.where("tiles > 1"))
+        divisions = divided.count()
+        members = lookup(self._members, divided, ["leader"], ["vertex"], "left", divisions)
+        links = self._links(_overlapping_tiles(members.fillna(1, "tiles")), merge=True)
+        labelled = with_component(self.sets.select("vertex", *_ROW, *_DIGEST), "vertex", links, "id")
+        if not divisions:
             return labelled
 
         crowded = members.where("tiles > 1").join(labelled.select("vertex", "component"), "vertex")
@@ -316,9 +295,10 @@ class _Arranger:
         return structs(size=sizes, shared=elements, prefix=prefixes, scanned=scanned)
 
 
-def _row() -> Column:
+def _row(prefix: str = "") -> Column:
     """A row's key, in an order that puts null ids last."""
-    return F.expr("struct(variant & 1 AS unnamed, id, variant)")
+    id_column, variant = (F.col(prefix + name).alias(name) for name in _ROW)
+    return F.struct(variant.bitwiseAND(1).alias("unnamed"), id_column, variant)
 
 
 def _id_of(row: str) -> Column:
