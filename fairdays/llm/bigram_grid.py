@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from fairdays.llm.common.arrays import (
     distinct_of,
     inverse_of,
+    offsets_of,
     owners_of,
     run_heads,
     sort_order,
@@ -138,7 +139,8 @@ class Grid:
         numbers, counts = _NUMBERS.read(inbox)
         tokens, owners = _HASH_RANKS.read(inbox)[0][_CODES.read(inbox)[0]], owners_of(lengths)
         known = sum_by(owners, (counts > 0)[tokens])
-        log_counts = np.bincount(owners, np.log10(counts + 1)[tokens]).view(np.int64)
+        starts = offsets_of(lengths)[:-1]
+        log_counts = np.add.reduceat(np.log10(counts + 1)[tokens], starts).view(np.int64)
         yield _DOCUMENTS.send(block, block, ids, unnamed, trains, lengths, known, log_counts)
 
         numbers, ranks = distinct_of(numbers)
