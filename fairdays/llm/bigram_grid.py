@@ -77,7 +77,7 @@ class Grid:
         return cls(math.ceil(math.sqrt(corpus_bytes / cell_bytes)))
 
     def spread(self, rows: DataFrame, block_bytes: int, shelf: Shelf) -> DataFrame:
-        """Store the parcels for the cells, from ``text`` and integers ``id``, ``unnamed``, ``trains``."""
+        """Store the cells' parcels, from ``text`` and integers ``id``, ``unnamed``, ``trains``."""
         split = shelf.store(from_blocks(rows, self._split, block_bytes))
         numbers = deliver(self._number, about(split, _HASHES))
         pairs = shelf.store(deliver(self._pair, numbers, about(split, _TEXTS, _CODES, _HASH_RANKS)))

@@ -46,10 +46,10 @@ _CONTENT_WORDS = "article body content entry main post prose story text"
 _HEADER_WORDS = "header head heading"
 _CLUTTER_WORDS = """
     ad ads adsbygoogle advert adverts advertisement alert banner breadcrumb breadcrumbs byline
-    comment comments complementary consent contentinfo cookie cookies copyright disclaimer discussion
-    disqus foot footer gdpr legal login masthead menu modal nav navbar navigation newsletter notice
-    pager pagination popup promo recommended related replies reply respond search share sharing
-    side sidebar signup social sponsor sponsored subscribe tags toolbar topbar widget
+    comment comments complementary consent contentinfo cookie cookies copyright disclaimer
+    discussion disqus foot footer gdpr legal login masthead menu modal nav navbar navigation
+    newsletter notice pager pagination popup promo recommended related replies reply respond search
+    share sharing side sidebar signup social sponsor sponsored subscribe tags toolbar topbar widget
 """
 _HINTS = {
     **dict.fromkeys(_CONTENT_WORDS.split(), CONTENT_HINT),

@@ -64,7 +64,7 @@ class JaccardJoin:
             raise ValueError("The width must be positive, and the threshold above 0 and at most 1")
 
     def components(self, documents: DataFrame) -> DataFrame:
-        """For every row: its id, ``n_shingles``, and the least id it reaches as ``component_id``."""
+        """Every row's id, ``n_shingles`` and ``component_id``: the least id that it reaches."""
         with open_shelf(documents.sparkSession) as shelf:
             firsts = _Search(self, documents, shelf).with_first_of_component()
             return stage(
@@ -197,7 +197,8 @@ class _Search:
         divisions = divided.count()
         members = lookup(self._members, divided, ["leader"], ["vertex"], "left", divisions)
         links = self._links(_overlapping_tiles(members.fillna(1, "tiles")), merge=True)
-        labelled = with_component(self.sets.select("vertex", *_ROW, *_DIGEST), "vertex", links, "id")
+        vertices = self.sets.select("vertex", *_ROW, *_DIGEST)
+        labelled = with_component(vertices, "vertex", links, "id")
         if not divisions:
             return labelled
 

@@ -57,7 +57,9 @@ def fit_language_tagger(
     return LanguageTagger.fit([row.text for row in sample], [row.label for row in sample])
 
 
-def identify_languages(documents: DataFrame, tagger: LanguageTagger, text: str = "text") -> DataFrame:
+def identify_languages(
+    documents: DataFrame, tagger: LanguageTagger, text: str = "text"
+) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``lang_spans``, in place of columns of the same names.
 
     ``score`` is the expected share of the words that are in ``lang_pred``; a tie goes to the first

@@ -4,12 +4,12 @@ Each previous word has a Chinese restaurant, whose dishes are the words that fol
 in one sends a customer to the parent restaurant that they all share, and the parent draws its
 dishes evenly from the vocabulary and one unknown word.
 
-Seatings are sampled by blocked Gibbs sweeps. Given the parent's word weights, and one gamma variable
-per restaurant that stands for its appetite for tables, all dishes in all restaurants are independent.
-A sweep is therefore two shuffles on ``bigram_grid``: the cells reseat their pairs, and the shards
-reseat the parent and draw those variables anew. A pair seen once always has one table, so only
-repeated pairs take part. The share of the parent's weight that no table has claimed is spread
-evenly instead of being drawn. Only a few sums per sweep are collected.
+Seatings are sampled by blocked Gibbs sweeps. Given the parent's word weights, and one gamma
+variable per restaurant that stands for its appetite for tables, all dishes in all restaurants are
+independent. A sweep is therefore two shuffles on ``bigram_grid``: the cells reseat their pairs, and
+the shards reseat the parent and draw those variables anew. A pair seen once always has one table,
+so only repeated pairs take part. The share of the parent's weight that no table has claimed is
+spread evenly instead of being drawn. Only a few sums per sweep are collected.
 """
 
 from __future__ import annotations
@@ -253,7 +253,8 @@ class _Franchise:
         of_dishes = self._of_dishes.read(inbox).reshape(len(parents), 2, -1)
 
         mass, tables = np.zeros(len(counts)), np.minimum(counts, 1)
-        for parent, opened, (guests, served) in zip(parents, context_tables, of_dishes, strict=True):
+        samples = zip(parents, context_tables, of_dishes, strict=True)
+        for parent, opened, (guests, served) in samples:
             fresh = (self._strength + self._parent_discount * parent.tables) / (self.vocabulary + 1)
             shares = guests - self._parent_discount * served + fresh
             shares /= self._strength + parent.customers

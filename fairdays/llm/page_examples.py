@@ -141,7 +141,8 @@ class _Layout(random.Random):
             for _ in range(self.randint(1, 6))
         )
         title = self.choice(["", f"<h3>{self._words(1, 2)}</h3>"])
-        return self._part("comments", title + "".join(posts) + self._maybe(0.3, self._form), telling)
+        content = title + "".join(posts) + self._maybe(0.3, self._form)
+        return self._part("comments", content, telling)
 
     def _form(self) -> str:
         lead = self.choice(["", f"<p>{self._words(3, 20)}</p>"])

@@ -67,7 +67,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page."""
     pages = read_table(spark, data_dir, "pages")
     extracted = extract_main_text(pages, fit_content_model(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 _ALPHANUMERIC = string.ascii_letters + string.digits
+_CAPITALS_AND_DIGITS = string.ascii_uppercase + string.digits
 _HEX = "0123456789abcdef"
 
 _SECRET_NAMES = (
@@ -34,7 +35,7 @@ _FILLER = "we open the door and walk to a quiet station while it rains on all th
 
 
 class Example(NamedTuple):
-    """A text, the path of its file if known, and its secrets as code points from start up to end."""
+    """A text, its file's path if known, and its secrets as code points from start up to end."""
 
     text: str
     path: str | None
@@ -122,7 +123,7 @@ class _Maker(random.Random):
         claims = (self._drawn(_ALPHANUMERIC, 17, 60) for _ in range(2))
         return self.choice(
             [
-                self.choice(["AKIA", "ASIA"]) + self._drawn(string.ascii_uppercase + "234567", 16, 16),
+                self.choice(["AKIA", "ASIA"]) + self._drawn(_CAPITALS_AND_DIGITS, 16, 16),
                 self.choice(["ghp_", "gho_", "hf_", "npm_", "glpat-", "sk-", "sk_live_"]) + body,
                 f"xox{self.choice('bp')}-{number}-{body}",
                 "AIza" + self._drawn(_ALPHANUMERIC + "-_", 35, 35),

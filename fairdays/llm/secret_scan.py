@@ -65,12 +65,13 @@ def fit_secret_tagger(
     # An excerpt's first and last words are cut off, and so may be secrets that no rule knows.
     carriers = [" ".join(row.text.split(" ")[1:-1]) for row in sample_rows(excerpts, examples)]
     suspect = {number for number, *_ in _rule_matches(pa.array(carriers, pa.string()))}
-    clean = [carrier for number, carrier in enumerate(carriers) if carrier and number not in suspect]
+    clean = [carrier for n, carrier in enumerate(carriers) if carrier and n not in suspect]
     training = list(planted_examples(clean, examples))
     if labelled is not None:
         rows = labelled.where(F.length("text") <= labelled_chars).select("text", "path", "spans")
         for row in sample_rows(rows, examples):
-            training.append(Example(row.text, row.path, [(s.start, s.end) for s in row.spans or ()]))
+            spans = [(span.start, span.end) for span in row.spans or ()]
+            training.append(Example(row.text, row.path, spans))
     return SecretTagger.fit(training)
 
 
@@ -94,7 +95,7 @@ def redact_secrets(
     path: str | None = None,
     mask: str = "[SECRET]",
 ) -> DataFrame:
-    """Put one ``mask`` in place of each stretch of secrets. Other texts, null too, are unchanged."""
+    """Put one ``mask`` in place of each stretch of secrets. Other texts stay, null included."""
 
     def redact(texts: pa.Array, paths: pa.Array) -> pa.Array:
         found = zip(texts, _scan(tagger, texts, paths).to_pylist(), strict=True)

@@ -132,7 +132,7 @@ class SizeAwareJoin:
 
 
 def cheapest_boundary(classes: Iterable[tuple[int, float, float]]) -> int:
-    """The boundary of least cost, from each size class's largest size and costs as small and large."""
+    """The cheapest boundary, from each size class's largest size and costs as small and large."""
     ordered = sorted(classes)
     boundaries = [0, *(largest + 1 for largest, _, _ in ordered)]
     costs = accumulate((as_small - as_large for _, as_small, as_large in ordered), initial=0)

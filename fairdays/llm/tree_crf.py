@@ -63,7 +63,7 @@ class Trees:
 
 @dataclass(frozen=True)
 class TreeCrf:
-    """Weights by feature, parent's state and own state. ``slots`` has a row per feature template."""
+    """Weights by feature, parent's state and own state. ``slots`` has a row per template."""
 
     weights: np.ndarray
 
