@@ -60,7 +60,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null text has no tokens.
     """
     encoded = bpe.encode(docs, production_tokenizer(), round_trip=True)
-    summary = {"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": F.sha2("decoded", 256)}
+    n_tokens, digest = F.size("token_ids").cast("long"), F.sha2("decoded", 256)
+    summary = {"n_tokens": n_tokens, "decoded_sha256": digest}
     return encoded.withColumns(summary).drop("text", "decoded")
 
 
