@@ -9,7 +9,7 @@ from functools import lru_cache
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark import SparkContext
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -41,6 +41,14 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(location)]
 
 
+def files_of(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that a scan has listed, as a table. No name enters Python."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
     system, location = _locate(spark, path)
@@ -69,6 +77,16 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def move_files(spark: SparkSession, folder: str, target: str) -> None:
+    """Move the files of a folder into another one that holds none of their names."""
+    system, location = _locate(spark, folder)
+    _, destination = _locate(spark, target)
+    for entry in system.listStatus(location):
+        file = entry.getPath()
+        if not system.rename(file, destination.suffix(f"/{file.getName()}")):
+            raise OSError(f"Could not move {file} to {target}")
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
     """Make a new, uniquely named folder, and remove it again if the block succeeds."""

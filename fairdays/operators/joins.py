@@ -40,12 +40,11 @@ def lookup(
 
     A larger table goes through ``salted_join``.
     """
-    row_bytes = 8 * (len(table.columns) + 1)
     if at_most is not None and all(isinstance(f.dataType, NumericType) for f in table.schema):
-        size = at_most * row_bytes
+        size = at_most * _fixed_bytes(table)
     else:
         table = checkpoint(table)
-        size = table.agg(F.sum(_text_bytes(table) + row_bytes)).first()[0] or 0
+        size = table.agg(F.sum(row_bytes(table))).first()[0] or 0
     if size <= limit_of(rows.sparkSession, BROADCAST_BYTES):
         return join_on(rows, F.broadcast(table), keys, how)
     return salted_join(rows, table, keys, spread_by, how)
@@ -68,6 +67,11 @@ def salted_join(
     return join_on(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _text_bytes(table: DataFrame) -> Column:
+def row_bytes(table: DataFrame) -> Column:
+    """About how much memory a row takes in a broadcast."""
     texts = [name for name, kind in table.dtypes if kind in ("string", "array<string>")]
-    return F.octet_length(F.concat_ws("", *texts))
+    return F.octet_length(F.concat_ws("", *texts)) + _fixed_bytes(table)
+
+
+def _fixed_bytes(table: DataFrame) -> int:
+    return 8 * (len(table.columns) + 1)

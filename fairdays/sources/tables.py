@@ -15,11 +15,13 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fairdays import filesystem
-from fairdays.operators.dedup import merge_rows
-from fairdays.runtime import BROADCAST_BYTES, limit_of
+from fairdays.operators.dedup import keep_last, merge_rows
+from fairdays.operators.joins import join_on, row_bytes
+from fairdays.runtime import BROADCAST_BYTES, limit_of, run_together
 from fairdays.schemas import conform_to, empty_table
 
 log = logging.getLogger(__name__)
@@ -61,10 +63,11 @@ class Table:
         """Replace all rows. If computing the new ones fails, the stored ones stay."""
         self.recover()
         if self.exists():
-            self._replace_safely(rows, "static")
+            self._replace_safely(rows)
         else:
             self.discard()
             self._publish(rows, "static")
+            self._set_note()
 
     def update(self, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace all rows by what ``change`` makes of them."""
@@ -89,18 +92,36 @@ class Table:
         if "staged" in note:
             folder = self.path + note["staged"]
             log.warning("Finishing an interrupted write to %s from %s", self.path, folder)
-            self._publish(self._staged(folder), note["mode"])
+            self._finish(**note)
 
-    def _replace_safely(self, rows: DataFrame, mode: str) -> None:
+    def _replace_safely(self, rows: DataFrame) -> None:
         with filesystem.staging_folder(self.spark, f"{self.path}.staged") as folder:
-            conform_to(rows, self.schema).write.mode("append").parquet(folder)
-            self._set_note(staged=folder.removeprefix(self.path), mode=mode)
-            self._publish(self._staged(folder), mode)
+            self._stage(rows, folder)
+            self._swap_in(staged=folder.removeprefix(self.path), mode="static")
+
+    def _stage(self, rows: DataFrame, new_folder: str) -> DataFrame:
+        conform_to(rows, self.schema).write.mode("append").parquet(new_folder)
+        return self._staged(new_folder)
+
+    def _swap_in(self, **note: str) -> None:
+        self._set_note(**note)
+        self._finish(**note)
+
+    def _finish(self, staged: str, mode: str | None, kept: str | None = None) -> None:
+        """Publish the ``staged`` rows, if there is a ``mode``, then add the files in ``kept``."""
+        if mode:
+            self._publish(self._staged(self.path + staged), mode)
+        if kept:
+            self._set_note(staged=staged, mode=None, kept=kept)
+            for name in filesystem.names_in(self.spark, self.path + kept):
+                if "=" in name:
+                    source, target = f"{self.path}{kept}/{name}", f"{self.path}/{name}"
+                    filesystem.move_files(self.spark, source, target)
+        self._set_note()
 
     def _publish(self, rows: DataFrame, mode: str) -> None:
         writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", mode)
         writer.parquet(self.path)
-        self._set_note()
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return conform_to(rows, self.schema).write
@@ -117,7 +138,7 @@ class Table:
     def _note(self) -> dict:
         return json.loads(filesystem.read_note(self.spark, f"{self.path}.status") or "{}")
 
-    def _set_note(self, **note: str | bool) -> None:
+    def _set_note(self, **note: str | bool | None) -> None:
         filesystem.write_note(self.spark, f"{self.path}.status", json.dumps(note))
 
 
@@ -177,29 +198,62 @@ class DatedTable(Table):
         """Merge a batch into the partitions it touches (see ``merge_rows``), and return those.
 
         A key must always fall into the same partition. A caller that knows all the batch's
-        partitions saves a pass over it by naming them as ``touched``.
+        partitions names them as ``touched``, and if all are new the batch is not even staged.
+
+        The batch is computed once. Only stored rows with one of its keys are ranked against it.
+        The others are copied once, unshuffled, to files that are then moved into place.
         """
         self.recover()
-        touched = self.partitions_of(batch) if touched is None else sorted(touched)
-        stored = self._stored_among(touched)
-        incoming = conform_to(batch, self.schema)
-        merged = merge_rows(self.read_partitions(stored), incoming, key, order, batch_wins)
-        if stored:
-            self._replace_safely(merged, "dynamic")
-        elif touched:
-            self.append(merged)
-        return touched
+        incoming = keep_last(conform_to(batch, self.schema), key, order or key)
+        if touched is not None and not self._stored_among(touched):
+            if touched:
+                self.append(incoming)
+            return sorted(touched)
+        if not self.exists():
+            self.overwrite(incoming)
+            if not (touched := self.partitions()):
+                self.discard()
+            return touched
+
+        with filesystem.staging_folder(self.spark, f"{self.path}.staged") as folder:
+            incoming = self._stage(incoming, f"{folder}/batch")
+            key_bytes = F.zeroifnull(F.sum(row_bytes(incoming.select(*key))))
+            touched, size = incoming.agg(F.collect_set(self.partition), key_bytes).first()
+            if self._stored_among(touched):
+                stored = self.read_partitions(touched)
+                contested, kept = self.divide(stored, incoming.select(*key), size)
+                writes = [lambda: self._by_partition(kept).parquet(f"{folder}/kept")]
+                if not batch_wins:
+                    merged = merge_rows(contested, incoming, key, order, batch_wins)
+                    writes.append(lambda: self._stage(merged, f"{folder}/merged"))
+                run_together(self.spark, *writes)
+                beside = folder.removeprefix(self.path)
+                winners = "batch" if batch_wins else "merged"
+                self._swap_in(staged=f"{beside}/{winners}", mode="dynamic", kept=f"{beside}/kept")
+            elif touched:
+                self.append(incoming)
+        return sorted(touched)
+
+    def divide(self, stored: DataFrame, keys: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+        """The stored rows with and without one of the distinct ``keys``, which take ``size`` bytes.
+
+        Keys too large to broadcast are joined by a shuffle, which is even as no key repeats.
+        """
+        is_small = size <= limit_of(self.spark, BROADCAST_BYTES)
+        side = keys.hint("broadcast") if is_small else keys
+        contested, kept = (join_on(stored, side, keys.columns, how) for how in ("semi", "anti"))
+        return contested, kept if is_small else kept.hint("rebalance", self.partition)
 
     def _stored_among(self, days: Iterable[date]) -> set[date]:
-        if not self.exists():
-            return set()
-        return {day for day in days if filesystem.exists(self.spark, self._folder(day))}
+        return set(self.partitions()).intersection(days)
 
     def _folder(self, day: date) -> str:
         return f"{self.path}/{self.partition}={day}"
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gathers a small partition into one file and splits a large one over tasks.
-        gathered = conform_to(rows, self.schema).hint("rebalance", self.partition)
-        in_order = gathered.sortWithinPartitions(self.partition, *self.sort_by)
+        return self._by_partition(conform_to(rows, self.schema).hint("rebalance", self.partition))
+
+    def _by_partition(self, rows: DataFrame) -> DataFrameWriter:
+        in_order = rows.sortWithinPartitions(self.partition, *self.sort_by)
         return in_order.write.partitionBy(self.partition)

@@ -9,11 +9,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from fairdays import filesystem
 from fairdays.runtime import scratch_path, shared_folder
 from fairdays.schemas import DATE, INT, STRING, layout
 from fairdays.sources.tables import DatedTable, Table, UnfinishedWriteError
 from tests.builders import data_files, july, table
-from tests.comparison import rows_of
+from tests.comparison import plan_of, rows_of
 
 SCHEMA = layout(name=STRING, version=INT, day=DATE)
 STORED = [("a", 2, july(1)), ("b", 2, july(1)), ("c", 2, july(2))]
@@ -75,6 +76,43 @@ def test_a_write_that_dies_while_swapping_files_is_finished_by_the_next(spark, d
     assert sorted(rows_of(dated.read())) == [("a", 3, july(1)), STORED[1], ("c", 3, july(2))]
 
 
+def test_a_write_that_dies_while_moving_files_in_is_finished_by_the_next(spark, dated, monkeypatch):
+    move_files = filesystem.move_files
+
+    def die_after_moving(*arguments):
+        move_files(*arguments)
+        raise KeyboardInterrupt
+
+    batch = [("d", 1, july(1)), ("e", 1, july(2))]
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(filesystem, "move_files", die_after_moving)
+        dated.upsert(rows(spark, *batch), ["name"], ["version"])
+    dated.recover()
+    assert sorted(rows_of(dated.read())) == STORED + batch
+
+
+def test_stored_rows_are_shuffled_only_for_a_batch_too_large_to_broadcast(spread_spark, dated):
+    keys = rows(dated.spark, STORED[0]).select("name")
+    for part in dated.divide(dated.read(), keys, size=100):
+        assert "BroadcastHashJoin" in plan_of(part) and ") Exchange" not in plan_of(part)
+
+    spread = DatedTable(spread_spark, dated.path, SCHEMA, "day")
+    keys = rows(spread_spark, STORED[0]).select("name")
+    assert not any("Broadcast" in plan_of(part) for part in spread.divide(spread.read(), keys, 100))
+
+
+def test_rows_that_an_upsert_keeps_are_written_once(spark, dated, monkeypatch):
+    publish, published = Table._publish, []
+
+    def recorded(self, staged_rows, mode):
+        published.extend(rows_of(staged_rows))
+        publish(self, staged_rows, mode)
+
+    monkeypatch.setattr(Table, "_publish", recorded)
+    dated.upsert(rows(spark, ("a", 3, july(1))), ["name"], ["version"])
+    assert published == [("a", 3, july(1))] and dated.read().count() == len(STORED)
+
+
 def test_scratch_paths_lie_in_the_configured_folder(spark):
     assert scratch_path(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 
