@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from fairdays.functions.evaluation import computed_once
-from fairdays.schemas import BOOLEAN, DOUBLE, STRING, layout
+from fairdays.runtime import REPEATED_JSON_KEYS
+from fairdays.schemas import DOUBLE, STRING, layout
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -21,27 +22,46 @@ def parse_payload(responses: DataFrame, schema: DataType) -> DataFrame:
 
     A field of the wrong type is null and leaves its neighbours intact. ``from_json`` cannot
     promise that, so the few payloads that it finds fault with are read again as variants, which
-    is exact but several times slower.
+    is exact but several times slower. Of a repeated key, both readers take the last value; the
+    session is set to allow that in variants. ``schema`` is a struct or an array of structs.
     """
-    # Neither reader looks past the end of the first value; the envelope exposes what follows it.
-    envelope = F.concat(F.lit('{"body":'), "payload", F.lit(',"well_formed":true}'))
-    declared = layout(body=schema, well_formed=BOOLEAN, _irregular=STRING)
-    parsed = F.from_json(envelope, declared, _STRICT_JSON)
-
-    regular, retried = F.isnull("_parsed._irregular"), F.col("_retried")
-    complete = F.when(regular, F.col("_parsed.well_formed")).otherwise(
-        F.try_variant_get(retried, "$.well_formed", "boolean")
+    responses.sparkSession.conf.set(REPEATED_JSON_KEYS, "true")
+
+    # Neither reader looks past the end of the first value. So the payload must be the only
+    # element between two seals, which hold its own hash and which it therefore cannot forge.
+    stamp = F.xxhash64("payload").cast("string")
+    sealed, seal = _sealed(schema, stamp)
+    envelope = F.concat(F.lit('{"parts":['), F.concat_ws(",", seal, "payload", seal), F.lit("]}"))
+    parsed = F.from_json(envelope, layout(parts=ArrayType(sealed), _irregular=STRING), _STRICT_JSON)
+
+    parts = F.when(F.isnull("_parsed._irregular"), F.col("_parsed.parts")).otherwise(
+        _typed(F.try_parse_json("_parsed._irregular"), "$.parts", ArrayType(sealed))
     )
-    body = F.when(regular, F.col("_parsed.body")).otherwise(_typed(retried, "$.body", schema))
+    first, last = (_stamp_in(F.get("_parts", place), schema) for place in (0, 2))
+    intact = (F.array_size("_parts") == 3) & (first == stamp) & (last == first)
     return (
         responses.withColumn("_parsed", computed_once(parsed))
-        .withColumn("_retried", F.try_parse_json("_parsed._irregular"))
-        .withColumn("well_formed", complete.eqNullSafe(True))
-        .withColumn("body", F.when(F.col("well_formed"), body))
-        .drop("_parsed", "_retried")
+        .withColumn("_parts", computed_once(parts))
+        .withColumn("well_formed", intact.eqNullSafe(True))
+        .withColumn("body", F.when(F.col("well_formed"), F.get("_parts", 1)))
+        .drop("_parsed", "_parts")
     )
 
 
+def _sealed(kind: DataType, stamp: Column) -> tuple[DataType, Column]:
+    """The type with room for a stamp, and the JSON of a value of it that holds only the stamp."""
+    if isinstance(kind, ArrayType):
+        element, seal = _sealed(kind.elementType, stamp)
+        return ArrayType(element), F.concat(F.lit("["), seal, F.lit("]"))
+    return layout(kind, _stamp=STRING), F.concat(F.lit('{"_stamp":"'), stamp, F.lit('"}'))
+
+
+def _stamp_in(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, ArrayType):
+        return _stamp_in(F.get(value, 0), kind.elementType)
+    return value["_stamp"]
+
+
 def _typed(variant: Column, path: str, kind: DataType) -> Column:
     if isinstance(kind, StructType):
         return F.struct(

@@ -17,7 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fairdays import filesystem
 
+REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 SESSION_DEFAULTS = {
+    REPEATED_JSON_KEYS: "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.checkpoint.compress": "true",
@@ -32,6 +35,8 @@ BROADCAST_BYTES = "spark.fairdays.broadcastBytes"
 HOT_GROUP_ROWS = "spark.fairdays.hotGroupRows"
 _DEFAULT_LIMITS = {BROADCAST_BYTES: 32 << 20, HOT_GROUP_ROWS: 50_000}
 
+_CONCURRENT_JOBS = 16
+
 _folder_lock = threading.Lock()
 
 
@@ -94,7 +99,7 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at the same time and return their results in order."""
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]
 
