@@ -157,12 +157,17 @@ def approximate_coverage(raw: DataFrame) -> DataFrame:
     )
     totals = [
         F.zeroifnull(F.sum("row_count")).alias("row_count"),
-        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
+        *(_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
     ]
     periods = months.groupingSets([["year", "month"], ["year"]], "year", "month").agg(*totals)
     return periods.unionByName(months.agg(*totals), allowMissingColumns=True)
 
 
+def _estimate(sketch: Column) -> Column:
+    """A fresh sketch's estimate follows the order of its keys; a merged one's only their set."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def _reading() -> Column:
     return F.struct(*HISTORY_KEY, *MEASURES.names, "conditions")
 

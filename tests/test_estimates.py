@@ -7,8 +7,9 @@ import pytest
 
 from fairdays.functions.comfort import SCORED_MEASURES
 from fairdays.queries import profile, quality
-from fairdays.queries.inputs import landed_history
+from fairdays.queries.inputs import landed_history, landed_observations
 from fairdays.queries.sql import shared_sql
+from fairdays.reports.loads import approximate_coverage
 from fairdays.reports.profile import scatter_sample
 from tests.comparison import rows_of, sql_frame
 
@@ -60,3 +61,13 @@ def test_the_sample_is_fair_and_ignores_row_order(spark, data_dir):
                 for rows in (chosen, pool)
             ]
             assert np.abs(shares[0] - shares[1]).max() <= 0.08
+
+
+def test_coverage_estimates_ignore_repeats_order_and_partitions(spark, sample_dir):
+    raw = landed_observations(spark, sample_dir)
+    repeats_first = raw.where("row_id % 3 = 0").union(raw).coalesce(1)
+    plain, *others = (
+        set(rows_of(approximate_coverage(rows).drop("row_count")))
+        for rows in (raw, repeats_first, raw.repartition(7, "row_id"))
+    )
+    assert others == [plain, plain]
