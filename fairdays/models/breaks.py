@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairdays.functions.units import is_daily, is_possible_temp
@@ -16,14 +18,30 @@ from fairdays.schemas import BOOLEAN, DATE, DOUBLE, STRING, layout
 # Tasks get the fitting code with their function, so executors need not have the package.
 cloudpickle.register_pickle_by_value(step_fit)
 
-# A new source moves most measures by an offset, whereas a new unit scales the wind by a factor.
+# A new source moves most measures by an offset, whereas a new unit scales wind and rain.
 SHIFT_KINDS = {
     "avg_temp": "offset",
+    "min_temp": "offset",
+    "max_temp": "offset",
     "humidity": "offset",
+    "precipitation": "factor",
     "wind_speed": "factor",
     "visibility": "offset",
 }
 
+# The least shift worth undoing in all cities: an offset in the measure's unit, or a factor's log.
+_LEAST_POOLED_SIZE = {
+    "avg_temp": 0.5,
+    "min_temp": 0.5,
+    "max_temp": 0.5,
+    "humidity": 3.0,
+    "precipitation": 0.25,
+    "wind_speed": 0.1,
+    "visibility": 1.0,
+}
+_LEAST_POOLED_CITIES = 3
+_LEAST_AGREEMENT = 0.75
+
 _STEPS = layout(
     city=STRING,
     measure=STRING,
@@ -40,7 +58,8 @@ def series_breaks(days: DataFrame, min_days: int = 14, min_strength: float = 6.0
     ``shift`` is the offset or factor (see ``kind``) against the stretch before. ``adjustment``,
     added to or multiplied with the values up to ``valid_until``, takes them back to the level of
     the city's first stretch. ``evidence`` is ``own``, or ``pooled`` for a change of feed that only
-    stands out when all cities are taken together.
+    stands out when all cities are taken together; a city with too few days to measure it gets
+    that shift too.
     """
     steps = _confirmed(checkpoint(_candidate_steps(days, min_days, min_strength)), min_strength)
     scaled = [name for name, kind in SHIFT_KINDS.items() if kind == "factor"]
@@ -90,42 +109,73 @@ def _candidate_steps(days: DataFrame, min_days: int, min_strength: float) -> Dat
 
     A task fits one city at a time, which the calendar bounds.
     """
-    measures, columns = list(SHIFT_KINDS), _STEPS.names
+    columns = _STEPS.names
 
     def fit_city(city_days: pd.DataFrame) -> pd.DataFrame:
-        ordered = city_days.sort_values("day_no")
-        found = []
-        for measure in measures:
-            series = ordered[ordered[measure].notna()]
-            day, daily, values = (series[c].to_numpy(float) for c in ("day_no", "daily", measure))
-            handover = int(np.cumsum(np.append(0, daily - 0.5)).argmin())
-            steps = step_fit.find_steps(day, values, min_days, min_strength, handover)
-            for at, size, strength in steps:
-                switch = daily[at : at + min_days].mean() - daily[at - min_days : at].mean()
-                city, start = series["city"].iat[at], series["observed_date"].iat[at]
-                found.append((city, measure, start, size, strength, abs(switch) > 0.5))
+        ordered, city = city_days.sort_values("day_no"), city_days["city"].iat[0]
+        found = [
+            (city, measure, *step)
+            for measure in SHIFT_KINDS
+            for step in steps_of(ordered[ordered[measure].notna()], measure)
+        ]
         return pd.DataFrame(found, columns=columns)
 
-    logarithms = {name: F.log(name) for name, kind in SHIFT_KINDS.items() if kind == "factor"}
+    def steps_of(series: pd.DataFrame, measure: str) -> Iterator[tuple]:
+        daily, dates = series["daily"].to_numpy(float), series["observed_date"].to_numpy()
+        handover = int(np.cumsum(np.append(0, daily - 0.5)).argmin())
+        # A feed with too few days for a step of its own would only distort the other's fit.
+        first = handover if handover < min_days else 0
+        end = handover if len(daily) - handover < min_days else len(daily)
+        day, values = (series[name].to_numpy(float)[first:end] for name in ("day_no", measure))
+
+        is_rain = measure == "precipitation"
+        levelled = np.sqrt(values) if is_rain else values
+        steps = step_fit.find_steps(day, levelled, min_days, min_strength, handover - first)
+        sizes = [size for _, size, _ in steps]
+        if is_rain and steps:
+            sizes = step_fit.log_ratios_of_means(day, values, [at for at, _, _ in steps])
+
+        unmeasured = 0 < handover < len(daily)
+        for (at, _, strength), size in zip(steps, sizes, strict=True):
+            at_handover = unmeasured and abs(first + at - handover) < min_days
+            unmeasured = unmeasured and not at_handover
+            yield dates[handover if at_handover else first + at], size, strength, at_handover
+        if unmeasured:
+            yield dates[handover], None, 0.0, True
+
+    prepared = {"wind_speed": F.log("wind_speed"), "day_no": F.unix_date("observed_date")}
     return (
         _plausible(days)
-        .withColumns({**logarithms, "day_no": F.unix_date("observed_date"), "daily": is_daily()})
-        .select("city", "observed_date", "day_no", "daily", *measures)
+        .withColumns({**prepared, "daily": is_daily()})
+        .select("city", "observed_date", "day_no", "daily", *SHIFT_KINDS)
         .groupBy("city")
         .applyInPandas(fit_city, _STEPS)
     )
 
 
 def _confirmed(steps: DataFrame, min_strength: float) -> DataFrame:
-    """Keep a weak step at a change of feed if the cities agree on it, and give it their size."""
-    # One row per measure. Independent t statistics add up to their sum over the root of n.
+    """Give a weak or unmeasured step at a change of feed the size on which the cities agree.
+
+    Medians keep one faulty city from speaking for the others. Agreement is required besides
+    strength, and so is a size that matters, since enough cities make any trifle significant.
+    """
+    least = F.create_map(*(F.lit(part) for item in _LEAST_POOLED_SIZE.items() for part in item))
+    size, least = F.col("size"), least[F.col("measure")]
+    # Rounding bounds the distinct values that a median holds. The result has a row per measure.
     pooled = (
-        steps.where("feed_changed")
+        steps.where("feed_changed AND size IS NOT NULL")
         .groupBy("measure", "feed_changed")
         .agg(
-            F.avg("size").alias("pooled_size"),
-            F.expr("abs(sum(signum(size) * strength)) / sqrt(count(*))").alias("pooled_strength"),
+            F.count("*").alias("cities"),
+            F.greatest(F.count_if(size > 0), F.count_if(size < 0)).alias("agreeing"),
+            F.median(F.round(size, 3)).alias("pooled_size"),
+            F.median(F.round(F.signum(size) * F.col("strength"), 2)).alias("typical_strength"),
         )
+        .where(F.col("cities") >= _LEAST_POOLED_CITIES)
+        .where(F.col("agreeing") >= _LEAST_AGREEMENT * F.col("cities"))
+        .where(F.abs("pooled_size") >= least)
+        # The median of n independent t statistics has a variance of pi / 2n.
+        .withColumn("pooled_strength", F.expr("abs(typical_strength) * sqrt(2 * cities / pi())"))
     )
     stands_alone = F.col("strength") >= min_strength
     chosen = {
@@ -140,5 +190,10 @@ def _confirmed(steps: DataFrame, min_strength: float) -> DataFrame:
 
 
 def _plausible(days: DataFrame) -> DataFrame:
-    temp = F.col("avg_temp")
-    return days.withColumn("avg_temp", F.when(is_possible_temp(temp), temp))
+    """The days without impossible temperatures, and without negative values of other measures."""
+
+    def checked(name: str) -> Column:
+        value = F.col(name)
+        return F.when(is_possible_temp(value) if name.endswith("_temp") else value >= 0, value)
+
+    return days.withColumns({name: checked(name) for name in SHIFT_KINDS})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -14,6 +15,8 @@ from fairdays.operators.scoring import named
 from fairdays.operators.spatial import FANOUT, BoxedPoints, nearest
 from fairdays.runtime import checkpoint
 
+log = logging.getLogger(__name__)
+
 MONTHS = tuple(f"m{month:02d}" for month in range(1, 13))
 
 Profile = Sequence[float]
@@ -46,12 +49,13 @@ def similar_climates(
 
 
 def climate_clusters(
-    profiles: DataFrame, clusters: int = 4, tolerance: float = 0.002, max_passes: int = 30
+    profiles: DataFrame, clusters: int = 4, tolerance: float = 0.002, max_passes: int = 300
 ) -> DataFrame:
     """k-means over the profiles, with each city's ``distance`` to its cluster's mean.
 
     It starts from equal bands of annual temperature instead of random seeds. The result is thus
     repeatable, and never worse than those bands. A pass is one aggregation to a row per cluster.
+    Passes go on until one gains less than ``tolerance``; a warning is logged if none does.
     """
     annual = F.expr(f"({' + '.join(MONTHS)}) / 12")
     cities = checkpoint(profiles.withColumn("annual_temp", annual))
@@ -70,6 +74,8 @@ def climate_clusters(
             best = current
             if settled:
                 break
+    else:
+        log.warning("The climate clusters had not settled after %d passes", max_passes)
     distance = F.sqrt(F.element_at(_squared_distances(best.centres), F.col("cluster")))
     return best.members.select("city", "cluster", "annual_temp", distance.alias("distance"))
 

@@ -3,20 +3,18 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import combinations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairdays.functions.times import timestamp_literal
 from fairdays.functions.units import is_daily
-from fairdays.models.training import counted_examples
 from fairdays.operators.dedup import keep_last
+from fairdays.operators.joins import lookup
 from fairdays.operators.scoring import clean, named
 from fairdays.operators.statistics import most_frequent
-from fairdays.runtime import stage
+from fairdays.runtime import staged
 from fairdays.schemas import HISTORY_KEY
 
 # Measures at the resolution that matters for a label; any trace of rain differs from none.
@@ -28,46 +26,55 @@ FEATURES = {
     "sight": "ceil(visibility)",
 }
 
-# Below every real value, so that a tree can split missing measures off.
-_MISSING = -1000.0
-_OWN_CLASSES = 63
+# The ways of cutting days into cells: by no feature, one, two, the three of moisture, and all.
+_VIEWS = [
+    *(view for size in range(3) for view in combinations(FEATURES, size)),
+    ("damp", "rain", "sight"),
+    tuple(FEATURES),
+]
 
+# A cell's verdict is trusted to the share that lies this many standard errors below the observed.
+_CAUTION = 3
 
-def impute_conditions(raw: DataFrame, train_before: date, depth: int = 8) -> DataFrame:
+
+def impute_conditions(raw: DataFrame, train_before: date) -> DataFrame:
     """Label the archive days that lack a label, and those from ``train_before`` on as a check.
 
-    A decision tree is grown on the labelled days before that date, and each of its leaves
-    predicts the commonest label of the training days that fall into it.
+    The labelled days before that date are counted per label in cells, from coarse to fine. A day
+    takes the commonest label of that one of its cells in which this label's share is surest to be
+    high, by Wilson's bound. There may be any number of labels. A missing measure is a value too.
     """
     archive = keep_last(named(clean(raw)).where(~is_daily()), HISTORY_KEY, ["row_id"])
-    features = (f"coalesce(double({sql}), {_MISSING}D) AS {name}" for name, sql in FEATURES.items())
-    days = stage(archive.selectExpr(*HISTORY_KEY, "conditions AS actual", *features))
+    features = (f"double({sql}) + 0 AS {name}" for name, sql in FEATURES.items())
+    days = archive.selectExpr(*HISTORY_KEY, "conditions AS actual", *features)
     is_training = F.isnotnull("actual") & (F.col("observed_at") < timestamp_literal(train_before))
-    examples = counted_examples(days.where(is_training).select("actual", *FEATURES))
-    targets = days.where(~is_training)
-    if examples.isEmpty():
-        return targets.selectExpr(*HISTORY_KEY, "actual", "string(NULL) AS predicted")
+    label = F.when(is_training, F.col("actual")).alias("label")
 
-    tree = _grow_tree(examples, depth)
-    # At most 2^depth rows, one per leaf.
-    verdicts = (
-        tree.transform(examples)
-        .groupBy("leaf", "actual")
-        .agg(F.sum("count").alias("days"))
-        .groupBy("leaf")
-        .agg(most_frequent("actual", "days").alias("predicted"))
-    )
-    labelled = tree.transform(targets).join(F.broadcast(verdicts), "leaf", "left")
+    with staged(days.groupBy(label, *FEATURES).count()) as kinds:
+        verdicts = (
+            _in_cells(kinds.where("label IS NOT NULL"))
+            .groupBy("cell", "label")
+            .agg(F.sum("count").alias("days"))
+            .groupBy("cell")
+            .agg(most_frequent("label", "days").alias("predicted"), _lower_share().alias("trust"))
+        )
+        asked = _in_cells(kinds.where("label IS NULL"))
+        surest = F.max(F.struct("trust", "predicted"))["predicted"].alias("predicted")
+        answers = lookup(asked, verdicts, ["cell"], list(FEATURES)).groupBy(*FEATURES).agg(surest)
+        labelled = lookup(days.where(~is_training), answers, list(FEATURES), HISTORY_KEY, "left")
     return labelled.select(*HISTORY_KEY, "actual", "predicted")
 
 
-def _grow_tree(examples: DataFrame, depth: int) -> PipelineModel:
-    """Labels are free text, so the rare ones share a class while the splits are chosen."""
-    totals = examples.groupBy("actual").agg(F.sum("count").alias("days"))
-    common = [row.actual for row in totals.orderBy(F.desc("days"), "actual").take(_OWN_CLASSES)]
-    label = F.array_position(F.lit(common), F.col("actual")).cast("double")
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    tree = DecisionTreeClassifier(
-        weightCol="count", leafCol="leaf", maxDepth=depth, maxBins=64, seed=0
+def _in_cells(rows: DataFrame) -> DataFrame:
+    """Repeat each row with the hash of its ``cell`` in every view."""
+    cells = (
+        F.xxhash64(F.lit(number), *(F.coalesce(name, F.lit(float("inf"))) for name in view))
+        for number, view in enumerate(_VIEWS)
     )
-    return Pipeline(stages=[assembler, tree]).fit(examples.withColumn("label", label))
+    return rows.withColumn("cell", F.explode(F.array(*cells)))
+
+
+def _lower_share() -> Column:
+    top, total = F.max("days"), F.sum("days")
+    margin = _CAUTION * F.sqrt(top * (1 - top / total) + _CAUTION**2 / 4)
+    return (top + _CAUTION**2 / 2 - margin) / (total + _CAUTION**2)

@@ -7,6 +7,8 @@ import numpy as np
 _YEAR = 365.25
 _TRIM_DEVIATIONS = 4.0
 _TINY = 1e-9
+_SHRINKAGE = 0.1
+_NEWTON_STEPS = 15
 
 # A step looks weak while others are still missing from the fit, so candidates are let in at this
 # fraction of the strength that they must have in the end.
@@ -40,6 +42,23 @@ def find_steps(
     return sorted(zip(fit.starts, fit.sizes.tolist(), fit.strengths.tolist(), strict=True))
 
 
+def log_ratios_of_means(day: np.ndarray, amount: np.ndarray, starts: list[int]) -> np.ndarray:
+    """For amounts that are often zero, the logarithm of the factor by which each step scales them.
+
+    This is Poisson regression on the seasons and the steps, slightly shrunk to stay finite.
+    """
+    index = np.arange(len(day))
+    terms = np.vstack([_seasonal_terms(day), *(index >= start for start in starts)])
+    relative, coefficients = amount / (amount.mean() + _TINY), np.zeros(len(terms))
+    for _ in range(_NEWTON_STEPS):
+        expected = np.exp(coefficients @ terms)
+        slope = terms @ (relative - expected) - _SHRINKAGE * coefficients
+        curvature = (terms * expected) @ terms.T + _SHRINKAGE * np.eye(len(terms))
+        change = np.linalg.solve(curvature, slope)
+        coefficients += change / max(np.abs(change).max(), 1)
+    return coefficients[len(terms) - len(starts) :]
+
+
 def _seasonal_terms(day: np.ndarray) -> np.ndarray:
     """A level and a yearly wave, and from one year of data on also a half-yearly wave."""
     years = (day - day[0]) / _YEAR

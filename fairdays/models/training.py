@@ -4,10 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from fairdays.runtime import checkpoint
-
-# The number of distinct examples depends on how coarse the features are, not on the data's size.
-_TRAINING_TASKS = 8
+from fairdays.runtime import checkpoint, shuffle_partitions
 
 
 def counted_examples(examples: DataFrame) -> DataFrame:
@@ -17,5 +14,5 @@ def counted_examples(examples: DataFrame) -> DataFrame:
     whatever the solver samples, the same examples give the same model.
     """
     counted = examples.groupBy(*examples.columns).count()
-    in_order = counted.repartition(_TRAINING_TASKS, *counted.columns)
+    in_order = counted.repartition(shuffle_partitions(examples.sparkSession), *counted.columns)
     return checkpoint(in_order.sortWithinPartitions(*examples.columns))

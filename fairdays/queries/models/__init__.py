@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fairdays.models import breaks, climate_types, conditions, feed_bias, outlook, temperature
 from fairdays.models.faulty_readings import score_readings
+from fairdays.operators.scoring import days_of
 from fairdays.queries.inputs import landed_days, landed_history, landed_observations
-from fairdays.runtime import stage
+from fairdays.sources.landing import Landing
 
 # Models learn from the rows before these dates, so that the later rows can show how well they do.
 HOLD_OUT_FROM = date(2025, 1, 1)
@@ -81,6 +82,10 @@ def series_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comparable_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's yearly means, as observed and with the shifts of its series undone."""
-    kept = ["city", "year", "observed_date", "run_date", *breaks.SHIFT_KINDS]
-    days = stage(landed_days(spark, data_dir).select(*kept))
+    days = landed_days(spark, data_dir)
     return breaks.comparable_years(days, breaks.series_breaks(days))
+
+
+def station_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dates at which a station's long series shifts, as after a move or a new instrument."""
+    return breaks.series_breaks(days_of(Landing(spark, data_dir).station_observations()))

@@ -62,8 +62,11 @@ class Landing:
 
     def observations(self) -> DataFrame:
         """Extracted rows of both feeds, not yet cleaned."""
-        required = ["row_id", *schemas.REQUIRED_FOR_SCORING]
-        return read_declared(self.spark, self._path("observations"), schemas.OBSERVATIONS, required)
+        return self._observations("observations")
+
+    def station_observations(self) -> DataFrame:
+        """Long archive series of further stations, not yet cleaned."""
+        return self._observations("station_observations")
 
     def archive(self) -> DataFrame:
         """The stacked archive, with each row's ``line_no``."""
@@ -101,6 +104,10 @@ class Landing:
         """The ids that earlier loads gave to a dimension's members."""
         return self._read(*_KNOWN_MEMBERS[dimension])
 
+    def _observations(self, name: str) -> DataFrame:
+        required = ["row_id", *schemas.REQUIRED_FOR_SCORING]
+        return read_declared(self.spark, self._path(name), schemas.OBSERVATIONS, required)
+
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 

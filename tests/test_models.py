@@ -234,6 +234,59 @@ def test_a_bias_too_small_for_one_city_is_found_across_cities(spark):
     assert found[0].adjustment == pytest.approx(-1, abs=0.25)
 
 
+def cities_that_change_feed(count, days, daily_days):
+    """Steady series with showers, whose last days come from the daily feed."""
+    for city in range(count):
+        series, random = seasonal_rows(f"city {city}", days, city, city * len(days)), Random(-city)
+        for row in series:
+            row["precipitation"] = random.expovariate(0.25) if random.random() < 0.4 else 0.0
+        for row, day in zip(series[-daily_days:], days[-daily_days:], strict=True):
+            row["run_date"] = day
+        yield series
+
+
+def test_one_faulty_city_gives_no_break_in_the_steady_ones(spark):
+    cities = list(cities_that_change_feed(11, dates(date(2023, 1, 1), 800), 80))
+    for row in cities[0][-80:]:
+        row["avg_temp"] += 20
+    found = breaks.series_breaks(days_of(observations(spark, sum(cities, [])))).collect()
+    described = [(row.city, row.measure, row.evidence) for row in found]
+    assert described == [("city 0", "avg_temp", "own")]
+
+
+def test_new_units_are_undone_even_in_a_city_with_five_daily_rows(spark):
+    days = dates(date(2023, 1, 1), 800)
+    cities = list(cities_that_change_feed(12, days, 80))
+    for row in (row for series in cities for row in series[-80:]):
+        row.update(wind_speed=row["wind_speed"] / 3.6, precipitation=3 * row["precipitation"])
+    del cities[0][-75:]
+
+    found = breaks.series_breaks(days_of(observations(spark, sum(cities, [])))).toPandas()
+    assert set(found.break_date) == {days[-80]} and found.feed_changed.all()
+    assert found.measure.value_counts().to_dict() == {"precipitation": 12, "wind_speed": 12}
+    brief = found[found.city == "city 0"].set_index("measure")
+    assert set(brief.evidence) == {"pooled"}
+    assert brief.adjustment["wind_speed"] == pytest.approx(3.6, rel=0.05)
+    assert brief.adjustment["precipitation"] == pytest.approx(1 / 3, rel=0.2)
+
+
+def test_stations_have_breaks_of_their_own_only(spark, sample_dir):
+    found = models.station_breaks(spark, sample_dir).toPandas()
+    assert set(found.evidence) == {"own"} and not found.feed_changed.any()
+
+
+def test_any_number_of_separable_labels_is_learned(spark):
+    random, days = Random(0), dates(date(2024, 12, 1), 34)
+    rows = [
+        observation(0, f"city {n}", day, conditions=f"label {n}", avg_temp=n - 70.0)
+        | {"row_id": 100 * n + index, "humidity": random.randrange(100)}
+        for n in range(128)
+        for index, day in enumerate(days)
+    ]
+    found = conditions.impute_conditions(observations(spark, rows), date(2025, 1, 1))
+    assert found.where("actual = predicted").count() == 3 * 128
+
+
 def test_sentinel_temperatures_are_suspect_among_odd_rows(spread_spark, awkward_dir):
     rows = sql_frame(awkward_dir, shared_sql("scored"))
     sentinels = set(rows.row_id[(rows.avg_temp == -99.9) & rows.run_date.isna()])
@@ -244,7 +297,9 @@ def test_sentinel_temperatures_are_suspect_among_odd_rows(spread_spark, awkward_
 
 def test_adjusted_years_apply_the_breaks_that_were_found(spark, data_dir):
     days = sql_frame(data_dir, shared_sql("days"))
-    days["avg_temp"] = days.avg_temp.where(days.avg_temp.between(-90, 60))
+    for name in breaks.SHIFT_KINDS:
+        values = days[name].astype(float)
+        days[name] = values.where(values.between(-90, 60) if "temp" in name else values >= 0)
     cells = days.melt(["city", "year", "observed_date"], list(breaks.SHIFT_KINDS), "measure")
     cells = cells.dropna().astype({"value": float}).assign(adjusted=lambda rows: rows.value)
     for shift in sorted(models.series_breaks(spark, data_dir).collect()):
