@@ -19,6 +19,7 @@ from fairdays.runtime import HOT_GROUP_ROWS, checkpoint, limit_of, shuffle_parti
 SLICE = "_slice"
 
 _BUCKETS_PER_TASK = 16
+_GROUP_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 # monotonically_increasing_id() keeps a row's index within its partition in the low 33 bits.
 _INDEX_MASK = (1 << 33) - 1
@@ -101,11 +102,13 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``count`` rows of each of a few very large groups, with their ``position``.
 
-    Each group is first thinned in many parts, told apart by the columns ``spread_by``.
+    Spark thins each task's rows before the shuffle, but only up to a certain count. Beyond it,
+    each group is first thinned in many parts, told apart by the columns ``spread_by``.
     """
 
     def leaders(candidates: DataFrame, *parts: Column) -> DataFrame:
         position = F.row_number().over(Window.partitionBy(*group, *parts).orderBy(*order))
         return candidates.withColumn("position", position).where(F.col("position") <= count)
 
-    return leaders(leaders(rows, salt_of(rows, spread_by)))
+    is_thinned = count <= int(rows.sparkSession.conf.get(_GROUP_LIMIT))
+    return leaders(rows if is_thinned else leaders(rows, salt_of(rows, spread_by)))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 from functools import reduce
-from operator import add
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +46,15 @@ def clean(raw: DataFrame, time_pattern: str | None = None) -> DataFrame:
     return parse(raw, time_pattern).where("observed_at IS NOT NULL")
 
 
+def observed_within(raw: DataFrame, *spans: tuple[date, date]) -> DataFrame:
+    """The raw rows that may lie in some spans of dates, both ends included.
+
+    Valid times sort as text, so this reaches the scan and spares parsing all other rows.
+    """
+    text = F.col("observed_at")
+    return raw.where(reduce(or_, (text.between(f"{first}", f"{last} 24") for first, last in spans)))
+
+
 def calendar_columns(moment: Column) -> dict[str, Column]:
     """The ``year``, ``month``, ``day`` and ``season`` of a time."""
     month = F.month(moment)

@@ -8,7 +8,7 @@ from fairdays.operators.scoring import clean, history_of
 from fairdays.plans import reporting
 from fairdays.queries.inputs import landed_history, landed_observations
 from fairdays.reports import archive, profile
-from fairdays.runtime import stage
+from fairdays.runtime import staged
 from fairdays.schemas import HISTORY_KEY, MEASURES, SCORED
 from fairdays.sources.landing import Landing
 from fairdays.sources.warehouse import Warehouse
@@ -49,8 +49,8 @@ def condition_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history's profile and travel reports, and return its size and ranges."""
-    history = stage(_published_history(spark, data_dir))
-    return reporting.report_history(history, Warehouse.scratch(spark))["summary"]
+    with staged(_published_history(spark, data_dir)) as history:
+        return reporting.report_history(history, Warehouse.scratch(spark))["summary"]
 
 
 def history_preview(spark: SparkSession, data_dir: str) -> DataFrame:

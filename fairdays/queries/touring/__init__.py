@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fairdays.operators.geocodes import current_places
-from fairdays.queries.inputs import landed_days, landed_history
+from fairdays.operators.scoring import days_of, observed_within
+from fairdays.queries.inputs import landed_history, landed_observations
 from fairdays.reports import touring
 from fairdays.sources.landing import Landing
 
 TOUR_START = date(2025, 7, 12)
+TOUR_DAYS = 7
 
 
 def nearby_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +28,9 @@ def touring_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def touring_route(spark: SparkSession, data_dir: str, first_day: date = TOUR_START) -> DataFrame:
     """From each city, the seven-day route of hops of up to 50 km with the best weather."""
-    return touring.touring_route(landed_days(spark, data_dir), _places(spark, data_dir), first_day)
+    week = first_day, first_day + timedelta(days=TOUR_DAYS - 1)
+    days = days_of(observed_within(landed_observations(spark, data_dir), week))
+    return touring.touring_route(days, _places(spark, data_dir), first_day, TOUR_DAYS)
 
 
 def _places(spark: SparkSession, data_dir: str) -> DataFrame:

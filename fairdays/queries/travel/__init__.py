@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fairdays.queries.inputs import landed_days, landed_history
+from fairdays.operators.scoring import history_of, observed_within
+from fairdays.queries.inputs import landed_days, landed_history, landed_observations
 from fairdays.reports import series, travel
 
 
@@ -44,10 +47,12 @@ def monthly_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_years(
-    spark: SparkSession, data_dir: str, year_a: int = 2020, year_b: int = 2025
+    spark: SparkSession, data_dir: str, years: tuple[int, int] = travel.COMPARED_YEARS
 ) -> DataFrame:
     """How each city's comfort indicators changed between two years."""
-    return travel.compare_years(landed_history(spark, data_dir), year_a, year_b)
+    spans = ((date(year, 1, 1), date(year, 12, 31)) for year in years)
+    raw = observed_within(landed_observations(spark, data_dir), *spans)
+    return travel.compare_years(history_of(raw), *years)
 
 
 def indicator_totals(spark: SparkSession, data_dir: str) -> DataFrame:

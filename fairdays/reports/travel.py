@@ -23,6 +23,9 @@ from fairdays.operators.statistics import most_frequent
 # With fewer days than this, a city's share of good days in a month says too little.
 MIN_DAYS_FOR_SHARE = 20
 
+# The first year of the archive, and the latest.
+COMPARED_YEARS = (2020, 2025)
+
 # Each factor's measure and flag.
 FACTORS = {
     "temperature": ("avg_temp", "ideal_temp"),

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import contextlib
-import io
 import re
 from datetime import date
 
@@ -15,14 +13,9 @@ from fairdays.operators.geocodes import all_places
 from fairdays.operators.joins import lookup
 from fairdays.operators.scoring import clean, score, with_period
 from fairdays.plans.star import load_star
-from fairdays.queries import catalog, profile, quality, travel
+from fairdays.queries import catalog, profile, quality, touring, travel
 from tests.builders import july, observation, scored
-
-
-def plan_of(rows) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as output:
-        rows.explain("formatted")
-    return output.getvalue()
+from tests.comparison import plan_of
 
 
 def test_scoring_needs_no_shuffle_and_parses_each_time_once(spark, sample_dir):
@@ -57,6 +50,22 @@ def test_reading_the_history_from_a_day_skips_earlier_months_and_days(spark, war
     assert len(recent.inputFiles()) == 2 and "GreaterThanOrEqual(day,10)" in plan_of(recent)
 
 
+def test_reports_on_a_period_push_it_down_to_the_scan(spark, sample_dir, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    plan = plan_of(travel.compare_years(session, sample_dir))
+    assert "GreaterThanOrEqual(observed_at,2025-01-01)" in plan
+
+    monkeypatch.setattr("fairdays.reports.touring.touring_route", lambda days, *_: days)
+    plan = plan_of(touring.touring_route(session, sample_dir))
+    assert "GreaterThanOrEqual(observed_at,2025-07-12)" in plan
+
+
+def test_a_sample_is_thinned_before_its_only_shuffle(spark, sample_dir):
+    plan = plan_of(profile.scatter_sample(spark, sample_dir))
+    assert "row_number(), 1000, Partial" in plan and plan.count(") Exchange") == 2
+
+
 def test_a_lookup_is_broadcast_only_within_its_limit(spark, spread_spark):
     small, large = (
         plan_of(lookup(session.range(9), session.range(3), ["id"], spread_by=["id"]))
