@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fairdays import filesystem
 from fairdays.functions.csv_text import is_filled, split_fields, split_lines, without_bom
 from fairdays.functions.times import try_date
 from fairdays.runtime import stage
@@ -75,13 +76,12 @@ def read_run_folders(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     """Pack the small files of folders named ``<run date>`` into one row each.
 
     ``content`` is null for a file that is empty or cannot be read. Spark's scan passes over both
-    kinds in silence, so they are taken from its listing.
+    kinds in silence, so they are taken from its own listing, which stays inside the JVM.
     """
     scan = spark.read.option("ignoreCorruptFiles", True).text(
         list(folders), wholetext=True, recursiveFileLookup=True
     )
-    listed = spark.createDataFrame([(uri,) for uri in scan.inputFiles()], "uri string")
-    files = _in_run_folders(listed, F.col("uri")).drop("uri")
+    files = _in_run_folders(filesystem.files_of(scan), F.col("uri")).drop("uri")
     return files.join(_packed(scan), ["path", "run_date"], "left")
 
 
