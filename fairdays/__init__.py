@@ -1,8 +1,9 @@
 """Fairdays: which city is good to visit when, computed from weather feeds on Spark."""
 
 from fairdays.functions.comfort import ComfortRules
+from fairdays.options import DailyOptions
 from fairdays.runtime import build_session
 from fairdays.sources.landing import Landing
 from fairdays.sources.warehouse import Warehouse
 
-__all__ = ["ComfortRules", "Landing", "Warehouse", "build_session"]
+__all__ = ["ComfortRules", "DailyOptions", "Landing", "Warehouse", "build_session"]

@@ -11,10 +11,11 @@ from datetime import date, datetime
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from fairdays.operators.forecasts import DEFAULT_ROLLUP, RollupOptions
+from fairdays.options import DailyOptions
 from fairdays.plans import archive, daily, exchange, history, inspection, reporting, runs, star
 from fairdays.plans.runs import RunReport
 from fairdays.queries import catalog
+from fairdays.reports.travel import COMPARED_YEARS
 from fairdays.runtime import build_session
 from fairdays.schemas import FRENCH_HEADERS
 from fairdays.sources import csv_files
@@ -34,6 +35,14 @@ STREAMS = {
     )
 }
 
+DAILY_OPTIONS = {
+    f"--{name.replace('_', '-')}": {
+        "type": str if default is None else type(default),
+        "help": f"by default as saved with the warehouse, or else {default}",
+    }
+    for name, default in DailyOptions().as_dict().items()
+}
+
 OPTIONS = {
     "--data": {"required": True, "help": "the landing folder"},
     "--warehouse": {"required": True, "help": "the root folder of the stored tables"},
@@ -44,8 +53,10 @@ OPTIONS = {
     "--run-date": {"type": date.fromisoformat, "required": True},
     "--run-dates": {"type": date.fromisoformat, "nargs": "+", "help": "by default, all runs"},
     "--until": {"choices": [step.name.lower() for step in daily.Step], "default": "mark"},
-    "--max-intervals": {"type": int, "default": DEFAULT_ROLLUP.max_intervals},
-    "--wind-factor": {"type": float, "default": DEFAULT_ROLLUP.wind_factor},
+    **DAILY_OPTIONS,
+    "--history": {"required": True, "help": "the history as a CSV file or folder"},
+    "--years": {"type": int, "nargs": 2, "default": COMPARED_YEARS, "help": "the years to compare"},
+    "--keep-forecasts": {"action": "store_true", "help": "also use the stored forecast runs"},
     "--french": {
         "dest": "headers",
         "action": "store_const",
@@ -72,7 +83,9 @@ class Call:
 
     @property
     def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.args.warehouse)
+        saved, values = Warehouse(self.spark, self.args.warehouse).options, vars(self.args)
+        given = {name: values[name] for name in saved.as_dict() if values.get(name) is not None}
+        return Warehouse(self.spark, self.args.warehouse, saved.changed(**given))
 
 
 Command = Callable[[Call], RunReport | None]
@@ -107,37 +120,48 @@ def init_archive(call: Call) -> None:
     archive.initialise(read_archive(call.spark, call.args.input), call.warehouse, call.args.as_of)
 
 
-@command("--data", "--warehouse", "--run-date", "--until")
+@command("--input", "--warehouse", "--as-of")
+def backfill_archive(call: Call) -> None:
+    """Merge a further archive download into the history and the star; daily rows still win."""
+    archive.backfill(read_archive(call.spark, call.args.input), call.warehouse, call.args.as_of)
+
+
+@command("--data", "--warehouse", "--run-date", "--until", *DAILY_OPTIONS)
 def daily_run(call: Call) -> RunReport:
     """Take one run's forecasts through to the history and the star."""
     until = daily.Step[call.args.until.upper()]
     return daily.run_daily(call.landing, call.warehouse, call.args.run_date, until)
 
 
-@command("--data", "--warehouse")
+@command("--data", "--warehouse", "--run-date", *DAILY_OPTIONS)
+def recalibrate(call: Call) -> RunReport:
+    """Do a run with new options, convert and rescore all stored rows, and keep those options."""
+    return daily.recalibrate(call.landing, call.warehouse, call.args.run_date)
+
+
+@command("--data", "--warehouse", *DAILY_OPTIONS)
 def catch_up(call: Call) -> RunReport:
     """Bring every landed forecast run into the history."""
     return daily.catch_up(call.landing, call.warehouse)
 
 
-@command("--data", "--warehouse", "--as-of")
+@command("--data", "--warehouse", "--as-of", "--keep-forecasts")
 def rebuild(call: Call) -> RunReport:
     """Rebuild the history and the star from the archive and the daily files."""
-    return daily.rebuild(call.landing, call.warehouse, call.args.as_of)
+    return daily.rebuild(call.landing, call.warehouse, call.args.as_of, call.args.keep_forecasts)
 
 
-@command("--data", "--warehouse", "--run-dates", "--max-intervals", "--wind-factor")
+@command("--data", "--warehouse", "--run-dates", *DAILY_OPTIONS)
 def extract(call: Call) -> RunReport:
     """Roll landed forecasts up to raw observations, and score them."""
     args, landing, warehouse = call.args, call.landing, call.warehouse
-    options = RollupOptions(args.max_intervals, args.wind_factor)
     responses, expected = landing.forecasts(args.run_dates), args.run_dates or ()
-    report = runs.extract_forecasts(landing.geocodes(), responses, warehouse, expected, options)
+    report = runs.extract_forecasts(landing.geocodes(), responses, warehouse, expected)
     runs.score_raw_runs(warehouse, report.succeeded)
     return report
 
 
-@command("--data", "--warehouse", "--run-dates")
+@command("--data", "--warehouse", "--run-dates", "--time-pattern")
 def clean_files(call: Call) -> RunReport:
     """Score the daily CSV files."""
     run_dates = call.args.run_dates
@@ -145,7 +169,7 @@ def clean_files(call: Call) -> RunReport:
     return runs.clean_daily_files(files, call.warehouse, run_dates or ())
 
 
-@command("--data", "--warehouse")
+@command("--data", "--warehouse", "--time-pattern")
 def score(call: Call) -> None:
     """Score the landed observations, and copy those that break a rule to the quarantine."""
     observations = call.landing.observations()
@@ -156,8 +180,19 @@ def score(call: Call) -> None:
 @command("--warehouse", "--run-dates")
 def merge(call: Call) -> None:
     """Merge scored runs into the history, or build it if there is none."""
-    warehouse = call.warehouse
-    history.merge_runs(warehouse, call.args.run_dates or warehouse.scored_runs.partitions())
+    history.merge_runs(call.warehouse, call.args.run_dates)
+
+
+@command("--warehouse", "--output", "--run-dates")
+def export_runs(call: Call) -> None:
+    """Publish scored runs as one CSV for each run date."""
+    exchange.export_runs(call.warehouse, call.args.output, call.args.run_dates)
+
+
+@command("--input", "--warehouse", "--run-dates")
+def merge_files(call: Call) -> None:
+    """Merge scored runs that were published as CSV into the history."""
+    exchange.merge_run_files(call.warehouse, call.args.input, call.args.run_dates)
 
 
 @command("--warehouse")
@@ -193,6 +228,12 @@ def refresh_indicators(call: Call) -> None:
     reporting.refresh_indicators(call.warehouse)
 
 
+@command("--warehouse", "--years")
+def refresh_dashboard(call: Call) -> None:
+    """Store the dashboard's four reports from the star."""
+    reporting.refresh_dashboard(call.warehouse, tuple(call.args.years))
+
+
 @command("--warehouse")
 def check(call: Call) -> None:
     """Show the tables' sizes and the months whose facts lag, and fail on a dangling id."""
@@ -211,7 +252,7 @@ def export_history(call: Call) -> None:
 
 @command("--warehouse", "--output", "--french")
 def export_star(call: Call) -> None:
-    """Publish the facts and dimensions as CSV."""
+    """Publish the facts and dimensions as CSV, and the load state as JSON."""
     exchange.export_star(call.warehouse, call.args.output, call.args.headers)
 
 
@@ -227,6 +268,12 @@ def import_star(call: Call) -> None:
     exchange.import_star(call.warehouse, call.args.input, call.args.headers)
 
 
+@command("--history", "--input", "--warehouse", "--french")
+def take_over(call: Call) -> None:
+    """Replace the history, the star and the mark by those of a warehouse kept as CSV."""
+    exchange.take_over(call.warehouse, call.args.history, call.args.input, call.args.headers)
+
+
 @command("stream", "--input", "--warehouse", "--every", "--files-per-batch")
 def stream(call: Call) -> None:
     """Run a streaming job over the Parquet files that arrive in a folder."""

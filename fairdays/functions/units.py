@@ -18,14 +18,29 @@ def is_daily() -> Column:
     return F.col("run_date").isNotNull()
 
 
+def in_units(wind_factor: float, rain_hours: int) -> dict[str, Column]:
+    """A row's wind and precipitation in other units, and the record of those units.
+
+    Each row is converted from the units that it records, so converting again changes nothing.
+    """
+    own_factor = F.coalesce("wind_factor", F.when(is_daily(), 1.0).otherwise(KMH_PER_MS))
+    own_hours = F.coalesce("rain_hours", F.when(is_daily(), 24 * FORECAST_DAYS).otherwise(24))
+    return {
+        "wind_speed": F.col("wind_speed") * (wind_factor / own_factor),
+        "precipitation": F.col("precipitation") / (own_hours / rain_hours),
+        "wind_factor": F.lit(float(wind_factor)),
+        "rain_hours": F.lit(rain_hours),
+    }
+
+
 def wind_in_kmh() -> Column:
     """A row's wind in km/h, whichever feed it came from."""
-    return F.col("wind_speed") * F.when(is_daily(), KMH_PER_MS).otherwise(1.0)
+    return in_units(KMH_PER_MS, 24)["wind_speed"]
 
 
 def rain_per_day() -> Column:
     """A row's precipitation over one day, whichever feed it came from."""
-    return F.col("precipitation") / F.when(is_daily(), FORECAST_DAYS).otherwise(1)
+    return in_units(KMH_PER_MS, 24)["precipitation"]
 
 
 def is_possible_temp(temp: Column) -> Column:

@@ -23,6 +23,7 @@ from fairdays.operators.payloads import parse_payload
 from fairdays.schemas import DOUBLE, STRING, layout
 
 FORECAST_SOURCE = "forecast"
+INTERVAL_HOURS = 3
 
 # The feed leaves out visibility when the view is clear, which it defines as this many metres.
 CLEAR_VISIBILITY_M = 10000.0
@@ -49,6 +50,15 @@ class RollupOptions:
     max_intervals: int = 24
     wind_factor: float = 1.0
 
+    def __post_init__(self) -> None:
+        if self.max_intervals < 1 or not self.wind_factor > 0:
+            raise ValueError("The number of intervals and the wind factor must be positive")
+
+    @property
+    def rain_hours(self) -> int:
+        """The hours that a full list's precipitation covers."""
+        return INTERVAL_HOURS * self.max_intervals
+
 
 DEFAULT_ROLLUP = RollupOptions()
 
@@ -157,4 +167,6 @@ def _rollup(options: RollupOptions) -> Column:
         round_to_tenth(mean("visibility")).alias("visibility"),
         F.get("intervals.description", 0).alias("conditions"),
         count.alias("interval_count"),
+        F.lit(float(options.wind_factor)).alias("wind_factor"),
+        F.lit(options.rain_hours).alias("rain_hours"),
     )

@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame
 
 from fairdays import schemas
 from fairdays.operators.archive import conform, stack_downloads
-from fairdays.operators.scoring import clean, score
+from fairdays.operators.dedup import keep_last
+from fairdays.operators.joins import join_on
+from fairdays.operators.scoring import with_period
+from fairdays.plans import history, star
+from fairdays.runtime import checkpoint
+from fairdays.schemas import HISTORY_KEY
 from fairdays.sources.csv_exports import in_file_order, read_csv, write_csv
 from fairdays.sources.warehouse import Warehouse
 
@@ -33,4 +38,33 @@ def convert(archive: DataFrame, warehouse: Warehouse, as_of: datetime | None = N
 
 def initialise(archive: DataFrame, warehouse: Warehouse, as_of: datetime | None = None) -> None:
     """Overwrite the scored archive. Conversion, cleaning and scoring are one pass, unshuffled."""
-    warehouse.scored_archive.overwrite(score(clean(conform(archive, as_of)), warehouse.rules))
+    warehouse.scored_archive.overwrite(warehouse.scored(conform(archive, as_of)))
+
+
+def backfill(
+    download: DataFrame, warehouse: Warehouse, as_of: datetime | None = None
+) -> history.HistorySummary:
+    """Merge a further download into a filled history and star, in just the months it touches.
+
+    Its last line for a key replaces a stored archive row, but never a daily row. Ids and the mark
+    stay. A download that cannot be read or lacks a column fails before anything is changed.
+    """
+    scored = with_period(warehouse.scored(conform(download, as_of)))
+    rows = keep_last(scored, HISTORY_KEY, ["row_id"])
+    # Archive rows have no run date. They lose to any row that has, and tie in the batch's favour.
+    months = warehouse.history.upsert(rows, HISTORY_KEY, ["run_date"], batch_wins=False)
+    star.reload_facts(warehouse, sorted({*months, *star.uneven_months(warehouse)}))
+    summary = history.summarise(warehouse)
+    star.check_fact_count(warehouse, summary.rows)
+    return summary
+
+
+def preview_backfill(download: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Each key of a download, and whether it would be inserted, replaced or protected.
+
+    The answer is fixed now, so it stays readable after the backfill.
+    """
+    keys = warehouse.scored(conform(download)).select(*HISTORY_KEY).distinct()
+    action = "IF(run_date IS NULL, 'replaced', 'protected') AS action"
+    stored = warehouse.history.read().selectExpr(*HISTORY_KEY, action)
+    return checkpoint(join_on(keys, stored, HISTORY_KEY, "left").fillna({"action": "inserted"}))

@@ -1,4 +1,4 @@
-"""The jobs a scheduler calls: one daily run, a catch-up after an outage, and a full rebuild."""
+"""The jobs a scheduler calls: a daily run, a catch-up, a change of options, and a full rebuild."""
 
 from __future__ import annotations
 
@@ -6,10 +6,15 @@ import logging
 from datetime import date, datetime
 from enum import IntEnum
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fairdays.functions.units import in_units, is_daily
+from fairdays.operators.scoring import score
 from fairdays.plans import archive, history, runs, star
 from fairdays.plans.runs import RunReport
 from fairdays.sources.landing import Landing
-from fairdays.sources.warehouse import Warehouse
+from fairdays.sources.warehouse import Feed, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -44,20 +49,55 @@ def catch_up(landing: Landing, warehouse: Warehouse) -> RunReport:
     return _merge_landed(landing, warehouse, None)
 
 
-def rebuild(landing: Landing, warehouse: Warehouse, as_of: datetime | None = None) -> RunReport:
-    """Build the history and the star anew from the archive and the daily files.
+def recalibrate(landing: Landing, warehouse: Warehouse, run_date: date) -> RunReport:
+    """Switch a filled warehouse to the options that it was opened with.
+
+    The run is done with them, earlier daily rows are converted to its units, and the history and
+    the facts are scored anew. Archive measures and all ids stay. Rows record their units, so
+    repeating this converts nothing twice. Later jobs use the same options unless told otherwise.
+    """
+    rollup, rules = warehouse.options.rollup, warehouse.options.rules
+
+    def recalibrated(rows: DataFrame) -> DataFrame:
+        converted = {
+            name: F.when(is_daily(), value).otherwise(F.col(name))
+            for name, value in in_units(rollup.wind_factor, rollup.rain_hours).items()
+        }
+        return score(rows.withColumns(converted), rules)
+
+    warehouse.save_options()
+    report = _merge_landed(landing, warehouse, [run_date])
+    warehouse.history.recover()
+    if warehouse.history.exists():
+        warehouse.history.update(recalibrated)
+        summary = history.summarise(warehouse)
+        star.reload_facts(warehouse, warehouse.history.partitions())
+        star.check_fact_count(warehouse, summary.rows)
+        if summary.last_observed:
+            star.advance_mark(warehouse, summary.last_observed.date())
+    return report
+
+
+def rebuild(
+    landing: Landing,
+    warehouse: Warehouse,
+    as_of: datetime | None = None,
+    keep_forecasts: bool = False,
+) -> RunReport:
+    """Build the history and the star anew from the archive and the daily files alone.
 
-    Runs that were extracted from forecasts, and so have no files, are scored again from their
-    stored raw rows. Nothing is discarded until all sources have been read.
+    With ``keep_forecasts``, the runs that were extracted from forecasts are scored again from
+    their stored raw rows and take part too. Nothing is discarded until all sources have been read.
     """
     archive.initialise(landing.archive(), warehouse, as_of)
     report = runs.clean_daily_files(landing.daily_files(), warehouse)
-    extracted = sorted(set(warehouse.raw_runs.partitions()) - set(report.succeeded))
-    if extracted:
-        runs.score_raw_runs(warehouse, extracted)
+    daily = warehouse.scored_runs.read(report.succeeded, [Feed.FILES])
+    if keep_forecasts:
+        runs.score_raw_runs(warehouse, warehouse.raw_runs.partitions())
+        daily = daily.unionByName(warehouse.scored_runs.read(feeds=[Feed.FORECASTS]))
 
     star.discard_star(warehouse)
-    summary = history.bootstrap(warehouse, report.succeeded + extracted)
+    summary = history.bootstrap(warehouse, daily)
     star.load_star(warehouse)
     star.check_fact_count(warehouse, summary.rows)
     return report
@@ -70,5 +110,5 @@ def _merge_landed(
     report = runs.extract_forecasts(landing.geocodes(), responses, warehouse, run_dates or ())
     if report.succeeded:
         runs.score_raw_runs(warehouse, report.succeeded)
-        history.merge_runs(warehouse, report.succeeded)
+        history.merge_runs(warehouse, report.succeeded, [Feed.FORECASTS])
     return report

@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fairdays import schemas
 from fairdays.operators.star import CITY, DATE
@@ -56,6 +57,22 @@ def refresh_indicators(warehouse: Warehouse) -> DataFrame:
     return warehouse.save_report("monthly_indicators", indicators)
 
 
+def refresh_dashboard(
+    warehouse: Warehouse, years: tuple[int, int] = travel.COMPARED_YEARS
+) -> dict[str, DataFrame]:
+    """Replace the four dashboard reports, from the stored star alone, and return them by name."""
+    reports = {
+        "city_overview": travel.city_overview,
+        "comfort_day_counts": travel.comfort_day_counts,
+        "monthly_score": travel.monthly_score,
+        # Going by the partition column spares reading the facts of the other years.
+        "compare_years": lambda facts: travel.compare_years(
+            facts.where(F.year("period").isin(*years)), *years
+        ),
+    }
+    return _save_all(reports, warehouse.star(), warehouse, "dashboard")
+
+
 def _save_all(
     reports: Mapping[str, Report], rows: DataFrame, warehouse: Warehouse, folder: str
 ) -> dict[str, DataFrame]:

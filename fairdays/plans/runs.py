@@ -13,16 +13,18 @@ from pyspark.sql import functions as F
 from fairdays.operators import daily_files, forecasts
 from fairdays.operators.dedup import keep_last, merge_rows
 from fairdays.operators.geocodes import PLACE, found_places
-from fairdays.operators.scoring import clean, score
 from fairdays.operators.validation import violating_rows
-from fairdays.runtime import run_together, staged
+from fairdays.runtime import checkpoint, run_together, staged
 from fairdays.schemas import LINEAGE, conform_to
-from fairdays.sources.warehouse import Warehouse
+from fairdays.sources.warehouse import Feed, Warehouse
 
 log = logging.getLogger(__name__)
 
 RAW_KEY = ("run_date", "city")
 
+# Lookups are accounted for in ranges of 2^12 consecutive ids.
+_ID_RANGE_BITS = 12
+
 
 @dataclass(frozen=True)
 class RunReport:
@@ -41,25 +43,33 @@ class RunReport:
 def locate_cities(lookups: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Every place at which a city was ever found.
 
-    Places are stored with the last lookup that named them. Ids follow the order of landing, so
-    only the lookups since then are parsed, and a day's work does not grow with the days before.
+    A ledger has a count and a checksum for each range of lookup ids that has been read. Only the
+    lookups from the first range that differs are parsed. A day's work therefore does not grow with
+    the days before, and a lookup that lands out of order is still found.
     """
-    table, key = warehouse.places, ["city", *PLACE]
+    table, ledger, key = warehouse.places, warehouse.lookups_read, ["city", *PLACE]
+    first_id = F.shiftleft(F.shiftright("response_id", _ID_RANGE_BITS), _ID_RANGE_BITS)
+    landed = lookups.groupBy(first_id.alias("first_id")).agg(
+        F.count("*").alias("lookups"), F.sum(F.hash("response_id")).alias("checksum")
+    )
     table.recover()
-    latest = table.read().agg(F.max("response_id")).first()[0] if table.exists() else None
-    if latest is None:
-        table.overwrite(keep_last(found_places(lookups), key, ["response_id"]))
-    elif not (new := found_places(lookups.where(F.col("response_id") > latest))).isEmpty():
-        table.update(lambda stored: merge_rows(stored, new, key, ["response_id"]))
+    ledger.recover()
+    if not table.exists():
+        places = keep_last(found_places(lookups), key, ["response_id"])
+        ledger.discard()
+        run_together(table.spark, lambda: table.overwrite(places), lambda: ledger.overwrite(landed))
+    else:
+        landed = checkpoint(landed)
+        since = landed.subtract(ledger.read()).agg(F.min("first_id")).first()[0]
+        if since is not None:
+            new = found_places(lookups.where(F.col("response_id") >= since))
+            table.update(lambda old: merge_rows(old, new, key, ["response_id"], batch_wins=False))
+            ledger.overwrite(landed)
     return table.read().select(*key)
 
 
 def extract_forecasts(
-    lookups: DataFrame,
-    responses: DataFrame,
-    warehouse: Warehouse,
-    expected: Sequence[date] = (),
-    options: forecasts.RollupOptions = forecasts.DEFAULT_ROLLUP,
+    lookups: DataFrame, responses: DataFrame, warehouse: Warehouse, expected: Sequence[date] = ()
 ) -> RunReport:
     """Roll forecasts up to raw observations, and quarantine the responses that give none.
 
@@ -67,7 +77,7 @@ def extract_forecasts(
     fails if nothing landed for it.
     """
     places = locate_cities(lookups, warehouse)
-    with staged(forecasts.assess(responses, places, options)) as assessed:
+    with staged(forecasts.assess(responses, places, warehouse.options.rollup)) as assessed:
         report = _tally(assessed, F.col("reason").isNull(), expected, "forecast response")
         rejects, raw = forecasts.rejected(assessed), forecasts.raw_observations(assessed, places)
         run_together(
@@ -80,17 +90,18 @@ def extract_forecasts(
 
 def score_raw_runs(warehouse: Warehouse, run_dates: Sequence[date]) -> None:
     """Score the stored raw observations of some runs, replacing those runs' scored rows."""
-    scored = score(clean(warehouse.raw_runs.read_partitions(run_dates)), warehouse.rules)
-    warehouse.scored_runs.replace_partitions(scored, run_dates)
+    scored = warehouse.scored(warehouse.raw_runs.read_partitions(run_dates))
+    warehouse.scored_runs.of[Feed.FORECASTS].replace_partitions(scored, run_dates)
 
 
 def score_observations(raw: DataFrame, warehouse: Warehouse) -> None:
     """Score a table of both feeds. Runs that it lacks, the archive included, stay as stored."""
-    scored = score(clean(raw), warehouse.rules)
+    scored = warehouse.scored(raw)
     delivered = {row[0] for row in conform_to(raw, LINEAGE).select("run_date").distinct().collect()}
     run_dates = delivered - {None}
     archive, daily = scored.where("run_date IS NULL"), scored.where("run_date IS NOT NULL")
-    writes = [lambda: warehouse.scored_runs.replace_partitions(daily, run_dates)]
+    table = warehouse.scored_runs.of[Feed.OBSERVATIONS]
+    writes = [lambda: table.replace_partitions(daily, run_dates)]
     if None in delivered:
         writes.append(lambda: warehouse.scored_archive.overwrite(archive))
     run_together(warehouse.spark, *writes)
@@ -106,11 +117,12 @@ def clean_daily_files(
     with staged(daily_files.inspect_files(files)) as inspected:
         report = _tally(inspected, daily_files.is_loaded(), expected, "daily file")
         skipped = inspected.where(~daily_files.is_loaded())
-        scored = score(clean(daily_files.raw_observations(inspected)), warehouse.rules)
+        scored = warehouse.scored(daily_files.raw_observations(inspected))
+        table = warehouse.scored_runs.of[Feed.FILES]
         run_together(
             warehouse.spark,
             lambda: warehouse.skipped_files.replace_partitions(skipped, report.run_dates),
-            lambda: warehouse.scored_runs.replace_partitions(scored, report.succeeded),
+            lambda: table.replace_partitions(scored, report.succeeded),
         )
     return report
 

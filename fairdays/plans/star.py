@@ -7,6 +7,7 @@ so a load that stops anywhere is completed by running it again.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from datetime import date
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from fairdays.functions.times import timestamp_literal
 from fairdays.operators.dedup import keep_last
 from fairdays.operators.scoring import with_period
-from fairdays.operators.star import DATE, DIMENSIONS, Dimension, dangling_ids, with_ids
+from fairdays.operators.star import CITY, DATE, DIMENSIONS, Dimension, dangling_ids, with_ids
 from fairdays.runtime import checkpoint, run_together, staged
 from fairdays.schemas import CALENDAR, FACT_KEY, HISTORY_KEY
 from fairdays.sources.warehouse import Warehouse
@@ -64,19 +65,25 @@ def load_star(
     """Give a fact to every history row that is later than the mark and has none yet.
 
     The mark stands for its midnight, so its own day is looked at again and a city that came late
-    for it is picked up. Stored facts never change; see ``refresh_facts`` for that. ``history``
-    defaults to the stored one.
+    for it is picked up. Only those rows extend the dimensions. Stored facts never change; see
+    ``refresh_facts`` for that. ``history`` defaults to the stored one.
     """
     state = read_state(warehouse)
-    with _rows_after(state.mark, warehouse, history) as rows:
-        latest = rows.agg(F.max("observed_at").cast("date")).first()[0]
+    with (
+        _rows_after(state.mark, warehouse, history) as later,
+        _lacking_facts(warehouse, later, state.mark) as new,
+    ):
+        [latest], added = run_together(
+            warehouse.spark,
+            later.agg(F.max("observed_at").cast("date")).first,
+            partial(extend_dimensions, warehouse, new),
+        )
         if latest is None:
             log.info("Nothing to load after %s", state.mark)
             return state
         loaded = LoadState(state.load_no + 1, latest)
-        extend_dimensions(warehouse, rows)
-        facts = _as_facts(warehouse, rows, loaded.load_no)
-        added = _append_missing_facts(warehouse, facts, state.mark)
+        if added:
+            warehouse.facts.append(_as_facts(warehouse, new, loaded.load_no))
 
     if not save_mark or (not added and latest == state.mark):
         return state
@@ -102,6 +109,31 @@ def refresh_facts(warehouse: Warehouse, changes: DataFrame, changes_win: bool =
         return warehouse.facts.upsert(facts, FACT_KEY, ["row_id"], changes_win, touched=months)
 
 
+def reload_facts(warehouse: Warehouse, months: Sequence[date]) -> None:
+    """Make the facts of some months those of the stored history, whatever the mark."""
+    rows = warehouse.history.read_partitions(months)
+    extend_dimensions(warehouse, rows)
+    # These facts belong to no numbered load, which keeps a repeat from changing them.
+    warehouse.facts.replace_partitions(_as_facts(warehouse, rows, load_no=None), months)
+
+
+def uneven_months(warehouse: Warehouse) -> set[date]:
+    """The months with more or fewer facts than history rows, going by the files' footers."""
+    tables = warehouse.history, warehouse.facts
+    for table in tables:
+        table.recover()
+    counts = (table.read().groupBy("period").count().collect for table in tables)
+    rows, facts = map(set, run_together(warehouse.spark, *counts))
+    return {month for month, _ in rows ^ facts}
+
+
+def advance_mark(warehouse: Warehouse, latest: date) -> None:
+    """Record that the facts are complete up to ``latest``, unless the mark says so already."""
+    state = read_state(warehouse)
+    if state.mark is None or state.mark < latest:
+        save_state(warehouse, LoadState(state.load_no + 1, latest))
+
+
 def discard_star(warehouse: Warehouse) -> None:
     """Empty the star. The mark goes first, so the next load is a full one even if this stops."""
     for table in (warehouse.load_state, warehouse.facts, *warehouse.dimensions.values()):
@@ -119,17 +151,22 @@ def adopt_members(warehouse: Warehouse, dimension: Dimension, known: DataFrame)
 def extend_dimension(warehouse: Warehouse, dimension: Dimension, rows: DataFrame) -> None:
     """Append the values of ``rows`` that the dimension lacks. Without any, nothing is written."""
     table = warehouse.dimensions[dimension]
-    stored = table.read()
-    unseen = checkpoint(dimension.unseen(stored, rows))
+    stored, is_new = table.read(), not table.exists()
+    unseen = dimension.unseen(stored, rows)
+    unseen = unseen if is_new else checkpoint(unseen)
     if not unseen.isEmpty():
-        numbered = dimension.numbered(unseen, after=dimension.greatest_id(stored))
+        numbered = dimension.numbered(unseen, after=0 if is_new else dimension.greatest_id(stored))
         table.append(dimension.with_attributes(numbered))
 
 
-def extend_dimensions(warehouse: Warehouse, rows: DataFrame) -> None:
-    """Extend all three dimensions."""
-    steps = (partial(extend_dimension, warehouse, dimension, rows) for dimension in DIMENSIONS)
-    run_together(warehouse.spark, *steps)
+def extend_dimensions(warehouse: Warehouse, rows: DataFrame) -> bool:
+    """Extend all three dimensions in one pass over ``rows``, and tell whether there were any."""
+    keys = [dimension.natural_key for dimension in DIMENSIONS]
+    belongs = ((F.grouping(dim.natural_key) == 0).alias(dim.name) for dim in DIMENSIONS)
+    values = checkpoint(rows.groupingSets([[key] for key in keys], *keys).agg(*belongs))
+    steps = (partial(extend_dimension, warehouse, d, values.where(d.name)) for d in DIMENSIONS)
+    is_empty, *_ = run_together(warehouse.spark, values.isEmpty, *steps)
+    return not is_empty
 
 
 def check_ids(warehouse: Warehouse) -> None:
@@ -161,25 +198,23 @@ def _staged_for_facts(rows: DataFrame) -> AbstractContextManager[DataFrame]:
     return staged(with_period(rows).drop("extracted_at", "interval_count", *CALENDAR.names))
 
 
-def _as_facts(warehouse: Warehouse, rows: DataFrame, load_no: int) -> DataFrame:
+def _as_facts(warehouse: Warehouse, rows: DataFrame, load_no: int | None) -> DataFrame:
     return with_ids(rows, warehouse.members()).withColumn("load_no", F.lit(load_no))
 
 
-def _append_missing_facts(warehouse: Warehouse, facts: DataFrame, mark: date | None) -> bool:
+def _lacking_facts(
+    warehouse: Warehouse, rows: DataFrame, mark: date | None
+) -> AbstractContextManager[DataFrame]:
     table = warehouse.facts
     table.recover()
     overlap = table.partitions(since=mark.replace(day=1) if mark else date.min)
     if not overlap:
-        table.append(facts)
-        return True
+        return nullcontext(rows)
     stored = table.read_partitions(overlap)
     if mark:
         # Only facts after the mark can clash. Their smallest date id spares reading the others.
         dates = warehouse.dimensions[DATE].read()
         recent = dates.where(F.col("full_date") > timestamp_literal(mark))
         stored = stored.where(F.col("date_id") >= recent.agg(F.min("date_id")).scalar())
-    with staged(facts.join(stored, list(FACT_KEY), "left_anti")) as missing:
-        if missing.isEmpty():
-            return False
-        table.append(missing)
-        return True
+    keyed = with_ids(rows, warehouse.members(CITY, DATE))
+    return staged(keyed.join(stored, list(FACT_KEY), "left_anti").drop(*FACT_KEY))

@@ -11,9 +11,10 @@ from fairdays.operators.forecasts import FORECAST_SOURCE
 from fairdays.operators.joins import join_on
 from fairdays.operators.scoring import clean, history_of, score, with_period
 from fairdays.operators.star import CITY, DATE
-from fairdays.plans import daily, exchange, history, inspection, runs, star
+from fairdays.options import DailyOptions
+from fairdays.plans import archive, daily, exchange, history, inspection, reporting, runs, star
 from fairdays.queries.inputs import AS_OF, landed_history, landed_observations
-from fairdays.runtime import checkpoint, scratch_path
+from fairdays.runtime import checkpoint, run_together, scratch_path
 from fairdays.schemas import COMFORT, HISTORY_KEY, MEASURES, SCORED
 from fairdays.sources.csv_exports import with_line_positions
 from fairdays.sources.landing import Landing
@@ -21,12 +22,17 @@ from fairdays.sources.warehouse import Warehouse
 
 RUN_DATE = date(2025, 7, 19)
 
+# One true day in the archive's units, and a stricter limit for heat.
+RECALIBRATED = DailyOptions().changed(max_intervals=8, wind_factor=3.6, warmest=28.0)
+
+_FACT_COLUMNS = [*HISTORY_KEY, "conditions", *MEASURES.names, *COMFORT.names]
+
 
 def bootstrap_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the first history from the scored archive and all daily runs; daily rows win."""
     warehouse = Warehouse.scratch(spark)
     runs.score_observations(landed_observations(spark, data_dir), warehouse)
-    history.merge_runs(warehouse, warehouse.scored_runs.partitions())
+    history.merge_runs(warehouse)
     return warehouse.history.read().selectExpr(*SCORED.names)
 
 
@@ -50,8 +56,7 @@ def upsert_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Do one daily run on a loaded warehouse, and show each history row beside its fact."""
     landing = Landing(spark, data_dir)
-    warehouse = _with_history(landing)
-    star.load_star(warehouse)
+    warehouse = _with_star(landing)
     daily.run_daily(landing, warehouse, run_date)
 
     facts = warehouse.star(CITY, DATE).selectExpr(*HISTORY_KEY, "score AS fact_score")
@@ -63,8 +68,7 @@ def daily_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) ->
 def daily_run_restart(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """A recovery drill: stop a daily run after each write, restart it, and check the tables."""
     landing = Landing(spark, data_dir)
-    warehouse = _with_history(landing)
-    star.load_star(warehouse)
+    warehouse = _with_star(landing)
     before = checkpoint(inspection.row_counts(warehouse))
 
     for step in daily.Step:
@@ -95,15 +99,85 @@ def daily_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebuild_from_sources(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Rebuild history and star from the archive and the daily files, and return the facts."""
-    warehouse = Warehouse.scratch(spark)
-    daily.rebuild(Landing(spark, data_dir), warehouse, as_of)
-    return warehouse.star().selectExpr(
-        *HISTORY_KEY,
-        "conditions",
-        *MEASURES.names,
-        *COMFORT.names,
-        "IF(run_date IS NULL, 'archive', 'daily') AS source",
+    """Replace a filled history and star by those of the archive and the daily files."""
+    landing, warehouse = Landing(spark, data_dir), Warehouse.scratch(spark)
+    runs.clean_daily_files(landing.daily_files(), warehouse)
+    history.merge_runs(warehouse)
+    star.load_star(warehouse)
+
+    daily.rebuild(landing, warehouse, as_of)
+    source = "IF(run_date IS NULL, 'archive', 'daily') AS source"
+    return warehouse.star().selectExpr(*_FACT_COLUMNS, source)
+
+
+def backfill_archive(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Load a further archive download into a filled warehouse, and tell what it did per fact."""
+    landing = Landing(spark, data_dir)
+    warehouse, download = _with_star(landing), landing.archive()
+    actions = archive.preview_backfill(download, warehouse)
+    archive.backfill(download, warehouse, as_of)
+    facts = warehouse.star().select(*_FACT_COLUMNS)
+    return join_on(facts, actions, HISTORY_KEY, "left").fillna({"action": "kept"})
+
+
+def recalibrate_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    options: DailyOptions = RECALIBRATED,
+) -> DataFrame:
+    """Switch a filled warehouse to other units and limits, and show each fact's old score too."""
+    landing = Landing(spark, data_dir)
+    warehouse = _with_star(landing)
+    old = checkpoint(warehouse.history.read().selectExpr(*HISTORY_KEY, "score AS old_score"))
+    daily.recalibrate(landing, Warehouse(spark, warehouse.root, options), run_date)
+
+    source = (
+        F.when(F.col("source") == FORECAST_SOURCE, "run")
+        .when(F.isnotnull("run_date"), "converted")
+        .otherwise("archive")
+    )
+    sources = warehouse.history.read().select(*HISTORY_KEY, source.alias("source"))
+    facts = join_on(warehouse.star().select(*_FACT_COLUMNS), sources, HISTORY_KEY, "left")
+    return join_on(facts, old, HISTORY_KEY, "left")
+
+
+def merge_scored_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each run's scored rows as CSV, and merge those files into the stored history."""
+    landing, folder = Landing(spark, data_dir), scratch_path(spark, "scored-csv")
+
+    def publish() -> None:
+        publisher = Warehouse.scratch(spark)
+        runs.clean_daily_files(landing.daily_files(), publisher)
+        exchange.export_runs(publisher, folder)
+
+    _, warehouse = run_together(spark, publish, lambda: _with_history(landing))
+    exchange.merge_run_files(warehouse, folder)
+    from_run = f"IF(source = '{exchange.SCORED_CSV_SOURCE}', run_date, NULL) AS from_run"
+    return warehouse.history.read().selectExpr(*SCORED.names, from_run)
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Store the dashboard's reports after a daily run, and join their main figures by month."""
+    landing = Landing(spark, data_dir)
+    warehouse = _with_star(landing)
+    daily.run_daily(landing, warehouse, run_date)
+    reports = reporting.refresh_dashboard(warehouse)
+
+    overview = reports["city_overview"].selectExpr(
+        "city", "days AS city_days", "last_observed", "mean_temp", "usual_condition"
+    )
+    counts = reports["comfort_day_counts"].select("city", "calm_dry_days", "ideal_temp_days")
+    changes = reports["compare_years"].select(
+        "city", "month", "ideal_rate_change", "calm_dry_rate_change", "score_change"
+    )
+    yearly = changes.where("month = 0").selectExpr("city", "score_change AS year_score_change")
+    return (
+        reports["monthly_score"]
+        .join(overview, "city")
+        .join(counts, "city")
+        .join(changes, ["city", "month"], "left")
+        .join(yearly, "city", "left")
     )
 
 
@@ -118,3 +192,9 @@ def _with_history(landing: Landing) -> Warehouse:
     warehouse = Warehouse.scratch(landing.spark)
     warehouse.history.overwrite(with_period(history_of(landing.observations())))
     return warehouse
+
+
+def _with_star(landing: Landing) -> Warehouse:
+    warehouse = _with_history(landing)
+    star.load_star(warehouse)
+    return warehouse

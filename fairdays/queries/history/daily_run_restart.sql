@@ -3,8 +3,9 @@ after AS ({{after_daily_run}}),
 members AS (
     SELECT city, observed_at, conditions, false AS added FROM before
     UNION ALL
-    SELECT city, observed_at, conditions, true FROM after
-    WHERE (observed_at <= (SELECT max(observed_at)::DATE FROM before)) IS NOT TRUE),
+    SELECT city, observed_at, conditions, true FROM after a
+    ANTI JOIN before b ON a.city IS NOT DISTINCT FROM b.city AND a.observed_at = b.observed_at
+    WHERE fact_score IS NOT NULL),
 sizes (table_name, row_count, rows_before) AS (
     SELECT 'history', count(*), (SELECT count(*) FROM before) FROM after
     UNION ALL SELECT 'fact_weather', count(fact_score), (SELECT count(*) FROM before) FROM after

@@ -5,7 +5,8 @@ SELECT response_id, run_date, city, fetched_at AS extracted_at,
        min(temp) AS min_temp, max(temp) AS max_temp,
        try_cast(printf('%.0f', sum(i.humidity ORDER BY position) / count(*)) AS INT) AS humidity,
        printf('%.1f', sum(rain ORDER BY position))::DOUBLE AS precipitation,
-       printf('%.1f', sum(i.wind_speed ORDER BY position) / count(*))::DOUBLE AS wind_speed,
+       printf('%.1f', sum(i.wind_speed ORDER BY position) / count(*) * {{wind_as_given}})::DOUBLE
+           AS wind_speed,
        printf('%.1f', sum(i.visibility ORDER BY position) / count(*))::DOUBLE AS visibility,
        min(description) FILTER (position = 1) AS conditions,
        count(*)::INT AS interval_count

@@ -1,7 +1,7 @@
 -- The 21 columns of a scored observation, from those of a raw one.
 city, extracted_at, observed_at, {{measures}}, conditions,
 {{calendar_columns}},
-(avg_temp BETWEEN 20 AND 30) IS TRUE AS ideal_temp,
+(avg_temp BETWEEN 20 AND {{warmest}}) IS TRUE AS ideal_temp,
 (wind_speed < 20) IS TRUE AS low_wind,
 (precipitation < 5) IS TRUE AS low_rain,
 (visibility > 5) IS TRUE AS good_visibility,

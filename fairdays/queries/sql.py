@@ -1,7 +1,8 @@
 """Plain SQL, in DuckDB's dialect, that states what a query returns.
 
 It is written for clarity instead of scale, and the tests hold each query to it. ``<query>.sql``
-lies in the query's package, and ``{{name}}`` in it stands for ``shared_sql/<name>.sql``.
+lies in the query's package, and ``{{name}}`` in it stands for ``shared_sql/<name>.sql`` or for
+another query's SQL. ``{{name: old=new, ...}}`` is the same with ``new`` wherever it uses ``old``.
 """
 
 from __future__ import annotations
@@ -16,14 +17,22 @@ _SHARED = _ROOT / "shared_sql"
 def equivalent_sql() -> dict[str, str]:
     """The SQL of every query that has any. It reads the landed tables under their own names."""
     paths = (path for path in sorted(_ROOT.glob("*/*.sql")) if path.parent != _SHARED)
-    return {path.stem: _expand(path) for path in paths}
+    return {path.stem: expand(path.read_text(encoding="utf-8")) for path in paths}
 
 
 def shared_sql(name: str) -> str:
     """One of the shared fragments, such as ``history``."""
-    return _expand(_SHARED / f"{name}.sql")
+    return expand(f"{{{{{name}}}}}")
 
 
-def _expand(path: Path) -> str:
-    text = path.read_text(encoding="utf-8")
-    return re.sub(r"\{\{(\w+)\}\}", lambda found: shared_sql(found[1]), text)
+def expand(sql: str, **swapped: str) -> str:
+    """SQL with all its references written out."""
+
+    def referenced(found: re.Match) -> str:
+        swaps = swapped | dict(re.findall(r"(\w+)=(\w+)", found[2]))
+        name = swaps.pop(found[1], found[1])
+        shared = _SHARED / f"{name}.sql"
+        [path] = [shared] if shared.exists() else _ROOT.glob(f"*/{name}.sql")
+        return expand(path.read_text(encoding="utf-8"), **swaps)
+
+    return re.sub(r"\{\{(\w+)([^}]*)\}\}", referenced, sql)

@@ -55,6 +55,10 @@ ARCHIVE = layout(
 # and its position there. Sorting by these columns puts rows in delivery order.
 LINEAGE = layout(run_date=DATE, source=STRING, row_id=BIGINT)
 
+# The units of a row: what its wind in m/s was multiplied by, and the hours that its precipitation
+# covers. Null means the usual units of its feed; see ``functions.units``.
+UNITS = layout(wind_factor=DOUBLE, rain_hours=INT)
+
 HISTORY_KEY = ("city", "observed_at")
 FACT_KEY = ("city_id", "date_id")
 
@@ -82,10 +86,11 @@ REQUIRED_IN_ARCHIVE = tuple(
 )
 
 # Stored tables. ``period`` is the first day of the month observed and names the partition.
-STORED_RAW = layout(RAW, LINEAGE)
-STORED_SCORED = layout(SCORED, LINEAGE)
+STORED_RAW = layout(RAW, LINEAGE, UNITS)
+STORED_SCORED = layout(SCORED, LINEAGE, UNITS)
 HISTORY = layout(STORED_SCORED, period=DATE)
 PLACES = layout(city=STRING, lat=DOUBLE, lon=DOUBLE, response_id=BIGINT)
+LOOKUPS_READ = layout(first_id=BIGINT, lookups=BIGINT, checksum=BIGINT)
 DIM_CITY = layout(city_id=BIGINT, city_name=STRING)
 DATE_KEYS = layout(date_id=BIGINT, full_date=TIMESTAMP)
 DIM_DATE = layout(DATE_KEYS, CALENDAR)

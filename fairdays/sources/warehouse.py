@@ -2,32 +2,73 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
+from enum import StrEnum, auto
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fairdays import schemas
-from fairdays.functions.comfort import DEFAULT_RULES, ComfortRules
+from fairdays import filesystem, schemas
+from fairdays.operators.scoring import clean, score
 from fairdays.operators.star import DIMENSIONS, Dimension, with_members
+from fairdays.options import DailyOptions
 from fairdays.runtime import scratch_path
 from fairdays.sources.tables import DatedTable, Table
 
 
+class Feed(StrEnum):
+    """The ways in which the rows of a daily run can arrive."""
+
+    OBSERVATIONS = auto()
+    FORECASTS = auto()
+    FILES = auto()
+
+
+@dataclass(frozen=True)
+class ScoredRuns:
+    """The scored rows of daily runs. Feeds share run dates, so each replaces only its own table."""
+
+    of: Mapping[Feed, DatedTable]
+
+    def partitions(self) -> list[date]:
+        """The run dates of any feed, in ascending order."""
+        return sorted({day for table in self.of.values() for day in table.partitions()})
+
+    def read(
+        self, run_dates: Sequence[date] | None = None, feeds: Iterable[Feed] = Feed
+    ) -> DataFrame:
+        """The rows of some runs and feeds, or of all."""
+        tables = [self.of[feed] for feed in feeds]
+        parts = (t.read() if run_dates is None else t.read_partitions(run_dates) for t in tables)
+        return reduce(DataFrame.unionByName, parts)
+
+
 class Warehouse:
-    """All tables that the jobs maintain. Every job scores with the warehouse's ``rules``."""
+    """All tables that the jobs maintain, and the ``options`` with which every job fills them.
+
+    Options that are not given are those last saved with the warehouse, or else the defaults.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, rules: ComfortRules = DEFAULT_RULES):
+    def __init__(self, spark: SparkSession, root: str, options: DailyOptions | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.rules = rules
+        self._options_file = f"{self.root}/options.json"
+        self.options = options or DailyOptions.from_json(
+            filesystem.read_note(spark, self._options_file)
+        )
 
         self.places = self.table("raw/places", schemas.PLACES)
+        self.lookups_read = self.table("raw/lookups_read", schemas.LOOKUPS_READ)
         self.raw_archive = self.table("raw/archive", schemas.STORED_RAW)
         self.raw_runs = self.dated_table("raw/runs", schemas.STORED_RAW)
         self.scored_archive = self.table("scored/archive", schemas.STORED_SCORED)
-        self.scored_runs = self.dated_table("scored/runs", schemas.STORED_SCORED)
+        self.scored_runs = ScoredRuns(
+            {feed: self.dated_table(f"scored/{feed}", schemas.STORED_SCORED) for feed in Feed}
+        )
         self.history = self.dated_table("history", schemas.HISTORY, "period", ["observed_at"])
 
         self.dimensions = {dim: self.table(f"star/{dim.name}", dim.schema) for dim in DIMENSIONS}
@@ -45,6 +86,14 @@ class Warehouse:
         """A new, empty warehouse in the session's shared folder."""
         return cls(spark, scratch_path(spark, "warehouse"))
 
+    def save_options(self) -> None:
+        """Make this object's options the ones that later jobs use."""
+        filesystem.write_note(self.spark, self._options_file, json.dumps(self.options.as_dict()))
+
+    def scored(self, raw: DataFrame) -> DataFrame:
+        """Raw observations, cleaned and scored by the warehouse's options."""
+        return score(clean(raw, self.options.time_pattern), self.options.rules)
+
     def table(self, name: str, schema: StructType) -> Table:
         """The table ``name`` below the root."""
         return Table(self.spark, f"{self.root}/{name}", schema)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from fairdays import schemas
 from fairdays.operators import daily_files, forecasts
-from fairdays.operators.scoring import clean, score, with_period
+from fairdays.operators.scoring import with_period
 from fairdays.plans.runs import RAW_KEY, locate_cities
 from fairdays.plans.star import refresh_facts
 from fairdays.runtime import run_together, staged
@@ -23,7 +23,7 @@ class HistoryStream(StreamJob):
     input_schema = schemas.OBSERVATIONS
 
     def apply(self, batch: DataFrame) -> None:
-        scored = with_period(score(clean(batch), self.warehouse.rules))
+        scored = with_period(self.warehouse.scored(batch))
         self.warehouse.history.upsert(scored, HISTORY_KEY, ["row_id"], batch_wins=False)
 
     def result(self) -> DataFrame:
@@ -40,7 +40,7 @@ class DailyFileStream(StreamJob):
         warehouse = self.warehouse
         with staged(daily_files.inspect_files(batch)) as inspected:
             skipped = inspected.where(~daily_files.is_loaded())
-            scored = score(clean(daily_files.raw_observations(inspected)), warehouse.rules)
+            scored = warehouse.scored(daily_files.raw_observations(inspected))
             run_together(
                 warehouse.spark,
                 lambda: warehouse.skipped_files.upsert(skipped, ["path"], order=[]),
@@ -69,7 +69,7 @@ class ForecastStream(StreamJob):
     def apply(self, batch: DataFrame) -> None:
         warehouse = self.warehouse
         places = locate_cities(self.landing.geocodes(), warehouse)
-        with staged(forecasts.assess(batch, places)) as assessed:
+        with staged(forecasts.assess(batch, places, warehouse.options.rollup)) as assessed:
             rejects = forecasts.rejected(assessed)
             raw = forecasts.raw_observations(assessed, places)
             run_together(
@@ -89,7 +89,7 @@ class StarStream(StreamJob):
     input_schema = schemas.OBSERVATIONS
 
     def apply(self, batch: DataFrame) -> None:
-        refresh_facts(self.warehouse, score(clean(batch), self.warehouse.rules), changes_win=False)
+        refresh_facts(self.warehouse, self.warehouse.scored(batch), changes_win=False)
 
     def result(self) -> DataFrame:
         return self.warehouse.star()

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from fairdays import schemas
 from fairdays.operators.dedup import merge_rows
 from fairdays.operators.forecasts import DEFAULT_ROLLUP, with_intervals
-from fairdays.operators.scoring import clean, named, score, with_period
-from fairdays.reports.travel import monthly_shares
-from fairdays.runtime import checkpoint
+from fairdays.operators.scoring import named, with_period
+from fairdays.reports.travel import indicators
 from fairdays.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, STRING, TIMESTAMP, layout
 from fairdays.sources.warehouse import Warehouse
 from fairdays.streaming.base import StreamJob
@@ -19,8 +18,9 @@ from fairdays.streaming.base import StreamJob
 class BestMonthsStream(StreamJob):
     """The share of good days per city and calendar month.
 
-    A ledger remembers each city and time's verdict. The calendar months that a batch touches are
-    counted again from it, which is how a correction takes back what it replaces.
+    A ledger remembers each city and time's verdict. The periods that a batch touches are counted
+    again from it, which is how a correction takes back what it replaces. The report adds up those
+    counts, one per city and year, and never reads the ledger's other periods.
     """
 
     name = "best_months"
@@ -29,26 +29,34 @@ class BestMonthsStream(StreamJob):
     LEDGER = layout(
         city=STRING, observed_at=TIMESTAMP, row_id=BIGINT, recommended=BOOLEAN, period=DATE
     )
+    COUNTS = layout(city=STRING, days=BIGINT, recommended_days=BIGINT, period=DATE)
     REPORT = layout(city=STRING, month=INT, days=BIGINT, recommended_days=BIGINT, share=DOUBLE)
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self.ledger = warehouse.dated_table(f"streams/{self.name}/ledger", self.LEDGER, "period")
+        self.counts = warehouse.dated_table(f"streams/{self.name}/counts", self.COUNTS, "period")
         self.report = warehouse.table("reports/live/best_months", self.REPORT)
 
     def apply(self, batch: DataFrame) -> None:
-        verdicts = with_period(score(named(clean(batch)), self.warehouse.rules))
+        verdicts = with_period(named(self.warehouse.scored(batch)))
         touched = self.ledger.upsert(verdicts, schemas.HISTORY_KEY, ["row_id"], batch_wins=False)
         months = {period.month for period in touched}
         if not months:
             return
-        all_years = [period for period in self.ledger.partitions() if period.month in months]
-        days = self.ledger.read_partitions(all_years).withColumn("month", F.month("period"))
-        self.report.update(
-            lambda stored: stored.where(~F.col("month").isin(months)).unionByName(
-                monthly_shares(days)
-            )
+        totals = ("days", "recommended_days")
+        days = self.ledger.read_partitions(touched)
+        counts = days.groupBy("city", "period").agg(*indicators(*totals))
+        self.counts.replace_partitions(counts, touched)
+
+        all_years = [period for period in self.counts.partitions() if period.month in months]
+        shares = (
+            self.counts.read_partitions(all_years)
+            .groupBy("city", F.month("period").alias("month"))
+            .agg(*(F.sum(name).alias(name) for name in totals))
+            .withColumn("share", F.expr("recommended_days / days"))
         )
+        self.report.update(lambda old: old.where(~F.col("month").isin(months)).unionByName(shares))
 
     def result(self) -> DataFrame:
         return self.report.read()
@@ -79,7 +87,7 @@ class CityStatusStream(StreamJob):
         self.board = warehouse.table("reports/live/city_status", self.BOARD)
 
     def apply(self, batch: DataFrame) -> None:
-        arrived = score(named(clean(batch)), self.warehouse.rules).select(*self.LATEST.names)
+        arrived = named(self.warehouse.scored(batch)).select(*self.LATEST.names)
         self.board.update(lambda board: self._merged(board, arrived))
 
     def result(self) -> DataFrame:
@@ -132,7 +140,7 @@ class FetchHealthStream(StreamJob):
             "coalesce(array_size(intervals), 0) AS entries",
             "CAST(fetched_at AS DATE) AS fetch_date",
         )
-        touched = self.ledger.upsert(checkpoint(responses), ["response_id"], order=[])
+        touched = self.ledger.upsert(responses, ["response_id"], order=[])
         entries = F.col("entries")
         hours = (
             self.ledger.read_partitions(touched)

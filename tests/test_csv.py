@@ -7,10 +7,10 @@ from pathlib import Path
 
 import pytest
 
-from fairdays import Landing, Warehouse, schemas
+from fairdays import Landing, Warehouse, filesystem, schemas
 from fairdays.operators.daily_files import audit_files, inspect_files
 from fairdays.plans import archive, exchange, history, runs, star
-from fairdays.sources import csv_files
+from fairdays.sources import csv_exports, csv_files
 from fairdays.sources.landing import read_archive
 from tests.awkward_landing import awkward_daily_files, awkward_shards
 from tests.builders import (
@@ -21,6 +21,7 @@ from tests.builders import (
     july,
     noon,
     observation,
+    observations,
     scored,
     write_files,
 )
@@ -146,8 +147,60 @@ def test_a_warehouse_kept_as_french_csv_can_be_taken_over(spark, warehouse, tmp_
 
     successor = Warehouse(spark, str(tmp_path / "successor"))
     exchange.import_history(successor, str(exported / "history"), french)
-    assert exchange.import_star(successor, str(exported), french) == july(2)
+    assert exchange.import_star(successor, str(exported), french) == exchange.StarImport(july(2), 1)
     history.upsert(successor, scored(spark, observation(3, "Brée", july(3))))
     star.load_star(successor)
     loaded = rows_of(successor.star().select("city_id", "city", "load_no"))
     assert sorted(loaded) == [(1, "Zenn", 1), (2, "Avel", 1), (3, "Brée", 2)]
+
+
+@pytest.mark.parametrize("state", ["", '{"schema_version": "1.1"}'])
+def test_a_star_without_a_saved_mark_is_loaded_in_full_without_repeats(
+    spark, warehouse, tmp_path, state
+):
+    early, late = observation(1, "Avel", july(1)), observation(2, "Avel", july(9))
+    star.load_star(warehouse, scored(spark, late))
+    exchange.export_star(warehouse, str(tmp_path / "csv"))
+    exchange.export_history(scored(spark, early, late), str(tmp_path / "history"))
+    filesystem.write_note(spark, str(tmp_path / "csv" / exchange.STATE_FILE), state)
+
+    successor = Warehouse(spark, str(tmp_path / "successor"))
+    taken = exchange.take_over(successor, str(tmp_path / "history"), str(tmp_path / "csv"))
+    assert taken == exchange.StarImport(None, 0)
+    assert star.load_star(successor).mark == july(9)
+    assert sorted(rows_of(successor.star().select("day", "date_id"))) == [(1, 2), (9, 1)]
+
+
+def test_one_large_file_is_read_by_header_in_several_tasks_and_in_order(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    lines = "".join(f'"a, ""b""",other,{number}\n' for number in range(1, 2001))
+    (tmp_path / "large.csv").write_text(f"name,unused,number\n{lines}")
+
+    schema = schemas.layout(number=schemas.BIGINT, name=schemas.STRING)
+    rows = csv_exports.read_csv(session, str(tmp_path / "large.csv"), schema)
+    assert rows.rdd.getNumPartitions() > 5
+    numbered = rows_of(csv_exports.with_line_positions(rows).drop("file_name"))
+    assert sorted(numbered) == [(n, n, 'a, "b"') for n in range(1, 2001)]
+
+
+def test_scored_runs_are_published_and_merged_by_date(spark, warehouse, tmp_path):
+    def temps(of):
+        return dict(rows_of(of.history.read().select("city", "avg_temp")))
+
+    delivered = [("Avel", 1, 10.0), ("Brée", 1, 11.0), ("Avel", 2, 12.0), ("Avel", 2, 13.0)]
+    rows = [
+        observation(n, city, july(1), run_date=july(run), avg_temp=temp)
+        for n, (city, run, temp) in enumerate(delivered)
+    ]
+    runs.score_observations(observations(spark, rows), warehouse)
+    folder, receiver = tmp_path / "runs", Warehouse(spark, str(tmp_path / "receiver"))
+    exchange.export_runs(warehouse, str(folder))
+    first_run = set(folder.glob("cleaned_weather_2025-07-01.csv/*.csv"))
+    exchange.export_runs(warehouse, str(folder), [july(2), july(3)])
+    assert len(list(folder.iterdir())) == 2 and first_run < set(folder.glob("*/*.csv"))
+
+    assert exchange.merge_run_files(receiver, str(folder), [july(2)]).rows == 2
+    assert temps(receiver) == {"Avel": 13.0, "Brée": 11.0}
+    exchange.merge_run_files(receiver, str(folder), [july(1)])
+    assert temps(receiver) == {"Avel": 10.0, "Brée": 11.0}

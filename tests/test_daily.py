@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+from functools import partial
+
 import pytest
+from pyspark.sql import functions as F
 
 from fairdays import Landing, cli, schemas
+from fairdays.functions.units import wind_in_kmh
 from fairdays.operators.star import CITY
-from fairdays.plans import daily, history, star
+from fairdays.plans import archive, daily, history, runs, star
 from fairdays.streaming.monitors import CityStatusStream
 from tests.builders import (
     DAILY_HEADER,
@@ -16,6 +21,7 @@ from tests.builders import (
     data_files,
     entry,
     forecast,
+    frame,
     geocode,
     july,
     observation,
@@ -73,22 +79,99 @@ def test_a_run_without_a_valid_response_fails_and_stores_no_weather(
     run, warehouse, landed, run_date
 ):
     assert run(f"daily-run --data {landed} --run-date {run_date}") == 1
-    records = data_files(warehouse.rejected_forecasts.path) | data_files(warehouse.places.path)
-    assert data_files(warehouse.root) == records
+    records = warehouse.rejected_forecasts, warehouse.places, warehouse.lookups_read
+    assert data_files(warehouse.root) == {f for table in records for f in data_files(table.path)}
 
 
-def test_a_rebuild_forgets_the_stored_tables_but_not_the_extracted_runs(spark, warehouse, landed):
+def test_a_rebuild_forgets_what_was_stored_and_keeps_forecasts_on_request(spark, warehouse, landed):
     landing = Landing(spark, landed)
     report = daily.catch_up(landing, warehouse)
     assert (report.succeeded, report.failed) == ([july(19), july(20)], [july(21)])
     history.upsert(warehouse, scored(spark, observation(1, "Abandoned", july(30))))
     star.load_star(warehouse)
 
-    daily.rebuild(landing, warehouse)
+    daily.rebuild(landing, warehouse, keep_forecasts=True)
     assert fact_temps(warehouse) == [(1, 25.0), (2, 12.0), (19, 19.0), (20, 20.0)]
     assert rows_of(warehouse.dimensions[CITY].read()) == [(1, "Avel")]
     assert star.read_state(warehouse) == star.LoadState(1, july(20))
 
+    daily.rebuild(landing, warehouse)
+    assert fact_temps(warehouse) == [(1, 25.0), (2, 12.0)]
+    assert star.read_state(warehouse) == star.LoadState(1, july(2))
+
+
+@pytest.mark.parametrize(
+    "steps",
+    [
+        "score clean-files extract merge",
+        "extract clean-files score merge",
+        "clean-files score catch-up",
+    ],
+)
+def test_feeds_that_share_a_run_date_keep_each_other_s_rows(run, warehouse, tmp_path, steps):
+    day = july(18)
+    lines = [DAILY_HEADER, daily_line("Avel", day, temp=1.0), daily_line("Zenn", day, temp=2.0)]
+    landed = write_landing(
+        tmp_path / "landing",
+        raw_files=[daily_file(day, "weather_all.csv", "\n".join(lines))],
+        observations=[observation(n, c, day, run_date=day) for n, c in enumerate(["Avel", "Brée"])],
+        geocode_responses=[geocode(1, "Avel", AVEL), geocode(2, "Orme", AVEL)],
+        forecast_responses=[forecast(1, AVEL, day, [entry(3)])],
+    )
+    for step in steps.split():
+        assert run(step if step == "merge" else f"{step} --data {landed}") == 0
+    temps = dict(rows_of(warehouse.history.read().select("city", "avg_temp")))
+    assert temps == {"Avel": 1.0, "Zenn": 2.0, "Orme": 3.0, "Brée": 25.0}
+
+
+def test_a_lookup_that_lands_out_of_order_is_still_read(spark, warehouse):
+    landed = [geocode(90_000, "Avel", AVEL), geocode(7, "Brée", AVEL)]
+    for count in (1, 2, 2):
+        before = data_files(warehouse.root)
+        lookups = frame(spark, schemas.GEOCODE_RESPONSES, landed[:count])
+        assert runs.locate_cities(lookups, warehouse).count() == count
+    assert data_files(warehouse.root) == before
+
+
+def test_recalibrating_converts_each_row_once_and_its_options_stay(spark, run, warehouse, landed):
+    weather = {"avg_temp": 29.0, "wind_speed": 10.0, "precipitation": 6.0}
+    archived = observation(2, "Avel", july(2), **weather)
+    delivered = observation(3, "Avel", july(3), run_date=july(3), **weather)
+    history.upsert(warehouse, scored(spark, archived, delivered))
+    star.load_star(warehouse)
+
+    options, states = "--max-intervals 8 --wind-factor 3.6 --warmest 28", []
+    for _ in range(2):
+        assert run(f"recalibrate --data {landed} --run-date 2025-07-19 {options}") == 0
+        states.append([set(rows_of(t.read())) for t in (warehouse.history, warehouse.facts)])
+    assert states[0] == states[1] and star.read_state(warehouse) == star.LoadState(2, july(19))
+
+    assert run(f"daily-run --data {landed} --run-date 2025-07-20") == 0
+    facts = warehouse.star().select("date_id", "wind_speed", "precipitation", "score")
+    expected = [(1, 10.0, 6.0, 40), (2, 36.0, 2.0, 50), (3, 10.8, 0.0, 70), (4, 10.8, 0.0, 100)]
+    assert sorted(rows_of(facts)) == expected
+    assert warehouse.history.read().where(wind_in_kmh() != F.col("wind_speed")).isEmpty()
+
+
+def test_a_backfill_spares_daily_rows_and_can_be_repeated(spark, run, warehouse, landed):
+    cold = partial(observation, city="Avel", avg_temp=5.0)
+    archived, delivered = cold(8, day=july(1)), cold(9, day=july(2), run_date=july(2))
+    history.upsert(warehouse, scored(spark, archived, delivered))
+    star.load_star(warehouse)
+    history.upsert(warehouse, scored(spark, cold(10, day=date(2024, 1, 9))))
+
+    files = data_files(warehouse.root)
+    with pytest.raises(schemas.MissingColumnsError):
+        archive.backfill(Landing(spark, landed).archive().drop("temp"), warehouse)
+    assert data_files(warehouse.root) == files
+
+    states = []
+    for _ in range(2):
+        download = f"{landed}/archive_days.parquet"
+        assert run(f"backfill-archive --input {download} --as-of 2025-08-01") == 0
+        states.append([set(rows_of(t.read())) for t in (warehouse.history, warehouse.facts)])
+    assert states[0] == states[1] and fact_temps(warehouse) == [(1, 25.0), (2, 5.0), (9, 5.0)]
+
 
 def test_the_steps_can_be_run_one_by_one(run, warehouse, landed, tmp_path):
     for line in (
@@ -102,6 +185,9 @@ def test_the_steps_can_be_run_one_by_one(run, warehouse, landed, tmp_path):
         f"export-star --output {tmp_path}/star --french",
         f"import-star --input {tmp_path}/star --french",
         "refresh-indicators",
+        "refresh-dashboard --years 2024 2025",
+        f"export-runs --output {tmp_path}/runs",
+        f"merge-files --input {tmp_path}/runs",
         "check",
     ):
         assert run(line) == 0

@@ -9,6 +9,7 @@ import pytest
 from fairdays.operators.star import CITY, CONDITIONS
 from fairdays.plans import history, inspection, reporting, star
 from fairdays.schemas import MissingColumnsError
+from fairdays.sources.warehouse import Feed
 from tests.builders import data_files, july, noon, observation, scored, table
 from tests.comparison import rows_of
 
@@ -25,7 +26,7 @@ def test_bootstrap_works_with_either_feed_missing(spark, warehouse):
 def test_the_first_merge_takes_all_runs_and_later_ones_only_their_own(spark, warehouse):
     def deliver(*days):
         rows = (observation(day, "Avel", july(day), run_date=july(day)) for day in days)
-        warehouse.scored_runs.append(scored(spark, *rows))
+        warehouse.scored_runs.of[Feed.OBSERVATIONS].append(scored(spark, *rows))
 
     deliver(1, 2)
     assert history.merge_runs(warehouse, [july(2)]).rows == 2
@@ -90,7 +91,7 @@ def test_incremental_loads_and_a_refresh(spark, warehouse):
     assert data_files(warehouse.root) == files
 
     late_city = observation(3, "Brée", july(2), conditions=None)
-    correction = observation(4, "Avel", july(2), avg_temp=9.0)
+    correction = observation(4, "Avel", july(2), avg_temp=9.0, conditions="Hail")
     late_day = observation(5, "Zenn", MAY)
     changes = scored(spark, late_city, correction, late_day)
     history.upsert(warehouse, changes)
@@ -104,6 +105,7 @@ def test_incremental_loads_and_a_refresh(spark, warehouse):
         assert star.refresh_facts(warehouse, changes) == [MAY, july(1)]
         assert facts() == {2: 1, 3: 3, 4: 3, 5: 3}
     assert lagging() == [(5, 0, 0), (6, 0, 0), (7, 0, 0)]
+    assert warehouse.dimensions[CONDITIONS].read().count() == 3
     assert june and june <= data_files(warehouse.root)
 
 
