@@ -122,6 +122,11 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_groups(read_table(spark, data_dir, "documents"))
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations as training text, with their loss spans."""
+    return chat.format_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and report what can be read back from the output."""
     return chat.read_back(chat.format_conversations(turns))

@@ -13,6 +13,7 @@ import pytest
 import tokenizers
 
 from fairdays.llm import queries
+from fairdays.llm.__main__ import main
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.llm.corpora import stored_rows
 from tests.test_executor_loss import lose_everything_on_the_executor
@@ -84,3 +85,9 @@ def test_secrets_are_listed_and_clean_documents_left_alone(spark, sample_dir, co
         assert row.n_hex == len(re.findall("[0-9a-f]{24,}", text))
         assert row.base_sha256 == sha256(",".join(s for s in spans if not s.startswith("tagged")))
         assert bool(row.spans) == bool(row.n_assign + row.n_access + row.n_hex)
+
+
+def test_the_command_line_saves_a_result(spark, sample_dir, tmp_path):
+    main(["formatted_chats", "--data", sample_dir, "--save-to", str(tmp_path / "chats")], spark)
+    saved = {row.conv_id for row in spark.read.parquet(str(tmp_path / "chats")).collect()}
+    assert saved == {row["conv_id"] for row in stored_rows(sample_dir, "conversations")}
