@@ -7,6 +7,8 @@ given, extra ones included. An empty table passes through every stage as an empt
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from fairdays.llm.exact_duplicates import drop_exact_duplicates
 from fairdays.llm.jaccard_join import JaccardJoin
 from fairdays.llm.language_id import fit_language_tagger, keep_languages
 from fairdays.llm.queries import production_tokenizer, read_table
-from fairdays.runtime import stage
+from fairdays.runtime import build_session, stage
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -84,3 +86,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             shelf.drop(*outdated)
             outdated = [docs]
         return stage(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder of documents and benchmark")
+    parser.add_argument("--save-to", required=True, help="a new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.save_to)
