@@ -143,9 +143,13 @@ class Reach:
             searches = met.where("NOT inside").select(*searches.columns)
         return cls(boxed, radius, reduce(DataFrame.unionByName, found))
 
-    def on_the_edge(self, targets: DataFrame) -> DataFrame:
-        """Pair each point with the ``targets`` in its reach that no ``inside`` box holds."""
-        pairs = self.boxed.open_boxes(self.boxes.where("NOT inside"), targets)
+    def on_the_edge(self, targets: DataFrame, boxes: DataFrame | None = None) -> DataFrame:
+        """Pair each point with the ``targets`` in its reach that no ``inside`` box holds.
+
+        ``boxes`` may narrow the search to some of this reach's rows.
+        """
+        searches = (self.boxes if boxes is None else boxes).where("NOT inside")
+        pairs = self.boxed.open_boxes(searches, targets)
         return pairs.where(F.col("gap") <= self.radius**2)
 
     def best(self, targets: DataFrame, value: str) -> DataFrame:

@@ -80,9 +80,11 @@ def touring_areas(
 ) -> DataFrame:
     """Join cities that are chained by short hops into areas, and rate each area's weather."""
     boxed = box_places(places, ["city"], fanout)
-    cell = _cell(chord_km(hop_km))
-    links = _links_between_cells(Reach.of(boxed, chord_km(hop_km)), cell)
-    cities = with_component(boxed.points.select("city", cell.alias("cell")), "cell", links, "city")
+    reach, cell = Reach.of(boxed, chord_km(hop_km)), _cell(chord_km(hop_km))
+    cities = boxed.points.select("slot", "city", *boxed.axes, cell.alias("component"))
+    cities = checkpoint(with_component(cities, "component", _links_by_boxes(reach, cell), "slot"))
+    cities = with_component(cities, "component", _links_on_the_edge(reach, cities), "slot")
+    cities = cities.select("city", "component")
     weather = history.groupBy("city").agg(*indicators("days", "recommended_days"))
     areas = (
         cities.join(weather, "city", "left")
@@ -93,7 +95,7 @@ def touring_areas(
             (F.sum("recommended_days") / F.sum("days")).alias("area_share"),
         )
     )
-    return lookup(cities, areas, ["component"], spread_by=["city"]).drop("cell", "component")
+    return lookup(cities, areas, ["component"], spread_by=["city"]).drop("component")
 
 
 def touring_route(
@@ -152,8 +154,8 @@ def _cell(diagonal_km: float) -> Column:
     return (x * per_axis + y) * per_axis + z
 
 
-def _links_between_cells(reach: Reach, cell: Column) -> DataFrame:
-    """Edges that connect two cells exactly when a chain of hops does.
+def _links_by_boxes(reach: Reach, cell: Column) -> DataFrame:
+    """Edges that connect cells through the boxes that lie wholly within a hop of a city.
 
     A city links all members of a box inside its reach, so such a box becomes a vertex too, with
     a negative number, and stands in for all those pairs.
@@ -163,8 +165,25 @@ def _links_between_cells(reach: Reach, cell: Column) -> DataFrame:
     used = inside.select("level", "box").distinct()
     members = lookup(boxed.in_boxes(points), used, ["level", "box"], ["slot"], at_most=boxed.size)
     to_box = [cell.alias("a"), F.expr(f"-(box * {len(boxed.levels)} + level) AS b")]
-    direct = reach.on_the_edge(points.withColumn("b", cell)).select(cell.alias("a"), "b")
-    return direct.unionByName(inside.select(to_box)).unionByName(members.select(to_box))
+    return inside.select(to_box).unionByName(members.select(to_box))
+
+
+def _links_on_the_edge(reach: Reach, cities: DataFrame) -> DataFrame:
+    """The hops between different components of ``cities``.
+
+    A box on the edge of a city's reach is opened only if it holds another component than the
+    city's own. Where cities are dense, whole boxes have linked nearly all of them already.
+    """
+    boxed = reach.boxed
+    held = cities.groupBy(boxed.box_of(1).alias("box")).agg(
+        F.min("component").alias("lowest"), F.max("component").alias("highest")
+    )
+    searches = reach.boxes.join(cities.select("slot", "component"), "slot")
+    undecided = lookup(searches, held, ["box"], ["slot"], at_most=boxed.size).where(
+        "component != lowest OR component != highest"
+    )
+    targets = cities.selectExpr("slot", *boxed.axes, "component AS b")
+    return reach.on_the_edge(targets, undecided).selectExpr("component AS a", "b")
 
 
 def _promising_boxes(boxed: BoxedPoints, sites: DataFrame, reach_squared: float) -> DataFrame:
