@@ -18,7 +18,7 @@ from fairdays.functions.numbers import ordered_sum, round_to_int, round_to_tenth
 from fairdays.functions.times import at_noon, from_unix_seconds
 from fairdays.operators.dedup import keep_last
 from fairdays.operators.geocodes import PLACE
-from fairdays.operators.joins import lookup
+from fairdays.operators.joins import lookup, salted_join
 from fairdays.operators.payloads import parse_payload
 from fairdays.schemas import DOUBLE, STRING, layout
 
@@ -127,7 +127,7 @@ def raw_observations(assessed: DataFrame, places: DataFrame) -> DataFrame:
     """Per city and run date, the weather of the last valid response for any of its places."""
     valid = assessed.where("reason IS NULL")
     per_place = keep_last(valid, [*PLACE, "run_date"], ["response_id"])
-    served = per_place.join(places, list(PLACE))
+    served = salted_join(places, per_place, PLACE, spread_by=["city"])
     return keep_last(served, ["city", "run_date"], ["response_id"]).select(
         "city",
         F.col("fetched_at").alias("extracted_at"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Container, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fairdays import schemas
-from fairdays.operators.joins import join_on
+from fairdays.operators.joins import join_on, salted_join
 from fairdays.operators.ordering import number_rows
 from fairdays.operators.scoring import calendar_columns
 
@@ -53,23 +53,34 @@ CONDITIONS = Dimension(
 DIMENSIONS = (CITY, DATE, CONDITIONS)
 
 
-def with_ids(history: DataFrame, members: Mapping[Dimension, DataFrame]) -> DataFrame:
+def with_ids(
+    history: DataFrame, members: Mapping[Dimension, DataFrame], salted: Container[Dimension] = ()
+) -> DataFrame:
     """Add each dimension's id to history rows. The dimensions must have been extended first.
 
     Cities and labels grow with the data, so ``Warehouse.members`` checks their size before it lets
-    them be broadcast. A larger dimension is shuffled, and Spark splits the skewed partitions.
+    them be broadcast. A larger dimension is shuffled, and ``salted`` if a member may be hot.
     """
     for dimension, stored in members.items():
-        ids = stored.select(dimension.id, F.col(dimension.member).alias(dimension.natural_key))
-        history = join_on(history, ids, [dimension.natural_key], "left")
+        key = [dimension.natural_key]
+        ids = stored.select(dimension.id, F.col(dimension.member).alias(*key))
+        if dimension in salted:
+            history = salted_join(history, ids, key, schemas.HISTORY_KEY, "left")
+        else:
+            history = join_on(history, ids, key, "left")
     return history
 
 
-def with_members(facts: DataFrame, members: Mapping[Dimension, DataFrame]) -> DataFrame:
+def with_members(
+    facts: DataFrame, members: Mapping[Dimension, DataFrame], salted: Container[Dimension] = ()
+) -> DataFrame:
     """Join facts back to their dimensions, naming the members as the history does."""
     for dimension, stored in members.items():
         named = stored.withColumnRenamed(dimension.member, dimension.natural_key)
-        facts = facts.join(named, dimension.id)
+        if dimension in salted:
+            facts = salted_join(facts, named, [dimension.id], schemas.FACT_KEY)
+        else:
+            facts = facts.join(named, dimension.id)
     return facts
 
 

@@ -199,7 +199,8 @@ def _staged_for_facts(rows: DataFrame) -> AbstractContextManager[DataFrame]:
 
 
 def _as_facts(warehouse: Warehouse, rows: DataFrame, load_no: int | None) -> DataFrame:
-    return with_ids(rows, warehouse.members()).withColumn("load_no", F.lit(load_no))
+    facts = with_ids(rows, warehouse.members(), warehouse.salted_dimensions())
+    return facts.withColumn("load_no", F.lit(load_no))
 
 
 def _lacking_facts(

@@ -10,7 +10,7 @@ from fairdays.functions.units import KMH_PER_MS, is_daily, rain_per_day, wind_in
 from fairdays.operators.dedup import keep_last
 from fairdays.operators.forecasts import each_response_once, interval_rows, with_intervals
 from fairdays.operators.geocodes import PLACE
-from fairdays.operators.joins import lookup
+from fairdays.operators.joins import lookup, salted_join
 from fairdays.operators.scoring import clean, named, without_nan
 from fairdays.operators.statistics import most_frequent
 from fairdays.runtime import checkpoint
@@ -103,7 +103,8 @@ def forecast_calendar_days(responses: DataFrame, places: DataFrame) -> DataFrame
     intervals = interval_rows(with_intervals(responses))
     usable = intervals.dropna(subset=["forecast_at", "temp", "wind_speed"])
     per_place = keep_last(usable, [*PLACE, "dt"], freshness)
-    per_city = keep_last(per_place.join(places, list(PLACE)), ["city", "dt"], freshness)
+    served = salted_join(places, per_place, PLACE, spread_by=["city"])
+    per_city = keep_last(served, ["city", "dt"], freshness)
     return per_city.groupBy("city", F.col("forecast_at").cast("date").alias("forecast_date")).agg(
         F.count("*").cast("int").alias("intervals"),
         F.avg("temp").alias("avg_temp"),
@@ -145,7 +146,7 @@ def forecast_error_by_lead(
         .agg(F.count("*").alias("n"), F.sum(error).alias("net"), F.sum(F.abs(error)).alias("gross"))
     )
     return (
-        measured.join(errors, measurement)
+        salted_join(measured, errors, measurement, spread_by=["city"])
         .groupBy("city", "lead_days")
         .agg(
             F.sum("n").alias("predictions"),

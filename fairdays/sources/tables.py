@@ -53,11 +53,14 @@ class Table:
         """All stored rows."""
         return self._scan([self.path] if self.exists() else [])
 
-    def read_for_join(self) -> DataFrame:
-        """All stored rows, marked for broadcasting only while the table's files are small."""
+    def is_small(self) -> bool:
+        """Whether the table's files are small enough for it to be broadcast."""
         stored = filesystem.size_in_bytes(self.spark, self.path) if self.exists() else 0
-        is_small = stored * _UNPACKING_FACTOR <= limit_of(self.spark, BROADCAST_BYTES)
-        return self.read().hint("broadcast") if is_small else self.read()
+        return stored * _UNPACKING_FACTOR <= limit_of(self.spark, BROADCAST_BYTES)
+
+    def read_for_join(self) -> DataFrame:
+        """All stored rows, marked for broadcasting only while the table is small."""
+        return self.read().hint("broadcast") if self.is_small() else self.read()
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows. If computing the new ones fails, the stored ones stay."""

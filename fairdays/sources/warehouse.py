@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from fairdays import filesystem, schemas
 from fairdays.operators.scoring import clean, score
-from fairdays.operators.star import DIMENSIONS, Dimension, with_members
+from fairdays.operators.star import CONDITIONS, DIMENSIONS, Dimension, with_members
 from fairdays.options import DailyOptions
 from fairdays.runtime import scratch_path
 from fairdays.sources.tables import DatedTable, Table
@@ -127,6 +127,10 @@ class Warehouse:
         """The stored members of some dimensions, or of all three, ready to be joined."""
         return {dim: self.dimensions[dim].read_for_join() for dim in dimensions or DIMENSIONS}
 
+    def salted_dimensions(self) -> list[Dimension]:
+        """The labels, once they are too many to broadcast. No city or date holds many facts."""
+        return [] if self.dimensions[CONDITIONS].is_small() else [CONDITIONS]
+
     def star(self, *dimensions: Dimension) -> DataFrame:
         """The facts joined to some dimensions, or to all three."""
-        return with_members(self.facts.read(), self.members(*dimensions))
+        return with_members(self.facts.read(), self.members(*dimensions), self.salted_dimensions())
