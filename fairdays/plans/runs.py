@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairdays.operators import daily_files, forecasts
-from fairdays.operators.dedup import keep_last, merge_rows
+from fairdays.operators.dedup import keep_last
 from fairdays.operators.geocodes import PLACE, found_places
 from fairdays.operators.validation import violating_rows
 from fairdays.runtime import checkpoint, run_together, staged
@@ -62,8 +62,10 @@ def locate_cities(lookups: DataFrame, warehouse: Warehouse) -> DataFrame:
         landed = checkpoint(landed)
         since = landed.subtract(ledger.read()).agg(F.min("first_id")).first()[0]
         if since is not None:
-            new = found_places(lookups.where(F.col("response_id") >= since))
-            table.update(lambda old: merge_rows(old, new, key, ["response_id"], batch_wins=False))
+            recent = found_places(lookups.where(F.col("response_id") >= since))
+            new = keep_last(recent, key, ["response_id"]).join(table.read(), key, "left_anti")
+            if not (new := checkpoint(new)).isEmpty():
+                table.append(new)
             ledger.overwrite(landed)
     return table.read().select(*key)
 

@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from fairdays import schemas
+from fairdays import DailyOptions, schemas
 from fairdays.operators.forecasts import RollupOptions
 from fairdays.plans import runs
 from fairdays.runtime import shared_folder
@@ -20,7 +20,8 @@ AVEL, BREE = (45.0, 3.0), (46.0, 4.0)
 def extract(spark, warehouse):
     lookups = [geocode(1, "Avel", AVEL), geocode(2, "Brée", BREE)]
 
-    def run(*responses, **settings):
+    def run(*responses, options=RollupOptions(), **settings):
+        warehouse.options = DailyOptions(options)
         return runs.extract_forecasts(
             frame(spark, schemas.GEOCODE_RESPONSES, lookups),
             frame(spark, schemas.FORECAST_RESPONSES, responses),
@@ -88,6 +89,8 @@ def test_places_accumulate_as_lookups_land(spark, warehouse):
     assert locate(geocode(1, "Avel", None)) == []
     assert locate(first) == [("Avel", *AVEL)]
     assert locate(moved, geocode(4, "Avel", AVEL)) == [("Avel", *AVEL), ("Avel", *BREE)]
+    files = data_files(warehouse.places.path)
+    assert len(locate(first, moved)) == 2 and data_files(warehouse.places.path) == files
     files = data_files(warehouse.root)
     assert len(locate(first, moved)) == 2 and data_files(warehouse.root) == files
 
