@@ -15,8 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from fairdays.runtime import shuffle_partitions
 from fairdays.sources.warehouse import Warehouse
 
+_FILE_BYTES_PER_TASK = 32 << 20
+
 
 class StreamJob(ABC):
     """Keeps some tables of a warehouse current from a stream of rows of ``input_schema``."""
@@ -36,11 +39,16 @@ class StreamJob(ABC):
         """What the job has stored so far."""
 
     def watch(self, folder: str, files_per_batch: int | None = None) -> DataFrame:
-        """The stream of Parquet files that appear in ``folder``."""
-        reader = self.warehouse.spark.readStream.schema(self.input_schema)
+        """The stream of Parquet files that appear in ``folder``.
+
+        By default a batch has about as much as the session's shuffle tasks can take at once.
+        """
+        spark = self.warehouse.spark
+        reader = spark.readStream.schema(self.input_schema)
         if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(folder)
+            return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+        batch_bytes = shuffle_partitions(spark) * _FILE_BYTES_PER_TASK
+        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Go on from where the job last stopped.
