@@ -5,8 +5,9 @@
 2. The costs of treating each size as small or as large set the boundary of ``size_aware``.
 3. Spark builds the inverted lists. No list is expanded into pairs: they are gathered into
    ``neighbourhoods``, and the join proper runs on the sets of each within a task.
-4. A neighbourhood too large for a task is cut into *tiles*. A first pass over a few tiles unites
-   most of it, and a second compares only what lies outside its largest group with the rest.
+4. A neighbourhood too large for a task is cut into *tiles*. A first pass, in which each set meets
+   the most typical one and two tiles of others, unites most of it. A second compares only what
+   lies outside its largest group with the rest.
 
 Two documents link if their sets' intersection is at least ``threshold`` of their union. Null and
 wordless texts link with nothing. Ids are whole numbers; they may be null or repeat, and every row
@@ -38,6 +39,7 @@ from fairdays.runtime import checkpoint, stage
 _ROW = ["id", "variant"]
 _DIGEST = ["digest_a", "digest_b"]
 _TILE = ["leader", "low", "high"]
+_IDENTITY = ["vertex", "component"]
 
 # What a set adds to a tile besides its elements, which also bounds the number of sets in one.
 _SET_WEIGHT = 200
@@ -121,7 +123,11 @@ class JaccardJoin:
 
 
 class _Search:
-    """The stored steps of one join. Each distinct set that may link is a numbered ``vertex``."""
+    """The stored steps of one join.
+
+    Each distinct set that may link is a ``vertex``. Those with the commonest prefixes have the
+    lowest numbers, so that the original of many edited copies leads their neighbourhood.
+    """
 
     def __init__(self, settings: JaccardJoin, documents: DataFrame, shelf: Shelf) -> None:
         require_integer(documents, settings.id_column)
@@ -131,6 +137,7 @@ class _Search:
         rows = documents.select(*settings.row_key(), settings.text).toDF(*_ROW, "text")
         self._profiles = profile_sets(rows, settings.width, threshold, settings.block_bytes, shelf)
         self.sets = shelf.store(self._distinct_sets(settings, documents, threshold))
+        self._elements = self.sets.select("vertex", "size", "shared")
         classes = self._size_classes()
         self._count = sum(row[0] for row in classes)
         cheapest = cheapest_boundary(row[1:] for row in classes)
@@ -157,7 +164,8 @@ class _Search:
         members = self._members.withColumn("component", F.col("vertex"))
         layout = members.groupBy("leader").agg(self._tiles_for(F.sum("weight")).alias("loose"))
         layout = layout.withColumns({"core": F.lit(-1), "settled": F.lit(0)})
-        return self._links(_tiles_beyond_core(members, layout), merge=False).distinct()
+        tiles = self._filled(_tiles_beyond_core(members, layout))
+        return self._links(tiles, merge=False).distinct()
 
     def _add_first(
         self, rows: DataFrame, firsts: DataFrame, keys: list[str], spread_by: str
@@ -176,7 +184,7 @@ class _Search:
         texts = texts.select(*key, settings.text).toDF(*_ROW, "text")
         arrange = _Arranger(settings.width, SizeAwareJoin(threshold), self._tile // _SET_WEIGHT)
         arranged = per_block(arrange, _Arranger.RESULT, "text", F.col("levels")).alias("set")
-        vertex = F.monotonically_increasing_id().alias("vertex")
+        vertex = (F.shiftleft("set.rarity", 54) + F.monotonically_increasing_id()).alias("vertex")
         sets = texts.join(chosen, _ROW).select(*_ROW, *_DIGEST, arranged)
         return sets.select(vertex, *_ROW, *_DIGEST, "set.*")
 
@@ -196,7 +204,13 @@ class _Search:
         divided = checkpoint(sizes.where("tiles > 1"))
         divisions = divided.count()
         members = lookup(self._members, divided, ["leader"], ["vertex"], "left", divisions)
-        links = self._links(_overlapping_tiles(members.fillna(1, "tiles")), merge=True)
+        dealt = _overlapping_tiles(members.fillna(1, "tiles"))
+        tiles = self._filled(dealt.where("tiles = 1 OR vertex != leader"))
+        if divisions:
+            led = dealt.where("tiles > 1").withColumns(dict.fromkeys(_IDENTITY, F.col("leader")))
+            leaders = salted_join(led.distinct(), self._elements, ["vertex"], _TILE)
+            tiles = tiles.unionByName(leaders)
+        links = self._links(tiles, merge=True)
         vertices = self.sets.select("vertex", *_ROW, *_DIGEST)
         labelled = with_component(vertices, "vertex", links, "id")
         if not divisions:
@@ -210,8 +224,11 @@ class _Search:
             self._tiles_for(F.max("weight")).alias("settled"),
             self._tiles_for(F.sum("weight") - F.max("weight")).alias("loose"),
         )
-        links = self._links(_tiles_beyond_core(crowded, layout.where("loose > 0")), merge=True)
-        return with_component(labelled, "component", links, "vertex")
+        tiles = self._filled(_tiles_beyond_core(crowded, layout.where("loose > 0")))
+        return with_component(labelled, "component", self._links(tiles, merge=True), "vertex")
+
+    def _filled(self, tiles: DataFrame) -> DataFrame:
+        return tiles.join(self._elements, "vertex")
 
     def _links(self, tiles: DataFrame, merge: bool) -> DataFrame:
         """Run the join in each tile. A link names the components ``a`` and ``b`` of its ends."""
@@ -227,8 +244,7 @@ class _Search:
                     either = sets.sizes[one] + sets.sizes[other] - common
                     yield pa.record_batch([*ends, common, either], names=names)
 
-        filled = tiles.join(self.sets.select("vertex", "size", "shared"), "vertex")
-        dealt = filled.repartition(*_TILE).sortWithinPartitions(*_TILE, "vertex")
+        dealt = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "vertex")
         return dealt.mapInArrow(run, ", ".join(f"{name} long" for name in names))
 
     def _tiles_for(self, weight: Column) -> Column:
@@ -240,6 +256,7 @@ def _overlapping_tiles(members: DataFrame) -> DataFrame:
     dealt = members.selectExpr("*", "explode(sequence(1L, least(tiles, 2))) AS low")
     return dealt.selectExpr(
         "leader",
+        "tiles",
         "low",
         "pmod(xxhash64(low, vertex), tiles) AS high",
         "vertex",
@@ -276,7 +293,7 @@ def _tiles_beyond_core(members: DataFrame, layout: DataFrame) -> DataFrame:
 class _Arranger:
     """Puts each text's shared shingles in the join's order, and sizes up its prefix's lists."""
 
-    RESULT = "size long, shared binary, prefix long, scanned long"
+    RESULT = "size long, shared binary, prefix long, scanned long, rarity long"
 
     width: int
     join: SizeAwareJoin
@@ -290,10 +307,15 @@ class _Arranger:
         shared = shared[sort_order(owners << 8 | levels[shared])]
         counts = np.bincount(owners, minlength=len(sizes))
         offsets, prefixes = offsets_of(counts), self.join.prefix_lengths(sizes, counts)
-        list_lengths = 2.0 ** levels[shared[ranges(offsets[:-1], prefixes)]]
-        scanned = sum_by(owners_of(prefixes), list_lengths.clip(max=self.longest_list), len(sizes))
-        elements = binaries(hashes[shared], 8 * offsets)
-        return structs(size=sizes, shared=elements, prefix=prefixes, scanned=scanned)
+        prefix_levels, owners = levels[shared[ranges(offsets[:-1], prefixes)]], owners_of(prefixes)
+        mean_levels = sum_by(owners, prefix_levels, len(sizes)) / (prefixes + sizes - counts)
+        return structs(
+            size=sizes,
+            shared=binaries(hashes[shared], 8 * offsets),
+            prefix=prefixes,
+            scanned=sum_by(owners, (2.0**prefix_levels).clip(max=self.longest_list), len(sizes)),
+            rarity=(255 - 6 * mean_levels).clip(0).astype(np.int64),
+        )
 
 
 def _row(prefix: str = "") -> Column:

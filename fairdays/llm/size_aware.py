@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 from itertools import accumulate
 
 import numpy as np
@@ -31,6 +32,8 @@ SEEKS, SHORT = 1, 2
 # Shuffling one posting takes about as long as scanning this many list entries within a task.
 POSTING_COST = 1000
 
+_WORTH_BOUNDING = 32
+
 
 @dataclass(frozen=True)
 class Sets:
@@ -98,6 +101,8 @@ class SizeAwareJoin:
             others, step = np.flatnonzero(possible), 1
             while len(others := others[groups[others] != groups[one]]):
                 tried, others, step = others[:step], others[step:], 8 * step
+                if len(tried) >= _WORTH_BOUNDING:
+                    tried = tried[counter.upper_bounds(one, tried) >= needed[tried]]
                 overlaps = counter.overlaps(one, tried)
                 linked = overlaps >= needed[tried]
                 for other, overlap in zip(tried[linked], overlaps[linked], strict=True):
@@ -149,6 +154,20 @@ class _OverlapCounter:
         self._codes, self._offsets = encoded.indices.to_numpy(), sets.offsets
         self._marked = np.zeros(len(encoded.dictionary), np.int32)
 
+    def upper_bounds(self, one: int, others: np.ndarray) -> np.ndarray:
+        """Sets differ in at least as many elements as their parity bitmaps do in bits."""
+        differing = np.bitwise_count(self._bitmaps[others] ^ self._bitmaps[one]).sum(axis=1)
+        lengths = np.diff(self._offsets)
+        return (lengths[one] + lengths[others] - differing.astype(np.int64)) // 2
+
+    @cached_property
+    def _bitmaps(self) -> np.ndarray:
+        lengths = np.diff(self._offsets)
+        bits = 64 * (int(lengths.mean()) // 32 + 1)
+        places = owners_of(lengths) * bits + self._codes % bits
+        counts = np.bincount(places, minlength=len(lengths) * bits)
+        return np.packbits(counts & 1).view(np.uint64).reshape(len(lengths), -1)
+
     def overlaps(self, one: int, others: np.ndarray) -> np.ndarray:
         own = self._codes[self._offsets[one] : self._offsets[one + 1]]
         starts = self._offsets[others]

@@ -95,6 +95,23 @@ def test_one_row_of_each_group_stays_and_the_threshold_is_inclusive(spread_spark
     assert_same_rows((row[:2] for row in rows_of(left)), {near[0], near[2], crowd[0], *odd_rows()})
 
 
+def test_copies_that_link_only_to_their_original_are_united_and_near_misses_are_not(spark):
+    chance, original = random.Random(3), prose(300, 1).split()
+
+    def edited(number, edits):
+        words = list(original)
+        for place in chance.sample(range(300), edits):
+            words[place] = f"own{number}"
+        return number, " ".join(words)
+
+    rows = [*(edited(n, 4 + n % 3) for n in range(400)), edited(400, 0)]
+    join = JaccardJoin(3, 0.9, tile_shingles=60_000)
+    _, _, groups = compared(rows, join)
+    assert 200 < len(groups[400]) < 400
+    found = join.components(documents(spark, rows)).select("doc_id", "component_id")
+    assert_same_rows(rows_of(found), enumerate(map(min, groups)))
+
+
 def test_the_boundary_is_where_the_total_cost_is_least():
     assert cheapest_boundary([(40, 9, 2), (5, 1, 3), (10, 4, 3), (20, 1, 6)]) == 21
     assert cheapest_boundary([(5, 4, 3)]) == cheapest_boundary([]) == 0
