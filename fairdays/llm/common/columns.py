@@ -8,13 +8,16 @@ from itertools import count, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from fairdays.llm.common.arrays import offsets_of, run_heads
 
-BLOCK_BYTES = 3 << 20
+BLOCK_BYTES = 3_500_000
+
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 10_000_000
 
 # What a row adds to a block besides its text, so that blocks of empty texts are bounded too.
 _ROW_BYTES = 16
@@ -31,6 +34,15 @@ def total_bytes(rows: DataFrame, text: Column | str) -> int:
     return rows.agg(F.sum(F.zeroifnull(F.octet_length(text)) + _ROW_BYTES)).first()[0] or 1
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a few blocks at a time, unless the session sets its own limit.
+
+    Both sides hold several copies of a batch, which by default may be 64 MB.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
+
+
 def blocks(batch: pa.RecordBatch, block_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch into even blocks by the size of its first column. No text is ever divided."""
     offsets = offsets_of(pc.binary_length(batch.column(0)).to_numpy() + _ROW_BYTES)
@@ -54,6 +66,7 @@ def per_block(
             for block in blocks(pa.RecordBatch.from_struct_array(batch), block_bytes):
                 yield function(*block.columns)
 
+    limit_batches(SparkSession.active())
     inputs = [column.alias(f"_{n}") for n, column in enumerate([whole_text(text), *others])]
     # The mark keeps Spark from evaluating the function once more for a filter on its result.
     return F.arrow_udf(compute, result_type).asNondeterministic()(F.struct(*inputs))

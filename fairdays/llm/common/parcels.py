@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairdays.llm.common.arrays import offsets_of, run_heads
-from fairdays.llm.common.columns import blocks, groups_of
+from fairdays.llm.common.columns import blocks, groups_of, limit_batches
 from fairdays.llm.common.words import binaries, bytes_of
 from fairdays.runtime import staged
 
@@ -111,6 +111,7 @@ def from_blocks(rows: DataFrame, handler: Handler, block_bytes: int) -> DataFram
             for block in blocks(batch, block_bytes):
                 yield from handler(block["_address"][0].as_py(), block)
 
+    limit_batches(rows.sparkSession)
     return rows.withColumn("_address", F.monotonically_increasing_id()).mapInArrow(run, _PARCELS)
 
 

@@ -35,6 +35,7 @@ from fairdays.llm.common.columns import (
     BLOCK_BYTES,
     blocks,
     groups_of,
+    limit_batches,
     per_block,
     row_hash,
     spare_name,
@@ -115,6 +116,7 @@ def _screened(
     ``suspect`` is the lower-cased text, or null if the exchange has shown it to be unique.
     """
     spark, count = rows.sparkSession, max(rows.count(), 1)
+    limit_batches(spark)
     owners = -(-count // rows_per_owner)
     with filesystem.staging_folder(spark, f"{shared_folder(spark)}/bitmaps") as folder:
         span = -(-(count << spare_bits) // owners)
