@@ -52,9 +52,19 @@ def split_in_order(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str = "position", first: int = 1
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    name: str = "position",
+    first: int = 1,
+    at_most: int | None = None,
 ) -> DataFrame:
-    """Number all rows consecutively by ``order``. Only one count per slice is collected."""
+    """Number all rows consecutively by ``order``. Only one count per slice is collected.
+
+    If the caller knows that there are ``at_most`` as many rows as one task takes, none is sliced.
+    """
+    if at_most is not None and at_most <= limit_of(rows.sparkSession, HOT_GROUP_ROWS):
+        in_one_task = rows.repartition(1).sortWithinPartitions(*order)
+        return in_one_task.withColumn(name, F.monotonically_increasing_id() + first)
     index = F.monotonically_increasing_id().bitwiseAND(_INDEX_MASK)
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     sliced = checkpoint(in_order.withColumns({SLICE: F.spark_partition_id(), name: index}))

@@ -34,9 +34,9 @@ class Dimension:
         """The id after which new members are numbered."""
         return stored.agg(F.max(self.id)).first()[0] or 0
 
-    def numbered(self, unseen: DataFrame, after: int) -> DataFrame:
+    def numbered(self, unseen: DataFrame, after: int, at_most: int) -> DataFrame:
         """Give new members consecutive ids in ascending order, so that a rerun gives the same."""
-        return number_rows(unseen.select(self.member), [self.member], self.id, first=after + 1)
+        return number_rows(unseen.select(self.member), [self.member], self.id, after + 1, at_most)
 
     def with_attributes(self, members: DataFrame) -> DataFrame:
         """Add the columns that follow from a member; only dates have any."""

@@ -154,9 +154,9 @@ def extend_dimension(warehouse: Warehouse, dimension: Dimension, rows: DataFrame
     stored, is_new = table.read(), not table.exists()
     unseen = dimension.unseen(stored, rows)
     unseen = unseen if is_new else checkpoint(unseen)
-    if not unseen.isEmpty():
-        numbered = dimension.numbered(unseen, after=0 if is_new else dimension.greatest_id(stored))
-        table.append(dimension.with_attributes(numbered))
+    if count := unseen.count():
+        after = 0 if is_new else dimension.greatest_id(stored)
+        table.append(dimension.with_attributes(dimension.numbered(unseen, after, count)))
 
 
 def extend_dimensions(warehouse: Warehouse, rows: DataFrame) -> bool:
