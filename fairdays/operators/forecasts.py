@@ -98,19 +98,25 @@ def interval_rows(parsed: DataFrame) -> DataFrame:
 
 
 def assess(
-    responses: DataFrame, places: DataFrame, options: RollupOptions = DEFAULT_ROLLUP
+    responses: DataFrame,
+    places: DataFrame,
+    options: RollupOptions = DEFAULT_ROLLUP,
+    few_places: bool = False,
 ) -> DataFrame:
     """Give each response either a ``reason`` to reject it or its rolled-up ``weather``.
 
-    Only rejected responses keep their payload.
+    Only rejected responses keep their payload. With ``few_places``, the caller has checked that
+    the places can be broadcast. Otherwise the unknown ones are found first, from the responses'
+    coordinates alone, so that payloads need not be shuffled.
     """
-    unknown = (
-        responses.select(*PLACE)
-        .distinct()
-        .join(places.select(*PLACE).distinct(), list(PLACE), "left_anti")
-        .withColumn("unknown_place", F.lit(True))
-    )
-    located = lookup(responses, unknown, PLACE, spread_by=["response_id"], how="left")
+    known, place = places.select(*PLACE).distinct(), list(PLACE)
+    if few_places:
+        marked = F.broadcast(known.withColumn("unknown_place", F.lit(False)))
+        located = responses.join(marked, place, "left").fillna(True, "unknown_place")
+    else:
+        unknown = responses.select(*PLACE).distinct().join(known, place, "left_anti")
+        marked = unknown.withColumn("unknown_place", F.lit(True))
+        located = lookup(responses, marked, PLACE, spread_by=["response_id"], how="left")
     judged = with_intervals(located, options).withColumn("reason", _reason())
     valid = F.col("reason").isNull()
     return judged.withColumn("payload", F.when(~valid, F.col("payload"))).select(
@@ -123,11 +129,14 @@ def rejected(assessed: DataFrame) -> DataFrame:
     return assessed.where("reason IS NOT NULL").drop("weather").distinct()
 
 
-def raw_observations(assessed: DataFrame, places: DataFrame) -> DataFrame:
+def raw_observations(assessed: DataFrame, places: DataFrame, few_places: bool = False) -> DataFrame:
     """Per city and run date, the weather of the last valid response for any of its places."""
     valid = assessed.where("reason IS NULL")
     per_place = keep_last(valid, [*PLACE, "run_date"], ["response_id"])
-    served = salted_join(places, per_place, PLACE, spread_by=["city"])
+    if few_places:
+        served = per_place.join(F.broadcast(places), list(PLACE))
+    else:
+        served = salted_join(places, per_place, PLACE, spread_by=["city"])
     return keep_last(served, ["city", "run_date"], ["response_id"]).select(
         "city",
         F.col("fetched_at").alias("extracted_at"),

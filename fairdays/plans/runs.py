@@ -78,10 +78,11 @@ def extract_forecasts(
     A rerun replaces only the cities and run dates that it produces. A date that is ``expected``
     fails if nothing landed for it.
     """
-    places = locate_cities(lookups, warehouse)
-    with staged(forecasts.assess(responses, places, warehouse.options.rollup)) as assessed:
+    places, few = locate_cities(lookups, warehouse), warehouse.places.is_small()
+    with staged(forecasts.assess(responses, places, warehouse.options.rollup, few)) as assessed:
         report = _tally(assessed, F.col("reason").isNull(), expected, "forecast response")
-        rejects, raw = forecasts.rejected(assessed), forecasts.raw_observations(assessed, places)
+        rejects = forecasts.rejected(assessed)
+        raw = forecasts.raw_observations(assessed, places, few)
         run_together(
             warehouse.spark,
             lambda: warehouse.rejected_forecasts.replace_partitions(rejects, report.run_dates),

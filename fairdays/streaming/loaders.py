@@ -68,10 +68,10 @@ class ForecastStream(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         warehouse = self.warehouse
-        places = locate_cities(self.landing.geocodes(), warehouse)
-        with staged(forecasts.assess(batch, places, warehouse.options.rollup)) as assessed:
+        places, few = locate_cities(self.landing.geocodes(), warehouse), warehouse.places.is_small()
+        with staged(forecasts.assess(batch, places, warehouse.options.rollup, few)) as assessed:
             rejects = forecasts.rejected(assessed)
-            raw = forecasts.raw_observations(assessed, places)
+            raw = forecasts.raw_observations(assessed, places, few)
             run_together(
                 warehouse.spark,
                 lambda: warehouse.rejected_forecasts.upsert(rejects, ["response_id"], order=[]),
