@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fairdays.operators.forecasts import FORECAST_SOURCE
 from fairdays.operators.joins import join_on
-from fairdays.operators.scoring import clean, history_of, score, with_period
+from fairdays.operators.scoring import history_of, with_period
 from fairdays.operators.star import CITY, DATE
 from fairdays.options import DailyOptions
 from fairdays.plans import archive, daily, exchange, history, inspection, reporting, runs, star
@@ -41,9 +41,11 @@ def upsert_history(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, warehouse = landed_observations(spark, data_dir), Warehouse.scratch(spark)
     latest = raw.agg(F.max("run_date")).first()[0]
     in_batch = F.isnotnull("run_date") & F.col("run_date").eqNullSafe(latest)
-    warehouse.history.overwrite(with_period(history_of(raw.where(~in_batch))))
-
-    batch = checkpoint(score(clean(raw.where(in_batch))))
+    _, batch = run_together(
+        spark,
+        lambda: warehouse.history.overwrite(with_period(history_of(raw.where(~in_batch)))),
+        lambda: checkpoint(warehouse.scored(raw.where(in_batch))),
+    )
     actions = history.preview_upsert(warehouse, batch)
     history.upsert(warehouse, batch)
 

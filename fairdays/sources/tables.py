@@ -248,7 +248,9 @@ class DatedTable(Table):
         return contested, kept if is_small else kept.hint("rebalance", self.partition)
 
     def _stored_among(self, days: Iterable[date]) -> set[date]:
-        return set(self.partitions()).intersection(days)
+        if not self.exists():
+            return set()
+        return {day for day in days if filesystem.exists(self.spark, self._folder(day))}
 
     def _folder(self, day: date) -> str:
         return f"{self.path}/{self.partition}={day}"
