@@ -42,6 +42,9 @@ _LEAST_POOLED_SIZE = {
 _LEAST_POOLED_CITIES = 3
 _LEAST_AGREEMENT = 0.75
 
+# Wet and dry spells go on for weeks, so a new level of rain has to last half a year.
+_LASTING_RAIN_DAYS = 180
+
 _STEPS = layout(
     city=STRING,
     measure=STRING,
@@ -129,18 +132,16 @@ def _candidate_steps(days: DataFrame, min_days: int, min_strength: float) -> Dat
         day, values = (series[name].to_numpy(float)[first:end] for name in ("day_no", measure))
 
         is_rain = measure == "precipitation"
-        levelled = np.sqrt(values) if is_rain else values
-        steps = step_fit.find_steps(day, levelled, min_days, min_strength, handover - first)
+        levelled, lasting = (np.sqrt(values), _LASTING_RAIN_DAYS) if is_rain else (values, 0)
+        switch = handover - first
+        steps = step_fit.find_steps(day, levelled, min_days, min_strength, switch, lasting)
         sizes = [size for _, size, _ in steps]
         if is_rain and steps:
             sizes = step_fit.log_ratios_of_means(day, values, [at for at, _, _ in steps])
 
-        unmeasured = 0 < handover < len(daily)
         for (at, _, strength), size in zip(steps, sizes, strict=True):
-            at_handover = unmeasured and abs(first + at - handover) < min_days
-            unmeasured = unmeasured and not at_handover
-            yield dates[handover if at_handover else first + at], size, strength, at_handover
-        if unmeasured:
+            yield dates[first + at], size, strength, at == switch
+        if 0 < handover < len(daily) and switch not in (at for at, _, _ in steps):
             yield dates[handover], None, 0.0, True
 
     prepared = {"wind_speed": F.log("wind_speed"), "day_no": F.unix_date("observed_date")}

@@ -16,7 +16,12 @@ _ADMISSION = 1 / 3
 
 
 def find_steps(
-    day: np.ndarray, value: np.ndarray, min_days: int, min_strength: float, suspected: int = 0
+    day: np.ndarray,
+    value: np.ndarray,
+    min_days: int,
+    min_strength: float,
+    suspected: int = 0,
+    lasting: int = 0,
 ) -> list[tuple[int, float, float]]:
     """The ``(index, size, strength)`` of each step, in time order.
 
@@ -24,21 +29,21 @@ def find_steps(
     fitted together with the seasons, so that neither is mistaken for the other. Strength is a t
     statistic, reduced for the way weather persists from day to day.
 
-    A step at the index ``suspected`` is measured however weak it is, if there is room for it.
+    A step at the index ``suspected`` is measured however weak it is, if there is room for it. Any
+    other must also keep ``lasting`` values clear of the steps and ends around it.
     """
     if len(day) < 2 * min_days:
         return []
     seasons = _seasonal_terms(day)
-    fit = _Fit(seasons, value, [])
-    while (start := fit.best_new_start(min_days)) is not None:
+    known = [suspected] if min_days <= suspected <= len(day) - min_days else []
+    fit = _Fit(seasons, value, known)
+    while (start := fit.best_new_start(max(min_days, lasting))) is not None:
         extended = _Fit(seasons, value, [*fit.starts, start])
         if extended.strengths[-1] < min_strength * _ADMISSION:
             break
         fit = extended
-    while fit.starts and fit.strengths.min() < min_strength:
-        fit = _Fit(seasons, value, np.delete(fit.starts, fit.strengths.argmin()).tolist())
-    if fit.has_room(np.array([suspected]), min_days)[0]:
-        fit = _Fit(seasons, value, [*fit.starts, suspected])
+    while (found := fit.strengths[len(known) :]).min(initial=np.inf) < min_strength:
+        fit = _Fit(seasons, value, np.delete(fit.starts, len(known) + found.argmin()).tolist())
     return sorted(zip(fit.starts, fit.sizes.tolist(), fit.strengths.tolist(), strict=True))
 
 

@@ -245,10 +245,12 @@ def cities_that_change_feed(count, days, daily_days):
         yield series
 
 
-def test_one_faulty_city_gives_no_break_in_the_steady_ones(spark):
+def test_neither_one_faulty_city_nor_a_wet_spell_gives_breaks_in_steady_ones(spark):
     cities = list(cities_that_change_feed(11, dates(date(2023, 1, 1), 800), 80))
     for row in cities[0][-80:]:
         row["avg_temp"] += 20
+    for row in cities[1][300:325]:
+        row["precipitation"] += 15
     found = breaks.series_breaks(days_of(observations(spark, sum(cities, [])))).collect()
     described = [(row.city, row.measure, row.evidence) for row in found]
     assert described == [("city 0", "avg_temp", "own")]
