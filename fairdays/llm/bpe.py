@@ -29,7 +29,6 @@ from fairdays.llm.pair_index import MergeRules
 _SPACED_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _BARE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-_BLOCK_BYTES = 5 << 20
 _DECODED_ROWS = 256
 
 
@@ -48,7 +47,7 @@ def encode(
         return structs(token_ids=ids, **({"decoded": tokenizer.decode(ids)} if round_trip else {}))
 
     fields = "token_ids array<int>" + (", decoded string" if round_trip else "")
-    return with_fields(documents, per_block(encode_block, fields, text, block_bytes=_BLOCK_BYTES))
+    return with_fields(documents, per_block(encode_block, fields, text))
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer, token_ids: str = "token_ids") -> DataFrame:
@@ -118,7 +117,7 @@ class Tokenizer:
         return pa.array([data.decode(errors="replace") for data in joined], pa.string())
 
     def _encode_chunks(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, counts, specials = self._splitter.split(chunks.to_pylist())
+        words, counts, specials = self._splitter.split(np.asarray(chunks).tolist())
         words = words.dictionary_encode()
         data, offsets = bytes_of(words.dictionary)
         letters, last = np.frombuffer(data, np.uint8), offsets[1:] - 1

@@ -19,24 +19,26 @@ from fairdays.llm.common.fitting import FEATURE_SLOTS, minimise
 class Features:
     """Binary features, worked out once for each of ``size`` kinds of token.
 
-    Token ``i`` is of kind ``kinds[i]``, and kind ``owners[j]`` has the feature ``slots[j]``.
+    Token ``i`` is of kind ``kinds[i]``. Each template is two arrays: some kinds, and the slot of
+    a feature that each of them has.
     """
 
     kinds: np.ndarray
     size: int
-    owners: np.ndarray
-    slots: np.ndarray
+    templates: Sequence[tuple[np.ndarray, np.ndarray]]
 
     def add_scores(self, weights: np.ndarray, scores: np.ndarray) -> None:
         """Add each token's sum of weights to its score, for every label."""
         for of_label, total in zip(weights, scores, strict=True):
-            total += np.bincount(self.owners, of_label[self.slots], self.size)[self.kinds]
+            parts = (np.bincount(own, of_label[slots], self.size) for own, slots in self.templates)
+            total += sum(parts)[self.kinds]
 
     def add_gradient(self, residuals: np.ndarray, gradient: np.ndarray) -> None:
         """Add each token's residual to the gradient of its features, for every label."""
         for of_label, total in zip(residuals, gradient, strict=True):
             of_kinds = np.bincount(self.kinds, of_label, self.size)
-            total += np.bincount(self.slots, of_kinds[self.owners], FEATURE_SLOTS)
+            for own, slots in self.templates:
+                total += np.bincount(slots, of_kinds[own], FEATURE_SLOTS)
 
 
 class Chains:

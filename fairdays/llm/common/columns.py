@@ -44,12 +44,17 @@ def limit_batches(spark: SparkSession) -> None:
 
 
 def blocks(batch: pa.RecordBatch, block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into even blocks by the size of its first column. No text is ever divided."""
+    """Cut a batch into even blocks by the size of its first column. No text is ever divided.
+
+    Afterwards the memory that was freed goes back to the system, since a worker outlives its task.
+    """
     offsets = offsets_of(pc.binary_length(batch.column(0)).to_numpy() + _ROW_BYTES)
     total = max(offsets[-1], 1)
     numbers = offsets[:-1] * -(-total // block_bytes) // total
     for start, end in pairwise([*np.flatnonzero(run_heads(numbers)), len(batch)]):
         yield batch.slice(start, end - start)
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def per_block(

@@ -51,7 +51,7 @@ def excerpt(text: Column, length: int) -> Column:
 
 def feature_slots(template: int, *values: np.ndarray) -> np.ndarray:
     """The weight that each combination of values has under a numbered feature template."""
-    return (mixed(*values, template + 1) % np.uint64(FEATURE_SLOTS)).astype(np.intp)
+    return (mixed(*values, template + 1) & np.uint64(FEATURE_SLOTS - 1)).astype(np.int32)
 
 
 def minimise(

@@ -26,7 +26,14 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from fairdays.llm.common.arrays import offsets_of, owners_of, ranges, sort_order, structs, sum_by
-from fairdays.llm.common.columns import groups_of, per_block, require_integer, row_hash, spare_name
+from fairdays.llm.common.columns import (
+    BLOCK_BYTES,
+    groups_of,
+    per_block,
+    require_integer,
+    row_hash,
+    spare_name,
+)
 from fairdays.llm.common.parcels import Shelf, open_shelf
 from fairdays.llm.common.words import binaries, bytes_of
 from fairdays.llm.neighbourhoods import neighbourhoods
@@ -59,7 +66,7 @@ class JaccardJoin:
     text: str = "text"
     boundary: int | None = None
     tile_shingles: int = 500_000
-    block_bytes: int = 5 << 20
+    block_bytes: int = BLOCK_BYTES
 
     def __post_init__(self) -> None:
         if self.width < 1 or not 0 < self.threshold <= 1:

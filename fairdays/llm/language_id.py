@@ -165,10 +165,11 @@ def _spliced(owners: np.ndarray, random: np.random.Generator) -> tuple[np.ndarra
 
 
 def _features(spellings: pa.Array, codes: np.ndarray, lexicon: _Lexicon) -> Features:
-    templates = list(_templates(spellings, lexicon))
-    owners = np.concatenate([owners for owners, _ in templates])
-    slots = np.concatenate([feature_slots(n, values) for n, (_, values) in enumerate(templates)])
-    return Features(codes, len(spellings), owners, slots)
+    templates = [
+        (owners.astype(np.int32), feature_slots(number, values))
+        for number, (owners, values) in enumerate(_templates(spellings, lexicon))
+    ]
+    return Features(codes, len(spellings), templates)
 
 
 def _templates(spellings: pa.Array, lexicon: _Lexicon) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -108,8 +108,7 @@ def _features(tokens: Words, lines: np.ndarray, paths: pa.Array) -> Iterator[Fea
             feature_slots(len(aspects) * template + n, context, *np.tile(values, contexts))
             for n, values in enumerate(aspects)
         ]
-        owners = np.tile(np.arange(len(context)), len(aspects))
-        return Features(kinds, len(context) + 1, owners, np.concatenate(slots))
+        return Features(kinds, len(context) + 1, [(np.arange(len(context)), own) for own in slots])
 
     for template, shift in enumerate(_NEIGHBOURS):
         neighbours = np.roll(looks, -shift)

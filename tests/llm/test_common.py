@@ -90,7 +90,7 @@ def test_forward_backward_and_viterbi_agree_with_trying_every_path():
     random, lengths = np.random.default_rng(2), np.array([3, 0, 5, 1, 5])
     tokens = np.arange(lengths.sum())
     field = ChainCrf(random.normal(size=(3, FEATURE_SLOTS)), 2 * random.normal(size=(3, 3)))
-    features, chains = [Features(tokens, len(tokens), tokens, tokens)], Chains(lengths)
+    features, chains = [Features(tokens, len(tokens), [(tokens, tokens)])], Chains(lengths)
 
     marginals, best = np.zeros((3, len(tokens))), []
     for own in np.split(tokens, np.cumsum(lengths)[:-1]):
@@ -110,7 +110,7 @@ def test_forward_backward_and_viterbi_agree_with_trying_every_path():
 
 def test_a_chain_learns_transitions_that_no_feature_shows():
     labels, kinds = np.tile([0, 1, 2, 0, 1, 2], 20), np.tile([0, 1, 1, 1, 1, 1], 20)
-    features, chains = [Features(kinds, 2, np.arange(2), np.arange(2))], Chains(np.full(20, 6))
+    features, chains = [Features(kinds, 2, [(np.arange(2), np.arange(2))])], Chains(np.full(20, 6))
     field = ChainCrf.fit(features, chains, labels, 3, ridge=0.1, iterations=50)
     assert np.array_equal(field.viterbi(features, chains), labels)
 
