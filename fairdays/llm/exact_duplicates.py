@@ -9,7 +9,8 @@ This is the distributed single-shot Bloom filter of Sanders, Schlag and Müller
    rows that they mark are suspects. Only those are shuffled, and compared byte by byte.
 
 Texts are equal if they are identical after lower-casing A to Z; null equals the empty text.
-Executors open the shared folder with PyArrow, so it must be on a store that PyArrow can reach.
+The input is read several times, so it should be a stored table. Executors open the shared folder
+with PyArrow, so it must be on a store that PyArrow can reach.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.dataset as ds
 import pyarrow.fs
-import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,12 +44,13 @@ from fairdays.llm.common.columns import (
 )
 from fairdays.llm.common.words import hashes_of
 from fairdays.operators.joins import salted_join
-from fairdays.runtime import shared_folder, stage
+from fairdays.runtime import scratch_path, shared_folder, stage
 
 SPARE_BITS = 10
 ROWS_PER_OWNER = 100_000
 
 _SENDERS_PER_FOLDER = 16
+_SCREEN = "text_sha256 string, suspect binary"
 _MESSAGES = "owner long, sender long, size long, width long, code binary"
 
 
@@ -68,8 +70,13 @@ def duplicate_groups(
     About one unique text in ``2 ** spare_bits`` is shuffled in vain; no result depends on that.
     """
     rows = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
-    screened = _screened(rows, "text", "screen", ["text"], spare_bits, rows_per_owner)
-    screened = screened.select("id", "screen.*")
+    spark = rows.sparkSession
+    with filesystem.staging_folder(spark, f"{shared_folder(spark)}/bitmaps") as folder:
+        exchange = _exchanged(rows, "text", folder, spare_bits, rows_per_owner)
+        screen = per_block(exchange.screen, _SCREEN, "text", F.col("sender")).alias("screen")
+        screened = rows.withColumn("sender", F.spark_partition_id()).select("id", screen)
+        serial = F.monotonically_increasing_id().alias("serial")
+        screened = stage(screened.select("id", "screen.*", serial))
     single = screened.where("suspect IS NULL").selectExpr(
         "id", "id AS keep_id", "1L AS group_size", "true AS kept", "text_sha256"
     )
@@ -99,37 +106,35 @@ def drop_exact_duplicates(
 
     Among rows with equal texts and equal ids, a hash of all columns picks the one that stays.
     """
-    screen, rank = spare_name(documents, "screen"), spare_name(documents, "rank")
-    screened = _screened(documents, text, screen, [], spare_bits, rows_per_owner)
-    suspect = F.col(screen)["suspect"]
+    folder = scratch_path(documents.sparkSession, "bitmaps")
+    exchange = _exchanged(documents, text, folder, spare_bits, rows_per_owner)
+    sender, suspect, rank = (spare_name(documents, name) for name in ("sender", "suspect", "rank"))
+    screened = (
+        documents.withColumn(sender, F.spark_partition_id())
+        .withColumn(suspect, per_block(exchange.suspects, "binary", text, F.col(sender)))
+        .drop(sender)
+    )
     copies = Window.partitionBy(suspect).orderBy(F.desc(id_column), row_hash(documents))
-    ranked = screened.where(suspect.isNotNull()).withColumn(rank, F.row_number().over(copies))
-    keepers = ranked.where(F.col(rank) == 1).drop(rank, screen)
-    return screened.where(suspect.isNull()).drop(screen).union(keepers)
+    ranked = screened.where(F.isnotnull(suspect)).withColumn(rank, F.row_number().over(copies))
+    keepers = ranked.where(F.col(rank) == 1).drop(rank, suspect)
+    return screened.where(F.isnull(suspect)).drop(suspect).union(keepers)
 
 
-def _screened(
-    rows: DataFrame, text: str, name: str, unused: list[str], spare_bits: int, rows_per_owner: int
-) -> DataFrame:
-    """Store the rows with a struct of ``text_sha256``, ``suspect`` and a unique ``serial``.
-
-    ``suspect`` is the lower-cased text, or null if the exchange has shown it to be unique.
-    """
+def _exchanged(
+    rows: DataFrame, text: str, folder: str, spare_bits: int, rows_per_owner: int
+) -> _Exchange:
+    """Run the exchange, and file the answers by sender in a new folder."""
     spark, count = rows.sparkSession, max(rows.count(), 1)
     limit_batches(spark)
     owners = -(-count // rows_per_owner)
-    with filesystem.staging_folder(spark, f"{shared_folder(spark)}/bitmaps") as folder:
-        span = -(-(count << spare_bits) // owners)
-        exchange = _Exchange(owners, span, filesystem.qualified(spark, folder))
-        sent = rows.select(whole_text(text)).mapInArrow(exchange.send, _MESSAGES)
-        received = sent.repartition("owner").sortWithinPartitions("owner")
-        answers = received.mapInArrow(exchange.answer, f"{_MESSAGES}, repeated binary")
-        filed = answers.withColumn("senders", F.expr(f"sender div {_SENDERS_PER_FOLDER}"))
-        filed.repartition("senders").write.mode("append").partitionBy("senders").parquet(folder)
-
-        screen = per_block(exchange.screen, "text_sha256 string, suspect binary", text)
-        numbered = F.col(name).withField("serial", F.monotonically_increasing_id())
-        return stage(rows.withColumn(name, screen).withColumn(name, numbered).drop(*unused))
+    span = -(-(count << spare_bits) // owners)
+    exchange = _Exchange(owners, span, filesystem.qualified(spark, folder))
+    sent = rows.select(whole_text(text)).mapInArrow(exchange.send, _MESSAGES)
+    received = sent.repartition("owner").sortWithinPartitions("owner")
+    answers = received.mapInArrow(exchange.answer, f"{_MESSAGES}, repeated binary")
+    filed = answers.withColumn("senders", F.expr(f"sender div {_SENDERS_PER_FOLDER}"))
+    filed.repartition("senders").write.mode("append").partitionBy("senders").parquet(folder)
+    return exchange
 
 
 @dataclass
@@ -139,7 +144,7 @@ class _Exchange:
     owners: int
     span: int
     folder: str
-    _unique: dict[int, np.ndarray] = field(default_factory=dict)
+    _answers: dict[int, tuple[pa.Array, pa.Array]] = field(default_factory=dict)
 
     def send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One message from this partition to each owner. Two of a kind say as much as more."""
@@ -171,35 +176,48 @@ class _Exchange:
             _, index, counts = np.unique(values, return_inverse=True, return_counts=True)
             yield messages.append_column("repeated", golomb.pack_flags(counts[index] > 1, sizes))
 
-    def screen(self, texts: pa.Array) -> pa.StructArray:
-        """Clear the texts whose fingerprints came back unmarked.
+    def suspects(self, texts: pa.Array, senders: pa.Array) -> pa.Array:
+        """The lower-cased texts whose fingerprints came back marked, and null for the others.
 
-        Should Spark divide the input otherwise than before, a row that has moved is not found
-        and so stays a suspect, which costs time but cannot change the result.
+        Spark may divide the input otherwise than before, as after losing an executor. A row that
+        has moved is then looked up among all answers of its owner, so its verdict stays the same.
         """
-        sender = TaskContext.get().partitionId()
-        if sender not in self._unique:
-            self._unique = {sender: np.append(self._read_unique(sender), np.iinfo(np.int64).max)}
-        lowered, unique = pc.ascii_lower(texts).cast(pa.binary()), self._unique[sender]
+        sender = senders[0].as_py()
+        if sender not in self._answers:
+            own = f"/senders={sender // _SENDERS_PER_FOLDER}"
+            found = [np.zeros((2, 0), np.int64), *self._read(own, pc.field("sender") == sender)]
+            values, marks = np.concatenate(found, axis=1)
+            self._answers = {sender: (pa.array(values), pa.array(marks > 0))}
+        values, marks = self._answers[sender]
+
+        lowered = pc.ascii_lower(texts).cast(pa.binary())
         fingerprints = self._fingerprints(lowered)
-        suspect = unique[np.searchsorted(unique, fingerprints)] != fingerprints
-        digests = [hashlib.sha256(data).hexdigest() for data in lowered.to_pylist()]
-        return structs(text_sha256=pa.array(digests), suspect=pc.if_else(suspect, lowered, None))
+        verdicts = marks.take(pc.index_in(fingerprints, values))
+        marked = np.array(verdicts.fill_null(False))
+        if verdicts.null_count:
+            owners = np.unique(fingerprints[np.asarray(verdicts.is_null())] // self.span)
+            for values, marks in self._read("", pc.field("owner").isin(owners)):
+                marked |= np.isin(fingerprints, values[marks > 0])
+        return pc.if_else(marked, lowered, None)
+
+    def screen(self, texts: pa.Array, senders: pa.Array) -> pa.StructArray:
+        """The ``suspects``, and the digest of every lower-cased text."""
+        lowered = np.asarray(pc.ascii_lower(texts).cast(pa.binary()))
+        digests = pa.array([hashlib.sha256(data).hexdigest() for data in lowered])
+        return structs(text_sha256=digests, suspect=self.suspects(texts, senders))
 
     def _fingerprints(self, lowered: pa.Array) -> np.ndarray:
         return (hashes_of(lowered) % np.uint64(self.owners * self.span)).astype(np.int64)
 
-    def _read_unique(self, sender: int) -> np.ndarray:
+    def _read(self, below: str, wanted: pc.Expression) -> Iterator[np.ndarray]:
+        """The fingerprints and marks of some filed answers, a batch at a time."""
         store, root = pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", self.folder))
-        path = f"{root}/senders={sender // _SENDERS_PER_FOLDER}"
-        unique = [np.zeros(0, np.int64)]
-        if store.get_file_info(path).type == pyarrow.fs.FileType.Directory:
-            answers = pq.read_table(path, filesystem=store, filters=[("sender", "=", sender)])
-            for messages in answers.to_batches():
+        if store.get_file_info(root + below).type == pyarrow.fs.FileType.Directory:
+            answers = ds.dataset(root + below, filesystem=store)
+            for messages in answers.to_batches(filter=wanted, use_threads=False):
                 values, sizes = _decoded(messages)
                 values += np.repeat(messages["owner"].to_numpy(), sizes) * self.span
-                unique.append(values[~golomb.unpack_flags(messages["repeated"], sizes)])
-        return np.sort(np.concatenate(unique))
+                yield np.array([values, golomb.unpack_flags(messages["repeated"], sizes)])
 
 
 def _decoded(messages: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

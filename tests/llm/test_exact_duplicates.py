@@ -70,15 +70,12 @@ def test_dropping_keeps_one_unchanged_row_of_each_group(spark):
     assert_same_rows(rows_of(left.select("doc_id")), kept)
 
 
-def test_only_suspects_keep_their_text_for_the_shuffle(spark):
-    rows = [(n, prose(8, n % 1990)) for n in range(2000)]
-    screened = exact_duplicates._screened(documents(spark, rows), "text", "screen", [], 10, 500)
-    assert 20 <= screened.where("screen.suspect IS NOT NULL").count() <= 30
-
-
-def test_the_result_holds_if_no_partition_finds_its_bitmaps(spark, monkeypatch):
-    monkeypatch.setattr(exact_duplicates._Exchange, "_read_unique", lambda *_: np.zeros(0, int))
-    assert_same_rows(rows_of(duplicate_groups(documents(spark, ROWS))), expected_groups())
+def test_few_rows_are_suspects_and_the_same_ones_in_whatever_partition(spark, tmp_path):
+    rows = documents(spark, [(n, prose(8, n % 1990)) for n in range(2000)]).repartition(3, "doc_id")
+    exchange = exact_duplicates._exchanged(rows, "text", str(tmp_path / "bitmaps"), 10, 500)
+    texts = rows.toArrow()["text"].combine_chunks()
+    own, other, unknown = (exchange.suspects(texts, pa.array([sender])) for sender in (0, 1, 99))
+    assert own == other == unknown and 20 <= len(own.drop_null()) <= 30
 
 
 def test_an_empty_table_has_no_groups(spark):
