@@ -51,13 +51,16 @@ _IDENTITY = ["vertex", "component"]
 # What a set adds to a tile besides its elements, which also bounds the number of sets in one.
 _SET_WEIGHT = 200
 
+# Tiles that cost no further copies of a set are this much smaller, to use more tasks.
+_SPREAD = 16
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
     """A join on shingles of ``width`` words.
 
     No result depends on the last three settings: the size from which a set is large (by default
-    the cheapest), the shingles in a tile, and the bytes of text that are counted at a time.
+    the cheapest), the most shingles per side of a tile, and the bytes counted at a time.
     """
 
     width: int = 5
@@ -169,8 +172,8 @@ class _Search:
     def all_links(self) -> DataFrame:
         """Every link between vertices, once."""
         members = self._members.withColumn("component", F.col("vertex"))
-        layout = members.groupBy("leader").agg(self._tiles_for(F.sum("weight")).alias("loose"))
-        layout = layout.withColumns({"core": F.lit(-1), "settled": F.lit(0)})
+        blocks = self._blocks(loose=F.sum("weight"), settled=F.lit(0))
+        layout = members.groupBy("leader").agg(F.lit(-1).alias("core"), *blocks)
         tiles = self._filled(_tiles_beyond_core(members, layout))
         return self._links(tiles, merge=False).distinct()
 
@@ -207,7 +210,8 @@ class _Search:
 
     def _labelled_sets(self) -> DataFrame:
         """The sets with their ``component``."""
-        sizes = self._members.groupBy("leader").agg(self._tiles_for(F.sum("weight")).alias("tiles"))
+        small_tiles = F.ceil(F.sum("weight") * _SPREAD / self._tile).alias("tiles")
+        sizes = self._members.groupBy("leader").agg(small_tiles)
         divided = checkpoint(sizes.where("tiles > 1"))
         divisions = divided.count()
         members = lookup(self._members, divided, ["leader"], ["vertex"], "left", divisions)
@@ -228,8 +232,7 @@ class _Search:
         groups = crowded.groupBy("leader", "component").agg(F.sum("weight").alias("weight"))
         layout = groups.groupBy("leader").agg(
             F.max(F.struct("weight", "component"))["component"].alias("core"),
-            self._tiles_for(F.max("weight")).alias("settled"),
-            self._tiles_for(F.sum("weight") - F.max("weight")).alias("loose"),
+            *self._blocks(loose=F.sum("weight") - F.max("weight"), settled=F.max("weight")),
         )
         tiles = self._filled(_tiles_beyond_core(crowded, layout.where("loose > 0")))
         return with_component(labelled, "component", self._links(tiles, merge=True), "vertex")
@@ -254,8 +257,14 @@ class _Search:
         dealt = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "vertex")
         return dealt.mapInArrow(run, ", ".join(f"{name} long" for name in names))
 
-    def _tiles_for(self, weight: Column) -> Column:
-        return F.ceil(weight / self._tile)
+    def _blocks(self, **weights: Column) -> list[Column]:
+        """How many blocks the ``loose`` and the ``settled`` members make.
+
+        Every block meets every loose one. So blocks are small while few members are loose, which
+        spreads the work, and grow up to a whole tile, which limits how often a set is copied.
+        """
+        side = F.least(F.greatest(weights["loose"], F.lit(self._tile)) / _SPREAD, F.lit(self._tile))
+        return [F.ceil(weight / side).alias(name) for name, weight in weights.items()]
 
 
 def _overlapping_tiles(members: DataFrame) -> DataFrame:

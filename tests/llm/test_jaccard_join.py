@@ -57,7 +57,7 @@ def compared(rows, join):
     [
         JaccardJoin(3, 0.9),
         JaccardJoin(2, 0.8, boundary=0, tile_shingles=600, block_bytes=20_000),
-        JaccardJoin(1, 0.5, boundary=12, tile_shingles=2000),
+        JaccardJoin(1, 0.5, boundary=12, tile_shingles=20_000),
     ],
     ids=["cheapest", "all large", "mixed"],
 )
