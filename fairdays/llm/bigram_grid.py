@@ -79,9 +79,9 @@ class Grid:
     def spread(self, rows: DataFrame, block_bytes: int, shelf: Shelf) -> DataFrame:
         """Store the cells' parcels, from ``text`` and integers ``id``, ``unnamed``, ``trains``."""
         split = shelf.store(from_blocks(rows, self._split, block_bytes))
-        numbers = deliver(self._number, about(split, _HASHES))
+        numbers = shelf.store(deliver(self._number, about(split, _HASHES)))
         pairs = shelf.store(deliver(self._pair, numbers, about(split, _TEXTS, _CODES, _HASH_RANKS)))
-        shelf.drop(split)
+        shelf.drop(split, numbers)
         return pairs
 
     def gather(self, pairs: DataFrame, answers: DataFrame) -> DataFrame:
