@@ -44,7 +44,7 @@ def binaries(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def hashes_of(values: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string's bytes."""
-    digests = map(xxhash.xxh3_64_intdigest, values.cast(pa.large_binary()).to_pylist())
+    digests = map(xxhash.xxh3_64_intdigest, np.asarray(values.cast(pa.large_binary())))
     return np.fromiter(digests, np.uint64, len(values))
 
 
