@@ -28,7 +28,8 @@ from fairdays.llm.common.arrays import (
     sort_order,
     sum_by,
 )
-from fairdays.llm.common.parcels import Shelf, Topic, about, deliver, from_blocks
+from fairdays.llm.common.parcels import Topic, about, deliver, from_blocks
+from fairdays.llm.common.shelf import Shelf
 from fairdays.llm.common.words import NOT_BLANK, Words, hashes_of
 
 PAIRS = Topic("pairs", 3, ascending=True)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from fairdays.llm.common.arrays import lists_by, owners_of, ranges, runs, structs, sum_by
 from fairdays.llm.common.columns import per_block, spare_name, total_bytes, whole_text, with_fields
-from fairdays.llm.common.parcels import Shelf
+from fairdays.llm.common.shelf import Shelf
 from fairdays.llm.common.words import Words, byte_class
 from fairdays.llm.suffix_automaton import ROOT, SuffixAutomaton
 

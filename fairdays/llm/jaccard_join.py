@@ -34,7 +34,7 @@ from fairdays.llm.common.columns import (
     row_hash,
     spare_name,
 )
-from fairdays.llm.common.parcels import Shelf, open_shelf
+from fairdays.llm.common.shelf import Shelf, open_shelf
 from fairdays.llm.common.words import binaries, bytes_of
 from fairdays.llm.neighbourhoods import neighbourhoods
 from fairdays.llm.shingles import profile_sets, shingle_sets

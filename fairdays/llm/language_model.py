@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from fairdays.llm.bigram_grid import PAIRS, Grid
 from fairdays.llm.common.arrays import sum_by
 from fairdays.llm.common.columns import require_integer, total_bytes, whole_text
-from fairdays.llm.common.parcels import Shelf, Topic, about, deliver, open_shelf, tally, totals
+from fairdays.llm.common.parcels import Topic, about, deliver, tally, totals
+from fairdays.llm.common.shelf import Shelf, open_shelf
 from fairdays.llm.seating import draw_tables
 from fairdays.runtime import stage
 

@@ -29,7 +29,8 @@ from fairdays.llm.common.arrays import (
     sum_by,
 )
 from fairdays.llm.common.columns import total_bytes, whole_text
-from fairdays.llm.common.parcels import Shelf, Topic, about, deliver, from_blocks
+from fairdays.llm.common.parcels import Topic, about, deliver, from_blocks
+from fairdays.llm.common.shelf import Shelf
 from fairdays.llm.common.words import NOT_BLANK, Words, binaries, hashes_of
 
 _ROWS = Topic("rows", 5)

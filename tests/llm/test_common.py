@@ -15,7 +15,8 @@ from fairdays.llm.common.arrays import sort_order
 from fairdays.llm.common.chain_crf import ChainCrf, Chains, Features
 from fairdays.llm.common.columns import blocks
 from fairdays.llm.common.fitting import FEATURE_SLOTS, minimise, sample_rows
-from fairdays.llm.common.parcels import Topic, open_shelf
+from fairdays.llm.common.parcels import Topic
+from fairdays.llm.common.shelf import open_shelf
 from fairdays.llm.common.words import NOT_BLANK, Words
 from fairdays.llm.tree_crf import Trees
 from tests.llm.corpora import blank_separated
