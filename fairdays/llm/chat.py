@@ -19,9 +19,9 @@ import hashlib
 import re
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import groupby, islice, product
-from operator import itemgetter
+from operator import itemgetter, or_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -87,7 +87,9 @@ class ChatTemplate:
     def escape(self, text: Column) -> Column:
         """The text with no mark left in it."""
         starts = "|".join(rf"\Q{mark}\E" for mark in self.marks)
-        return F.regexp_replace(text, rf"(?s)(?=\\|{starts}).", r"$0\\")
+        escaped = F.regexp_replace(text, rf"(?s)(?=\\|{starts}).", r"$0\\")
+        initials = sorted({"\\", *(mark[0] for mark in self.marks)})
+        return F.when(reduce(or_, map(text.contains, initials)), escaped).otherwise(text)
 
     @staticmethod
     def unescape(text: str) -> str:
