@@ -13,8 +13,9 @@ import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -207,43 +208,46 @@ class DatedTable(Table):
         The others are copied once, unshuffled, to files that are then moved into place.
         """
         self.recover()
-        incoming = keep_last(conform_to(batch, self.schema), key, order or key)
+        incoming = conform_to(batch, self.schema)
+        last_of = partial(keep_last, key=key, order=order or key)
         if touched is not None and not self._stored_among(touched):
             if touched:
-                self.append(incoming)
+                self.append(last_of(incoming))
             return sorted(touched)
         if not self.exists():
-            self.overwrite(incoming)
+            self.overwrite(last_of(incoming))
             if not (touched := self.partitions()):
                 self.discard()
             return touched
 
         with filesystem.staging_folder(self.spark, f"{self.path}.staged") as folder:
-            incoming = self._stage(incoming, f"{folder}/batch")
-            key_bytes = F.zeroifnull(F.sum(row_bytes(incoming.select(*key))))
-            touched, size = incoming.agg(F.collect_set(self.partition), key_bytes).first()
-            if self._stored_among(touched):
-                stored = self.read_partitions(touched)
+            survey, key_bytes = Observation(), F.zeroifnull(F.sum(row_bytes(incoming.select(*key))))
+            figures = F.collect_set(self.partition).alias("touched"), key_bytes.alias("size")
+            incoming = self._stage(incoming.observe(survey, *figures), f"{folder}/batch")
+            touched, size = survey.get["touched"], survey.get["size"]
+            if present := self._stored_among(touched):
+                stored = self._scan([self._folder(day) for day in present])
                 contested, kept = self.divide(stored, incoming.select(*key), size)
-                writes = [lambda: self._by_partition(kept).parquet(f"{folder}/kept")]
-                if not batch_wins:
-                    merged = merge_rows(contested, incoming, key, order, batch_wins)
-                    writes.append(lambda: self._stage(merged, f"{folder}/merged"))
-                run_together(self.spark, *writes)
+                rivals = contested.limit(0) if batch_wins else contested
+                merged = merge_rows(rivals, incoming, key, order, batch_wins)
+                run_together(
+                    self.spark,
+                    lambda: self._by_partition(kept).parquet(f"{folder}/kept"),
+                    lambda: self._stage(merged, f"{folder}/merged"),
+                )
                 beside = folder.removeprefix(self.path)
-                winners = "batch" if batch_wins else "merged"
-                self._swap_in(staged=f"{beside}/{winners}", mode="dynamic", kept=f"{beside}/kept")
+                self._swap_in(staged=f"{beside}/merged", mode="dynamic", kept=f"{beside}/kept")
             elif touched:
-                self.append(incoming)
+                self.append(last_of(incoming))
         return sorted(touched)
 
     def divide(self, stored: DataFrame, keys: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
-        """The stored rows with and without one of the distinct ``keys``, which take ``size`` bytes.
+        """The stored rows with and without one of some ``keys``, which take ``size`` bytes.
 
-        Keys too large to broadcast are joined by a shuffle, which is even as no key repeats.
+        Keys too large to broadcast are joined by a shuffle, without their repeats.
         """
         is_small = size <= limit_of(self.spark, BROADCAST_BYTES)
-        side = keys.hint("broadcast") if is_small else keys
+        side = keys.hint("broadcast") if is_small else keys.distinct()
         contested, kept = (join_on(stored, side, keys.columns, how) for how in ("semi", "anti"))
         return contested, kept if is_small else kept.hint("rebalance", self.partition)
 
