@@ -127,7 +127,8 @@ def segment_turns(
     """Run the machine, and return a row per turn with its ``segments`` (``text``, ``loss``).
 
     ``part`` and ``position`` order the turns of a ``conv_id``. ``allowed`` tells whether the turn
-    may follow the one before, and ``ends_well`` whether the conversation's last role may end it.
+    may follow the one before, ``ends_well`` whether the conversation's last role may end it, and
+    ``whole`` whether the conversation is a single part of at most ``part_turns`` turns.
     """
     role, text = whole_text("role"), whole_text("text")
     names = list(template.roles)
@@ -146,10 +147,12 @@ def segment_turns(
     closing_state = F.max(F.struct("turn", "role", "state"))["state"]
     final_state = F.first("state").over(Window.partitionBy("conv_id").orderBy(F.desc("part")))
     accepting = [n for n, spec in enumerate(template.roles.values(), 1) if spec.may_end]
+    only_part = F.lag("state").over(parts).isNull() & F.lead("state").over(parts).isNull()
     leads = (
         rows.groupBy("conv_id", "part")
-        .agg(closing_state.alias("state"))
+        .agg(closing_state.alias("state"), (F.count("*") <= part_turns).alias("whole"))
         .withColumn("ends_well", final_state.isin(accepting))
+        .withColumn("whole", F.col("whole") & only_part)
         .withColumn("state", F.lag("state", 1, start_state).over(parts))
     )
 
@@ -165,6 +168,7 @@ def segment_turns(
             "position": F.row_number().over(in_order) - 2,
             "before": F.lag("state").over(in_order),
             "ends_well": F.first("ends_well").over(in_order),
+            "whole": F.first("whole").over(in_order),
         }
     )
     return stepped.where("position >= 0").select(
@@ -175,6 +179,7 @@ def segment_turns(
         "role",
         (F.col("before") * (start_state + 1) + F.col("state")).isin(transitions).alias("allowed"),
         "ends_well",
+        "whole",
         _emitted(template, F.col("before") == start_state).alias("segments"),
     )
 
@@ -184,19 +189,20 @@ def format_conversations(
 ) -> DataFrame:
     """Join the segments into pieces of at most ``part_turns`` turns; most conversations have one.
 
-    A row has ``conv_id``, ``piece`` (which sorts a conversation's rows), ``text``, ``loss_spans``
-    (code points of ``text`` from ``start`` up to ``end``) and ``valid``. The machine accepts a
-    conversation if all its pieces are valid.
+    A row has ``conv_id``, ``piece`` (which sorts a conversation's rows), ``whole`` (true if it is
+    the only one), ``text``, ``loss_spans`` (code points of ``text`` from ``start`` up to ``end``)
+    and ``valid``. The machine accepts a conversation if all its pieces are valid.
     """
     segments = segment_turns(turns, template, part_turns).select(
         "conv_id",
         "part",
         F.expr(f"position div {int(part_turns)}").alias("overflow"),
+        "whole",
         "position",
         (F.col("allowed") & F.col("ends_well")).alias("valid"),
         F.posexplode("segments").alias("index", "segment"),
     )
-    piece, size = ["conv_id", "part", "overflow"], F.length("segment.text")
+    piece, size = ["conv_id", "part", "overflow", "whole"], F.length("segment.text")
     end = F.sum(size).over(Window.partitionBy(*piece).orderBy("position", "index"))
     placed = F.struct((F.col("end") - size).alias("start"), "end", "segment.text", "segment.loss")
     pieces = (
@@ -207,6 +213,7 @@ def format_conversations(
     return pieces.selectExpr(
         "conv_id",
         "struct(part, overflow) AS piece",
+        "whole",
         "array_join(run.text, '') AS text",
         "transform(filter(run, s -> s.loss), s -> struct(s.start, s.end)) AS loss_spans",
         "valid",
@@ -217,8 +224,10 @@ def read_back(pieces: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame
     """Audit formatted conversations from their text and loss spans alone; one row for each.
 
     ``turns_sha256`` covers each turn's role and text, both followed by a line feed. ``loss_chars``
-    and ``loss_sha256`` cover the unescaped text under the loss spans. A digest cannot be computed
-    in parallel, so a conversation's pieces stream through one task, but are never held together.
+    and ``loss_sha256`` cover the unescaped text under the loss spans.
+
+    Whole conversations are read where they are. Only the pieces of the others are shuffled: a
+    digest cannot be computed in parallel, so they stream through one task, never held together.
     """
     schema = StructType([pieces.schema["conv_id"], *StructType.fromDDL(_DIGESTS)])
     arrow_schema = to_arrow_schema(schema)
@@ -230,8 +239,9 @@ def read_back(pieces: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame
         while some := list(islice(digests, 10_000)):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    in_order = pieces.repartition("conv_id").sortWithinPartitions("conv_id", "piece")
-    return in_order.mapInArrow(run, schema)
+    whole, divided = pieces.where("whole"), pieces.where("NOT whole")
+    in_order = divided.repartition("conv_id").sortWithinPartitions("conv_id", "piece")
+    return whole.mapInArrow(run, schema).union(in_order.mapInArrow(run, schema))
 
 
 def _digests(pieces: Iterable[dict], template: ChatTemplate) -> dict:

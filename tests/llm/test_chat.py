@@ -64,6 +64,22 @@ def test_any_turns_are_read_back_and_a_long_conversation_is_split(spread_spark,
     assert_same_rows((row[:5] for row in rows_of(chat.read_back(pieces))), digests_of_input(rows))
 
 
+def test_a_piece_is_whole_only_if_its_conversation_has_no_other(spark):
+    numbers = {1: [0, 1], 2: [1, 2], 3: [0, 0, 0], 4: [None, 0], 5: [None], None: [7]}
+    rows = [(conv_id, turn, "user", "x") for conv_id, own in numbers.items() for turn in own]
+    pieces = chat.format_conversations(turns(spark, rows), part_turns=2)
+    expected = [(1, True), (5, True), (None, True), *2 * [(2, False), (3, False), (4, False)]]
+    assert_same_rows(rows_of(pieces.select("conv_id", "whole")), expected)
+
+
+def test_reading_back_scans_and_shuffles_the_turns_once(spark, sample_dir):
+    stored = spark.read.parquet(f"{sample_dir}/conversations.parquet")
+    audit = chat.read_back(chat.format_conversations(stored))
+    audit.collect()
+    plan = audit._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert sum("FileScan" in line and "text#" in line for line in plan.splitlines()) == 1
+
+
 def test_another_template_has_its_own_marks_order_and_loss(spark):
     flags = {"may_end": True, "loss_on_text": True, "loss_on_closing": True}
     speaker = Role("<|bot|>", "<|end|>", follows=(START, "bot"), **flags)
