@@ -7,11 +7,13 @@ whole of a shorter item. A word of a document is *hit* if it lies in an occurren
 
 An automaton covers about ``automaton_bytes`` of item text, which bounds what is collected and
 broadcast. A larger benchmark is divided, and the corpus passes through one part after another.
+No result depends on that division.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +23,10 @@ from pyspark.sql import functions as F
 
 from fairdays.llm.common.arrays import lists_by, owners_of, ranges, runs, structs, sum_by
 from fairdays.llm.common.columns import per_block, spare_name, total_bytes, whole_text, with_fields
-from fairdays.llm.common.shelf import Shelf
+from fairdays.llm.common.shelf import Shelf, open_shelf
 from fairdays.llm.common.words import Words, byte_class
 from fairdays.llm.suffix_automaton import ROOT, SuffixAutomaton
+from fairdays.runtime import stage
 
 WINDOW = 10
 AUTOMATON_BYTES = 8 << 20
@@ -52,13 +55,9 @@ def find_contamination(
     Every row stays, repeats included. A null or empty text has no words, whether of a document or
     of an item. An item without an id hits words but is not listed. An empty benchmark hits nothing.
     """
-
-    def scan(windows: _Windows, earlier: Column) -> Column:
-        return per_block(windows.find, _FINDINGS, text, earlier)
-
     name = spare_name(documents, "findings")
-    parts = _compile(benchmark, window, automaton_bytes)
-    found = _pass_through(documents, parts, name, _FINDINGS, scan)
+    parts = _Parts(benchmark, window, automaton_bytes)
+    found = _scanned(documents, F.col(text), parts, name, Shelf())
     return with_fields(found, F.col(name)).drop(name)
 
 
@@ -75,47 +74,73 @@ def remove_contamination(
     If a cut brings words together that form a window, those go too. Rows without a hit, null and
     empty texts among them, stay exactly as they are, and so do all other columns.
     """
-
-    def cut(windows: _Windows, earlier: Column) -> Column:
-        current = F.coalesce(earlier["text"], F.col(text))
-        return per_block(windows.cut, _REMAINDER, current, F.zeroifnull(earlier["n_removed"]))
-
     name = spare_name(documents, "remainder")
-    parts, remainder = _compile(benchmark, window, automaton_bytes), F.col(name)
+    parts, remainder = _Parts(benchmark, window, automaton_bytes), F.col(name)
+    if parts.count == 1:
+        [windows] = parts
+        cut = documents.withColumn(name, per_block(windows.cut, _REMAINDER, text))
+    else:
+        cut = _cut_in_passes(documents, text, parts, name)
     return (
-        _pass_through(documents, parts, name, _REMAINDER, cut)
-        .where(remainder["n_removed"] <= max_coverage * remainder["n_words"])
+        cut.where(remainder["n_removed"] <= max_coverage * remainder["n_words"])
         .withColumn(text, F.coalesce(remainder["text"], F.col(text)))
         .drop(name)
     )
 
 
-def _compile(benchmark: DataFrame, window: int, automaton_bytes: int) -> Iterator[_Windows]:
-    if window < 1:
-        raise ValueError("A window has at least one word")
-    item_id = F.col("item_id").cast("string")
-    items = benchmark.select(item_id, whole_text("text").alias("text")).distinct()
-    parts = -(-total_bytes(items, "text") // automaton_bytes)
-    for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
-        yield _Windows([row.item_id for row in rows], [row.text for row in rows], window)
+class _Parts:
+    """A benchmark in ``count`` parts of bounded size, which are compiled one at a time."""
+
+    def __init__(self, benchmark: DataFrame, window: int, automaton_bytes: int) -> None:
+        if window < 1:
+            raise ValueError("A window has at least one word")
+        item_id = F.col("item_id").cast("string")
+        self._items = benchmark.select(item_id, whole_text("text").alias("text")).distinct()
+        self._window = window
+        self.count = -(-total_bytes(self._items, "text") // automaton_bytes)
+
+    def __iter__(self) -> Iterator[_Windows]:
+        part_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(self.count))
+        for part in range(self.count):
+            rows = self._items.where(part_of == part).collect()
+            yield _Windows([row.item_id for row in rows], [row.text for row in rows], self._window)
+
+
+def _scanned(rows: DataFrame, text: Column, parts: _Parts, name: str, shelf: Shelf) -> DataFrame:
+    """Add the findings of all parts. Rows are stored between parts, so a task holds only one."""
+    earlier, outdated = F.lit(None).cast(_FINDINGS), []
+    for number, windows in enumerate(parts):
+        if number:
+            rows = shelf.store(rows)
+            shelf.drop(*outdated)
+            earlier, outdated = F.col(name), [rows]
+        rows = rows.withColumn(name, per_block(windows.find, _FINDINGS, text, earlier))
+    return rows
 
 
-def _pass_through(
-    documents: DataFrame,
-    parts: Iterator[_Windows],
-    name: str,
-    result_type: str,
-    step: Callable[[_Windows, Column], Column],
-) -> DataFrame:
-    """Fold the parts into a column. Rows are stored between parts, so a task holds only one."""
-    rows = documents.withColumn(name, step(next(parts), F.lit(None).cast(result_type)))
-    shelf, outdated = Shelf(), []
-    for windows in parts:
-        stored = shelf.store(rows)
-        shelf.drop(*outdated)
-        rows, outdated = stored.withColumn(name, step(windows, F.col(name))), [stored]
-    return rows
+def _cut_in_passes(documents: DataFrame, text: str, parts: _Parts, name: str) -> DataFrame:
+    """Add the remainder that one automaton of the whole benchmark would leave.
+
+    A cut can break a window of another part or form one. So all parts see a text before it is cut,
+    and again afterwards. Only the texts that a pass has cut take part in the next.
+    """
+    findings = spare_name(documents, "findings")
+    remainder, found = F.col(name), F.col(findings)
+    current = F.coalesce(remainder["text"], F.col(text))
+    shortened = F.struct(
+        per_block(_without_hits, "string", current, found["hits"]).alias("text"),
+        (remainder["n_removed"] + found["n_words"]).alias("n_words"),
+        (remainder["n_removed"] + found["n_hit"]).alias("n_removed"),
+    )
+    pending, settled = documents.withColumn(name, F.expr("(NULL, 0, 0)").cast(_REMAINDER)), []
+    while True:
+        with open_shelf(documents.sparkSession) as shelf:
+            scanned = stage(_scanned(pending, current, parts, findings, shelf))
+        settled.append(scanned.where(found["n_hit"] == 0).drop(findings))
+        hit = scanned.where(found["n_hit"] > 0)
+        if hit.isEmpty():
+            return reduce(DataFrame.union, settled)
+        pending = hit.withColumn(name, shortened).drop(findings)
 
 
 class _Windows:
@@ -172,12 +197,11 @@ class _Windows:
             hits=lists_by(hit_owners, size, hits),
         )
 
-    def cut(self, texts: pa.Array, removed_before: pa.Array) -> pa.StructArray:
+    def cut(self, texts: pa.Array) -> pa.StructArray:
         """What is left of each text that has lost words, and how many it had and lost."""
-        removed = removed_before.to_numpy().copy()
-        left = pc.if_else(pa.array(removed > 0), texts, None).to_pylist()
+        removed, left = np.zeros(len(texts), np.int64), [None] * len(texts)
         words, rows = Words.split_lowered(texts, _WORD_BYTES), np.arange(len(texts))
-        n_words = words.counts + removed
+        n_words = words.counts
         while len(rows):
             last, windows, _ = self._occurrences(words)
             first, end = _covered(words, self._first_words(last, windows), last + 1)
@@ -185,9 +209,8 @@ class _Windows:
             removed += sum_by(rows[owners], end - first, len(removed))
             changed, heads, counts = np.unique(owners, return_index=True, return_counts=True)
             for owner, low, high in zip(changed, heads, heads + counts, strict=True):
-                text = texts[owner].as_py()
-                kept = zip([0, *stops[low:high]], [*starts[low:high], len(text)], strict=True)
-                left[rows[owner]] = "".join(text[start:stop] for start, stop in kept)
+                spans = starts[low:high], stops[low:high]
+                left[rows[owner]] = _without(texts[owner].as_py(), *spans)
             rows = rows[changed]
             texts = pa.array([left[row] for row in rows], pa.string())
             words = Words.split_lowered(texts, _WORD_BYTES)
@@ -234,6 +257,19 @@ class _Windows:
         return lists_by(listed["owner"].to_numpy(), len(old), listed["id"].combine_chunks())
 
 
+def _without_hits(texts: pa.Array, hits: pa.ListArray) -> pa.Array:
+    left = (
+        _without(text, [hit["start"] for hit in own], [hit["end"] for hit in own])
+        for text, own in zip(texts.to_pylist(), hits.to_pylist(), strict=True)
+    )
+    return pa.array(left, pa.string())
+
+
+def _without(text: str, starts: Sequence[int], ends: Sequence[int]) -> str:
+    kept = zip([0, *ends], [*starts, len(text)], strict=True)
+    return "".join(text[start:end] for start, end in kept)
+
+
 def _covered(words: Words, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Overlapping ranges of words, merged within each text."""
     opened, closed = (np.bincount(edge, minlength=len(words.codes) + 1) for edge in (first, end))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import permutations
 
 import pytest
 
@@ -72,6 +73,21 @@ def test_passages_are_cut_and_documents_made_of_them_dropped(spark, automaton_by
     assert_same_rows(without_marks, expected)
 
 
+@pytest.mark.parametrize("automaton_bytes", [10**6, 100])
+def test_overlapping_and_nested_items_are_cut_however_they_are_divided(spark, automaton_bytes):
+    texts = [f"link a{n} b{n} link" for n in range(6)]
+    pairs = list(permutations(texts, 2))
+    overlapping = [one + other.removeprefix("link") for one, other in pairs]
+    nested = [one.replace(" b", f" {other} b") for one, other in pairs]
+    rows = [(n, f"Été 😀 {text} fin") for n, text in enumerate(overlapping + nested)]
+    corpus = documents(spark, [*rows, (-1, f"{nested[0]} fin")])
+
+    items = benchmark(spark, enumerate(texts))
+    left = remove_contamination(corpus, items, max_coverage=0.75, automaton_bytes=automaton_bytes)
+    found = [(doc_id, text.split()) for doc_id, text in rows_of(left)]
+    assert_same_rows(found, [(doc_id, ["Été", "😀", "fin"]) for doc_id, _ in rows])
+
+
 def test_empty_tables_give_no_hits(spark):
     corpus, nothing = documents(spark, odd_rows()), benchmark(spark, [])
     assert find_contamination(corpus, nothing).where("n_hit = 0").count() == corpus.count()
