@@ -25,11 +25,19 @@ _BLOCK_TAGS = """
 """.split()
 TAGS = {tag: code for code, tag in enumerate([TEXT, PAGE, INLINE, *_BLOCK_TAGS])}
 
-# Elements whose content is not shown as text, and elements that have no content or add no level.
-_UNREAD = "script style title textarea select template noscript iframe svg canvas video audio"
+# Elements whose content is not shown as text: those that hold no markup, and those that can nest.
+_RAW_TAGS = "script style title textarea select noscript noembed noframes iframe".split()
+_NESTING_TAGS = "template svg canvas video audio object datalist".split()
+_UNREAD = {
+    tag: re.compile(rf"<({slash}){tag}(?![^\s/>])([^>]*)>?", re.I)
+    for tags, slash in ((_RAW_TAGS, "/"), (_NESTING_TAGS, "/?"))
+    for tag in tags
+}
+
+# Elements that have no content or add no level.
 _EMPTY = "html head body area base br col embed hr img input link meta param source track wbr"
 _EMPTY_TAGS = frozenset(_EMPTY.split())
-_UNREAD_ENDS = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*>?|\Z", re.I) for tag in _UNREAD.split()}
+_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
 # For an element whose end tag may be left out: what it ends, and the elements that shield those.
 _CELLS = ("td", "th")
@@ -57,8 +65,11 @@ _HINTS = {
     **dict.fromkeys(_CLUTTER_WORDS.split(), CLUTTER_HINT),
 }
 
+# Classes that give an element's subject or its surroundings instead of its purpose.
+_QUALIFIER = re.compile(r"(?<=\s)(?:tag|category)-\S+|(?<!\S)(?:no|has)-\S+")
+
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?"""
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*>?"""
     r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?""",
     re.S,
 )
@@ -127,10 +138,10 @@ class _PageReader:
                 self._pieces.append(" ")
             elif closes:
                 self._end(tag)
-            elif tag not in _UNREAD_ENDS:
+            elif tag not in _UNREAD:
                 self._start(tag, attributes)
-            elif not attributes.endswith("/"):
-                done = _UNREAD_ENDS[tag].search(page, done).end()
+            elif not _closes_itself(tag, attributes):
+                done = _end_of_unread(tag, page, done)
         self._text(page[done:])
         self._end_block()
         self._close_from(1)
@@ -152,7 +163,7 @@ class _PageReader:
             self._close_implied(tag)
         elif tag == "a":
             self._end(tag)
-        hint, name = _hint_and_name(attributes) if attributes else (NO_HINT, 0)
+        hint, name = self._hint_and_name(tag, attributes) if attributes else (NO_HINT, 0)
         _, node, place = self._open[-1]
         if tag in TAGS or hint >= CLUTTER_HINT:
             self._end_block()
@@ -160,6 +171,27 @@ class _PageReader:
         self._places[tag].append(len(self._open))
         self._open.append((tag, node, place))
 
+    def _hint_and_name(self, tag: str, attributes: str) -> tuple[int, int]:
+        values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+        if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
+            return HIDDEN, 0
+
+        # Within code, classes name its syntax. In a heading, an id spells the heading's own words.
+        block = tag if tag in TAGS else self._open[self._open[-1][2]][0]
+        if tag not in TAGS and (block == "pre" or self._places["code"]):
+            return NO_HINT, 0
+        label = values.get("aria-label", "")
+        names = (
+            _QUALIFIER.sub("", values.get("class", "")),
+            "" if block in _HEADINGS else values.get("id", ""),
+            values.get("role", ""),
+            values.get("itemprop", ""),
+            label if label.isalpha() else "",
+        )
+        if not (words := [word.lower() for word in _NAME_WORD.findall(" ".join(names))]):
+            return NO_HINT, 0
+        return max(_HINTS.get(word, NO_HINT) for word in words), zlib.crc32(words[0].encode())
+
     def _close_implied(self, tag: str) -> None:
         place = self._open[-1][2]
         if self._open[place][0] == "p" and tag not in ("button", "label"):
@@ -202,11 +234,20 @@ class _PageReader:
         return len(self._nodes) - 1
 
 
-def _hint_and_name(attributes: str) -> tuple[int, int]:
-    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
-        return HIDDEN, 0
-    names = " ".join(values[key] for key in ("class", "id", "role", "itemprop") if key in values)
-    if not (words := [word.lower() for word in _NAME_WORD.findall(names)]):
-        return NO_HINT, 0
-    return max(_HINTS.get(word, NO_HINT) for word in words), zlib.crc32(words[0].encode())
+def _closes_itself(tag: str, attributes: str) -> bool:
+    """Whether a start tag ends in a slash. On a script or frame, that may just end a bare URL."""
+    if not attributes.endswith("/"):
+        return False
+    last = _ATTRIBUTE.findall(attributes)[-1:] if tag in _RAW_TAGS else []
+    return not any(value.endswith("/") for _, value in last)
+
+
+def _end_of_unread(tag: str, page: str, start: int) -> int:
+    """Where the element ends whose content begins at ``start``; without an end tag, the page."""
+    depth = 1
+    for markup in _UNREAD[tag].finditer(page, start):
+        closes, attributes = markup.groups()
+        depth += -1 if closes else not _closes_itself(tag, attributes)
+        if not depth:
+            return markup.end()
+    return len(page)

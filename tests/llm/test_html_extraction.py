@@ -30,6 +30,8 @@ LAYOUTS = {
     "bare": f"<div><div>{LINKS}</div><div>{STORY}</div><div>© 2020 Harbour Post</div></div>",
     "in a form": f"<body><form><nav>{LINKS}</nav><div id=content>{STORY}</div></form></body>",
     "alone": STORY,
+    "filed by subject": f"""<nav>{LINKS}</nav><main><h1>Tides</h1><article
+        class="post category-legal tag-social">{STORY.partition("</h1>")[2]}</article></main>""",
 }
 
 
@@ -47,8 +49,12 @@ def model(spark):
         ("<p title='a > b' data-x=\"<p>\">x</p><svg/>y<script>never closed", ["x", "y"]),
         ("<ul><li>a<ul><li>b</ul>c<li>d</ul></div></span>e<!-- never closed", list("abcde")),
         (f"&#{'9' * 5000}; &#{'0' * 5000}65;", ["\N{REPLACEMENT CHARACTER} A"]),
+        ("a <svg><svg/><svg></svg>x</svg> b<template><template></template>x</template>", ["a b"]),
+        ("<script data-base=/js/>x = '<script>'</script>a <script src='a.js'/>b", ["a b"]),
+        ("<object>x</object><noembed>x</noembed><datalist><option>x</datalist>a", ["a"]),
+        ("<!-->a <!--->b <!-- x --!>c", ["a b c"]),
     ],
-    ids=range(6),
+    ids=range(10),
 )
 def test_blocks_are_read_as_a_browser_shows_them(page, blocks):
     assert Forest.parse([page]).texts == blocks
@@ -64,6 +70,22 @@ def test_only_the_article_is_extracted(model, layout):
     assert model.extract(pa.array([LAYOUTS[layout]])).to_pylist() == [MAIN_TEXT]
 
 
+@pytest.mark.parametrize(
+    ("markup", "shown"),
+    [
+        ("<h2 id=related-work>Related work</h2>", ["Related work"]),
+        ("<h2><span id=Social_life>Social life</span></h2>", ["Social life"]),
+        ("<pre>x = 1 <span class='token comment'># one</span></pre>", ["x = 1 # one"]),
+        (f"<div class=no-ads><p>{LONG}</div>", [LONG]),
+        ("<div aria-label=Advertisement>Buy a boat now</div>", []),
+    ],
+    ids=range(5),
+)
+def test_only_names_that_tell_a_purpose_mark_clutter(model, markup, shown):
+    page = f"<nav>{LINKS}</nav><article>{STORY}{markup}<p>{LONG}</article>"
+    assert model.extract(pa.array([page])).to_pylist() == [" ".join([MAIN_TEXT, *shown, LONG])]
+
+
 def test_held_out_layouts_are_extracted_exactly(model):
     pages, expected = zip(*generated_pages(400, seed=9), strict=True)
     found = model.extract(pa.array(pages)).to_pylist()
