@@ -6,8 +6,10 @@ drawn at random in the shape of a common credential, and opens nothing.
 
 from __future__ import annotations
 
+import base64
 import random
 import string
+import textwrap
 import uuid
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -43,13 +45,15 @@ class Example(NamedTuple):
 
 
 def planted_examples(carriers: Sequence[str], count: int, seed: int = 0) -> Iterator[Example]:
-    """Prose made from the clean ``carriers``, and settings files, both with secrets and decoys."""
+    """Prose made from the clean ``carriers``, settings and key files, with secrets and decoys."""
     maker = _Maker(seed)
     for number in range(count):
         if number % 3:
             yield maker.prose(maker.choice(carriers) if carriers else maker.words(40))
-        else:
+        elif number % 15:
             yield maker.settings_file()
+        else:
+            yield maker.key_file()
 
 
 class _Maker(random.Random):
@@ -68,6 +72,20 @@ class _Maker(random.Random):
         path = self.choice([None, None, ".env", "app.yaml", "settings.json", "main.py", "index.js"])
         return self._joined([(frame + "\n", secret) for frame, secret in lines], path)
 
+    def key_file(self) -> Example:
+        kind = self.choice(["", "RSA ", "EC ", "OPENSSH ", "ENCRYPTED "])
+        body = base64.b64encode(self.randbytes(self.randint(48, 160))).decode()
+        ending = self.choice(["\n", "\n", "\r\n"])
+        lines = [
+            (f"-----BEGIN {kind}PRIVATE KEY-----", ""),
+            *(("§", line) for line in textwrap.wrap(body, self.choice([64, 70]))),
+            (f"-----END {kind}PRIVATE KEY-----", ""),
+        ]
+        if self.random() < 0.5:
+            lines = [self._snippet(), *lines, self._snippet()]
+        path = self.choice([None, None, "server.pem", "notes.txt", "app.yaml", "main.py"])
+        return self._joined([(frame + ending, secret) for frame, secret in lines], path)
+
     def words(self, count: int) -> str:
         return " ".join(self.choices(_FILLER, k=count))
 

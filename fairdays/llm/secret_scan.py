@@ -1,7 +1,7 @@
 """Finding and redacting credentials, by three fixed rules and a learned tagger.
 
 The rules always apply; ``secret_tagger`` adds what they cannot describe, such as tokens of other
-issuers, passwords in sentences and credentials in URLs. Scanning needs no shuffle.
+issuers, private keys, passwords in sentences and credentials in URLs. Scanning needs no shuffle.
 """
 
 from __future__ import annotations

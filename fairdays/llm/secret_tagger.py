@@ -2,13 +2,16 @@
 
 A token is a run of letters and digits, or any other visible character by itself. Each line is a
 chain of a conditional random field, which sees the shapes of a token and its neighbours, the words
-around it that announce a credential, and what kind of file it is in. Viterbi picks the tags.
+around it that announce a credential, what kind of file it is in, and whether it lies in the body of
+a private key. Viterbi picks the tags.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +43,13 @@ _FILE_TYPES = (
     r"\.(env|ini|cfg|conf|toml|ya?ml|json|xml|properties)$",
     r"\.(py|js|ts|java|go|rb|php|sh|c|cpp|cs|rs)$",
 )
+
+# The opening line of a private key in PEM form, any header fields, and its lines of Base64.
+_KEY_BODY = re.compile(
+    rb"PRIVATE KEY(?: BLOCK)?-----\s++(?:[\w-]++: [^\n]{0,99}+\s++){0,9}+"
+    rb"((?:[A-Za-z0-9+/=]{40,}+\s*+)++(?:[A-Za-z0-9+/=]++[ \r]*+(?:\n\s*+|\Z)){0,2})"
+)
+
 _NEIGHBOURS = (-3, -2, -1, 0, 1, 2)
 _REACH = 6
 
@@ -128,7 +138,7 @@ def _surroundings(
     cues: np.ndarray,
     switches: np.ndarray,
 ) -> Iterator[np.ndarray]:
-    """Three numbers for each token: what precedes it, what word it is part of, and what file."""
+    """Numbers for each token: what precedes it, and what word, file and block it is part of."""
     index = np.arange(len(place))
 
     def closely_follows(cue: int) -> np.ndarray:
@@ -145,6 +155,11 @@ def _surroundings(
     file_types = sum(n * np.asarray(found, int) for n, found in enumerate(matches, 1))
     yield np.repeat(2 * file_types + (assignments > 0.05), tokens.counts)
 
+    texts = pairwise(tokens.text_offsets.tolist())
+    keys = (key for start, end in texts for key in _KEY_BODY.finditer(tokens.data, start, end))
+    edges = np.array([edge for key in keys for edge in key.span(1)], tokens.starts.dtype)
+    yield np.searchsorted(edges, tokens.starts, "right") % 2
+
 
 def _traits(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct combinations of six traits, and which of them each distinct token has."""

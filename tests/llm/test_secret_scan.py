@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import base64
+import random
+import textwrap
+
+import pyarrow as pa
 import pytest
 
 from fairdays.llm.queries import read_table
@@ -66,6 +71,23 @@ def test_held_out_secrets_are_found_exactly(spark, tagger):
     assert len(found & planted) > 0.93 * max(len(found), len(planted))
 
 
+def test_private_keys_are_masked_to_the_last_character(spark, tagger):
+    def note(lines):
+        opening, closing = (f"-----{edge} RSA PRIVATE KEY-----" for edge in ("BEGIN", "END"))
+        return "\n".join(["Voilà, as promised:", opening, *lines, closing, "Regards"])
+
+    bodies = (base64.b64encode(random.Random(n).randbytes(600 + n)).decode() for n in range(48))
+    keys = [textwrap.wrap(body, 64) for body in bodies]
+    redacted = redact_secrets(documents(spark, enumerate(map(note, keys))), tagger, mask="*")
+    assert_same_rows(rows_of(redacted), enumerate(note("*" * len(lines)) for lines in keys))
+
+
+def test_a_cut_off_key_does_not_reach_into_the_next_text(tagger):
+    texts = pa.array([f"-----BEGIN PRIVATE KEY-----\n{RANDOM * 2}\n", "Regards\n"])
+    numbers, _, _ = tagger.spans(texts, pa.nulls(2, pa.string()))
+    assert list(numbers) == [0]
+
+
 def test_labelled_texts_teach_a_new_kind_of_secret(spark):
     texts = [f"{'gate ' * (n % 4)}~{n * 7919 + 10**5}~ opens" for n in range(80)]
     rows = [(t, None, [{"start": t.index("~") + 1, "end": t.rindex("~")}]) for t in texts]
