@@ -15,10 +15,10 @@ with PyArrow, so it must be on a store that PyArrow can reach.
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +26,11 @@ import pyarrow.compute as pc
 import pyarrow.dataset as ds
 import pyarrow.fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairdays import filesystem
 from fairdays.llm import golomb
-from fairdays.llm.common.arrays import structs
 from fairdays.llm.common.columns import (
     BLOCK_BYTES,
     blocks,
@@ -50,7 +49,6 @@ SPARE_BITS = 10
 ROWS_PER_OWNER = 100_000
 
 _SENDERS_PER_FOLDER = 16
-_SCREEN = "text_sha256 string, suspect binary"
 _MESSAGES = "owner long, sender long, size long, width long, code binary"
 
 
@@ -73,10 +71,15 @@ def duplicate_groups(
     spark = rows.sparkSession
     with filesystem.staging_folder(spark, f"{shared_folder(spark)}/bitmaps") as folder:
         exchange = _exchanged(rows, "text", folder, spare_bits, rows_per_owner)
-        screen = per_block(exchange.screen, _SCREEN, "text", F.col("sender")).alias("screen")
-        screened = rows.withColumn("sender", F.spark_partition_id()).select("id", screen)
-        serial = F.monotonically_increasing_id().alias("serial")
-        screened = stage(screened.select("id", "screen.*", serial))
+        marked = _with_mark(rows, "text", exchange, "mark").withColumn("data", _lowered("text"))
+        screened = stage(
+            marked.select(
+                "id",
+                F.sha2("data", 256).alias("text_sha256"),
+                F.when(F.col("mark"), F.col("data")).alias("suspect"),
+                F.monotonically_increasing_id().alias("serial"),
+            )
+        )
     single = screened.where("suspect IS NULL").selectExpr(
         "id", "id AS keep_id", "1L AS group_size", "true AS kept", "text_sha256"
     )
@@ -108,18 +111,30 @@ def drop_exact_duplicates(
     """
     folder = scratch_path(documents.sparkSession, "bitmaps")
     exchange = _exchanged(documents, text, folder, spare_bits, rows_per_owner)
-    sender, suspect, rank = (spare_name(documents, name) for name in ("sender", "suspect", "rank"))
-    screened = (
-        documents.withColumn(sender, F.spark_partition_id())
-        .withColumn(suspect, per_block(exchange.suspects, "binary", text, F.col(sender)))
-        .drop(sender)
-    )
-    copies = Window.partitionBy(suspect).orderBy(F.desc(id_column), row_hash(documents))
+    suspect, rank = (spare_name(documents, name) for name in ("suspect", "rank"))
+    screened = _with_mark(documents, text, exchange, suspect)
+    copies = Window.partitionBy(_lowered(text)).orderBy(F.desc(id_column), row_hash(documents))
     ranked = screened.where(F.isnotnull(suspect)).withColumn(rank, F.row_number().over(copies))
     keepers = ranked.where(F.col(rank) == 1).drop(rank, suspect)
     return screened.where(F.isnull(suspect)).drop(suspect).union(keepers)
 
 
+def _with_mark(rows: DataFrame, text: str, exchange: _Exchange, name: str) -> DataFrame:
+    """Add a column that is true for suspects and null for other rows.
+
+    Python returns nothing but that mark. It outpaces the scan, and Spark reads no result while its
+    input is still taken, so returned texts would fill the connection both ways and could stall it.
+    """
+    sender = spare_name(rows, "sender")
+    mark = per_block(exchange.suspects, "boolean", text, F.col(sender))
+    return rows.withColumn(sender, F.spark_partition_id()).withColumn(name, mark).drop(sender)
+
+
+def _lowered(text: str) -> Column:
+    """The bytes by which texts are compared."""
+    return F.translate(whole_text(text), ascii_uppercase, ascii_lowercase).cast("binary")
+
+
 def _exchanged(
     rows: DataFrame, text: str, folder: str, spare_bits: int, rows_per_owner: int
 ) -> _Exchange:
@@ -177,7 +192,7 @@ class _Exchange:
             yield messages.append_column("repeated", golomb.pack_flags(counts[index] > 1, sizes))
 
     def suspects(self, texts: pa.Array, senders: pa.Array) -> pa.Array:
-        """The lower-cased texts whose fingerprints came back marked, and null for the others.
+        """True for the texts whose fingerprints came back marked, and null for the others.
 
         Spark may divide the input otherwise than before, as after losing an executor. A row that
         has moved is then looked up among all answers of its owner, so its verdict stays the same.
@@ -190,21 +205,14 @@ class _Exchange:
             self._answers = {sender: (pa.array(values), pa.array(marks > 0))}
         values, marks = self._answers[sender]
 
-        lowered = pc.ascii_lower(texts).cast(pa.binary())
-        fingerprints = self._fingerprints(lowered)
+        fingerprints = self._fingerprints(pc.ascii_lower(texts))
         verdicts = marks.take(pc.index_in(fingerprints, values))
         marked = np.array(verdicts.fill_null(False))
         if verdicts.null_count:
             owners = np.unique(fingerprints[np.asarray(verdicts.is_null())] // self.span)
             for values, marks in self._read("", pc.field("owner").isin(owners)):
                 marked |= np.isin(fingerprints, values[marks > 0])
-        return pc.if_else(marked, lowered, None)
-
-    def screen(self, texts: pa.Array, senders: pa.Array) -> pa.StructArray:
-        """The ``suspects``, and the digest of every lower-cased text."""
-        lowered = np.asarray(pc.ascii_lower(texts).cast(pa.binary()))
-        digests = pa.array([hashlib.sha256(data).hexdigest() for data in lowered])
-        return structs(text_sha256=digests, suspect=self.suspects(texts, senders))
+        return pa.array(marked, mask=~marked)
 
     def _fingerprints(self, lowered: pa.Array) -> np.ndarray:
         return (hashes_of(lowered) % np.uint64(self.owners * self.span)).astype(np.int64)

@@ -78,6 +78,23 @@ def test_few_rows_are_suspects_and_the_same_ones_in_whatever_partition(spark, tm
     assert own == other == unknown and 20 <= len(own.drop_null()) <= 30
 
 
+@pytest.mark.parametrize(("operator", "left"), [(duplicate_groups, 40), (drop_exact_duplicates, 2)])
+def test_python_sends_no_text_back_to_spark(spark, monkeypatch, operator, left):
+    per_block = exact_duplicates.per_block
+
+    def with_size_check(function, *arguments):
+        def checked(texts, senders):
+            result = function(texts, senders)
+            if result.nbytes > 2 * len(texts):
+                raise ValueError(f"{result.nbytes} bytes were returned for {len(texts)} texts")
+            return result
+
+        return per_block(checked, *arguments)
+
+    monkeypatch.setattr(exact_duplicates, "per_block", with_size_check)
+    assert operator(documents(spark, [(n, prose(500, n % 2)) for n in range(40)])).count() == left
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert duplicate_groups(documents(spark, [])).isEmpty()
     assert drop_exact_duplicates(documents(spark, [])).isEmpty()
