@@ -18,7 +18,7 @@ from fairdays.llm.html_extraction import extract_main_text, fit_content_model
 from fairdays.llm.jaccard_join import JaccardJoin
 from fairdays.llm.language_id import fit_language_tagger, identify_languages
 from fairdays.llm.language_model import score_documents
-from fairdays.llm.secret_scan import RULES, TAGGED, find_secrets, fit_secret_tagger
+from fairdays.llm.secret_scan import KINDS, RULES, TAGGED, find_secrets, fit_secret_tagger
 
 SHARDS = 16
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -102,11 +102,17 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secrets in each document: counts and a digest of the rules', and a list of all."""
+    """The secrets in each document: counts and a digest of the rules', and a list of all.
+
+    A rule's span is its whole match, so that of an assignment begins with the name.
+    """
     documents = read_table(spark, data_dir, "documents")
 
     def listed(secrets: str) -> str:
-        return f"array_join(transform({secrets}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+        rank = f"array_position(array({', '.join(map(repr, KINDS))}), s.kind) AS rank"
+        span = "concat_ws(':', s.kind, s.match_start, s.end) AS span"
+        keyed = f"transform({secrets}, s -> struct(s.match_start AS start, {rank}, {span}))"
+        return f"array_join(sort_array({keyed}).span, ',')"
 
     by_rules = f"filter(secrets, s -> s.kind != '{TAGGED}')"
     return find_secrets(documents, fit_secret_tagger(documents)).selectExpr(

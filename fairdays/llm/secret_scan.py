@@ -42,9 +42,9 @@ RULES = (
     Rule("hex", r"([0-9a-f]{24,})", 24),
 )
 TAGGED = "tagged"
+KINDS = [*(rule.kind for rule in RULES), TAGGED]
 
-_KINDS = [*(rule.kind for rule in RULES), TAGGED]
-_SECRETS = "array<struct<kind: string, start: long, end: long>>"
+_SECRETS = "array<struct<kind: string, start: long, end: long, match_start: long>>"
 
 
 def fit_secret_tagger(
@@ -83,6 +83,9 @@ def find_secrets(
     They are ordered by start, then by kind as in ``RULES``, with ``tagged`` last; different kinds
     may overlap. ``path`` names a column of file paths, which may be null. Texts are read whole, a
     null or empty one has no secrets, and every row stays.
+
+    ``match_start`` is where the whole match begins: at the name that a secret is assigned to, and
+    for the other kinds at ``start``.
     """
     found = per_block(partial(_scan, tagger), _SECRETS, text, _paths(path))
     return documents.withColumn("secrets", found)
@@ -111,20 +114,21 @@ def _paths(path: str | None) -> Column:
 
 
 def _scan(tagger: SecretTagger, texts: pa.Array, paths: pa.Array) -> pa.ListArray:
-    tagged = zip(*tagger.spans(texts, paths), strict=True)
-    found = [*_rule_matches(texts), *((n, start, len(RULES), end) for n, start, end in tagged)]
-    numbers, starts, kinds, ends = np.array(sorted(found), np.int64).reshape(-1, 4).T
-    secrets = structs(kind=pa.array(_KINDS).take(kinds), start=starts, end=ends)
+    spans = zip(*tagger.spans(texts, paths), strict=True)
+    tagged = ((n, start, len(RULES), end, start) for n, start, end in spans)
+    found = sorted([*_rule_matches(texts), *tagged])
+    numbers, starts, kinds, ends, origins = np.array(found, np.int64).reshape(-1, 5).T
+    secrets = structs(kind=pa.array(KINDS).take(kinds), start=starts, end=ends, match_start=origins)
     return lists_by(numbers, len(texts), secrets)
 
 
-def _rule_matches(texts: pa.Array) -> Iterator[tuple[int, int, int, int]]:
-    """Text, start, rule and end of each secret. Arrow first finds the few texts that have any."""
+def _rule_matches(texts: pa.Array) -> Iterator[tuple[int, int, int, int, int]]:
+    """Text, start, rule, end and match start of each secret. Arrow first finds texts with any."""
     for kind, rule in enumerate(RULES):
         for number in pc.indices_nonzero(pc.match_substring_regex(texts, rule.pattern)).to_pylist():
             for match in re.finditer(rule.pattern, texts[number].as_py(), re.ASCII):
                 if len(match[1]) >= rule.shortest:
-                    yield number, match.start(1), kind, match.end(1)
+                    yield number, match.start(1), kind, match.end(1), match.start()
 
 
 def _masked(text: str, spans: list[dict], mask: str) -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import html
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -15,7 +16,7 @@ import tokenizers
 from fairdays.llm import queries
 from fairdays.llm.__main__ import main
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
-from tests.llm.corpora import stored_rows
+from tests.llm.corpora import ODD_TEXTS, documents, stored_rows
 from tests.test_executor_loss import lose_everything_on_the_executor
 
 
@@ -87,6 +88,39 @@ def test_secrets_are_listed_and_clean_documents_left_alone(spark, sample_dir, co
         assert bool(row.spans) == bool(row.n_assign + row.n_access + row.n_hex)
 
 
+def test_the_span_of_a_rule_is_its_whole_match(spark, tmp_path):
+    # These credentials are made up for the test.
+    pieces = [
+        *("password", "PassWD", "SECRET", "toKen", "api_key", "APIKEY", "to\N{KELVIN SIGN}en"),
+        *("=", "=", ":", " = ", '": "', "'", " ", "\t", "\n", "\0", "é😀", "İ", "abc", "x+/_.-"),
+        *("AKIA", "AKIA" + "Z" * 15, "Z", "0123456789ab", "f" * 23, "F" * 24),
+    ]
+    mixed = ("".join(random.Random(n).choices(pieces, k=40)) for n in range(1000))
+    texts = [f'é token = "{"ab" * 12}"', *ODD_TEXTS, *mixed]
+    names = "password|passwd|secret|token|api_?key"
+    rules = {
+        "assign": (rf"""(?ai)(?:{names})["']? *[:=] *["']?([\w+/.=-]+)""", 6),
+        "access": ("(AKIA[A-Z0-9]+)", 20),
+        "hex": ("([0-9a-f]+)", 24),
+    }
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(queries.document_secrets(spark, str(tmp_path)).collect())
+
+    assert rows[0].base_sha256 == sha256("assign:2:35,hex:11:35")
+    for row, text in zip(rows, texts, strict=True):
+        matches = sorted(
+            (match.start(), kind, match.end())
+            for kind, (pattern, shortest) in rules.items()
+            for match in re.finditer(pattern, text or "")
+            if len(match[1]) >= shortest
+        )
+        spans = [f"{kind}:{start}:{end}" for start, kind, end in matches]
+        counts = Counter(kind for _, kind, _ in matches)
+        assert [row[f"n_{kind}"] for kind in rules] == [counts[kind] for kind in rules]
+        assert row.base_sha256 == sha256(",".join(spans))
+        assert [span for span in row.spans.split(",") if span.startswith(tuple(rules))] == spans
+
+
 def test_the_command_line_saves_a_result(spark, sample_dir, tmp_path):
     main(["formatted_chats", "--data", sample_dir, "--save-to", str(tmp_path / "chats")], spark)
     saved = {row.conv_id for row in spark.read.parquet(str(tmp_path / "chats")).collect()}
