@@ -12,6 +12,7 @@ from fairdays import Warehouse
 from fairdays.operators import dedup
 from fairdays.operators.scoring import with_period
 from fairdays.plans import exchange, star
+from fairdays.schemas import HISTORY_KEY
 from fairdays.sources.tables import DatedTable
 from tests.builders import data_files, observation, scored, table
 from tests.comparison import assert_same_rows, plan_of, rows_of
@@ -67,3 +68,23 @@ def test_a_take_over_does_not_shuffle_rows_that_lie_by_month(spark, warehouse, t
     exchange.take_over(heir, f"{folder}/history.csv", folder)
     assert shuffles == {"history": [0], "fact_weather": [0, 0]}
     assert heir.history.read().count() == heir.star().count() == len(ROWS)
+
+
+@pytest.mark.parametrize(("batch_wins", "winner"), [(True, -1), (False, 0)])
+def test_a_large_upsert_writes_what_it_merged_without_another_shuffle(
+    spread_spark, tmp_path, shuffles, batch_wins, winner
+):
+    history = Warehouse(spread_spark, str(tmp_path)).history
+    history.overwrite(with_period(scored(spread_spark, *ROWS)))
+    shuffles.clear()
+
+    batch = scored(spread_spark, observation(-1, "Avel", DAYS[0]), observation(20, "Brio", DAYS[2]))
+    history.upsert(with_period(batch), HISTORY_KEY, ["row_id"], batch_wins)
+    assert set(shuffles["history"]) == {0}
+    assert sorted(row.row_id for row in history.read().collect()) == [winner, *range(1, 12), 20]
+
+
+def test_facts_are_reloaded_from_the_stored_history_without_a_shuffle(spark, warehouse, shuffles):
+    warehouse.history.overwrite(with_period(scored(spark, *ROWS)))
+    star.reload_facts(warehouse, warehouse.history.partitions())
+    assert shuffles["fact_weather"] == [0] and warehouse.star().count() == len(ROWS)
