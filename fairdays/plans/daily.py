@@ -69,7 +69,7 @@ def recalibrate(landing: Landing, warehouse: Warehouse, run_date: date) -> RunRe
     report = _merge_landed(landing, warehouse, [run_date])
     warehouse.history.recover()
     if warehouse.history.exists():
-        warehouse.history.update(recalibrated)
+        warehouse.history.unshuffled().update(recalibrated)
         summary = history.summarise(warehouse)
         star.reload_facts(warehouse, warehouse.history.partitions())
         star.check_fact_count(warehouse, summary.rows)

@@ -12,15 +12,23 @@ from fairdays import Warehouse
 from fairdays.operators import dedup
 from fairdays.operators.scoring import with_period
 from fairdays.plans import exchange, star
+from fairdays.queries import catalog
 from fairdays.schemas import HISTORY_KEY
 from fairdays.sources.tables import DatedTable
-from tests.builders import data_files, observation, scored, table
+from tests.builders import data_files, observation, scored, table, write_landing
 from tests.comparison import assert_same_rows, plan_of, rows_of
 
 DAYS = [date(2025, month, day) for month in (4, 5, 6) for day in (1, 2)]
 ROWS = [observation(n, ["Avel", None][n % 2], DAYS[n // 2]) for n in range(12)]
 
 
+@pytest.fixture
+def landed(tmp_path):
+    """A landing folder with ``ROWS`` and without any response."""
+    responses = {"geocode_responses": [], "forecast_responses": []}
+    return write_landing(tmp_path / "landed", observations=ROWS, **responses)
+
+
 @pytest.fixture
 def shuffles(monkeypatch):
     """By the name of a dated table, the number of shuffles in each write to it."""
@@ -88,3 +96,9 @@ def test_facts_are_reloaded_from_the_stored_history_without_a_shuffle(spark, war
     warehouse.history.overwrite(with_period(scored(spark, *ROWS)))
     star.reload_facts(warehouse, warehouse.history.partitions())
     assert shuffles["fact_weather"] == [0] and warehouse.star().count() == len(ROWS)
+
+
+def test_recalibration_rewrites_history_and_facts_without_a_shuffle(spark, landed, shuffles):
+    facts = catalog()["recalibrate_warehouse"](spark, landed)
+    assert shuffles["history"] == [1, 0] and shuffles["fact_weather"] == [0, 0]
+    assert rows_of(facts.select("source", "old_score")) == [("archive", 100)] * len(ROWS)
