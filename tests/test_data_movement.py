@@ -8,14 +8,14 @@ from threading import Lock
 
 import pytest
 
-from fairdays import Warehouse
+from fairdays import Warehouse, schemas
 from fairdays.operators import dedup
 from fairdays.operators.scoring import with_period
 from fairdays.plans import exchange, star
 from fairdays.queries import catalog
-from fairdays.schemas import HISTORY_KEY
 from fairdays.sources.tables import DatedTable
-from tests.builders import data_files, observation, scored, table, write_landing
+from fairdays.streaming.loaders import HistoryStream
+from tests.builders import data_files, observation, scored, table, write_landing, write_parquet
 from tests.comparison import assert_same_rows, plan_of, rows_of
 
 DAYS = [date(2025, month, day) for month in (4, 5, 6) for day in (1, 2)]
@@ -29,6 +29,24 @@ def landed(tmp_path):
     return write_landing(tmp_path / "landed", observations=ROWS, **responses)
 
 
+@pytest.fixture
+def bulky_dir(tmp_path):
+    """A landing folder with 12 files of observations, each of which Spark counts as 4 MB."""
+    folder = tmp_path / "bulky"
+    for n, row in enumerate(ROWS):
+        write_parquet(folder / f"observations.parquet/{n}.parquet", schemas.OBSERVATIONS, [row])
+    others = ["raw_files", "known_cities", "known_dates", "known_conditions"]
+    return write_landing(folder, **dict.fromkeys(others, ()))
+
+
+@pytest.fixture
+def busy_spark(spark):
+    """A new session that fills every task, as Spark does when there are more files than cores."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    return session
+
+
 @pytest.fixture
 def shuffles(monkeypatch):
     """By the name of a dated table, the number of shuffles in each write to it."""
@@ -87,7 +105,7 @@ def test_a_large_upsert_writes_what_it_merged_without_another_shuffle(
     shuffles.clear()
 
     batch = scored(spread_spark, observation(-1, "Avel", DAYS[0]), observation(20, "Brio", DAYS[2]))
-    history.upsert(with_period(batch), HISTORY_KEY, ["row_id"], batch_wins)
+    history.upsert(with_period(batch), schemas.HISTORY_KEY, ["row_id"], batch_wins)
     assert set(shuffles["history"]) == {0}
     assert sorted(row.row_id for row in history.read().collect()) == [winner, *range(1, 12), 20]
 
@@ -102,3 +120,10 @@ def test_recalibration_rewrites_history_and_facts_without_a_shuffle(spark, lande
     facts = catalog()["recalibrate_warehouse"](spark, landed)
     assert shuffles["history"] == [1, 0] and shuffles["fact_weather"] == [0, 0]
     assert rows_of(facts.select("source", "old_score")) == [("archive", 100)] * len(ROWS)
+
+
+def test_a_large_batch_of_a_stream_is_sorted_by_several_tasks(busy_spark, bulky_dir, monkeypatch):
+    job, tasks = HistoryStream(Warehouse.scratch(busy_spark)), []
+    monkeypatch.setattr(job, "apply", lambda batch: tasks.append(batch.rdd.getNumPartitions()))
+    job.start(job.watch(f"{bulky_dir}/observations.parquet")).awaitTermination()
+    assert tasks == [3]
