@@ -18,9 +18,9 @@ def landed_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return Landing(spark, data_dir).observations()
 
 
-def landed_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def landed_history(spark: SparkSession, data_dir: str, in_time_order: bool = False) -> DataFrame:
     """The last observation of each city and time, scored."""
-    return history_of(landed_observations(spark, data_dir))
+    return history_of(landed_observations(spark, data_dir), in_time_order=in_time_order)
 
 
 def landed_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -127,3 +127,8 @@ def test_a_large_batch_of_a_stream_is_sorted_by_several_tasks(busy_spark, bulky_
     monkeypatch.setattr(job, "apply", lambda batch: tasks.append(batch.rdd.getNumPartitions()))
     job.start(job.watch(f"{bulky_dir}/observations.parquet")).awaitTermination()
     assert tasks == [3]
+
+
+def test_facts_reach_another_warehouse_without_being_shuffled(spark, landed, shuffles):
+    assert catalog()["export_star"](spark, landed).count() == len(ROWS)
+    assert shuffles["fact_weather"] == [0, 0]
