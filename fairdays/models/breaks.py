@@ -82,22 +82,32 @@ def series_breaks(days: DataFrame, min_days: int = 14, min_strength: float = 6.0
 
 
 def comparable_years(days: DataFrame, breaks: DataFrame) -> DataFrame:
-    """Per city, year and measure, the mean as observed and with its ``breaks`` undone."""
+    """Per city, year and measure, the mean as observed and with its ``breaks`` undone.
+
+    A day meets its city's breaks, which the calendar bounds, before it is split into a row per
+    measure. Those rows are seven times as many, and are never shuffled.
+    """
     measures = {name: F.col(name).cast("double") for name in SHIFT_KINDS}
+    stretch = F.struct("break_date", "valid_until", "kind", "adjustment")
+    of_city = breaks.groupBy("city").agg(
+        *(
+            F.collect_list(F.when(F.col("measure") == name, stretch)).alias(f"{name}_breaks")
+            for name in measures
+        )
+    )
+    series = ", ".join(f"'{name}', {name}, {name}_breaks" for name in measures)
+    per_measure = f"stack({len(measures)}, {series}) AS (measure, value, stretches)"
     values = (
         _plausible(days.withColumns(measures))
-        .unpivot(["city", "year", "observed_date"], list(measures), "measure", "value")
+        .join(of_city, "city", "left")
+        .selectExpr("city", "year", "observed_date", per_measure)
         .where("value IS NOT NULL")
     )
-    in_stretch = F.expr(
-        "v.city = b.city AND v.measure = b.measure"
-        " AND observed_date BETWEEN break_date AND coalesce(valid_until, observed_date)"
-    )
+    in_stretch = "observed_date >= s.break_date AND (observed_date > s.valid_until) IS NOT TRUE"
     adjusted = "CASE kind WHEN 'factor' THEN value * adjustment ELSE value + adjustment END"
     return (
-        values.alias("v")
-        .join(breaks.alias("b"), in_stretch, "left")
-        .groupBy("v.city", "year", "v.measure")
+        values.selectExpr("*", f"inline_outer(filter(stretches, s -> {in_stretch}))")
+        .groupBy("city", "year", "measure")
         .agg(
             F.count("*").alias("days"),
             F.count("adjustment").alias("adjusted_days"),

@@ -10,6 +10,7 @@ from fairdays.models import breaks, climate_types, conditions, feed_bias, outloo
 from fairdays.models.faulty_readings import score_readings
 from fairdays.operators.scoring import days_of
 from fairdays.queries.inputs import landed_days, landed_history, landed_observations
+from fairdays.runtime import stage
 from fairdays.sources.landing import Landing
 
 # Models learn from the rows before these dates, so that the later rows can show how well they do.
@@ -82,7 +83,7 @@ def series_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comparable_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's yearly means, as observed and with the shifts of its series undone."""
-    days = landed_days(spark, data_dir)
+    days = stage(landed_days(spark, data_dir))
     return breaks.comparable_years(days, breaks.series_breaks(days))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from datetime import date
 from threading import Lock
@@ -9,6 +10,7 @@ from threading import Lock
 import pytest
 
 from fairdays import Warehouse, schemas
+from fairdays.models.breaks import comparable_years
 from fairdays.operators import dedup
 from fairdays.operators.scoring import with_period
 from fairdays.plans import exchange, star
@@ -132,3 +134,24 @@ def test_a_large_batch_of_a_stream_is_sorted_by_several_tasks(busy_spark, bulky_
 def test_facts_reach_another_warehouse_without_being_shuffled(spark, landed, shuffles):
     assert catalog()["export_star"](spark, landed).count() == len(ROWS)
     assert shuffles["fact_weather"] == [0, 0]
+
+
+def test_days_meet_their_breaks_before_they_are_split_by_measure(spread_spark):
+    days = scored(spread_spark, *ROWS).selectExpr("*", "date(observed_at) AS observed_date")
+    breaks = table(
+        spread_spark,
+        "city string, measure string, break_date date, valid_until date, kind string, "
+        "adjustment double",
+        [
+            ("Avel", "avg_temp", DAYS[1], DAYS[2], "offset", -3.0),
+            ("Avel", "avg_temp", DAYS[5], None, "offset", -6.0),
+            ("Avel", "wind_speed", DAYS[3], None, "factor", 2.0),
+        ],
+    )
+    years = comparable_years(days, breaks)
+    assert not re.search(r"\) Exchange\nInput .*\bvalue#", plan_of(years))
+    assert years.count() == 14
+    assert sorted(rows_of(years.where("adjusted_days > 0"))) == [
+        ("Avel", 2025, "avg_temp", 6, 3, 25.0, 23.0),
+        ("Avel", 2025, "wind_speed", 6, 3, 10.0, 15.0),
+    ]
