@@ -155,3 +155,9 @@ def test_days_meet_their_breaks_before_they_are_split_by_measure(spread_spark):
         ("Avel", 2025, "avg_temp", 6, 3, 25.0, 23.0),
         ("Avel", 2025, "wind_speed", 6, 3, 10.0, 15.0),
     ]
+
+
+def test_a_warehouse_is_filled_for_its_daily_run_with_one_shuffle(spark, landed, shuffles):
+    history = catalog()["daily_run"](spark, landed)
+    assert shuffles["history"] == [1] and shuffles["fact_weather"] == [0]
+    assert history.where("fact_score = score").count() == len(ROWS)
