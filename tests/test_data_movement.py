@@ -161,3 +161,8 @@ def test_a_warehouse_is_filled_for_its_daily_run_with_one_shuffle(spark, landed,
     history = catalog()["daily_run"](spark, landed)
     assert shuffles["history"] == [1] and shuffles["fact_weather"] == [0]
     assert history.where("fact_score = score").count() == len(ROWS)
+
+
+def test_refreshed_facts_are_not_searched_for_repeats_twice(spark, warehouse, shuffles):
+    star.refresh_facts(warehouse, scored(spark, *ROWS, *ROWS), changes_win=False)
+    assert shuffles["fact_weather"] == [1] and warehouse.star().count() == len(ROWS)
