@@ -166,3 +166,8 @@ def test_a_warehouse_is_filled_for_its_daily_run_with_one_shuffle(spark, landed,
 def test_refreshed_facts_are_not_searched_for_repeats_twice(spark, warehouse, shuffles):
     star.refresh_facts(warehouse, scored(spark, *ROWS, *ROWS), changes_win=False)
     assert shuffles["fact_weather"] == [1] and warehouse.star().count() == len(ROWS)
+
+
+def test_a_first_history_is_built_with_one_shuffle(spark, landed, shuffles):
+    assert catalog()["bootstrap_history"](spark, landed).count() == len(ROWS)
+    assert shuffles["history"] == [1]
