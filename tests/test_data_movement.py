@@ -171,3 +171,17 @@ def test_refreshed_facts_are_not_searched_for_repeats_twice(spark, warehouse, sh
 def test_a_first_history_is_built_with_one_shuffle(spark, landed, shuffles):
     assert catalog()["bootstrap_history"](spark, landed).count() == len(ROWS)
     assert shuffles["history"] == [1]
+
+
+def test_the_history_is_exported_in_time_order_with_one_shuffle(spark, landed, monkeypatch):
+    session, write_csv, plans = spark.newSession(), exchange.write_csv, []
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+    def recorded(rows, *arguments):
+        plans.append(plan_of(rows))
+        write_csv(rows, *arguments)
+
+    monkeypatch.setattr(exchange, "write_csv", recorded)
+    lines = sorted(catalog()["export_history"](session, landed).collect())
+    assert [plan.count(") Exchange") for plan in plans] == [1]
+    assert [line.observed_at.date() for line in lines] == sorted(DAYS * 2)
