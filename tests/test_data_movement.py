@@ -185,3 +185,18 @@ def test_the_history_is_exported_in_time_order_with_one_shuffle(spark, landed, m
     lines = sorted(catalog()["export_history"](session, landed).collect())
     assert [plan.count(") Exchange") for plan in plans] == [1]
     assert [line.observed_at.date() for line in lines] == sorted(DAYS * 2)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        "daily_catch_up",
+    ],
+)
+def test_many_observations_are_dealt_to_several_tasks(busy_spark, bulky_dir, monkeypatch, query):
+    def stop_at_the_scan(cleaned, *_):
+        raise InterruptedError(f"{cleaned.rdd.getNumPartitions()} tasks")
+
+    monkeypatch.setattr("fairdays.operators.scoring._last_scored", stop_at_the_scan)
+    with pytest.raises(InterruptedError, match="^3 tasks"):
+        catalog()[query](busy_spark, bulky_dir)
