@@ -199,6 +199,7 @@ def test_the_history_is_exported_in_time_order_with_one_shuffle(spark, landed, m
         "late_data_refresh",
         "load_star",
         "load_star_incremental",
+        "star_drift",
     ],
 )
 def test_many_observations_are_dealt_to_several_tasks(busy_spark, bulky_dir, monkeypatch, query):
