@@ -71,3 +71,12 @@ def test_a_join_reuses_the_shuffle_that_deals_its_rows(spread_spark, monkeypatch
     paired = left.join(right, "id")
     assert re.findall(r"hashpartitioning\(id#\w+, (\d+)\)", plan_of(paired)) == ["10", "10"]
     assert paired.count() == 60
+
+
+def test_the_keys_of_large_tables_are_counted_by_more_tasks(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(joins, "_ROWS_PER_TASK", 1)
+    rows = [observation(n, None, day) for n, day in enumerate([*DAYS, DAYS[0]])]
+    warehouse.history.overwrite(with_period(scored(spark, *rows)))
+    status = inspection.table_status(warehouse)
+    assert re.search(r"hashpartitioning\(city#\d+, observed_at#\d+, 11\)", plan_of(status))
+    assert rows_of(status.where("row_count > 0")) == [("history", 11, 1, None)]
