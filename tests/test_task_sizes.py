@@ -6,9 +6,10 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from fairdays import Warehouse
-from fairdays.operators import joins
+from fairdays.operators import dedup, joins, scoring
 from fairdays.operators.scoring import with_period
 from fairdays.plans import inspection, star
 from fairdays.queries import catalog
@@ -17,6 +18,10 @@ from tests.comparison import plan_of, rows_of
 
 DAYS = dates(date(2025, 6, 26), 10)
 
+# Ranges are chosen from a sample, so they are not exactly even.
+RANGE_ROWS = 10
+MOST_ROWS = 2 * RANGE_ROWS
+
 
 @pytest.fixture
 def cities(spark):
@@ -35,6 +40,22 @@ def landed(tmp_path, cities):
     return write_landing(tmp_path / "landed", observations=rows, **empty)
 
 
+@pytest.fixture
+def fullest_tasks(monkeypatch):
+    """For each history that is built, the most rows that one task is left with."""
+    sizes, last_scored = [], scoring._last_scored
+
+    def recorded(*arguments):
+        history = last_scored(*arguments)
+        tasks = history.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        sizes.append(tasks.agg(F.max("count")).first()[0])
+        return history
+
+    monkeypatch.setattr(dedup, "_ROWS_PER_RANGE", RANGE_ROWS)
+    monkeypatch.setattr(scoring, "_last_scored", recorded)
+    return sizes
+
+
 def test_a_daily_run_shows_its_facts_without_shuffling_the_history(spark, landed, cities):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -80,3 +101,10 @@ def test_the_keys_of_large_tables_are_counted_by_more_tasks(spark, warehouse, mo
     status = inspection.table_status(warehouse)
     assert re.search(r"hashpartitioning\(city#\d+, observed_at#\d+, 11\)", plan_of(status))
     assert rows_of(status.where("row_count > 0")) == [("history", 11, 1, None)]
+
+
+@pytest.mark.parametrize("query", ["fact_weather", "upsert_history"])
+def test_facts_and_history_are_stored_by_small_tasks(spark, landed, cities, fullest_tasks, query):
+    scores = catalog()[query](spark, landed).groupBy("score").count()
+    assert max(fullest_tasks) <= MOST_ROWS
+    assert dict(rows_of(scores)) == {70: 1, 100: len(cities) * len(DAYS) - 1}
