@@ -111,4 +111,4 @@ def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _published_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landed_history(spark, data_dir).selectExpr(*SCORED.names)
+    return landed_history(spark, data_dir, in_time_order=True).selectExpr(*SCORED.names)

@@ -108,3 +108,9 @@ def test_facts_and_history_are_stored_by_small_tasks(spark, landed, cities, full
     scores = catalog()[query](spark, landed).groupBy("score").count()
     assert max(fullest_tasks) <= MOST_ROWS
     assert dict(rows_of(scores)) == {70: 1, 100: len(cities) * len(DAYS) - 1}
+
+
+def test_the_reported_history_is_built_by_small_tasks(spark, landed, cities, fullest_tasks):
+    summary = catalog()["history_report"](spark, landed).first()
+    assert max(fullest_tasks) <= MOST_ROWS
+    assert (summary.row_count, summary.min_score) == (len(cities) * len(DAYS), 70)
