@@ -114,3 +114,9 @@ def test_the_reported_history_is_built_by_small_tasks(spark, landed, cities, ful
     summary = catalog()["history_report"](spark, landed).first()
     assert max(fullest_tasks) <= MOST_ROWS
     assert (summary.row_count, summary.min_score) == (len(cities) * len(DAYS), 70)
+
+
+def test_the_star_of_the_indicators_is_loaded_by_small_tasks(spark, landed, cities, fullest_tasks):
+    months = catalog()["indicator_refresh"](spark, landed).select("days", "mean_score")
+    assert max(fullest_tasks) <= MOST_ROWS
+    assert rows_of(months) == [(5, 100.0)] * 2 * (len(cities) - 1)
