@@ -120,3 +120,10 @@ def test_the_star_of_the_indicators_is_loaded_by_small_tasks(spark, landed, citi
     months = catalog()["indicator_refresh"](spark, landed).select("days", "mean_score")
     assert max(fullest_tasks) <= MOST_ROWS
     assert rows_of(months) == [(5, 100.0)] * 2 * (len(cities) - 1)
+
+
+def test_a_refreshed_star_is_first_loaded_by_small_tasks(spark, landed, cities, fullest_tasks):
+    facts = catalog()["late_data_refresh"](spark, landed).groupBy("refreshed", "score").count()
+    assert max(fullest_tasks) <= MOST_ROWS
+    month = 5 * len(cities)
+    assert sorted(rows_of(facts)) == [(False, 100, month), (True, 70, 1), (True, 100, month - 1)]
