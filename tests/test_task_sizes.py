@@ -127,3 +127,10 @@ def test_a_refreshed_star_is_first_loaded_by_small_tasks(spark, landed, cities,
     assert max(fullest_tasks) <= MOST_ROWS
     month = 5 * len(cities)
     assert sorted(rows_of(facts)) == [(False, 100, month), (True, 70, 1), (True, 100, month - 1)]
+
+
+def test_an_empty_star_is_loaded_by_small_tasks(spark, landed, cities, fullest_tasks):
+    facts = catalog()["load_star"](spark, landed)
+    assert max(fullest_tasks) <= MOST_ROWS
+    assert facts.count() == len(cities) * len(DAYS)
+    assert rows_of(facts.where("score < 100").select("city", "date_id")) == [(None, 1)]
