@@ -134,3 +134,9 @@ def test_an_empty_star_is_loaded_by_small_tasks(spark, landed, cities, fullest_t
     assert max(fullest_tasks) <= MOST_ROWS
     assert facts.count() == len(cities) * len(DAYS)
     assert rows_of(facts.where("score < 100").select("city", "date_id")) == [(None, 1)]
+
+
+def test_the_first_of_two_loads_is_done_by_small_tasks(spark, landed, cities, fullest_tasks):
+    facts = catalog()["load_star_incremental"](spark, landed).select("load_no", "score")
+    assert fullest_tasks[0] <= MOST_ROWS
+    assert rows_of(facts) == [(1, 100)] * len(cities) * len(DAYS)
