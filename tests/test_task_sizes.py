@@ -140,3 +140,16 @@ def test_the_first_of_two_loads_is_done_by_small_tasks(spark, landed, cities, fu
     facts = catalog()["load_star_incremental"](spark, landed).select("load_no", "score")
     assert fullest_tasks[0] <= MOST_ROWS
     assert rows_of(facts) == [(1, 100)] * len(cities) * len(DAYS)
+
+
+def test_drift_is_found_by_small_tasks(spark, landed, cities, fullest_tasks, monkeypatch):
+    monkeypatch.setattr(joins, "_ROWS_PER_TASK", len(DAYS))
+    drift = catalog()["star_drift"](spark, landed)
+    assert max(fullest_tasks) <= MOST_ROWS
+    tasks = re.findall(r"hashpartitioning\(key#\d+, (\d+)\)", plan_of(drift))
+    assert tasks == [str(len(cities) + 1)] * 2
+    month = 5 * len(cities)
+    assert sorted(rows_of(drift)) == [
+        (2025, 6, month, month, 0, 1, 0),
+        (2025, 7, month, month, 0, 0, 0),
+    ]
