@@ -53,7 +53,7 @@ def backfill(
     rows = keep_last(scored, HISTORY_KEY, ["row_id"])
     # Archive rows have no run date. They lose to any row that has, and tie in the batch's favour.
     months = warehouse.history.upsert(rows, HISTORY_KEY, ["run_date"], batch_wins=False)
-    star.reload_facts(warehouse, sorted({*months, *star.uneven_months(warehouse)}))
+    star.reload_facts(warehouse, sorted({*months, *star.uneven_months(warehouse, besides=months)}))
     summary = history.summarise(warehouse)
     star.check_fact_count(warehouse, summary.rows)
     return summary
