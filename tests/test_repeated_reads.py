@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from fairdays import Warehouse, schemas
+from fairdays import Warehouse, filesystem, schemas
 from fairdays.operators.scoring import with_period
 from fairdays.plans import archive, star
-from tests.builders import archive_day, data_files, frame, observation, scored
-from tests.comparison import assert_same_rows, rows_of
+from fairdays.sources.tables import DatedTable, Table, UnfinishedWriteError
+from tests.builders import archive_day, data_files, frame, observation, scored, table
+from tests.comparison import assert_same_rows, plan_of, rows_of
 
 APRIL, MAY, JUNE = MONTHS = [date(2025, month, 1) for month in (4, 5, 6)]
 ROWS = [observation(n, ["Avel", None][n % 2], MONTHS[n // 2]) for n in range(6)]
+VERSIONS = [("a", 1, APRIL), ("a", 1, APRIL), (None, None, MAY), ("", 3, JUNE)]
+NEXT_VERSIONS = [("a", 2, APRIL), ("a", 2, APRIL), (None, None, MAY), ("", 4, JUNE)]
 
 
 def filled_warehouse(spark, folder):
@@ -23,6 +28,19 @@ def filled_warehouse(spark, folder):
     return warehouse
 
 
+def next_version(rows):
+    return rows.withColumn("version", F.col("version") + 1)
+
+
+@pytest.fixture
+def large(spread_spark, tmp_path):
+    """A table of ``VERSIONS`` that counts as large."""
+    rows = table(spread_spark, "name string, version int, day date", VERSIONS)
+    stored = DatedTable(spread_spark, str(tmp_path / "large"), rows.schema, "day")
+    stored.overwrite(rows)
+    return stored.unshuffled()
+
+
 @pytest.fixture
 def collected(spark, monkeypatch):
     """The plan of every result that is collected."""
@@ -80,3 +98,60 @@ def test_a_backfill_compares_only_the_months_that_it_does_not_reload(spark, tmp_
         rows_of(warehouse.star().where("month = 6").select("city", "avg_temp", "conditions")),
         [("Avel", 25.0, "Sunny"), (None, None, None), ("", 3.0, "Sunny")],
     )
+
+
+def test_an_update_writes_only_the_latest_partition_twice(large, tmp_path, monkeypatch):
+    publish, by_partition, published, plans = Table._publish, DatedTable._by_partition, [], []
+
+    def recorded_publish(self, rows, mode):
+        published.extend(rows_of(rows))
+        publish(self, rows, mode)
+
+    def recorded_write(self, rows):
+        plans.append(plan_of(rows))
+        return by_partition(self, rows)
+
+    monkeypatch.setattr(Table, "_publish", recorded_publish)
+    monkeypatch.setattr(DatedTable, "_by_partition", recorded_write)
+    large.update(next_version)
+    assert published == NEXT_VERSIONS[-1:]
+    assert "PartitionFilters" in plans[0] and not any(") Exchange" in plan for plan in plans)
+    assert_same_rows(rows_of(large.read()), NEXT_VERSIONS)
+    assert data_files(large.path) == data_files(str(tmp_path))
+
+
+@pytest.mark.parametrize("days", [[], [APRIL], [JUNE]])
+def test_an_update_may_leave_partitions_without_rows(large, days):
+    large.update(lambda rows: rows.where(F.col("day").isin(days)))
+    assert large.partitions() == days
+    assert_same_rows(rows_of(large.read()), [row for row in VERSIONS if row[2] in days])
+
+
+def test_an_update_whose_tasks_fail_loses_no_stored_row(large):
+    failing = F.when(F.col("day") == MAY, F.raise_error("lost")).otherwise(0)
+    with pytest.raises(Exception, match="lost"):
+        large.update(lambda rows: rows.withColumn("version", failing))
+    assert_same_rows(rows_of(large.read()), VERSIONS)
+
+
+@pytest.mark.parametrize(("owner", "name"), [(Table, "_publish"), (filesystem, "move_files")])
+def test_an_interrupted_update_is_finished_by_the_next_writer(large, monkeypatch, owner, name):
+    step, move_files = getattr(owner, name), filesystem.move_files
+
+    def die_afterwards(*arguments):
+        step(*arguments)
+        raise KeyboardInterrupt
+
+    def move_as_on_hdfs(spark, folder, target):
+        assert Path(target).is_dir()
+        move_files(spark, folder, target)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(owner, name, die_afterwards)
+        large.update(next_version)
+    with pytest.raises(UnfinishedWriteError):
+        large.read()
+
+    monkeypatch.setattr(filesystem, "move_files", move_as_on_hdfs)
+    large.recover()
+    assert_same_rows(rows_of(large.read()), NEXT_VERSIONS)
