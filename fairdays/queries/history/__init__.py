Read the exported CSV once in export_history

Symptom: export_history read all the CSV it had just written twice, the first time only to learn whether a quoted field holds a line break.
Evidence: On 5.1 million observations it read 32,408,170 rows in 18 stages; the search took two of them, 4,271,049 lines and 616 MB.
Fix: The export can note line breaks while it writes, and a reader that is told the answer skips its search. Files from elsewhere are still searched.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1836 -> 1962 s, shuffle 2.35 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 14.52 -> 8.37 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 9297 -> 9506 s, shuffle 15.79 -> 15.79 GB, spill 0.00 -> 0.00 GB, read 87.20 -> 50.23 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 1 GB of input CPU 1776 -> 1650 s, shuffle 2.43 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 12.40 -> 7.22 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fairdays.operators.forecasts import FORECAST_SOURCE
@@ -182,9 +182,12 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, run_date: date = RUN_D
 
 def export_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the history as time-ordered CSV, and read it back with each line's position."""
-    folder = scratch_path(spark, "history-csv")
-    exchange.export_history(landed_history(spark, data_dir, in_time_order=True), folder)
-    return with_line_positions(exchange.read_history(spark, folder)).drop("file_name")
+    folder, written = scratch_path(spark, "history-csv"), Observation()
+    exchange.export_history(
+        landed_history(spark, data_dir, in_time_order=True), folder, written=written
+    )
+    lines = exchange.read_history(spark, folder, multi_line=written.get["multi_line"])
+    return with_line_positions(lines).drop("file_name")
 
 
 def _store_history(raw: DataFrame, warehouse: Warehouse) -> None:

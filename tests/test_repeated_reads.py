@@ -6,13 +6,15 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader, Observation
 from pyspark.sql import functions as F
 
 from fairdays import Warehouse, filesystem, schemas
 from fairdays.operators.scoring import with_period
-from fairdays.plans import archive, star
+from fairdays.plans import archive, exchange, star
+from fairdays.queries import catalog
 from fairdays.sources.tables import DatedTable, Table, UnfinishedWriteError
-from tests.builders import archive_day, data_files, frame, observation, scored, table
+from tests.builders import archive_day, data_files, frame, observation, scored, table, write_landing
 from tests.comparison import assert_same_rows, plan_of, rows_of
 
 APRIL, MAY, JUNE = MONTHS = [date(2025, month, 1) for month in (4, 5, 6)]
@@ -155,3 +157,26 @@ def test_an_interrupted_update_is_finished_by_the_next_writer(large, monkeypatch
     monkeypatch.setattr(filesystem, "move_files", move_as_on_hdfs)
     large.recover()
     assert_same_rows(rows_of(large.read()), NEXT_VERSIONS)
+
+
+@pytest.mark.parametrize(
+    "names",
+    [[], [None, "", " Avel ", 'a "b, c', "Brée"], ["Avel", "two\nlines"], ["two\rlines", None]],
+)
+def test_a_fresh_export_is_not_searched_for_line_breaks(spark, tmp_path, monkeypatch, names):
+    rows = [observation(n, name, date(2025, 7, n + 1)) for n, name in enumerate(names)]
+    landed = write_landing(tmp_path, observations=rows * 2)
+    monkeypatch.setattr(DataFrameReader, "text", lambda *_: pytest.fail("read as text first"))
+
+    lines = catalog()["export_history"](spark, landed).select("position", "city")
+    assert sorted(rows_of(lines)) == list(enumerate(names, 1))
+
+
+@pytest.mark.parametrize(
+    ("label", "headers", "multi_line"),
+    [('5" of snow', None, False), ("two\nlines", None, True), (None, {"city": "the\ncity"}, True)],
+)
+def test_an_export_tells_whether_a_row_spans_lines(spark, tmp_path, label, headers, multi_line):
+    rows, written = scored(spark, observation(1, None, MAY, conditions=label)), Observation()
+    exchange.export_history(rows, str(tmp_path), headers, written)
+    assert written.get == {"multi_line": multi_line}
